@@ -1,0 +1,80 @@
+"""Cutting the feature space into cells whose training rows fit in one task.
+
+A forest whose rows fit has a single cell and is a plain random forest. Otherwise Spark makes the
+topmost splits itself: it halves every overfull cell at the mean of a random feature until none is
+left, and the trees continue from there (after Gieseke and Igel, "Training Big Random Forests with
+Little Resources", 2018). Each grove has its own cuts, no row is left out, and the cuts never look
+at the label. A cell is named by its path of `0`s and `1`s.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tipoff.operators.relational import aggregate, union_all
+from tipoff.sources.storage import checkpoint, measured
+
+CELL = ["forest", "grove", "cell"]
+
+_LEVELS_PER_CHECKPOINT = 4
+
+# No point may ever fall in a half without training rows. So a feature that is constant in the
+# cell sends everything to the first half, and a mean that rounds to an extreme is not used.
+_THRESHOLD = """CASE WHEN low = high THEN float('Infinity')
+    WHEN low <= mean AND mean < high THEN mean ELSE low END AS threshold"""
+
+
+@dataclass(frozen=True)
+class Cells:
+    """`depth` levels of `cuts`: the `feature` and `threshold` at which each cell is halved."""
+
+    n_groves: int
+    depth: int = 0
+    cuts: DataFrame | None = None
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Each point once per `grove`, with the `cell` that it falls in there."""
+        placed = points.selectExpr(
+            "*", f"explode(sequence(0, {self.n_groves - 1})) AS grove", "'' AS cell"
+        )
+        for level in range(self.depth):
+            placed = _descend(placed, self.cuts.where(f"level = {level}"))
+        return placed
+
+
+def _descend(placed: DataFrame, cuts: DataFrame) -> DataFrame:
+    return placed.join(cuts, CELL, "left").selectExpr(
+        *(name for name in placed.columns if name != "cell"),
+        "concat_ws('', cell, int(point[feature] > threshold)) AS cell",
+    )
+
+
+def cut_into_cells(points: DataFrame, n_groves: int, max_rows: int, seed: int) -> Cells:
+    """Cuts that leave at most `max_rows` of each forest's distinct points in any cell."""
+    placed = Cells(n_groves).place(points.select("forest", "point"))
+    levels: list[DataFrame] = []
+    while True:
+        values = placed.selectExpr(
+            *CELL,
+            f"int(pmod(xxhash64({seed}L, grove, cell), size(point))) AS feature",
+            "point[feature] AS value",
+        )
+        cells = aggregate(
+            values,
+            [*CELL, "feature"],
+            "count(1) AS n_points",
+            "min(value) AS low",
+            "float(avg(value)) AS mean",
+            "max(value) AS high",
+        )
+        cuts = measured(
+            cells.where(f"n_points > {max_rows}").selectExpr(
+                *CELL, "feature", _THRESHOLD, f"{len(levels)} AS level"
+            )
+        )
+        if cuts.isEmpty():
+            return Cells(n_groves, len(levels), union_all(levels) if levels else None)
+        levels.append(cuts)
+        placed = _descend(placed, cuts).where(f"length(cell) = {len(levels)}")
+        if len(levels) % _LEVELS_PER_CHECKPOINT == 0:
+            placed = checkpoint(placed)

@@ -1,0 +1,110 @@
+"""What a task does with the rows of one grove and cell: grow its trees, or let them vote."""
+
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from tipoff.forest.settings import ForestSettings
+from tipoff.forest.trees import Trees, grow, leaves, rank_keys, stopping_nodes
+
+TREES_PER_GROVE = 64
+
+# Votes are whole multiples of 1 / VOTE_SCALE. Integers add up to the same total in any order, so
+# equal rows get equal chances however Spark partitions them.
+VOTE_SCALE = 2**40
+
+# Trees are grown and walked in batches of about this many rows, which stay in the CPU's cache.
+_BATCH_ROWS = 24_000
+_FEATURE_SUBSETS = 1024
+
+TREE_SCHEMA = (
+    "n_trees int, feature array<smallint>, threshold array<float>, left array<int>,"
+    " size array<bigint>, wins array<bigint>"
+)
+VOTE_SCHEMA = "point_id bigint, setting int, n_trees int, votes bigint"
+
+
+def _matrix(points: pa.Table) -> np.ndarray:
+    return points["point"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
+
+
+def _draw(random: np.random.Generator, n_rows: int, settings: ForestSettings) -> np.ndarray:
+    size = max(1, round(n_rows * settings.sample_fraction))
+    sample = random.choice(n_rows, size, replace=settings.with_replacement, shuffle=False)
+    return np.bincount(sample, minlength=n_rows)
+
+
+def _grow_grove(points: pa.Table, settings: ForestSettings) -> Iterator[tuple[Trees, np.ndarray]]:
+    """The grove's trees, in batches with their samples. A repeated task grows the same trees."""
+    grove, cell = points["grove"][0].as_py(), points["cell"][0].as_py()
+    random = np.random.default_rng([settings.seed, grove, zlib.crc32(cell.encode())])
+    x, games, won = _matrix(points), points["games"].to_numpy(), points["won"].to_numpy()
+    ranks = rank_keys(x)
+    shuffled = random.random((_FEATURE_SUBSETS, x.shape[1]), np.float32).argsort(axis=1)
+    subsets = shuffled[:, : settings.features_per_split(x.shape[1])].T.copy()
+
+    n_trees = min(TREES_PER_GROVE, settings.n_trees - grove * TREES_PER_GROVE)
+    seeds = random.integers(2**64, size=n_trees, dtype=np.uint64)
+    n_batches = -(-n_trees * round(len(x) * settings.sample_fraction) // _BATCH_ROWS)
+    for batch in np.array_split(seeds, np.clip(n_batches, 1, n_trees)):
+        draws = np.stack([_draw(random, len(x), settings) for _ in batch])
+        yield grow(x, ranks, games, won, draws, batch, subsets, settings.min_node_size), draws
+
+
+def _node_votes(trees: Trees, min_node_size: int) -> np.ndarray:
+    votes = np.rint(trees.wins / trees.size * VOTE_SCALE).astype(np.int64)
+    return votes[stopping_nodes(trees, min_node_size)]
+
+
+def _vote_table(points: pa.Table, setting: int, n_trees, votes: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "point_id": points["point_id"],
+            "setting": np.full(len(points), setting, np.int32),
+            "n_trees": np.full(len(points), n_trees, np.int32),
+            "votes": votes,
+        }
+    )
+
+
+def grow_trees(points: pa.Table, key: list[str], settings: ForestSettings) -> pa.Table:
+    """One row of `TREE_SCHEMA` per batch of trees, after the `key` columns of `points`."""
+    batches = [trees for trees, _ in _grow_grove(points.sort_by("fingerprint"), settings)]
+    table = points.select(key).take([0] * len(batches))
+    table = table.append_column("n_trees", pa.array([t.n_trees for t in batches], pa.int32()))
+    for name in Trees._fields[1:]:
+        table = table.append_column(name, pa.array([getattr(trees, name) for trees in batches]))
+    return table
+
+
+def cast_votes(points: pa.Table, stored: pa.Table, min_node_sizes: dict[int, int]) -> pa.Table:
+    """The trees' summed votes on each point, once per setting number and its minimum node size."""
+    votes = np.zeros((len(min_node_sizes), len(points)), np.int64)
+    if len(points):
+        x = _matrix(points)
+        for number in range(len(stored)):
+            nodes = (stored[name][number].values.to_numpy() for name in Trees._fields[1:])
+            trees = Trees(stored["n_trees"][number].as_py(), *nodes)
+            node_votes = np.stack([_node_votes(trees, size) for size in min_node_sizes.values()])
+            step = _BATCH_ROWS // trees.n_trees
+            for start in range(0, len(x), step):
+                reached = leaves(trees, x[start : start + step])
+                votes[:, start : start + step] += node_votes.take(reached, axis=1).sum(axis=1)
+    n_trees = stored["n_trees"].to_numpy().sum()
+    return pa.concat_tables(
+        _vote_table(points, setting, n_trees, total) for setting, total in zip(min_node_sizes, votes)
+    )
+
+
+def cast_out_of_bag_votes(points: pa.Table, settings: ForestSettings) -> pa.Table:
+    """Grow the grove, and sum for each point the votes of the trees that did not draw it."""
+    points = points.sort_by("fingerprint")
+    x = _matrix(points)
+    votes, n_trees = np.zeros((2, len(x)), np.int64)
+    for trees, draws in _grow_grove(points, settings):
+        left_out = draws == 0
+        votes += (_node_votes(trees, settings.min_node_size)[leaves(trees, x)] * left_out).sum(axis=0)
+        n_trees += left_out.sum(axis=0)
+    return _vote_table(points, 0, n_trees, votes)

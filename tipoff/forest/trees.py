@@ -1,0 +1,155 @@
+"""The arithmetic inside one task: growing a few trees on one cell's rows, and walking them.
+
+All open nodes of the trees are split together, level by level, so the work is a few dozen array
+operations per level. Each node's rows lie next to each other in those arrays.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+# A sort key packs a node, a value's rank and a place in the arrays into this many bits each.
+KEY_BITS = 21
+_PLACE = (1 << KEY_BITS) - 1
+
+# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Trees(NamedTuple):
+    """The nodes of `n_trees` trees, roots first.
+
+    A row goes to node `left` if its `feature` is at most `threshold`, else to `left + 1`. A leaf
+    points to itself. `size` and `wins` count the drawn rows that reached the node.
+    """
+
+    n_trees: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    size: np.ndarray
+    wins: np.ndarray
+
+
+def rank_keys(x: np.ndarray) -> np.ndarray:
+    """The rank of each value within its feature, feature by feature, placed for sort keys."""
+    order = np.argsort(x.T, axis=1)
+    rises = np.diff(np.take_along_axis(x.T, order, axis=1), axis=1) > 0
+    ranks = np.zeros(order.shape, np.int64)
+    np.put_along_axis(ranks, order[:, 1:], np.cumsum(rises, axis=1), axis=1)
+    return ranks << KEY_BITS
+
+
+def _best_splits(ranks, row, size, wins, counts, candidates):
+    """For each node, the split among its candidate features that lowers Gini impurity most.
+
+    Returns the features, the order that sorts each node by its feature, and the number of rows
+    that go left, which is 0 where every candidate is constant.
+    """
+    ends = np.cumsum(counts)
+    starts = ends - counts
+    places = np.arange(len(row))
+    node_and_place = np.repeat(np.arange(len(counts)) << 2 * KEY_BITS, counts) | places
+
+    def sorted_keys(features):
+        keys = ranks.take(np.repeat(features * ranks.shape[1], counts) + row)
+        keys |= node_and_place
+        keys.sort()
+        return keys
+
+    # Wins in excess of the node's own rate sum to zero over a node, so a running sum restarts by
+    # itself at each node. Its square over the product of the two sides' sizes ranks the splits.
+    node_size = np.add.reduceat(size, starts)
+    total = np.repeat(node_size, counts)
+    excess = wins * total - size * np.repeat(np.add.reduceat(wins, starts), counts)
+    before = np.repeat(np.cumsum(node_size) - node_size, counts)
+    total = total.astype(np.float64)
+    total[ends - 1] = np.inf
+
+    scores = np.empty(candidates.shape, np.int64)
+    for features, score in zip(candidates, scores):
+        keys = sorted_keys(features)
+        order = keys & _PLACE
+        left = (size.take(order).cumsum() - before).astype(np.float64)
+        gain = np.square(excess.take(order).cumsum(), dtype=np.float64) / (left * (total - left))
+        # Gains sort like their bit patterns. With the place in the lowest bits, one maximum
+        # finds both the best gain and where it is.
+        ranked = gain.view(np.int64) & ~_PLACE | places + 1
+        ranked[:-1] *= keys[1:] ^ keys[:-1] > _PLACE
+        ranked[ends - 1] = 0
+        np.maximum.reduceat(ranked, starts, out=score)
+
+    best = (scores >> KEY_BITS << 1 | (scores > 0)).argmax(axis=0), np.arange(len(counts))
+    n_left = np.maximum((scores[best] & _PLACE) - starts, 0)
+    return candidates[best], sorted_keys(candidates[best]) & _PLACE, n_left
+
+
+def grow(x, ranks, games, won, draws, seeds, subsets, min_node_size) -> Trees:
+    """Grow one tree per row of `draws`, which says how often each row of `x` is in its sample.
+
+    A row of `x` stands for `games` games, of which `won` were wins. A node tries the features in
+    one column of `subsets`, chosen by its tree's seed and its path. So a tree does not depend on
+    which others are grown with it, and a larger `min_node_size` only cuts it shorter.
+    """
+    tree, row = np.nonzero(draws)
+    drawn = draws[tree, row]
+    counts, paths = np.bincount(tree), seeds
+    levels, n_nodes = [], 0
+    while len(counts):
+        size, wins = drawn * games[row], drawn * won[row]
+        starts = np.cumsum(counts) - counts
+        node_size, node_wins = np.add.reduceat(size, starts), np.add.reduceat(wins, starts)
+        feature = np.zeros(len(counts), np.int16)
+        threshold = np.full(len(counts), np.inf, np.float32)
+        left = np.arange(n_nodes, n_nodes + len(counts), dtype=np.int32)
+        levels.append((feature, threshold, left, node_size, node_wins))
+        n_nodes += len(counts)
+
+        is_open = (node_size > min_node_size) & (node_wins > 0) & (node_wins < node_size)
+        if not is_open.any():
+            break
+        kept = np.flatnonzero(np.repeat(is_open, counts))
+        counts, paths = counts[is_open], paths[is_open]
+        candidates = subsets[:, (paths >> np.uint64(40)).astype(np.int64) % subsets.shape[1]]
+        best, order, n_left = _best_splits(ranks, row[kept], size[kept], wins[kept], counts, candidates)
+
+        splits = n_left > 0
+        kept = kept[order[np.repeat(splits, counts)]]
+        row, drawn = row[kept], drawn[kept]
+        counts = np.column_stack([n_left, counts - n_left])[splits].ravel()
+        paths = ((paths[splits, None] + np.array([1, 2], np.uint64)) * _SCRAMBLE).ravel()
+
+        parents, first_right = np.flatnonzero(is_open)[splits], np.cumsum(counts)[::2]
+        below, above = x[row[first_right - 1], best[splits]], x[row[first_right], best[splits]]
+        middle = below / 2 + above / 2
+        feature[parents] = best[splits]
+        threshold[parents] = np.where(middle < above, middle, below)
+        left[parents] = n_nodes + 2 * np.arange(len(parents))
+    return Trees(len(draws), *map(np.concatenate, zip(*levels)))
+
+
+def leaves(trees: Trees, x: np.ndarray) -> np.ndarray:
+    """The leaf that each row of `x` ends in: one row of node numbers per tree."""
+    feature, left = trees.feature.astype(np.int64), trees.left.astype(np.int64)
+    found = np.repeat(np.arange(trees.n_trees), len(x))
+    walking = np.arange(len(found))
+    node, row_start = found, np.tile(np.arange(len(x)) * x.shape[1], trees.n_trees)
+    while len(walking):
+        # Leaves point to themselves, so several steps can be taken before finished rows leave.
+        for _ in range(4):
+            value = x.take(feature.take(node) + row_start)
+            node = left.take(node) + (value > trees.threshold.take(node))
+        found[walking] = node
+        going_on = np.flatnonzero(left.take(node) != node)
+        walking, node, row_start = walking[going_on], node[going_on], row_start[going_on]
+    return found.reshape(trees.n_trees, len(x))
+
+
+def stopping_nodes(trees: Trees, min_node_size: int) -> np.ndarray:
+    """For each node, where its rows would end had the trees been grown with `min_node_size`."""
+    stop = np.arange(len(trees.left))
+    too_small = np.flatnonzero((trees.left != stop) & (trees.size <= min_node_size))
+    stop[trees.left[too_small]] = stop[trees.left[too_small] + 1] = too_small
+    while not np.array_equal(further := stop[stop], stop):
+        stop = further
+    return stop

@@ -1,0 +1,135 @@
+"""General joins, de-duplication and numbering that stay spread out when one key is hot."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tipoff.sources.storage import checkpoint
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames. Columns match by name, and are null where a frame lacks them."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def aggregate(frame: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """`groupBy(by).agg(...)` for measures written in SQL, like `sum(points) AS total`."""
+    return frame.groupBy(*by).agg(*map(F.expr, measures))
+
+
+def with_grand_total(groups: DataFrame, key: str, *measures: str) -> DataFrame:
+    """Add one row with a null `key` for all of `groups` together, even if there are none.
+
+    `groups` has one row per key. Its columns are summed, unless SQL `measures` say otherwise.
+    """
+    values = [name for name in groups.columns if name != key]
+    twice = groups.selectExpr(f"explode(array({key}, NULL)) AS {key}", *values)
+    rows = union_all([twice, groups.sparkSession.sql(f"SELECT NULL AS {key}")])
+    return aggregate(rows, [key], *(measures or (f"coalesce(sum({v}), 0) AS {v}" for v in values)))
+
+
+def findings(frame: DataFrame, **conditions: str) -> DataFrame:
+    """Each row once for every SQL condition that it meets, with that one's name as `problem`."""
+    problems = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in conditions.items())
+    return frame.selectExpr("*", f"explode(array_compact(array({problems}))) AS problem")
+
+
+def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key in the given order, in which null comes first.
+
+    It is an aggregate rather than a window, so copies of a key shrink before the shuffle.
+    """
+    values = ", ".join(frame.columns)
+    latest = aggregate(frame, key, f"max_by(struct({values}), struct({', '.join(order)})) AS latest")
+    return latest.select("latest.*")
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregate to be joined by rows in which one key may be hot.
+
+    Adaptive execution splits a hot join key over several tasks only if both sides are shuffled
+    for that join. An aggregate on the join key is already partitioned and would not be.
+    """
+    return lookup.hint("rebalance")
+
+
+def join_both_teams(pairs: DataFrame, per_team: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Add the values of `per_team` for `lower_id` and `higher_id`, as `X_lower` and `X_higher`.
+
+    `per_team` has at most one row per `on` and `team_id`. Teams that it lacks get nulls.
+    """
+    values = [name for name in per_team.columns if name not in (*on, "team_id")]
+    columns = list(pairs.columns)
+    for role in ("lower", "higher"):
+        renamed = per_team.selectExpr(
+            *on, f"team_id AS {role}_id", *(f"{name} AS {name}_{role}" for name in values)
+        )
+        pairs = pairs.join(renamed, [*on, f"{role}_id"], "left")
+        columns += [f"{name}_{role}" for name in values]
+    return pairs.selectExpr(*columns)
+
+
+def with_team_names(frame: DataFrame, teams: DataFrame, **id_columns: str) -> DataFrame:
+    """Add a name for each id column, as in `winner_name="winner_id"`; null if it is unknown."""
+    columns = [*frame.columns, *id_columns]
+    for name, team_id in id_columns.items():
+        names = teams.selectExpr(f"team_id AS {team_id}", f"team_name AS {name}")
+        frame = frame.join(names, team_id, "left")
+    return frame.selectExpr(*columns)
+
+
+def fill_from(frame: DataFrame, patches: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Fill null cells from `patches`, which has one row per `on`. Adds the count `n_filled`."""
+    fillable = [name for name in patches.columns if name in frame.columns and name not in on]
+    renamed = patches.selectExpr(*on, *(f"{name} AS patch_{name}" for name in fillable))
+    filled = [f"int({name} IS NULL AND patch_{name} IS NOT NULL)" for name in fillable]
+    return frame.join(renamed, list(on), "left").selectExpr(
+        *(
+            f"coalesce({name}, patch_{name}) AS {name}" if name in fillable else name
+            for name in frame.columns
+        ),
+        f"{' + '.join(filled) or 0} AS n_filled",
+    )
+
+
+def sorted_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort `frame` across the cluster. Adds `range_no`, its piece of the order, and `row_no`.
+
+    Within a range, `row_no` counts up by one. The range bounds come from a sample, so the result
+    is stored: every later use must see the same cut.
+    """
+    return checkpoint(
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(
+            "*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS row_no"
+        )
+    )
+
+
+def sum_of_earlier_ranges(count: str, by: Sequence[str]) -> Column:
+    """In a table of one row per group and range: the group's total of `count` before this range."""
+    before = Window.partitionBy(*by).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(count).over(before), F.lit(0))
+
+
+def with_position(frame: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group `by` (never null) from 1, as `position`.
+
+    `row_number` would sort a whole group in one task. Here each sorted range is numbered on its
+    own, and only one count per range is brought together.
+    """
+    ranged = sorted_ranges(frame, [*by, *order])
+    key = [*by, "range_no"]
+    ranges = aggregate(ranged, key, "count(1) AS range_size", "min(row_no) AS first_row_no")
+    return ranged.join(
+        ranges.withColumn("rows_before", sum_of_earlier_ranges("range_size", by)), key
+    ).selectExpr(*frame.columns, "rows_before + row_no - first_row_no + 1 AS position")
+
+
+def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows in the given order, numbered by `position`, without a full sort."""
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return frame.orderBy(*order).limit(count).select(position, "*")

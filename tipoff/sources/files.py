@@ -1,0 +1,53 @@
+"""Small file operations that work on every file system Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def join_path(folder: str, *names: str) -> str:
+    """The path of an entry below a folder, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    file_system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, such as a stage marker or the description of a model."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file, or None if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -1,0 +1,77 @@
+"""A stored table with one current row per key, which is updated without being rewritten."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tipoff.operators.relational import latest_per_key
+from tipoff.sources.files import find, join_path
+from tipoff.sources.storage import SUCCESS_MARKER, save_table
+
+# The column that says which upsert wrote a row.
+VERSION = "table_version"
+
+
+class KeyedTable:
+    """Upserts on plain Parquet.
+
+    An upsert writes only its own rows, to a numbered folder that counts once it is complete. So
+    it costs what changed, a stop leaves the earlier state readable, and repeating a number
+    changes nothing. Readers take the newest row of each key. After `snapshot_every` upserts the
+    whole table is written out, so that readers never combine more folders than that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], snapshot_every: int = 20):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.snapshot_every = snapshot_every
+
+    def versions(self) -> list[int]:
+        """The numbers of the finished upserts, ascending."""
+        return sorted({*self._finished("snapshot"), *self._finished("changes")})
+
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add or replace `rows`, whose keys are distinct and not null. Returns them as stored."""
+        versions = self.versions()
+        if versions and version < versions[-1]:
+            raise ValueError(f"{self.path} is already at version {versions[-1]}, past {version}")
+        is_first = not versions or version == versions[0]
+        folder = self._folder("snapshot" if is_first else "changes", version)
+        save_table(rows.selectExpr("*", f"{version}L AS {VERSION}"), folder)
+        if not is_first and len(self._parts(version)[1]) >= self.snapshot_every:
+            save_table(self.read_versioned(), self._folder("snapshot", version))
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those that were current after upsert number `as_of`."""
+        return self.read_versioned(as_of).drop(VERSION)
+
+    def read_versioned(self, as_of: int | None = None) -> DataFrame:
+        """Like `read`, with the `table_version` that wrote each row."""
+        snapshot, later = self._parts(as_of)
+        rows = self.spark.read.parquet(self._folder("snapshot", snapshot))
+        if not later:
+            return rows
+        folders = [self._folder("changes", version) for version in later]
+        changes = self.spark.read.schema(rows.schema).parquet(*folders)
+        unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
+        newest = latest_per_key(changes, self.key, [VERSION]) if len(later) > 1 else changes
+        return newest.unionByName(unchanged)
+
+    def _parts(self, as_of: int | None) -> tuple[int, list[int]]:
+        """The last snapshot up to `as_of`, and the upserts that followed it."""
+        snapshots, changes = (
+            [version for version in self._finished(kind) if as_of is None or version <= as_of]
+            for kind in ("snapshot", "changes")
+        )
+        if not snapshots:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return snapshots[-1], [version for version in changes if version > snapshots[-1]]
+
+    def _folder(self, kind: str, version: int) -> str:
+        return join_path(self.path, f"{kind}-{version:010d}")
+
+    def _finished(self, kind: str) -> list[int]:
+        markers = find(self.spark, join_path(self.path, f"{kind}-*", SUCCESS_MARKER))
+        return sorted(int(re.search(r"(\d+)/[^/]+$", marker)[1]) for marker in markers)

@@ -1,0 +1,78 @@
+"""Stored tables, and intermediate results that outlive the executors that computed them."""
+
+import atexit
+import re
+import shutil
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tipoff.sources.files import exists, join_path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Spark adds this file to a folder once every task's output is in place.
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below the one that `spark.checkpoint.dir` names.
+
+    Only a local session may leave the setting out. It then gets a temporary folder that lasts as
+    long as the Python process.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured and configured.split(":")[-1].strip("/") not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="tipoff-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new, unused folder in the shared folder."""
+    return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once and cut its lineage, keeping the rows in the shared folder."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def measured(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a written table, whose true size the optimizer can see.
+
+    Use it for the side of a join that is usually small. Spark broadcasts the table only if it is
+    below the session's broadcast threshold, and decides so before the other side is shuffled.
+    """
+    return save_table(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store `frame` as Parquet in place of an earlier table, and return it as read from there."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+        path, mode="overwrite", partitionBy=list(partition_by) or None
+    )
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a table that was written to the end."""
+    return exists(spark, join_path(path, SUCCESS_MARKER))
+
+
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that `save_table` stored, refusing one that is only half written."""
+    if not is_stored(spark, path):
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(path)
