@@ -13,7 +13,6 @@ from tipoff.forest import tasks
 from tipoff.forest.cells import CELL, Cells, cut_into_cells
 from tipoff.forest.settings import ForestSettings
 from tipoff.forest.tasks import cast_out_of_bag_votes, cast_votes, grow_trees
-from tipoff.forest.trees import KEY_BITS
 from tipoff.operators.relational import aggregate, first_rows, union_all
 from tipoff.sources.files import join_path, read_note, write_note
 from tipoff.sources.storage import checkpoint, load_table, measured, save_table
@@ -200,12 +199,12 @@ class Forest:
 
 
 def _distinct_points(rows: DataFrame, label: str) -> DataFrame:
-    """One row per forest and point, with its number of `games` and how many were `won`.
+    """One row per forest and point, with its numbers of `losses` and `wins`.
 
     Repeats of a matchup thus take no room, and enter a tree's sample together or not at all.
     """
-    usable = rows.where(f"point IS NOT NULL AND forest IS NOT NULL AND {label} IS NOT NULL")
-    points = aggregate(usable, ["forest", "point"], "count(1) AS games", f"count_if({label} = 1) AS won")
+    usable = rows.where(f"point IS NOT NULL AND forest IS NOT NULL AND {label} IN (0, 1)")
+    points = aggregate(usable, ["forest", "point"], f"count_if({label} = 0) AS losses", f"count_if({label} = 1) AS wins")
     return checkpoint(
         points.selectExpr(
             "*", "xxhash64(point) AS fingerprint", "monotonically_increasing_id() AS point_id"
@@ -219,8 +218,8 @@ def _training_groups(
     """The cells, and the points grouped into one task's worth per growth, grove and cell."""
     if len({(setting.n_trees, setting.seed) for setting in settings}) != 1:
         raise ValueError("settings that are fitted together must agree in n_trees and seed")
-    if not 1 <= max_task_rows < 2**KEY_BITS:
-        raise ValueError(f"max_task_rows must be from 1 to {2**KEY_BITS - 1}")
+    if max_task_rows < 1:
+        raise ValueError("max_task_rows must be at least 1")
     n_groves = math.ceil(settings[0].n_trees / tasks.TREES_PER_GROVE)
     n_points, n_growths = points.count(), len(_growths(settings))
     cells = Cells(n_groves)

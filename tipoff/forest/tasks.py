@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from tipoff.forest.settings import ForestSettings
-from tipoff.forest.trees import Trees, grow, leaves, rank_keys, stopping_nodes
+from tipoff.forest.trees import Trees, bin_features, grow, leaves, stopping_nodes
 
 TREES_PER_GROVE = 64
 
@@ -15,8 +15,10 @@ TREES_PER_GROVE = 64
 # equal rows get equal chances however Spark partitions them.
 VOTE_SCALE = 2**40
 
-# Trees are grown and walked in batches of about this many rows, which stay in the CPU's cache.
-_BATCH_ROWS = 24_000
+# Trees are grown and walked in batches of about this many rows: enough to outweigh the cost of
+# each numpy call, and few enough to stay in the CPU's cache.
+_GROW_BATCH = 60_000
+_WALK_BATCH = 24_000
 _FEATURE_SUBSETS = 1024
 
 TREE_SCHEMA = (
@@ -40,17 +42,18 @@ def _grow_grove(points: pa.Table, settings: ForestSettings) -> Iterator[tuple[Tr
     """The grove's trees, in batches with their samples. A repeated task grows the same trees."""
     grove, cell = points["grove"][0].as_py(), points["cell"][0].as_py()
     random = np.random.default_rng([settings.seed, grove, zlib.crc32(cell.encode())])
-    x, games, won = _matrix(points), points["games"].to_numpy(), points["won"].to_numpy()
-    ranks = rank_keys(x)
+    x = _matrix(points)
+    outcomes = np.column_stack([points["losses"], points["wins"]])
+    binned = bin_features(x, shift=random.random())
     shuffled = random.random((_FEATURE_SUBSETS, x.shape[1]), np.float32).argsort(axis=1)
-    subsets = shuffled[:, : settings.features_per_split(x.shape[1])].T.copy()
+    subsets = shuffled[:, : settings.features_per_split(x.shape[1])]
 
     n_trees = min(TREES_PER_GROVE, settings.n_trees - grove * TREES_PER_GROVE)
     seeds = random.integers(2**64, size=n_trees, dtype=np.uint64)
-    n_batches = -(-n_trees * round(len(x) * settings.sample_fraction) // _BATCH_ROWS)
+    n_batches = -(-n_trees * round(len(x) * settings.sample_fraction) // _GROW_BATCH)
     for batch in np.array_split(seeds, np.clip(n_batches, 1, n_trees)):
         draws = np.stack([_draw(random, len(x), settings) for _ in batch])
-        yield grow(x, ranks, games, won, draws, batch, subsets, settings.min_node_size), draws
+        yield grow(binned, draws[..., None] * outcomes, batch, subsets, settings.min_node_size), draws
 
 
 def _node_votes(trees: Trees, min_node_size: int) -> np.ndarray:
@@ -88,7 +91,7 @@ def cast_votes(points: pa.Table, stored: pa.Table, min_node_sizes: dict[int, int
             nodes = (stored[name][number].values.to_numpy() for name in Trees._fields[1:])
             trees = Trees(stored["n_trees"][number].as_py(), *nodes)
             node_votes = np.stack([_node_votes(trees, size) for size in min_node_sizes.values()])
-            step = _BATCH_ROWS // trees.n_trees
+            step = _WALK_BATCH // trees.n_trees
             for start in range(0, len(x), step):
                 reached = leaves(trees, x[start : start + step])
                 votes[:, start : start + step] += node_votes.take(reached, axis=1).sum(axis=1)

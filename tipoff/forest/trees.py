@@ -1,16 +1,14 @@
 """The arithmetic inside one task: growing a few trees on one cell's rows, and walking them.
 
-All open nodes of the trees are split together, level by level, so the work is a few dozen array
-operations per level. Each node's rows lie next to each other in those arrays.
+As in Spark's own trees, each feature is cut into quantile bins, and a split is chosen from a
+histogram of wins and losses per bin. All open nodes of a level are split together.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-# A sort key packs a node, a value's rank and a place in the arrays into this many bits each.
-KEY_BITS = 21
-_PLACE = (1 << KEY_BITS) - 1
+N_BINS = 32
 
 # 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -20,7 +18,7 @@ class Trees(NamedTuple):
     """The nodes of `n_trees` trees, roots first.
 
     A row goes to node `left` if its `feature` is at most `threshold`, else to `left + 1`. A leaf
-    points to itself. `size` and `wins` count the drawn rows that reached the node.
+    points to itself. `size` and `wins` count the drawn games that reached the node.
     """
 
     n_trees: int
@@ -31,101 +29,96 @@ class Trees(NamedTuple):
     wins: np.ndarray
 
 
-def rank_keys(x: np.ndarray) -> np.ndarray:
-    """The rank of each value within its feature, feature by feature, placed for sort keys."""
-    order = np.argsort(x.T, axis=1)
-    rises = np.diff(np.take_along_axis(x.T, order, axis=1), axis=1) > 0
-    ranks = np.zeros(order.shape, np.int64)
-    np.put_along_axis(ranks, order[:, 1:], np.cumsum(rises, axis=1), axis=1)
-    return ranks << KEY_BITS
-
-
-def _best_splits(ranks, row, size, wins, counts, candidates):
-    """For each node, the split among its candidate features that lowers Gini impurity most.
-
-    Returns the features, the order that sorts each node by its feature, and the number of rows
-    that go left, which is 0 where every candidate is constant.
-    """
-    ends = np.cumsum(counts)
-    starts = ends - counts
-    places = np.arange(len(row))
-    node_and_place = np.repeat(np.arange(len(counts)) << 2 * KEY_BITS, counts) | places
-
-    def sorted_keys(features):
-        keys = ranks.take(np.repeat(features * ranks.shape[1], counts) + row)
-        keys |= node_and_place
-        keys.sort()
-        return keys
-
-    # Wins in excess of the node's own rate sum to zero over a node, so a running sum restarts by
-    # itself at each node. Its square over the product of the two sides' sizes ranks the splits.
-    node_size = np.add.reduceat(size, starts)
-    total = np.repeat(node_size, counts)
-    excess = wins * total - size * np.repeat(np.add.reduceat(wins, starts), counts)
-    before = np.repeat(np.cumsum(node_size) - node_size, counts)
-    total = total.astype(np.float64)
-    total[ends - 1] = np.inf
-
-    scores = np.empty(candidates.shape, np.int64)
-    for features, score in zip(candidates, scores):
-        keys = sorted_keys(features)
-        order = keys & _PLACE
-        left = (size.take(order).cumsum() - before).astype(np.float64)
-        gain = np.square(excess.take(order).cumsum(), dtype=np.float64) / (left * (total - left))
-        # Gains sort like their bit patterns. With the place in the lowest bits, one maximum
-        # finds both the best gain and where it is.
-        ranked = gain.view(np.int64) & ~_PLACE | places + 1
-        ranked[:-1] *= keys[1:] ^ keys[:-1] > _PLACE
-        ranked[ends - 1] = 0
-        np.maximum.reduceat(ranked, starts, out=score)
-
-    best = (scores >> KEY_BITS << 1 | (scores > 0)).argmax(axis=0), np.arange(len(counts))
-    n_left = np.maximum((scores[best] & _PLACE) - starts, 0)
-    return candidates[best], sorted_keys(candidates[best]) & _PLACE, n_left
-
-
-def grow(x, ranks, games, won, draws, seeds, subsets, min_node_size) -> Trees:
-    """Grow one tree per row of `draws`, which says how often each row of `x` is in its sample.
-
-    A row of `x` stands for `games` games, of which `won` were wins. A node tries the features in
-    one column of `subsets`, chosen by its tree's seed and its path. So a tree does not depend on
-    which others are grown with it, and a larger `min_node_size` only cuts it shorter.
+class Binned(NamedTuple):
+    """Per feature: the bin of every row, and the upper edge of every bin but the last."""
+
+    bins: np.ndarray
+    edges: np.ndarray
+
+
+def bin_features(x: np.ndarray, shift: float) -> Binned:
+    """Bins of about equal numbers of rows, with all edges moved by `shift`, from 0 to 1 bin."""
+    ordered = np.sort(x.T, axis=1)
+    ranks = (np.arange(N_BINS - 1) + shift) / (N_BINS - 1) * (len(x) - 1)
+    edges = (ordered[:, np.floor(ranks).astype(int)] + ordered[:, np.ceil(ranks).astype(int)]) / 2
+    bins = np.zeros(ordered.shape, np.uint8)
+    values = np.ascontiguousarray(x.T)
+    for edge in edges.T:
+        bins += values > edge[:, None]
+    return Binned(bins, edges)
+
+
+def _counts_up_to_bin(bins, candidates, node, row, won, weight) -> np.ndarray:
+    """Losses and wins up to each bin, for every candidate feature of every node."""
+    counts = np.zeros((N_BINS, 2, candidates.size), np.float32)
+    within_bin, weight = won * candidates.size + node, weight.astype(np.float32)
+    for number, features in enumerate(candidates.T):
+        place = bins.take((features * bins.shape[1]).take(node) + row).astype(np.int64)
+        place *= 2 * candidates.size
+        place += within_bin
+        np.add.at(counts.ravel()[number * len(candidates) :], place, weight)
+    for below, here in zip(counts, counts[1:]):
+        here += below
+    return counts.swapaxes(0, 1)
+
+
+def _best_cuts(losses, wins, candidates):
+    """Per node: the feature and last left bin that lower Gini impurity most, and if any does."""
+    size = losses + wins
+    imbalance = wins * losses[-1] - losses * wins[-1]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        # A cut that leaves one side empty gives 0 / 0, which `fmax` passes over.
+        gain = imbalance / ((size[-1] - size) * size) * imbalance
+    top = np.fmax.reduce(gain, axis=0, initial=-1)
+    nodes = np.arange(len(candidates))
+    choice = top.reshape(candidates.T.shape).argmax(axis=0)
+    chosen = choice * len(nodes) + nodes
+    cut = (gain[:, chosen] == top[chosen]).argmax(axis=0)
+    # Where empty bins follow the cut, each side gets half of them.
+    alike = (wins[:, chosen] == wins[cut, chosen]) & (losses[:, chosen] == losses[cut, chosen])
+    return candidates[nodes, choice], cut + alike.sum(axis=0) // 2, top[chosen] >= 0
+
+
+def _within(is_kept, node, *columns):
+    """The rows of the kept nodes, with those nodes numbered afresh from 0."""
+    if is_kept.all():
+        return node, *columns
+    rows = np.flatnonzero(is_kept.take(node))
+    return (np.cumsum(is_kept) - 1).take(node.take(rows)), *(each.take(rows) for each in columns)
+
+
+def grow(binned: Binned, drawn, seeds, subsets, min_node_size: int) -> Trees:
+    """Grow one tree per seed. `drawn[tree, row]` counts that row's drawn losses and wins.
+
+    A node tries the features in one row of `subsets`, picked by its tree's seed and its path. So
+    a tree does not depend on those grown with it, and a larger `min_node_size` only cuts it short.
     """
-    tree, row = np.nonzero(draws)
-    drawn = draws[tree, row]
-    counts, paths = np.bincount(tree), seeds
-    levels, n_nodes = [], 0
-    while len(counts):
-        size, wins = drawn * games[row], drawn * won[row]
-        starts = np.cumsum(counts) - counts
-        node_size, node_wins = np.add.reduceat(size, starts), np.add.reduceat(wins, starts)
-        feature = np.zeros(len(counts), np.int16)
-        threshold = np.full(len(counts), np.inf, np.float32)
-        left = np.arange(n_nodes, n_nodes + len(counts), dtype=np.int32)
-        levels.append((feature, threshold, left, node_size, node_wins))
-        n_nodes += len(counts)
-
-        is_open = (node_size > min_node_size) & (node_wins > 0) & (node_wins < node_size)
-        if not is_open.any():
-            break
-        kept = np.flatnonzero(np.repeat(is_open, counts))
-        counts, paths = counts[is_open], paths[is_open]
-        candidates = subsets[:, (paths >> np.uint64(40)).astype(np.int64) % subsets.shape[1]]
-        best, order, n_left = _best_splits(ranks, row[kept], size[kept], wins[kept], counts, candidates)
-
-        splits = n_left > 0
-        kept = kept[order[np.repeat(splits, counts)]]
-        row, drawn = row[kept], drawn[kept]
-        counts = np.column_stack([n_left, counts - n_left])[splits].ravel()
-        paths = ((paths[splits, None] + np.array([1, 2], np.uint64)) * _SCRAMBLE).ravel()
-
-        parents, first_right = np.flatnonzero(is_open)[splits], np.cumsum(counts)[::2]
-        below, above = x[row[first_right - 1], best[splits]], x[row[first_right], best[splits]]
-        middle = below / 2 + above / 2
-        feature[parents] = best[splits]
-        threshold[parents] = np.where(middle < above, middle, below)
+    bins, edges = binned
+    node, row, won = np.nonzero(drawn)
+    weight = drawn[node, row, won].astype(np.float64)
+    paths, levels, n_nodes = seeds, [], 0
+    while len(paths):
+        outcomes = np.bincount(2 * node + won, weight, 2 * len(paths)).astype(np.int64)
+        size, wins = outcomes[::2] + outcomes[1::2], outcomes[1::2]
+        feature = np.zeros(len(paths), np.int16)
+        threshold = np.full(len(paths), np.inf, np.float32)
+        left = np.arange(n_nodes, n_nodes + len(paths), dtype=np.int32)
+        levels.append((feature, threshold, left, size, wins))
+        n_nodes += len(paths)
+
+        is_open = (size > min_node_size) & (wins > 0) & (wins < size)
+        node, row, won, weight = _within(is_open, node, row, won, weight)
+        candidates = subsets[(paths[is_open] >> np.uint64(40)).astype(np.int64) % len(subsets)]
+        counts = _counts_up_to_bin(bins, candidates, node, row, won, weight)
+        best, cut, can_cut = _best_cuts(*counts, candidates)
+        node, row, won, weight = _within(can_cut, node, row, won, weight)
+        parents, best, cut = np.flatnonzero(is_open)[can_cut], best[can_cut], cut[can_cut]
+
+        feature[parents], threshold[parents] = best, edges[best, cut]
         left[parents] = n_nodes + 2 * np.arange(len(parents))
-    return Trees(len(draws), *map(np.concatenate, zip(*levels)))
+        node = 2 * node + (bins.take((best * bins.shape[1]).take(node) + row) > cut.take(node))
+        paths = ((paths[parents, None] + np.array([1, 2], np.uint64)) * _SCRAMBLE).ravel()
+    return Trees(len(seeds), *map(np.concatenate, zip(*levels)))
 
 
 def leaves(trees: Trees, x: np.ndarray) -> np.ndarray:
