@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.messy_tables import messy_tables
+from tests.support import write_tables
 from tipoff.session import build_session
 
 
@@ -34,3 +36,13 @@ def one_league(sample_data) -> str:
 @pytest.fixture(scope="session")
 def ten_leagues(sample_data) -> str:
     return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -51,10 +51,9 @@ def _reports(rng: random.Random, count: int) -> list[dict]:
         teams = rng.choices(TEAM_IDS[: 9 if season == 2018 else 10], k=2)
         report = game(rng.randrange(count), *teams, league_id=league, season=season)
         report.update(day_num=rng.randrange(6), received_at=_moment(rng))
-        for name in GAME.keys() - REQUIRED_GAME_COLUMNS:
-            report[name] = None
-        for name in (name for name in GAME if report[name] is None and rng.random() > 0.01):
-            report[name] = rng.randrange(-2, 90)
+        for name in GAME:
+            if name not in REQUIRED_GAME_COLUMNS:
+                report[name] = rng.randrange(-2, 90) if rng.random() > 0.01 else None
         report["w_loc"] = rng.choice(["H", "H", "A", "N", "h", "N ", "", " ", None])
         reports[report["game_id"], report["received_at"]] = report
     distinct = list(reports.values())

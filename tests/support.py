@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -63,15 +64,15 @@ def arrow_table(name: str, rows: list) -> pa.Table:
 
 def table(spark, name: str, rows: list):
     """Rows of a source table as a DataFrame."""
-    values = [tuple(row.values()) for row in arrow_table(name, rows).to_pylist()]
-    return spark.createDataFrame(values, ddl(SCHEMAS[name]))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
 
 
 def write_tables(folder: Path, **tables: list) -> str:
     """Store a full set of source tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows = arrow_table(name, tables.get(name, []))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=1000)
     return str(folder)
 
 
@@ -113,6 +114,18 @@ def assert_rows(frame, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def executed_plan(frame) -> str:
+    """The plan that Spark finally ran to compute the frame."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+def log_loss(outcomes, chances) -> float:
+    """The mean log loss, with chances kept off 0 and 1."""
+    kept = np.clip(np.asarray(chances, float), 1e-15, 1 - 1e-15)
+    return -np.log(np.where(np.asarray(outcomes) == 1, kept, 1 - kept)).mean()
+
+
 def assert_matches_sql(frame, sql: str, folder: str) -> None:
     """The frame has the columns, types and rows that DuckDB computes from the folder's tables."""
     with duckdb.connect() as database:

@@ -1,0 +1,95 @@
+"""The tree arithmetic, checked node by node against plain loops."""
+
+from fractions import Fraction
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tipoff.forest.trees import bin_features, grow, leaves, stopping_nodes
+
+N_FEATURES = 3
+ALL_FEATURES = np.arange(N_FEATURES)[None, :]
+
+# Each row: its feature values, and how many losses and wins it stands for.
+samples = st.lists(
+    st.tuples(
+        st.lists(st.integers(-3, 6), min_size=N_FEATURES, max_size=N_FEATURES),
+        st.sampled_from([(1, 0), (0, 1), (2, 0), (0, 3), (1, 1), (40, 1)]),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+def grown(rows, min_node_size, subsets=ALL_FEATURES, seeds=(7,)):
+    x = np.array([values for values, _ in rows], np.float32)
+    outcomes = np.array([counts for _, counts in rows])
+    drawn = np.stack([outcomes] * len(seeds))
+    trees = grow(bin_features(x, 0.5), drawn, np.array(seeds, np.uint64), subsets, min_node_size)
+    return trees, x, outcomes
+
+
+def impurity(outcomes) -> Fraction:
+    losses, wins = outcomes.sum(axis=0).tolist()
+    return Fraction(losses * wins, losses + wins)
+
+
+def impurities_of_all_cuts(x, outcomes) -> list[Fraction]:
+    return [
+        impurity(outcomes[column <= value]) + impurity(outcomes[column > value])
+        for column in x.T
+        for value in np.unique(column)[:-1]
+    ]
+
+
+@settings(deadline=None, max_examples=150)
+@given(samples, st.integers(1, 6))
+def test_every_node_takes_the_best_cut_or_has_a_reason_to_stop(rows, min_node_size):
+    trees, x, outcomes = grown(rows, min_node_size)
+    reached = leaves(trees, x)[0]
+
+    def check(node, members):
+        losses, wins = outcomes[members].sum(axis=0)
+        assert (trees.size[node], trees.wins[node]) == (losses + wins, wins)
+        options = impurities_of_all_cuts(x[members], outcomes[members])
+        must_stop = losses + wins <= min_node_size or not (losses and wins and options)
+        assert (trees.left[node] == node) == must_stop
+        if must_stop:
+            assert set(reached[members]) == {node}
+            return
+        goes_left = x[members, trees.feature[node]] <= trees.threshold[node]
+        left, right = members[goes_left], members[~goes_left]
+        achieved = impurity(outcomes[left]) + impurity(outcomes[right])
+        assert float(achieved) == pytest.approx(float(min(options)), abs=1e-4)
+        check(trees.left[node], left)
+        check(trees.left[node] + 1, right)
+
+    check(0, np.arange(len(x)))
+
+
+@settings(deadline=None)
+@given(samples, st.integers(2, 8))
+def test_cutting_a_deep_tree_short_equals_growing_it_short(rows, min_node_size):
+    deep, x, _ = grown(rows, 1, subsets=ALL_FEATURES.T)
+    short, _, _ = grown(rows, min_node_size, subsets=ALL_FEATURES.T)
+    cut_at = stopping_nodes(deep, min_node_size)[leaves(deep, x + 0.25)]
+    ends_at = leaves(short, x + 0.25)
+    assert np.array_equal(deep.size[cut_at], short.size[ends_at])
+    assert np.array_equal(deep.wins[cut_at], short.wins[ends_at])
+
+
+@settings(deadline=None)
+@given(samples)
+def test_a_tree_does_not_depend_on_its_batch(rows):
+    together, x, _ = grown(rows, 3, subsets=ALL_FEATURES.T, seeds=(2**50, 2**61))
+    alone, _, _ = grown(rows, 3, subsets=ALL_FEATURES.T, seeds=(2**61,))
+    assert np.array_equal(together.wins[leaves(together, x)[1]], alone.wins[leaves(alone, x)[0]])
+
+
+def test_a_row_with_billions_of_copies_leaves_no_node_empty():
+    rows = [([value, 0, 0], (value % 2, 1 - value % 2)) for value in range(12)]
+    trees, _, _ = grown([*rows, ([5.5, 0, 0], (3 * 10**10, 10**10))], 1)
+    assert trees.size.min() > 0
+    assert trees.size[0] == 4 * 10**10 + 12

@@ -6,6 +6,8 @@ winner, which leaves nulls on its way to the final.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 from tipoff.functions.chances import favourite
 from tipoff.functions.pairs import ordered_pair, pair_id
 from tipoff.operators.baseline import win_rates
-from tipoff.operators.draws import SIDES, rounds_in, slot_sides, with_round
+from tipoff.operators.draws import SIDES, slot_sides, with_round
 from tipoff.operators.features import TEAM_SEASON
 from tipoff.operators.matrices import with_outcome
-from tipoff.operators.relational import latest_per_key
+from tipoff.operators.relational import aggregate, latest_per_key, splittable
 from tipoff.operators.winners import FORECAST_KEY, standing_forecasts
+from tipoff.session import side_by_side
 from tipoff.sources.schemas import TOURNAMENT
 from tipoff.sources.storage import checkpoint
 
@@ -28,31 +31,60 @@ Rule = Callable[[DataFrame], DataFrame]
 
 MATCHUP = [*TOURNAMENT, "lower_id", "higher_id"]
 
-_SLOT = ["slot", "round", "strong_team_id", "weak_team_id"]
+_SLOT = [*TOURNAMENT, "slot", "round", "strong_team_id", "weak_team_id"]
 
+# Between these sizes the slots are hashed and the forecasts streamed past them. With fewer slots
+# the forecasts are cheap to broadcast or sort; with more per partition they might not fit.
+_MIN_HASHED_SLOTS = 50_000
+_MAX_HASHED_SLOTS_PER_PARTITION = 500_000
 
-def _starting_slots(slots: DataFrame, seedings: DataFrame) -> DataFrame:
-    """The slots with their seeded entrants, once for each side that awaits the slot's winner."""
+
+class OpenBrackets(NamedTuple):
+    """Brackets before their first game, each known by its `key` columns.
+
+    `state` has each slot with its seeded entrants, once for every side that awaits its winner.
+    """
+
+    state: DataFrame
+    key: list[str]
+    rounds: list[int]
+    n_slots: int
+
+
+def open_brackets(
+    slots: DataFrame, seedings: DataFrame, submissions: DataFrame | None = None
+) -> OpenBrackets:
+    """Set up one bracket per tournament, or per row of `submissions` if that is given.
+
+    Further columns of `seedings` travel with their team through the bracket.
+    """
     traits = ", ".join(name for name in seedings.columns if name not in (*TOURNAMENT, "seed_code"))
-    starts = with_round(slots)
+    state = with_round(slots)
     for side in SIDES:
         seeded = seedings.selectExpr(
             *TOURNAMENT, f"seed_code AS {side}_seed", f"struct({traits}) AS {side}"
         )
-        starts = starts.join(seeded, [*TOURNAMENT, f"{side}_seed"], "left").drop(f"{side}_seed")
+        state = state.join(seeded, [*TOURNAMENT, f"{side}_seed"], "left").drop(f"{side}_seed")
     onward = slot_sides(slots).selectExpr(
         *TOURNAMENT, "seed_code AS slot", "slot AS next_slot", "seed_name AS next_side"
     )
-    return starts.join(onward, [*TOURNAMENT, "slot"], "left")
+    state, key = state.join(onward, [*TOURNAMENT, "slot"], "left"), TOURNAMENT
+    if submissions is not None:
+        key = ["submission_id"]
+        state = submissions.select(*key, *TOURNAMENT).join(splittable(state), TOURNAMENT)
+    state = checkpoint(state)
+    rounds, n_slots = aggregate(state, [], "sort_array(collect_set(round))", "count(1)").first()
+    return OpenBrackets(state, key, rounds, n_slots)
 
 
-def _advance(decided: DataFrame, bracket: list[str], played: int, columns: list[str]) -> DataFrame:
+def _advance(decided: DataFrame, brackets: OpenBrackets, played: int) -> DataFrame:
     """Move the winners of round `played` into the open sides that await them.
 
     A played slot is grouped with the slot that it feeds, and a window over those few rows hands
     the winner across. Unlike a self-join, that reads its input once, so the plan grows by a
     constant amount per round and needs no checkpoint in between.
     """
+    columns = brackets.state.columns
     meeting = decided.selectExpr(
         *columns,
         f"IF(round = {played}, coalesce(next_slot, slot), slot) AS meets_at",
@@ -61,52 +93,54 @@ def _advance(decided: DataFrame, bracket: list[str], played: int, columns: list[
     )
     arrivals = [
         f"any_value(IF(next_side = '{seed_name}', advancing, NULL), true)"
-        f" OVER (PARTITION BY {', '.join(bracket)}, meets_at) AS arriving_{side}"
+        f" OVER (PARTITION BY {', '.join(brackets.key)}, meets_at) AS arriving_{side}"
         for side, seed_name in SIDES.items()
     ]
-    return meeting.selectExpr("*", *arrivals).selectExpr(
-        *(
-            f"coalesce({name}, IF(round > {played}, arriving_{name}, NULL)) AS {name}"
-            if name in SIDES
-            else name
-            for name in columns
-        )
-    )
-
-
-def play_brackets(
-    slots: DataFrame, seedings: DataFrame, rule: Rule, submissions: DataFrame | None = None
-) -> DataFrame:
-    """Fill in one bracket per tournament, or per row of `submissions` if that is given.
+    entrants = [
+        f"coalesce({side}, IF(round > {played}, arriving_{side}, NULL)) AS {side}" for side in SIDES
+    ]
+    unchanged = [name for name in columns if name not in SIDES]
+    return meeting.selectExpr("*", *arrivals).selectExpr(*unchanged, *entrants)
 
-    Returns one row per bracket and slot, with `round`, `strong_team_id`, `weak_team_id` and what
-    `rule` adds. Further columns of `seedings` travel with their team through the bracket.
-    """
-    state, bracket = _starting_slots(slots, seedings), TOURNAMENT
-    if submissions is not None:
-        bracket = ["submission_id"]
-        state = submissions.select(*bracket, *TOURNAMENT).join(state, TOURNAMENT)
-    state = checkpoint(state)
 
-    columns = state.columns
+def play(brackets: OpenBrackets, rule: Rule) -> DataFrame:
+    """One row per bracket and slot, with `strong_team_id`, `weak_team_id` and what `rule` adds."""
     pair = ordered_pair("strong.team_id", "weak.team_id")
-    for played in rounds_in(slots)[:-1]:
-        state = _advance(rule(state.withColumns(pair)), bracket, played, columns)
+    state = brackets.state
+    for played in brackets.rounds[:-1]:
+        state = _advance(rule(state.withColumns(pair)), brackets, played)
     filled = state.drop("next_slot", "next_side").distinct()
     return rule(filled.withColumns(pair)).selectExpr(
         "* EXCEPT (strong, weak)", *(f"{side}.team_id AS {side}_team_id" for side in SIDES)
     )
 
 
-def _by_chance(chances: DataFrame) -> Rule:
-    """The favourite wins. `chances` has `model_wp` per `pair_id` and any further key columns."""
-    key = [name for name in chances.columns if name != "model_wp"]
+def _set_up(
+    slots: DataFrame, seedings: DataFrame, submissions: DataFrame | None, *lookups: DataFrame
+) -> list:
+    """`open_brackets`, followed by a checkpoint of each table that every round will look into."""
+    return side_by_side(
+        slots.sparkSession,
+        partial(open_brackets, slots, seedings, submissions),
+        *(partial(checkpoint, lookup) for lookup in lookups),
+    )
+
+
+def _by_forecast(brackets: OpenBrackets, chances: DataFrame) -> Rule:
+    """The submission's favourite wins.
+
+    A bracket has some thirty forecasts per slot. They are shuffled once for all rounds, and a
+    hash join on the slots spares them being sorted in each.
+    """
+    partitions = int(chances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = _MIN_HASHED_SLOTS < brackets.n_slots < partitions * _MAX_HASHED_SLOTS_PER_PARTITION
     two_teams_id = F.when(F.expr("lower_id < higher_id"), pair_id())
     winner = favourite("model_wp")
 
     def rule(games: DataFrame) -> DataFrame:
-        forecast = games.withColumn("pair_id", two_teams_id).join(chances, key, "left")
-        return forecast.withColumn("winner_id", winner)
+        games = games.withColumn("pair_id", two_teams_id)
+        games = games.hint("shuffle_hash") if hashed else games
+        return games.join(chances, FORECAST_KEY, "left").withColumn("winner_id", winner)
 
     return rule
 
@@ -120,31 +154,36 @@ def submitted_brackets(
     slots: DataFrame, seedings: DataFrame, submissions: DataFrame, chances: DataFrame
 ) -> DataFrame:
     """Each submission's bracket, as its own `model_wp` per `pair_id` decides it."""
-    rule = _by_chance(chances.select(*FORECAST_KEY, "model_wp"))
-    played = play_brackets(slots, seedings, rule, submissions)
+    brackets, own = _set_up(slots, seedings, submissions, chances.select(*FORECAST_KEY, "model_wp"))
+    played = play(brackets, _by_forecast(brackets, own))
     return played.selectExpr("submission_id", *_SLOT, "model_wp", "winner_id")
 
 
 def modelled_brackets(slots: DataFrame, seedings: DataFrame, chances: DataFrame) -> DataFrame:
     """Each tournament's bracket, as one model's `model_wp` per `pair_id` decides it."""
-    played = play_brackets(slots, seedings, _by_chance(chances.select("pair_id", "model_wp")))
-    return played.selectExpr(*TOURNAMENT, *_SLOT, "model_wp", "winner_id")
+    brackets, modelled = _set_up(slots, seedings, None, chances.select("pair_id", "model_wp"))
+
+    def by_model(games: DataFrame) -> DataFrame:
+        scored = games.withColumn("pair_id", pair_id()).join(modelled, "pair_id", "left")
+        return scored.withColumn("winner_id", favourite("model_wp"))
+
+    return play(brackets, by_model).selectExpr(*_SLOT, "model_wp", "winner_id")
 
 
 def head_to_head_results(tourney_games: DataFrame) -> DataFrame:
     """The last report of a game between each two teams of a tournament. Works on a stream too."""
-    reports = with_outcome(tourney_games).selectExpr(*MATCHUP, "received_at", "game_id", "w_team_id")
+    reports = with_outcome(tourney_games).select(*MATCHUP, "received_at", "game_id", "w_team_id")
     return latest_per_key(reports, MATCHUP, ["received_at", "game_id"])
 
 
 def actual_brackets(slots: DataFrame, seedings: DataFrame, results: DataFrame) -> DataFrame:
     """Each tournament as it was played, with the `head_to_head_results` placed in their slots."""
+    brackets, known = _set_up(slots, seedings, None, results)
 
     def by_result(games: DataFrame) -> DataFrame:
-        return games.join(results, MATCHUP, "left").withColumnRenamed("w_team_id", "winner_id")
+        return games.join(known, MATCHUP, "left").withColumnRenamed("w_team_id", "winner_id")
 
-    played = play_brackets(slots, seedings, by_result)
-    return played.selectExpr(*TOURNAMENT, *_SLOT, "game_id", "winner_id")
+    return play(brackets, by_result).selectExpr(*_SLOT, "game_id", "winner_id")
 
 
 def live_brackets(
@@ -155,17 +194,21 @@ def live_brackets(
     results: DataFrame,
 ) -> DataFrame:
     """Each submission's bracket with real results where there are any, its own picks elsewhere."""
-    by_chance = _by_chance(chances.select(*FORECAST_KEY, "model_wp"))
+    brackets, own, known = _set_up(
+        slots, seedings, submissions, chances.select(*FORECAST_KEY, "model_wp"), results
+    )
+    by_forecast = _by_forecast(brackets, own)
 
     def result_first(games: DataFrame) -> DataFrame:
-        return by_chance(games.join(results, MATCHUP, "left")).selectExpr(
+        both = by_forecast(games).join(known, MATCHUP, "left")
+        return both.selectExpr(
             "* EXCEPT (winner_id)",
             "CASE WHEN w_team_id IS NOT NULL THEN 'result'"
             " WHEN winner_id IS NOT NULL THEN 'forecast' END AS decided_by",
             "coalesce(w_team_id, winner_id) AS winner_id",
         )
 
-    played = play_brackets(slots, seedings, result_first, submissions)
+    played = play(brackets, result_first)
     return played.selectExpr("submission_id", *_SLOT, "winner_id", "decided_by")
 
 
@@ -181,4 +224,4 @@ def baseline_brackets(slots: DataFrame, seedings: DataFrame, regular_games: Data
         )
 
     rated = seedings.join(win_rates(regular_games), TEAM_SEASON, "left")
-    return play_brackets(slots, rated, by_record).selectExpr(*TOURNAMENT, *_SLOT, "winner_id")
+    return play(open_brackets(slots, rated), by_record).selectExpr(*_SLOT, "winner_id")

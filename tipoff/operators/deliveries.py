@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.csv_fields import missing_as_null, plain_fields
 from tipoff.functions.text import parse_bigint
-from tipoff.operators.relational import fill_from, latest_per_key
+from tipoff.operators.relational import fill_from, latest_per_key, with_computed_once
 from tipoff.sources.schemas import GAME, MISSING_TEXT, REQUIRED_GAME_COLUMNS
 from tipoff.sources.storage import measured
 
@@ -30,24 +30,21 @@ def parse_game_lines(lines: DataFrame) -> DataFrame:
             numbers[i] IS NULL AND field IS NOT NULL AND i NOT IN ({text_places}))) > 0
             THEN 'bad_number'
         WHEN {missing_key} THEN 'missing_key'
-        ELSE 'ok' END AS status"""
+        ELSE 'ok' END"""
     source = {"string": "fields", "bigint": "numbers"}
-    return (
+    split = (
         lines.where("line_no > 1 AND line != ''")
         .withColumn("fields", missing_as_null(plain_fields("line"), MISSING_TEXT))
         .withColumn("numbers", F.transform("fields", parse_bigint))
-        # A generator's output is opaque to the optimizer, which would otherwise repeat all the
-        # parsing above for every mention of a field in a later filter on the status.
-        .selectExpr("*", f"inline(array(struct({status})))")
-        .selectExpr(
-            *LINE_KEY,
-            "status",
-            "line",
-            *(
-                f"IF(status = 'ok', {source[sql_type]}[{place[name]}], NULL) AS {name}"
-                for name, sql_type in GAME.items()
-            ),
-        )
+    )
+    return with_computed_once(split, {"status": F.expr(status)}).selectExpr(
+        *LINE_KEY,
+        "status",
+        "line",
+        *(
+            f"IF(status = 'ok', {source[sql_type]}[{place[name]}], NULL) AS {name}"
+            for name, sql_type in GAME.items()
+        ),
     )
 
 

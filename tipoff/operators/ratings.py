@@ -4,26 +4,27 @@ Each league and season is one linear system, with an equation per team:
 
     (2 + games) * rating - sum of opponents' ratings = 1 + (wins - losses) / 2
 
-Games are reduced to one row per two teams first, so a system's size depends on its teams only.
-Small systems are solved one per task. Larger ones never meet in one place: they are solved
-together by conjugate gradients, with each step a join and an aggregate.
+Games are first reduced to one row per two teams that met. The systems are then solved by
+conjugate gradients, scaled by the diagonal so that a very busy team does not slow them down. A
+system of bounded size is solved inside one task. Larger ones never meet in one place: for them,
+each step is a join and an aggregate.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tipoff.operators.features import wins_and_losses
-from tipoff.operators.relational import aggregate, splittable
-from tipoff.sources.storage import checkpoint, measured
+from tipoff.functions.pairs import ordered_pair
+from tipoff.operators.relational import aggregate
+from tipoff.sources.storage import measured
 
-MAX_TEAMS_PER_TASK = 1000
+MAX_PAIRS_PER_TASK = 500_000
 
 # Iteration ends when every equation is off by less than TOLERANCE, or by less than
 # ROUNDING_PER_GAME times the team's games, since doubles cannot do better for a very busy team.
-TOLERANCE = 1e-11
-ROUNDING_PER_GAME = 1e-16
-MAX_STEPS = 1000
+TOLERANCE = 1e-12
+ROUNDING_PER_GAME = 1e-17
+MAX_STEPS = 10_000
 
 _SYSTEM = ["league_id", "season"]
 _TEAM = [*_SYSTEM, "team_id"]
@@ -31,77 +32,94 @@ _RECORD = [*_TEAM, "n_wins", "n_losses"]
 
 
 def schedule_adjusted_ratings(
-    games: DataFrame, max_teams_per_task: int = MAX_TEAMS_PER_TASK
+    games: DataFrame, max_pairs_per_task: int = MAX_PAIRS_PER_TASK
 ) -> DataFrame:
     """`n_wins`, `n_losses` and `rating` per league, season and team. Ratings average 0.5."""
-    meetings = checkpoint(wins_and_losses(games.where("w_team_id != l_team_id"), [*_TEAM, "opp_id"]))
-    sizes = aggregate(meetings, _SYSTEM, "count(DISTINCT team_id) AS n_teams")
-    large = sizes.where(f"n_teams > {max_teams_per_task}").select(*_SYSTEM)
+    pairs = measured(
+        aggregate(
+            games.where("w_team_id != l_team_id").withColumns(ordered_pair("w_team_id", "l_team_id")),
+            [*_SYSTEM, "lower_id", "higher_id"],
+            "count_if(w_team_id = lower_id) AS lower_wins",
+            "count_if(w_team_id = higher_id) AS higher_wins",
+        )
+    )
+    large = aggregate(pairs, _SYSTEM, "count(1) AS n_pairs").where(f"n_pairs > {max_pairs_per_task}")
     if large.isEmpty():
-        return _solve_in_tasks(meetings)
+        return _solve_in_tasks(pairs)
     large = measured(large)
-    return _solve_in_tasks(meetings.join(large, _SYSTEM, "left_anti")).unionByName(
-        _solve_by_iteration(meetings.join(large, _SYSTEM, "left_semi"))
+    return _solve_in_tasks(pairs.join(large, _SYSTEM, "left_anti")).unionByName(
+        _solve_by_joins(pairs.join(large, _SYSTEM, "left_semi"))
     )
 
 
-def _solve_in_tasks(meetings: DataFrame) -> DataFrame:
+def _solve_in_tasks(pairs: DataFrame) -> DataFrame:
     schema = ", ".join([*(f"{name} bigint" for name in _RECORD), "rating double"])
-    return meetings.groupBy(*_SYSTEM).applyInArrow(_solve_system, schema)
+    return pairs.groupBy(*_SYSTEM).applyInArrow(_solve_system, schema)
 
 
-def _solve_system(meetings: pa.Table) -> pa.Table:
-    team_ids, first_rows, team = np.unique(
-        meetings["team_id"].to_numpy(), return_index=True, return_inverse=True
-    )
-    opponent = np.searchsorted(team_ids, meetings["opp_id"].to_numpy())
-    won, lost = meetings["n_wins"].to_numpy(), meetings["n_losses"].to_numpy()
-    wins, losses = np.bincount(team, won), np.bincount(team, lost)
-
-    equations = np.diag(2 + wins + losses)
-    equations[team, opponent] = -(won + lost)
-    return (
-        meetings.select(_TEAM)
-        .take(first_rows)
-        .append_column("n_wins", pa.array(wins.astype(np.int64)))
-        .append_column("n_losses", pa.array(losses.astype(np.int64)))
-        .append_column("rating", pa.array(0.5 + np.linalg.solve(equations, (wins - losses) / 2)))
-    )
+def _solve_system(pairs: pa.Table) -> pa.Table:
+    def from_both_sides(lower: str, higher: str) -> np.ndarray:
+        return np.concatenate([pairs[lower].to_numpy(), pairs[higher].to_numpy()])
 
+    team_ids, team = np.unique(from_both_sides("lower_id", "higher_id"), return_inverse=True)
+    won = from_both_sides("lower_wins", "higher_wins")
+    opponent, lost = np.roll(team, len(pairs)), np.roll(won, len(pairs))
+    wins, losses, n_games = np.bincount(team, won), np.bincount(team, lost), won + lost
 
-def _with_system_sum(teams: DataFrame, term: str, name: str) -> DataFrame:
-    return teams.join(splittable(aggregate(teams, _SYSTEM, f"sum({term}) AS {name}")), _SYSTEM)
+    diagonal, residual = 2 + wins + losses, (wins - losses) / 2
+    allowed = np.maximum(TOLERANCE, ROUNDING_PER_GAME * diagonal)
+    rating, direction, earlier_error = np.full(len(team_ids), 0.5), 0.0, np.inf
+    for _ in range(MAX_STEPS):
+        if (abs(residual) <= allowed).all():
+            system = [pa.repeat(pairs[name][0], len(team_ids)) for name in _SYSTEM]
+            record = [team_ids, wins.astype(np.int64), losses.astype(np.int64)]
+            return pa.table([*system, *record, rating], [*_RECORD, "rating"])
+        error = residual @ (residual / diagonal)
+        direction = residual / diagonal + error / earlier_error * direction
+        effect = diagonal * direction - np.bincount(team, n_games * direction[opponent])
+        step = error / (direction @ effect)
+        rating, residual, earlier_error = rating + step * direction, residual - step * effect, error
+    raise RuntimeError(f"the ratings did not settle within {MAX_STEPS} steps")
 
 
-def _solve_by_iteration(meetings: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by the diagonal so that a hot team does not slow them down."""
-    links = checkpoint(meetings.selectExpr(*_TEAM, "opp_id", "n_wins + n_losses AS n_games"))
-    records = aggregate(meetings, _TEAM, "sum(n_wins) AS n_wins", "sum(n_losses) AS n_losses")
-    fixed = [*_RECORD, "diagonal"]
-    teams = checkpoint(
-        records.selectExpr(
-            "*",
-            "2D + n_wins + n_losses AS diagonal",
-            "0.5D AS rating",
-            "(n_wins - n_losses) / 2 AS residual",
-            "0D AS direction",
-            "0D AS earlier_error",
+def _solve_by_joins(pairs: DataFrame) -> DataFrame:
+    """The steps of `_solve_system` for all of the given systems at once, as DataFrame jobs."""
+    links = measured(
+        pairs.selectExpr(
+            *_SYSTEM,
+            "stack(2, lower_id, higher_id, lower_wins, higher_id, lower_id, higher_wins)"
+            " AS (team_id, opp_id, won)",
+            "lower_wins + higher_wins AS n_games",
         )
     )
-    unsolved = f"abs(residual) > greatest({TOLERANCE}D, {ROUNDING_PER_GAME}D * diagonal)"
+    fixed = [*_RECORD, "diagonal"]
+    teams = aggregate(links, _TEAM, "sum(won) AS n_wins", "sum(n_games - won) AS n_losses").selectExpr(
+        "*",
+        "2D + n_wins + n_losses AS diagonal",
+        "0.5D AS rating",
+        "(n_wins - n_losses) / 2 AS residual",
+        "0D AS direction",
+        "0D AS earlier_error",
+    )
+    is_solved = f"abs(residual) <= greatest({TOLERANCE}D, {ROUNDING_PER_GAME}D * diagonal)"
     for _ in range(MAX_STEPS):
-        if teams.where(unsolved).isEmpty():
-            return teams.select(*_RECORD, "rating")
-        aimed = measured(
-            _with_system_sum(teams, "residual * residual / diagonal", "error").selectExpr(
-                *fixed,
-                "rating",
-                "residual",
-                "error",
-                "residual / diagonal + coalesce(try_divide(error, earlier_error), 0) * direction"
-                " AS direction",
+        errors = measured(
+            aggregate(
+                teams,
+                _SYSTEM,
+                f"IF(bool_and({is_solved}), 0, sum(residual * residual / diagonal)) AS error",
             )
         )
+        if errors.where("error > 0").isEmpty():
+            return teams.select(*_RECORD, "rating")
+        aimed = teams.join(errors, _SYSTEM).selectExpr(
+            *fixed,
+            "rating",
+            "residual",
+            "error",
+            "residual / diagonal + coalesce(try_divide(error, earlier_error), 0) * direction"
+            " AS direction",
+        )
         opponents = aimed.selectExpr(*_SYSTEM, "team_id AS opp_id", "direction")
         pulls = aggregate(
             links.join(opponents, [*_SYSTEM, "opp_id"]), _TEAM, "sum(n_games * direction) AS pull"
@@ -109,14 +127,14 @@ def _solve_by_iteration(meetings: DataFrame) -> DataFrame:
         moved = measured(
             aimed.join(pulls, _TEAM).selectExpr("*", "diagonal * direction - pull AS effect")
         )
-        step = "coalesce(try_divide(error, curvature), 0)"
-        teams = measured(
-            _with_system_sum(moved, "direction * effect", "curvature").selectExpr(
-                *fixed,
-                f"rating + {step} * direction AS rating",
-                f"residual - {step} * effect AS residual",
-                "direction",
-                "error AS earlier_error",
-            )
+        steps = aggregate(
+            moved, _SYSTEM, "coalesce(try_divide(max(error), sum(direction * effect)), 0) AS step"
+        )
+        teams = moved.join(measured(steps), _SYSTEM).selectExpr(
+            *fixed,
+            "rating + step * direction AS rating",
+            "residual - step * effect AS residual",
+            "direction",
+            "error AS earlier_error",
         )
     raise RuntimeError(f"the ratings did not settle within {MAX_STEPS} steps")

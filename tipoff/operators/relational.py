@@ -1,6 +1,6 @@
 """General joins, de-duplication and numbering that stay spread out when one key is hot."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,22 @@ def aggregate(frame: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     return frame.groupBy(*by).agg(*map(F.expr, measures))
 
 
+def with_computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions that a later filter or join mentions.
+
+    The optimizer would copy such an expression into every mention. A generator's output it
+    leaves alone.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select("*", F.inline(F.array(values)))
+
+
+def on_all_cores(source: DataFrame) -> DataFrame:
+    """Spread a freshly read table whose rows are much work, if it has fewer parts than cores."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source if source.rdd.getNumPartitions() >= cores else source.repartition(cores)
+
+
 def with_grand_total(groups: DataFrame, key: str, *measures: str) -> DataFrame:
     """Add one row with a null `key` for all of `groups` together, even if there are none.
 
@@ -133,3 +149,16 @@ def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> D
     """The first `count` rows in the given order, numbered by `position`, without a full sort."""
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     return frame.orderBy(*order).limit(count).select(position, "*")
+
+
+def preview(table: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """`first_rows` for a wide stored table whose `order` columns are never null.
+
+    Only those columns are read in full. Their first values then make a filter that the reader
+    can use to skip nearly all of the table.
+    """
+    first_keys = table.select(*order).orderBy(*order).take(count)
+    for name, values in zip(order, zip(*first_keys)):
+        if isinstance(values[0], int | str):
+            table = table.where(F.col(name).isin(*set(values)))
+    return first_rows(table, order, count)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.chances import favourite
 from tipoff.functions.pairs import pair_id, pair_id_parts
-from tipoff.operators.relational import aggregate, join_both_teams, splittable
+from tipoff.operators.relational import aggregate, join_both_teams, splittable, with_computed_once
 
 FORECAST_KEY = ["submission_id", "pair_id"]
 
@@ -33,10 +33,8 @@ def submitted_chances(submissions: DataFrame, forecasts: DataFrame) -> DataFrame
 
     A well-formed id is the submission's season and two ascending team ids, in plain decimals.
     """
-    pairs = (
-        standing_forecasts(forecasts)
-        .withColumns(pair_id_parts())
-        .where((F.col("pair_id") == pair_id()) & F.expr("lower_id < higher_id"))
+    pairs = with_computed_once(standing_forecasts(forecasts), pair_id_parts()).where(
+        (F.col("pair_id") == pair_id()) & F.expr("lower_id < higher_id")
     )
     known = submissions.select("submission_id", "league_id", "season")
     return (

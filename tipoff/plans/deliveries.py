@@ -1,6 +1,7 @@
 """Jobs on the files that league offices deliver."""
 
 import re
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tipoff.operators import csv_tables, deliveries
 from tipoff.operators.relational import aggregate, union_all
+from tipoff.session import side_by_side
 from tipoff.sources.drop_folder import read_lines
 from tipoff.sources.files import join_path
 from tipoff.sources.keyed_table import VERSION, KeyedTable
@@ -58,9 +60,13 @@ def load_csv_folder(spark: SparkSession, drop_folder: str, output: str) -> DataF
     schemas = aggregate(
         types, ["table_name"], "sort_array(collect_list(struct(column_name, inferred_type)))"
     )
-    for name, columns in schemas.collect():
-        own = records.where((F.col("bucket") == bucket(F.lit(name))) & (F.col("table_name") == name))
-        save_table(csv_tables.typed_table(own, dict(columns)), join_path(output, table_folder(name)))
+
+    def store(name: str, columns: list) -> None:
+        own = (F.col("bucket") == bucket(F.lit(name))) & (F.col("table_name") == name)
+        table = csv_tables.typed_table(records.where(own), dict(columns))
+        save_table(table, join_path(output, table_folder(name)))
+
+    side_by_side(spark, *(partial(store, *schema) for schema in schemas.collect()))
     return csv_tables.catalog(records, types)
 
 

@@ -4,3 +4,32 @@ Those that store something do so in a new folder below `spark.checkpoint.dir`; t
 call the job in `tipoff.plans` or `tipoff.streaming` directly. Beside each module, one whose name
 ends in `_sql` states the same results in DuckDB's SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "exploration",
+    "quality",
+    "features",
+    "baseline",
+    "forests",
+    "contest",
+    "brackets",
+    "deliveries",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name, topic after topic."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -2,23 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.functions.codes import slot_round
 from tipoff.operators import advancement, bracket_views, brackets, draws
 from tipoff.plans import brackets as bracket_jobs
-from tipoff.sources.storage import checkpoint, scratch_folder
+from tipoff.session import side_by_side
+from tipoff.sources.schemas import TOURNAMENT
+from tipoff.sources.storage import scratch_folder
 from tipoff.sources.tables import SourceTables
 
 
-def _predicted(tables: SourceTables) -> DataFrame:
-    chances = checkpoint(brackets.standing_chances(tables.forecasts))
-    return brackets.submitted_brackets(
-        tables.tourney_slots, tables.tourney_seedings, tables.submissions, chances
-    )
+def _predicted(tables: SourceTables, last_round: int | None = None) -> DataFrame:
+    slots = tables.tourney_slots
+    if last_round is not None:
+        slots = slots.where(slot_round() <= last_round)
+    chances = brackets.standing_chances(tables.forecasts)
+    return brackets.submitted_brackets(slots, tables.tourney_seedings, tables.submissions, chances)
 
 
-def _sides(tables: SourceTables) -> DataFrame:
-    return bracket_views.bracket_sides(
-        _predicted(tables), tables.submissions, tables.tourney_slots, tables.teams
-    )
+def _sides(tables: SourceTables, last_round: int | None = None) -> DataFrame:
+    predicted = _predicted(tables, last_round)
+    return bracket_views.bracket_sides(predicted, tables.tourney_slots, tables.teams)
 
 
 def slot_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +38,7 @@ def paths_to_final(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_brackets(spark: SparkSession, folder: str) -> DataFrame:
     """Every submission's bracket, played out from the play-ins to the final by its own picks."""
-    return _predicted(SourceTables(spark, folder))
+    return _predicted(SourceTables(spark, folder)).drop(*TOURNAMENT)
 
 
 def predict_brackets(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,7 @@ def predict_brackets(spark: SparkSession, folder: str) -> DataFrame:
 
 def overall_seeds(spark: SparkSession, folder: str) -> DataFrame:
     """Each predicted bracket's first-round teams in one snake order across the regions."""
-    return bracket_views.overall_seeds(_sides(SourceTables(spark, folder)))
+    return bracket_views.overall_seeds(_sides(SourceTables(spark, folder), last_round=1))
 
 
 def round_participants(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +78,7 @@ def slot_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def actual_brackets(spark: SparkSession, folder: str) -> DataFrame:
     """Each tournament as it was really played, with its games placed in their slots."""
     tables = SourceTables(spark, folder)
-    results = checkpoint(brackets.head_to_head_results(tables.tourney_games))
+    results = brackets.head_to_head_results(tables.tourney_games)
     return brackets.actual_brackets(tables.tourney_slots, tables.tourney_seedings, results)
 
 
@@ -90,8 +93,10 @@ def baseline_brackets(spark: SparkSession, folder: str) -> DataFrame:
 def bracket_accuracy_by_round(spark: SparkSession, folder: str) -> DataFrame:
     """Each submission's bracket graded against the real one, round by round."""
     tables = SourceTables(spark, folder)
-    actual = actual_brackets(spark, folder)
-    return bracket_views.accuracy_by_round(_predicted(tables), tables.submissions, actual)
+    predicted, actual = side_by_side(
+        spark, lambda: _predicted(tables), lambda: actual_brackets(spark, folder)
+    )
+    return bracket_views.accuracy_by_round(predicted, actual)
 
 
 def advancement_probabilities(spark: SparkSession, folder: str) -> DataFrame:

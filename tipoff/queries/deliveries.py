@@ -29,7 +29,7 @@ def _as_folder(files: DataFrame) -> str:
 
 def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load every CSV file as a stored table named after it, and list the tables."""
-    drop_folder = _as_folder(_csv_files(SourceTables(spark, folder)))
+    drop_folder = _as_folder(_csv_files(SourceTables(spark, folder)).drop("file_id"))
     return delivery_jobs.load_csv_folder(spark, drop_folder, scratch_folder(spark, "tables"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import profiles, summaries
 from tipoff.operators.features import statistics
-from tipoff.operators.relational import first_rows
+from tipoff.operators.relational import preview
 from tipoff.sources.tables import SourceTables
 
 PREVIEW_ROWS = 6
@@ -16,7 +16,7 @@ _REGION_NAMES = ["region_w", "region_x", "region_y", "region_z"]
 def preview_games(spark: SparkSession, folder: str) -> DataFrame:
     """The first rows of the game log, in an order that does not depend on how it is stored."""
     order = ["season", "day_num", "game_id", "received_at"]
-    return first_rows(SourceTables(spark, folder).regular_games, order, PREVIEW_ROWS)
+    return preview(SourceTables(spark, folder).regular_games, order, PREVIEW_ROWS)
 
 
 def profile_game_numbers(spark: SparkSession, folder: str) -> DataFrame:

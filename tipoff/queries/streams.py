@@ -1,57 +1,36 @@
-"""The streaming jobs, each run until it has caught up with its feed."""
+"""The streaming jobs, each run from the start until it has caught up with its feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.plans.live import follow
 from tipoff.sources.storage import scratch_folder
-from tipoff.sources.tables import SourceTables
-from tipoff.streaming.contest import LiveBrackets, LiveContest
-from tipoff.streaming.results_feed import FeedLateness, LatestGames, LiveStandings
-from tipoff.streaming.scoring import LiveScoring
 
 
 def stream_latest_games(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every game in the results feed."""
-    job = LatestGames(spark, scratch_folder(spark, "latest-games"))
-    return job.catch_up(SourceTables(spark, folder).stream("regular_games"))
+    return follow(spark, "games", folder, scratch_folder(spark, "live"))
 
 
 def stream_season_records(spark: SparkSession, folder: str) -> DataFrame:
     """Live standings that count each game once and honour corrections."""
-    job = LiveStandings(spark, scratch_folder(spark, "standings"))
-    return job.catch_up(SourceTables(spark, folder).stream("regular_games"))
+    return follow(spark, "standings", folder, scratch_folder(spark, "live"))
 
 
 def stream_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Reports per day of arrival, and how many of them came late."""
-    tables = SourceTables(spark, folder)
-    job = FeedLateness(spark, scratch_folder(spark, "lateness"), tables.seasons)
-    return job.catch_up(tables.stream("regular_games"))
+    return follow(spark, "lateness", folder, scratch_folder(spark, "live"))
 
 
 def stream_submission_log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Each tournament's contest standings, kept current as its results arrive."""
-    tables = SourceTables(spark, folder)
-    job = LiveContest(spark, scratch_folder(spark, "contest"), tables.submissions, tables.forecasts)
-    return job.catch_up(tables.stream("tourney_games"))
+    return follow(spark, "contest", folder, scratch_folder(spark, "live"))
 
 
 def stream_live_brackets(spark: SparkSession, folder: str) -> DataFrame:
     """Every submission's bracket, with real results taking over from its picks as they arrive."""
-    tables = SourceTables(spark, folder)
-    job = LiveBrackets(
-        spark,
-        scratch_folder(spark, "live-brackets"),
-        tables.tourney_slots,
-        tables.tourney_seedings,
-        tables.submissions,
-        tables.forecasts,
-    )
-    return job.catch_up(tables.stream("tourney_games"))
+    return follow(spark, "brackets", folder, scratch_folder(spark, "live"))
 
 
 def stream_score_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The coming tournaments' pairs, scored on arrival by a forest that was fitted once."""
-    tables = SourceTables(spark, folder)
-    job = LiveScoring(spark, scratch_folder(spark, "scoring"))
-    job.fit_once(tables.regular_games, tables.tourney_games, tables.tourney_seedings)
-    return job.catch_up(tables.stream("candidate_pairs"))
+    return follow(spark, "scores", folder, scratch_folder(spark, "live"))

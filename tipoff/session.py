@@ -1,9 +1,13 @@
-"""A Spark session set up for the library's jobs."""
+"""A Spark session set up for the library's jobs, and running several jobs on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS_AT_ONCE = 8
+
 RECOMMENDED_SETTINGS = {
     # Split a hot join key over several tasks even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -35,3 +39,13 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
+    """Submit independent Spark jobs together, so that none leaves the cluster half idle.
+
+    Returns their results in order, once all have ended.
+    """
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.csv_fields import quoted_fields
-from tipoff.operators.relational import aggregate
+from tipoff.operators.relational import aggregate, on_all_cores
 from tipoff.sources.files import find, join_path
 from tipoff.sources.storage import measured
 
@@ -16,16 +16,10 @@ _FILE = ["file_id", "file_name"]
 _HEADER = ["header_no", "header", "header_names"]
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Files are few rows and much work, so use every core even if they were read by one."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
-
-
 def lines_of_texts(files: DataFrame) -> DataFrame:
     """The lines of a table that has one row per file: `file_id`, `file_name` and `file_text`."""
     return (
-        _spread(files.select(*_FILE, "file_text"))
+        on_all_cores(files.select(*_FILE, "file_text"))
         .selectExpr(*_FILE, r"split(replace(file_text, '\r\n', '\n'), '\n') AS lines")
         .selectExpr("*", "get(array_remove(lines, ''), 0) AS header")
         .selectExpr("*", "array_position(lines, header) AS header_no")
@@ -36,25 +30,32 @@ def lines_of_texts(files: DataFrame) -> DataFrame:
 
 
 def lay_out(files: DataFrame, folder: str) -> None:
-    """Write each row of such a table as a file of its own, into a new folder for `read_lines`."""
-    texts = files.selectExpr("url_encode(file_name) AS file_name", "file_id", "file_text")
+    """Write each row of such a table as a file of its own, into a new folder for `read_lines`.
+
+    The `file_id` column may be left out, which saves making a folder for every file.
+    """
+    ids = [name for name in files.columns if name == "file_id"]
+    texts = files.selectExpr("url_encode(file_name) AS file_name", *ids, "file_text")
+    writer = on_all_cores(texts).write.partitionBy("file_name", *ids).option("maxRecordsPerFile", 1)
     # The writer ends each text with a line end. CRLF cannot merge with the text's last character.
-    _spread(texts).write.partitionBy("file_name", "file_id").text(folder, lineSep="\r\n")
+    writer.text(folder, lineSep="\r\n")
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.option("lineSep", "\n")
     if find(spark, join_path(folder, "file_name=*")):
-        reader = reader.schema("value string, file_name string, file_id bigint")
-        identity = ["file_id", "url_decode(file_name) AS file_name"]
+        texts, name = reader.text(folder), "file_name"
     else:
-        reader = reader.option("recursiveFileLookup", True)
-        number = "try_cast(regexp_substr(_metadata.file_path, '(?<=/)[0-9]+(?=/[^/]*$)') AS BIGINT)"
-        identity = [
-            f"coalesce({number}, xxhash64(_metadata.file_path)) AS file_id",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        ]
-    return reader.text(folder).selectExpr(*identity, "_metadata.file_block_start AS block", "value")
+        texts = reader.text(folder, recursiveFileLookup=True)
+        name = "replace(_metadata.file_name, '+', '%2B')"
+    number = "regexp_substr(_metadata.file_path, '(?<=/)[0-9]{1,18}(?=/[^/]*$)')"
+    own_id = f"coalesce(bigint({number}), xxhash64(_metadata.file_path))"
+    return texts.selectExpr(
+        f"bigint({'file_id' if 'file_id' in texts.columns else own_id}) AS file_id",
+        f"url_decode({name}) AS file_name",
+        "_metadata.file_block_start AS block",
+        "value",
+    )
 
 
 def read_lines(spark: SparkSession, folder: str, name_like: str = "%") -> DataFrame:

@@ -25,6 +25,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` lies below `folder`, however each of them is spelled."""
+
+    def in_full(name: str) -> str:
+        file_system, location = _resolve(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/")
+
+    return in_full(path).startswith(in_full(folder) + "/")
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, location = _resolve(spark, pattern)

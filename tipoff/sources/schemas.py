@@ -103,11 +103,6 @@ SCHEMAS = {
 }
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def ddl(schema: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers accept."""
-    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in schema.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in schema.items())

@@ -4,18 +4,21 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.sources.files import exists, join_path
+from tipoff.sources.files import exists, is_inside, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark adds this file to a folder once every task's output is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below the one that `spark.checkpoint.dir` names.
@@ -25,16 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured and configured.split(":")[-1].strip("/") not in (current or ""):
-        context.setCheckpointDir(configured)
-    elif current is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="tipoff-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        current = context.getCheckpointDir()
+        if configured and not (current and is_inside(spark, current, configured)):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
+            temporary = tempfile.mkdtemp(prefix="tipoff-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -5,16 +5,22 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.sources.files import exists, is_folder, join_path
-from tipoff.sources.schemas import GAME_REPORT, MISSING_TEXT, SCHEMAS, ddl, quoted
-
-_CSV_OPTIONS = {
-    "header": True,
-    "nullValue": MISSING_TEXT,
-    "escape": '"',
-    "enforceSchema": False,
-    "mode": "FAILFAST",
+from tipoff.sources.schemas import GAME_REPORT, MISSING_TEXT, SCHEMAS, ddl
+
+# The accepted formats in order of preference, each with its reader's options.
+_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "nullValue": MISSING_TEXT,
+        "escape": '"',
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+    },
 }
 
+_SIDED_COLUMN = re.compile(r"[wl]_\w+", re.ASCII)
+
 
 class SourceTables:
     """A folder that holds each table as `NAME.parquet` or `NAME.csv`, a file or a folder of files.
@@ -35,45 +41,40 @@ class SourceTables:
         return table
 
     def read(self, name: str) -> DataFrame:
-        """The named table as it is now."""
-        return self._load(self.spark.read, name, *self._locate(name))
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The named table as a stream that picks up each file once, as it appears."""
-        reader = self.spark.readStream
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """The named table as it is now. A CSV file may list the columns in any order."""
+        file_format, path = self._locate(name)
+        if file_format == "parquet" and SCHEMAS[name] != GAME_REPORT:
+            return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+
+        options = _OPTIONS[file_format]
+        present = self.spark.read.load(path, file_format, **options).columns
+        absent = [column for column in SCHEMAS[name] if column not in present]
+        if absent:
+            raise ValueError(f"{path} lacks the columns {absent}")
+
+        declared = dict(SCHEMAS[name])
+        if declared == GAME_REPORT:
+            for column in filter(_SIDED_COLUMN.fullmatch, present):
+                declared.setdefault(column, "bigint")
+        in_file_order = {column: declared.get(column, "string") for column in present}
+        table = self.spark.read.load(path, file_format, ddl(in_file_order), **options)
+        return table if present == list(declared) else table.selectExpr(*declared)
+
+    def stream(self, name: str, **options) -> DataFrame:
+        """The declared columns of a table as a stream that picks up each file as it appears.
+
+        `options` go to Spark's file source, such as `maxFilesPerTrigger`.
+        """
         file_format, path = self._locate(name)
         if not is_folder(self.spark, path):
             # File streams accept a folder or a glob pattern, but not the path of a single file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self._load(reader, name, file_format, path)
+        reader = self.spark.readStream.options(**_OPTIONS[file_format], **options)
+        return reader.load(path, file_format, ddl(SCHEMAS[name])).selectExpr(*SCHEMAS[name])
 
     def _locate(self, name: str) -> tuple[str, str]:
-        for file_format in ("parquet", "csv"):
+        for file_format in _OPTIONS:
             path = join_path(self.folder, f"{name}.{file_format}")
             if exists(self.spark, path):
                 return file_format, path
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
-
-    def _load(self, reader, name: str, file_format: str, path: str) -> DataFrame:
-        declared = SCHEMAS[name]
-        if file_format == "parquet":
-            if declared is GAME_REPORT:
-                declared = _with_further_statistics(self.spark.read.parquet(path).columns)
-            return reader.schema(ddl(declared)).parquet(path)
-
-        header = self.spark.read.csv(path, header=True).columns
-        absent = [column for column in declared if column not in header]
-        if absent:
-            raise ValueError(f"{path} lacks the columns {absent}")
-        if declared is GAME_REPORT:
-            declared = _with_further_statistics(header)
-        in_file_order = {column: declared.get(column, "string") for column in header}
-        table = reader.schema(ddl(in_file_order)).options(**_CSV_OPTIONS).csv(path)
-        return table.selectExpr(*map(quoted, declared))
-
-
-def _with_further_statistics(columns: list[str]) -> dict[str, str]:
-    further = [name for name in columns if re.fullmatch(r"[wl]_\w+", name)]
-    return {**GAME_REPORT, **{name: GAME_REPORT.get(name, "bigint") for name in further}}

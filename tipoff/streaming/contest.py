@@ -4,11 +4,14 @@ Entries close before a tournament starts, so submissions and forecasts are fixed
 redoes only the tournaments that it has news of.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tipoff.operators import brackets, contest
 from tipoff.sources.schemas import TOURNAMENT
-from tipoff.sources.storage import checkpoint, measured
+from tipoff.sources.storage import measured
 from tipoff.streaming.live_table import LiveTable
 
 
@@ -20,18 +23,22 @@ class LiveContest(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, submissions: DataFrame, forecasts: DataFrame):
         super().__init__(spark, folder)
         self.entries = submissions.select("submission_id", *TOURNAMENT)
-        self.forecasts = measured(contest.entered_forecasts(submissions, forecasts))
+        self.forecasts = forecasts
         self.losses = self.table("losses", ["submission_id"])
 
+    @cached_property
+    def _entered(self) -> DataFrame:
+        return measured(contest.entered_forecasts(self.entries, self.forecasts))
+
     def reduce(self, feed: DataFrame) -> DataFrame:
         return contest.final_results(feed)
 
     def update(self, changed: DataFrame, version: int) -> None:
-        news = changed.unionByName(self.replaced(changed, version))
+        news = self.with_replaced(changed, version)
         tournaments = measured(news.select(*TOURNAMENT).distinct())
         forecasts, results, entries = (
             table.join(tournaments, TOURNAMENT, "left_semi")
-            for table in (self.forecasts, self.reduced.read(), self.entries)
+            for table in (self._entered, self.reduced.read(), self.entries)
         )
         losses = contest.mean_losses(contest.scored_games(forecasts, results))
         # A correction can leave a submission with no scored game; its row is then stored empty.
@@ -60,23 +67,30 @@ class LiveBrackets(LiveTable):
         self.slots = slots
         self.seedings = seedings
         self.entries = submissions.select("submission_id", *TOURNAMENT)
-        self.chances = measured(brackets.standing_chances(forecasts))
+        self.forecasts = forecasts
         self.brackets = self.table("brackets", ["submission_id", "slot"])
 
+    @cached_property
+    def _chances(self) -> DataFrame:
+        return measured(brackets.standing_chances(self.forecasts))
+
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        if not self.brackets.versions():
+            self.store_opening_state(feed)
+        return super().start(feed, **trigger)
+
     def reduce(self, feed: DataFrame) -> DataFrame:
         return brackets.head_to_head_results(feed)
 
     def update(self, changed: DataFrame, version: int) -> None:
-        entries, chances, results = self.entries, self.chances, self.reduced.read()
+        tables = [self.slots, self.seedings, self.entries, self.reduced.read()]
         if version > 0:
-            tournaments = changed.select(*TOURNAMENT).distinct()
-            entries = measured(entries.join(tournaments, TOURNAMENT, "left_semi"))
-            chances = checkpoint(chances.join(entries, "submission_id", "left_semi"))
-            results = checkpoint(results.join(tournaments, TOURNAMENT, "left_semi"))
-        elif self.brackets.versions():
-            return
-        played = brackets.live_brackets(self.slots, self.seedings, entries, chances, results)
-        self.brackets.upsert(played, version)
+            tournaments = measured(changed.select(*TOURNAMENT).distinct())
+            tables = [table.join(tournaments, TOURNAMENT, "left_semi") for table in tables]
+        slots, seedings, entries, results = tables
+        chances = self._chances.join(entries, "submission_id", "left_semi")
+        played = brackets.live_brackets(slots, seedings, entries, chances, results)
+        self.brackets.upsert(played.drop(*TOURNAMENT), version)
 
     def read(self) -> DataFrame:
         return self.brackets.read()

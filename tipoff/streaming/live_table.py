@@ -34,7 +34,7 @@ class LiveTable(ABC):
         """One row per `key`, whatever the order and batching of the feed's rows."""
 
     def update(self, changed: DataFrame, version: int) -> None:
-        """React to rows of `self.reduced` that changed. Version 0 comes before any input."""
+        """React to rows of `self.reduced` that changed. Version 0 stands for no input at all."""
 
     def read(self) -> DataFrame:
         """The result as it stands."""
@@ -42,9 +42,6 @@ class LiveTable(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Follow `feed` from where the last run stopped. `trigger` is passed on to Spark."""
-        if self.reduced.versions() in ([], [0]):
-            nothing = self.spark.createDataFrame([], feed.schema).limit(0)
-            self._apply(self.reduce(nothing), 0)
         writer = (
             self.reduce(feed)
             .writeStream.outputMode("update")
@@ -56,12 +53,20 @@ class LiveTable(ABC):
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in all that has arrived so far, stop, and return the result."""
         self.start(feed, availableNow=True).awaitTermination()
+        self.store_opening_state(feed)
         return self.read()
 
+    def store_opening_state(self, feed: DataFrame) -> None:
+        """Store the result of an empty feed, unless something has arrived already."""
+        if self.reduced.versions() in ([], [0]):
+            self._apply(self.reduce(self.spark.createDataFrame([], feed.schema).limit(0)), 0)
+
+    def with_replaced(self, changed: DataFrame, version: int) -> DataFrame:
+        """`changed`, and the earlier rows of `self.reduced` whose place they took."""
+        if version == self.reduced.versions()[0]:
+            return changed
+        earlier = self.reduced.read(as_of=version - 1)
+        return changed.unionByName(earlier.join(changed.select(*self.key), self.key, "left_semi"))
+
     def _apply(self, changed: DataFrame, version: int) -> None:
         self.update(self.reduced.upsert(changed, version), version)
-
-    def replaced(self, changed: DataFrame, version: int) -> DataFrame:
-        """The rows of `self.reduced` that `changed` took the place of."""
-        earlier = self.reduced.read(as_of=max(version - 1, 0))
-        return earlier.join(changed.select(*self.key), self.key, "left_semi")

@@ -44,7 +44,7 @@ class LiveStandings(LiveTable):
     def update(self, changed: DataFrame, version: int) -> None:
         # The day of a team's last game cannot be taken back by subtraction, so the teams that a
         # change touches are counted afresh. One left without games is stored with zeros.
-        touched = team_games(changed.unionByName(self.replaced(changed, version)))
+        touched = team_games(self.with_replaced(changed, version))
         teams = measured(touched.select(*TEAM_SEASON).distinct())
         games = team_games(self.reduced.read()).join(teams, TEAM_SEASON, "left_semi")
         records = aggregate(

@@ -1,6 +1,7 @@
 """Scoring candidate pairs as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tipoff.forest import Forest, ForestSettings, fit_forest
 from tipoff.functions.chances import favourite
@@ -13,30 +14,37 @@ from tipoff.streaming.live_table import LiveTable
 
 
 class LiveScoring(LiveTable):
-    """The coming stage's pairs, each scored once by a stored forest on stored team profiles."""
+    """The coming stage's pairs, each scored once by a stored forest on stored team profiles.
 
-    key = ["pair_id"]
+    The first run fits that forest on all seasons. Later runs use it whatever games have come since.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.forest_folder = join_path(folder, "forest")
-        self.profiles_folder = join_path(folder, "team_profiles")
-        self.scored = self.table("scored", self.key)
+    key = ["pair_id"]
 
-    def fit_once(
+    def __init__(
         self,
+        spark: SparkSession,
+        folder: str,
         regular_games: DataFrame,
         tourney_games: DataFrame,
         seedings: DataFrame,
         settings: ForestSettings = ForestSettings(),
-    ) -> None:
-        """Store the profiles and a forest on all seasons, unless an earlier run has done so."""
-        if Forest.is_saved(self.spark, self.forest_folder):
-            return
-        profiles = save_table(matrices.team_profiles(regular_games, seedings), self.profiles_folder)
-        training = matrices.training_matrix(tourney_games, profiles)
-        rows, _, features = hold_out(training, cutoff=None, required=["train"])
-        fit_forest(rows, features, matrices.LABEL, settings).save(self.forest_folder)
+    ):
+        super().__init__(spark, folder)
+        self.profiles = matrices.team_profiles(regular_games, seedings)
+        self.tourney_games = tourney_games
+        self.settings = settings
+        self.forest_folder = join_path(folder, "forest")
+        self.profiles_folder = join_path(folder, "team_profiles")
+        self.scored = self.table("scored", self.key)
+
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        if not Forest.is_saved(self.spark, self.forest_folder):
+            profiles = save_table(self.profiles, self.profiles_folder)
+            training = matrices.training_matrix(self.tourney_games, profiles)
+            rows, _, features = hold_out(training, cutoff=None, required=["train"])
+            fit_forest(rows, features, matrices.LABEL, self.settings).save(self.forest_folder)
+        return super().start(feed, **trigger)
 
     def reduce(self, feed: DataFrame) -> DataFrame:
         return matrices.pairs_of_stage(feed, matrices.COMING_STAGE).select(*self.key).dropDuplicates()
