@@ -80,7 +80,9 @@ def _contest(rng: random.Random) -> tuple[list, list, list]:
         return [f"{season}_{low}_{high}" for low, high in itertools.combinations(TEAM_IDS, 2)]
 
     listed = [*pair_ids(2018), *pair_ids(2021), *ODD_IDS]
-    pairs = [(pair, rng.choice([0.5, None]), rng.choice([1, 2]), rng.choice([1, 2])) for pair in listed]
+    pairs = [
+        (pair, rng.choice([0.5, None]), rng.choice([1, 2]), rng.choice([1, 2])) for pair in listed
+    ]
     pairs += [('2021_"a, b"\\', 0.5, 2, 1), ("2021_\r\n", 0.5, 1, 1)]
 
     submissions, forecasts = [], []
@@ -94,7 +96,10 @@ def _contest(rng: random.Random) -> tuple[list, list, list]:
     for number, header in [(50, "ID,Pred"), (51, "Pred,ID")]:
         submissions.append((number, 1, 2021, header, "exact"))
         forecasts += [(number, pair, rng.choice(ODD_CHANCES), _moment(rng)) for pair in template]
-    submissions += [(52, 9, 2020, "ID,Pred", "nothing due"), (53, 1, 2021, "ID,Pred", "nothing sent")]
+    submissions += [
+        (52, 9, 2020, "ID,Pred", "nothing due"),
+        (53, 1, 2021, "ID,Pred", "nothing sent"),
+    ]
     forecasts.append((404, "2021_7_8", 0.9, _moment(rng)))
     return pairs, submissions, forecasts
 
@@ -104,7 +109,20 @@ def _inbox(rng: random.Random, reports: list[dict]) -> list[tuple]:
         fields = game_line({**report, "w_ast": rng.choice([report["w_ast"], 3])}).split(",")
         fields = [rng.choice([field, "5"]) if field == "NA" else field for field in fields]
         if rng.random() < 0.6:
-            odd = ["", " NA ", '""', '"', ' "+4" ', '" 4"', "4.0", "4\t", "٤", "1,2", "9" * 19, "-007"]
+            odd = [
+                "",
+                " NA ",
+                '""',
+                '"',
+                ' "+4" ',
+                '" 4"',
+                "4.0",
+                "4\t",
+                "٤",
+                "1,2",
+                "9" * 19,
+                "-007",
+            ]
             fields[rng.randrange(12)] = rng.choice(odd)
         return ",".join(fields)
 
@@ -123,7 +141,10 @@ def _inbox(rng: random.Random, reports: list[dict]) -> list[tuple]:
         ("towns.csv", '\n\nid, "name, full" ,Id,since,open\n1,"a ""b"", c",2.5,2020-02-29,TRUE\n'),
         ("towns.csv", "open,id,Id,spare\r\nfalse,+2,3\r\n\r\nNA,,1e3,,surplus\r\n"),
         ("towns.csv", "id,never"),
-        ("_ünï code/..%2F+.csv", "big,day,,x,x\n99999999999999999999,2021-02-29,1,.5,5.\n1,2021-01-01"),
+        (
+            "_ünï code/..%2F+.csv",
+            "big,day,,x,x\n99999999999999999999,2021-02-29,1,.5,5.\n1,2021-01-01",
+        ),
     ]
     return [(100 + number, 1, name, text) for number, (name, text) in enumerate(files)]
 

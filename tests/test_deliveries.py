@@ -1,15 +1,15 @@
-"""Jobs on a drop folder of ordinary files. The files are made up, some of them broken on purpose."""
+"""Jobs on a drop folder of ordinary files. The files are made up, and some broken on purpose."""
 
 from datetime import date
 
 import pytest
 
 from tests.support import assert_rows, game, game_line, rows_of, session_settings, table
+from tipoff.core.storage import load_table
 from tipoff.operators import deliveries
 from tipoff.plans import deliveries as jobs
 from tipoff.sources.drop_folder import lines_of_texts, read_lines
 from tipoff.sources.schemas import GAME
-from tipoff.sources.storage import load_table
 
 
 def game_file(*lines: str) -> str:
@@ -91,9 +91,13 @@ def test_ingesting_twice_stores_each_line_once(spark, tmp_path):
 
 def test_patching_uses_the_last_line_only_and_is_repeatable(spark):
     games = table(spark, "regular_games", [game(1, 7, 8, w_ast=None, w_to=None, w_loc="")] * 2)
-    patches = accepted(spark, game(1, 7, 8), game(1, 7, 8, w_ast=3, w_to=None, w_pf=1), game(1, 8, 7))
+    patches = accepted(
+        spark, game(1, 7, 8), game(1, 7, 8, w_ast=3, w_to=None, w_pf=1), game(1, 8, 7)
+    )
     once = deliveries.patch_games(games, patches)
-    assert_rows(once.select("w_ast", "w_to", "w_pf", "w_loc", "n_filled"), [(3, None, 10, "", 1)] * 2)
+    assert_rows(
+        once.select("w_ast", "w_to", "w_pf", "w_loc", "n_filled"), [(3, None, 10, "", 1)] * 2
+    )
     twice = deliveries.patch_games(once.drop("n_filled"), patches)
     assert rows_of(twice) == [(*row[:-1], 0) for row in rows_of(once)]
 

@@ -9,10 +9,9 @@ import pytest
 from tests.support import assert_rows, game, rows_of, table
 from tipoff.operators import baseline, features, matrices, ratings, summaries
 from tipoff.queries import features as feature_queries
+from tipoff.sources.schemas import SHOT_COUNTS
 from tipoff.sources.tables import SourceTables
 
-SHOTS = ("fgm", "fga", "fgm3", "fga3", "ftm", "fta")
-
 
 def played(number, day, winner, loser, scores, w_loc, winner_shots, loser_shots):
     return game(
@@ -23,8 +22,8 @@ def played(number, day, winner, loser, scores, w_loc, winner_shots, loser_shots)
         w_loc=w_loc,
         w_score=scores[0],
         l_score=scores[1],
-        **{f"w_{name}": count for name, count in zip(SHOTS, winner_shots)},
-        **{f"l_{name}": count for name, count in zip(SHOTS, loser_shots)},
+        **{f"w_{name}": count for name, count in zip(SHOT_COUNTS, winner_shots)},
+        **{f"l_{name}": count for name, count in zip(SHOT_COUNTS, loser_shots)},
     )
 
 
@@ -59,7 +58,9 @@ def test_shooting_rates_are_ratios_of_totals_and_null_without_attempts(games):
 
 def test_one_missing_value_spoils_only_the_features_that_use_it(spark):
     games = table(spark, "regular_games", [game(1, 1, 2, w_ast=None), game(2, 1, 2)])
-    result = features.team_features(games).select("team_id", "pg_team_ast", "pg_opp_ast", "pg_team_to")
+    result = features.team_features(games).select(
+        "team_id", "pg_team_ast", "pg_opp_ast", "pg_team_to"
+    )
     assert_rows(result, [(1, None, 10.0, 10.0), (2, 10.0, None, 10.0)])
 
 

@@ -74,8 +74,11 @@ def test_leaves_keep_their_own_win_rates(spark):
 
 def test_partitioning_and_row_order_do_not_change_a_single_bit(train, test):
     plain = fit_forest(train, FEATURES, "won", SMALL).score(test, ["row"])
-    shuffled = fit_forest(train.repartition(7).sortWithinPartitions("noise"), FEATURES, "won", SMALL)
-    assert rows_of(shuffled.score(test.repartition(3), ["row"], max_task_rows=150)) == rows_of(plain)
+    shuffled = fit_forest(
+        train.repartition(7).sortWithinPartitions("noise"), FEATURES, "won", SMALL
+    )
+    in_chunks = shuffled.score(test.repartition(3), ["row"], max_task_rows=150)
+    assert rows_of(in_chunks) == rows_of(plain)
 
 
 def test_the_seed_changes_the_forest(train, test):
@@ -92,7 +95,7 @@ def test_settings_fitted_together_give_what_each_gives_alone(train, test):
         SMALL,
         replace(SMALL, mtry=4, with_replacement=False, sample_fraction=0.5),
     ]
-    together = fit_forest(train, FEATURES, "won", grid).score(test, ["row"]).collect()
+    together = fit_forest(train, FEATURES, "won", grid).score(test, ["row", "setting"]).collect()
     for number, settings in enumerate(grid):
         alone = fit_forest(train, FEATURES, "won", settings).score(test, ["row"])
         assert {(r.row, r.model_wp) for r in together if r.setting == number} == set(rows_of(alone))
@@ -118,8 +121,18 @@ def test_rows_that_lack_a_feature_are_neither_learnt_nor_scored(train, test):
     assert_rows(scored, [(0, None), (1, None), *expected])
 
 
+def test_a_forest_without_training_rows_refuses_rows_that_it_should_score(train, test):
+    forest = fit_forest(train.limit(0), FEATURES, "won", SMALL)
+    incomplete = test.where("row = 0").withColumn("weak", F.lit(None).cast("double"))
+    assert_rows(forest.score(incomplete, ["row"]), [(0, None)])
+    with pytest.raises(ValueError, match="no complete rows"):
+        forest.score(test, ["row"])
+
+
 def test_too_many_rows_for_a_task_are_cut_into_cells_and_all_used(train, test, tmp_path):
-    hot = train.unionByName(train.where("row = 0").withColumn("row", F.explode(F.expr("sequence(1, 1500)"))))
+    hot = train.unionByName(
+        train.where("row = 0").withColumn("row", F.explode(F.expr("sequence(1, 1500)")))
+    )
     whole_sample = replace(SMALL, n_trees=256, with_replacement=False)
     forest = fit_forest(hot, FEATURES, "won", whole_sample, max_task_rows=700).save(str(tmp_path))
 

@@ -1,4 +1,4 @@
-"""The forest queries at full size: held-out accuracy, whole results, and no look into the future."""
+"""The forest queries at full size: held-out accuracy, whole results, and no peeking ahead."""
 
 import logging
 
@@ -87,7 +87,8 @@ def test_other_leagues_and_later_results_do_not_reach_a_league_forest(training):
 
     altered = with_flipped_results(training, "league_id != 1 OR season > 2018")
     after = chances(altered.where("league_id != 2 OR season > 2018"))
-    assert rows_of(after.where("league_id = 1")) == rows_of(chances(training).where("league_id = 1"))
+    before = chances(training)
+    assert rows_of(after.where("league_id = 1")) == rows_of(before.where("league_id = 1"))
     assert {row[2:] for row in after.where("league_id = 2").collect()} == {(0, None)}
 
 

@@ -33,7 +33,9 @@ def test_decimals_exclude_the_spellings_that_only_a_cast_accepts(check):
 
 
 def test_dates_must_be_real(check):
-    wrong = dict.fromkeys(["11/31/2003", "2/29/2019", "13/1/2000", "1/2/84", "TBD", "1/2/1984\t", None])
+    wrong = dict.fromkeys(
+        ["11/31/2003", "2/29/2019", "13/1/2000", "1/2/84", "TBD", "1/2/1984\t", None]
+    )
     right = {"11/2/1984": date(1984, 11, 2), " 02-29/2020 ": date(2020, 2, 29)}
     check(text.parse_month_day_year(F.col("x")), {**right, **wrong})
     iso = {"2020-02-29": date(2020, 2, 29), "2021-02-29": None, "2020-2-9": None}
@@ -41,11 +43,15 @@ def test_dates_must_be_real(check):
 
 
 def test_labels_lose_one_apostrophe_and_all_spaces_and_ampersands(check):
-    check(text.clean_label("x"), {"O'a's A&M": "Oa'sAM", "A’s\xa0B": "A’s\xa0B", " ": "", None: None})
+    check(
+        text.clean_label("x"), {"O'a's A&M": "Oa'sAM", "A’s\xa0B": "A’s\xa0B", " ": "", None: None}
+    )
 
 
 def test_only_the_first_match_is_replaced_and_literally(check):
-    check(text.replace_first(F.col("x"), "_", F.lit("$1")), {"R1_6": "R1$16", "__": "$1_", "R": "R"})
+    check(
+        text.replace_first(F.col("x"), "_", F.lit("$1")), {"R1_6": "R1$16", "__": "$1_", "R": "R"}
+    )
     nothing = F.lit(None).cast("string")
     check(text.replace_first(F.col("x"), "_", nothing), {"R1_6": None, "R6CH": "R6CH"})
 
@@ -81,7 +87,11 @@ def test_overall_seeds_snake_through_the_regions(spark):
 
 
 def test_an_even_chance_has_no_favourite(check):
-    check(chances.favourite("x", "1", "2"), {0.51: 1, 55.0: 1, 0.0: 2, 0.5: None, None: None}, "double")
+    check(
+        chances.favourite("x", "1", "2"),
+        {0.51: 1, 55.0: 1, 0.0: 2, 0.5: None, None: None},
+        "double",
+    )
 
 
 def test_a_wrong_certainty_has_a_finite_loss(check):

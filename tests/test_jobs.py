@@ -7,12 +7,12 @@ from dataclasses import replace
 import pytest
 
 from tests.support import assert_rows, game, rows_of, table
+from tipoff.core.storage import load_table
 from tipoff.forest import ForestSettings
 from tipoff.operators.features import team_features
 from tipoff.plans import brackets, model, prepare, publish, season
 from tipoff.plans.feature_store import FeatureStore
 from tipoff.queries import features
-from tipoff.sources.storage import load_table
 from tipoff.sources.tables import SourceTables
 
 # The first setting can never split, so tuning must pick the second.
@@ -75,7 +75,9 @@ def test_a_restart_reuses_finished_stages_and_redoes_the_rest(
     def run(cutoff=2018):
         caplog.clear()
         with caplog.at_level(logging.INFO, "tipoff"):
-            result = season.game_logs_to_brackets(spark, one_league, str(tmp_path), cutoff, 2022, GRID)
+            result = season.game_logs_to_brackets(
+                spark, one_league, str(tmp_path), cutoff, 2022, GRID
+            )
         reused = [record.args[0] for record in caplog.records if record.name == season.log.name]
         return rows_of(result), reused
 
@@ -102,12 +104,16 @@ def test_the_model_job_stores_nothing_if_the_template_has_changed(
     prepare.prepare_model_inputs(spark, one_league, str(tmp_path))
     before = sorted(tmp_path.iterdir())
     with pytest.raises(publish.InvalidSubmissionError) as refusal:
-        model.train_tune_publish(spark, ten_leagues, str(tmp_path), 2018, [replace(GRID[1], n_trees=5)])
+        model.train_tune_publish(
+            spark, ten_leagues, str(tmp_path), 2018, [replace(GRID[1], n_trees=5)]
+        )
     assert refusal.value.report.n_missing > 0
     assert sorted(tmp_path.iterdir()) == before
 
 
-def test_preparation_reads_csv_too_and_replaces_earlier_matrices(spark, one_league, messy, tmp_path):
+def test_preparation_reads_csv_too_and_replaces_earlier_matrices(
+    spark, one_league, messy, tmp_path
+):
     source, output = tmp_path / "csv", str(tmp_path / "output")
     for name in ("regular_games", "tourney_games", "tourney_seedings", "candidate_pairs"):
         rows = SourceTables(spark, one_league).read(name)
@@ -164,13 +170,19 @@ def test_the_bracket_job_replaces_its_tables(spark, one_league, messy, tmp_path)
 
 
 def test_the_feature_store_counts_each_load_once(spark, tmp_path):
-    loads = [[game(1, 7, 8), game(2, 9, 8, w_ast=None)], [game(3, 9, 10)], [game(4, 11, 7, l_score=1)]]
+    loads = [
+        [game(1, 7, 8), game(2, 9, 8, w_ast=None)],
+        [game(3, 9, 10)],
+        [game(4, 11, 7, l_score=1)],
+    ]
     store = FeatureStore(spark, str(tmp_path))
     for number in (0, 1, 1, 2):
         store.add_load(table(spark, "regular_games", loads[number]), number)
     (tmp_path / "changes-0000000002" / "_SUCCESS").unlink()
     for number in (0, 2, 2):
-        FeatureStore(spark, str(tmp_path)).add_load(table(spark, "regular_games", loads[number]), number)
+        FeatureStore(spark, str(tmp_path)).add_load(
+            table(spark, "regular_games", loads[number]), number
+        )
 
     everything = table(spark, "regular_games", [report for load in loads for report in load])
     assert rows_of(store.features().drop("games", "action")) == rows_of(team_features(everything))

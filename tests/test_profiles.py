@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, session_settings
-from tipoff.operators import profiles, relational
+from tipoff.core.ordering import with_position
+from tipoff.operators import profiles
 from tipoff.queries import exploration
 from tipoff.sources.tables import SourceTables
 
@@ -23,7 +24,9 @@ def many_ranges(spark):
 
 
 def test_quartiles_are_interpolated(spark):
-    numbers = spark.sql("VALUES (1, 5, int(NULL)), (2, NULL, NULL), (3, NULL, NULL), (10, NULL, NULL)")
+    numbers = spark.sql(
+        "VALUES (1, 5, int(NULL)), (2, NULL, NULL), (3, NULL, NULL), (10, NULL, NULL)"
+    )
     expected = [
         ("col1", 0, 1.0, 4.0, (50 / 3) ** 0.5, 1.0, 1.75, 2.5, 4.75, 10.0),
         ("col2", 3, 0.25, 5.0, None, 5.0, 5.0, 5.0, 5.0, 5.0),
@@ -41,7 +44,7 @@ def test_profiles_are_exact_across_partitions(spark, many_ranges, size):
         "few": random.integers(-1, 2, size),
     }
     expected = [
-        (name, 0, 1.0, *map(float, [x.mean(), x.std(ddof=1), *np.quantile(x, np.linspace(0, 1, 5))]))
+        (name, 0, 1.0, x.mean(), x.std(ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1]))
         for name, x in columns.items()
     ]
     result = profiles.profile_numbers({"t": spark.createDataFrame(pa.table(columns))})
@@ -49,11 +52,13 @@ def test_profiles_are_exact_across_partitions(spark, many_ranges, size):
 
 
 def test_positions_equal_row_number_across_partitions(spark, many_ranges):
-    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id % 40) AS part", "id % 11 AS score")
+    rows = spark.range(3000).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id % 40) AS part", "id % 11 AS score"
+    )
     order = [F.desc("score"), F.asc("id")]
     for by, clause in [([], ""), (["part"], "PARTITION BY part")]:
         expected = rows.selectExpr("*", f"row_number() OVER ({clause} ORDER BY score DESC, id)")
-        assert_rows(relational.with_position(rows, order, by), expected.collect())
+        assert_rows(with_position(rows, order, by), expected.collect())
 
 
 def test_histogram_edge_cases(spark):
@@ -85,7 +90,8 @@ def test_estimated_game_quartiles(spark, request, tables):
     folder = request.getfixturevalue(tables)
     games = SourceTables(spark, folder).regular_games.toArrow().to_pandas()
     estimates = exploration.approx_game_quartiles(spark, folder).collect()
-    assert len({row[:2] for row in estimates}) == len(estimates) == 28 * (games.season.nunique() + 1)
+    assert len({row[:2] for row in estimates}) == len(estimates)
+    assert len(estimates) == 28 * (games.season.nunique() + 1)
     assert_quartiles_are_close(estimates, games)
 
 

@@ -88,7 +88,9 @@ def test_filters_reach_the_reader(spark, one_league):
     assert "EqualTo(season,2015)" in executed_plan(exploration.preview_games(spark, one_league))
 
 
-def test_forecasts_are_shuffled_once_for_all_rounds_and_never_sorted(spark, one_league, monkeypatch):
+def test_forecasts_are_shuffled_once_for_all_rounds_and_never_sorted(
+    spark, one_league, monkeypatch
+):
     monkeypatch.setattr(bracket_operators, "_MIN_HASHED_SLOTS", 0)
     with session_settings(spark, AS_IF_LARGE):
         result = brackets.resolve_brackets(spark, one_league)

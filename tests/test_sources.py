@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import assert_rows
-from tipoff.sources import storage
-from tipoff.sources.keyed_table import KeyedTable
+from tipoff.core import storage
+from tipoff.core.keyed_table import KeyedTable
 from tipoff.sources.tables import SourceTables
 
 

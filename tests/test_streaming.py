@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, game, rows_of
+from tipoff.core.keyed_table import KeyedTable
 from tipoff.plans.live import follow
 from tipoff.queries import brackets, features, streams, streams_sql
-from tipoff.sources.keyed_table import KeyedTable
 from tipoff.sources.tables import SourceTables
 from tipoff.streaming.results_feed import LiveStandings
 

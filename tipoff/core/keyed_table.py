@@ -4,9 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.operators.relational import latest_per_key
-from tipoff.sources.files import find, join_path
-from tipoff.sources.storage import SUCCESS_MARKER, save_table
+from tipoff.core.files import find, join_path
+from tipoff.core.relational import latest_per_key
+from tipoff.core.storage import SUCCESS_MARKER, save_table
 
 # The column that says which upsert wrote a row.
 VERSION = "table_version"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.sources.files import exists, is_inside, join_path
+from tipoff.core.files import exists, is_inside, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

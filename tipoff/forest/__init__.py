@@ -6,7 +6,15 @@ and cell in a task of its own, and adds up the trees' votes with an aggregate. A
 forests, one per group of rows and per setting, are fitted in a single job.
 """
 
-from tipoff.forest.model import Forest, fit_forest, out_of_bag_chances
-from tipoff.forest.settings import ForestSettings, settings_grid
+from tipoff.forest.fitting import fit_forest, out_of_bag_chances
+from tipoff.forest.model import Forest
+from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings, settings_grid
 
-__all__ = ["Forest", "ForestSettings", "fit_forest", "out_of_bag_chances", "settings_grid"]
+__all__ = [
+    "DEFAULT_SETTINGS",
+    "Forest",
+    "ForestSettings",
+    "fit_forest",
+    "out_of_bag_chances",
+    "settings_grid",
+]

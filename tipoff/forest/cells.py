@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tipoff.operators.relational import aggregate, union_all
-from tipoff.sources.storage import checkpoint, measured
+from tipoff.core.relational import aggregate, union_all
+from tipoff.core.storage import checkpoint, measured
 
 CELL = ["forest", "grove", "cell"]
 

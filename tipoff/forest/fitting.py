@@ -1,0 +1,112 @@
+"""Growing forests from labelled rows."""
+
+import math
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+
+from tipoff.core.relational import aggregate
+from tipoff.core.storage import checkpoint
+from tipoff.forest.cells import CELL, Cells, cut_into_cells
+from tipoff.forest.model import Forest
+from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings
+from tipoff.forest.tasks import (
+    TREE_SCHEMA,
+    TREES_PER_GROVE,
+    VOTE_SCHEMA,
+    cast_out_of_bag_votes,
+    grow_trees,
+)
+from tipoff.forest.work import (
+    MAX_TASK_ROWS,
+    dealt_out,
+    for_each_growth,
+    growths_for,
+    tally,
+    with_point,
+)
+
+
+def _distinct_points(rows: DataFrame, label: str) -> DataFrame:
+    """One row per forest and point, with its numbers of `losses` and `wins`.
+
+    Repeats of a matchup thus take no room, and enter a tree's sample together or not at all.
+    """
+    points = aggregate(
+        rows.where(f"forest IS NOT NULL AND {label} IN (0, 1)"),
+        ["forest", "point"],
+        f"count_if({label} = 0) AS losses",
+        f"count_if({label} = 1) AS wins",
+    )
+    return checkpoint(
+        points.selectExpr(
+            "*", "xxhash64(point) AS fingerprint", "monotonically_increasing_id() AS point_id"
+        )
+    )
+
+
+def _training_groups(
+    points: DataFrame, n_points: int, settings: Sequence[ForestSettings], max_task_rows: int
+) -> tuple[Cells, GroupedData]:
+    """The cells, and the points grouped into one task's worth per cell, grove and growth."""
+    if len({(setting.n_trees, setting.seed) for setting in settings}) != 1:
+        raise ValueError("settings that are fitted together must agree in n_trees and seed")
+    if max_task_rows < 1:
+        raise ValueError("max_task_rows must be at least 1")
+    n_groves, growths = math.ceil(settings[0].n_trees / TREES_PER_GROVE), growths_for(settings)
+    cells = Cells(n_groves)
+    if n_points > max_task_rows:
+        cells = cut_into_cells(points, n_groves, max_task_rows, settings[0].seed)
+    work = for_each_growth(cells.place(points), growths)
+    return cells, dealt_out(work, [*CELL, "growth"], n_groves, n_points * n_groves * len(growths))
+
+
+def fit_forest(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: ForestSettings | Sequence[ForestSettings] = DEFAULT_SETTINGS,
+    by: str | None = None,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> Forest:
+    """A forest that estimates the chance that the 0/1 column `label` is 1.
+
+    Give several `settings` to fit a forest for each, and an integer column `by` to fit one for
+    each of its values. Rows that lack a feature or the label are not used.
+    """
+    features = list(features)
+    settings = [settings] if isinstance(settings, ForestSettings) else list(settings)
+    points = _distinct_points(with_point(rows.dropna(subset=features), features, by), label)
+    n_points, growths = points.count(), growths_for(settings)
+    cells, groups = _training_groups(points, n_points, settings, max_task_rows)
+
+    def grow(group: pa.Table) -> pa.Table:
+        return grow_trees(group, [*CELL, "growth"], growths[group["growth"][0].as_py()].settings)
+
+    schema = f"forest bigint, grove int, cell string, growth int, {TREE_SCHEMA}"
+    return Forest(features, settings, by, n_points, cells, groups.applyInArrow(grow, schema))
+
+
+def out_of_bag_chances(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    keep: Sequence[str],
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Fit a forest, and score each training row with only the trees whose sample left it out.
+
+    Returns the `keep` columns, the number of those trees `n_oob_trees`, and their mean `oob_wp`.
+    """
+    pointed = with_point(rows.dropna(subset=list(features)), features, None)
+    points = _distinct_points(pointed, label)
+    _, groups = _training_groups(points, points.count(), [settings], max_task_rows)
+
+    def vote(group: pa.Table) -> pa.Table:
+        return cast_out_of_bag_votes(group, settings)
+
+    chances = tally(groups.applyInArrow(vote, VOTE_SCHEMA))
+    scored = pointed.join(points.select("point_id", "point").join(chances, "point_id"), "point")
+    return scored.selectExpr(*keep, "n_trees AS n_oob_trees", "chance AS oob_wp")

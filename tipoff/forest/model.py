@@ -1,90 +1,45 @@
-"""Fitting, scoring, storing and explaining forests."""
+"""A fitted forest: scoring with it, explaining it and storing it."""
 
 import json
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.forest import tasks
-from tipoff.forest.cells import CELL, Cells, cut_into_cells
+from tipoff.core.files import join_path, read_note, write_note
+from tipoff.core.ordering import first_rows
+from tipoff.core.relational import aggregate
+from tipoff.core.storage import checkpoint, load_table, measured, save_table
+from tipoff.forest.cells import CELL, Cells
 from tipoff.forest.settings import ForestSettings
-from tipoff.forest.tasks import cast_out_of_bag_votes, cast_votes, grow_trees
-from tipoff.operators.relational import aggregate, first_rows, union_all
-from tipoff.sources.files import join_path, read_note, write_note
-from tipoff.sources.storage import checkpoint, load_table, measured, save_table
+from tipoff.forest.tasks import VOTE_SCHEMA, cast_votes
+from tipoff.forest.work import (
+    MAX_TASK_ROWS,
+    dealt_out,
+    for_each_growth,
+    growths_for,
+    tally,
+    with_point,
+)
 
-# The most rows that one task holds, for growing or for scoring.
-MAX_TASK_ROWS = 200_000
-
-_ROWS_PER_PARTITION = 50_000
-_MAX_WAVES = 64
 _DESCRIPTION = "forest.json"
 
 
-def _growths(settings: Sequence[ForestSettings]) -> list[tuple[ForestSettings, dict[int, int]]]:
-    """What to grow for the settings, each with the minimum node size per setting that it serves.
-
-    Settings that differ only in that size share one growth, since the trees for a larger size
-    are those for the smallest, cut short.
-    """
-    alike: dict[ForestSettings, dict[int, int]] = {}
-    for number, setting in enumerate(settings):
-        alike.setdefault(replace(setting, min_node_size=1), {})[number] = setting.min_node_size
-    return [(replace(base, min_node_size=min(sizes.values())), sizes) for base, sizes in alike.items()]
-
-
-def _with_point(rows: DataFrame, features: Sequence[str], by: str | None) -> DataFrame:
-    """Add the row's `forest`, and its features as a `point`, which is null if one is missing."""
-    values = ", ".join(f"coalesce(float({name}), float('NaN'))" for name in features)
-    return rows.selectExpr("*", f"array({values}) AS point").selectExpr(
-        "* EXCEPT (point)",
-        f"bigint({by or 0}) AS forest",
-        "IF(isnan(array_max(point)), NULL, point) AS point",
-    )
-
-
-def _in_tasks(frame: DataFrame, key: list[str], n_groves: int, n_rows: int) -> GroupedData:
-    """Group by `key`, and deal the groups out evenly to partitions.
-
-    These rows are few bytes and much work, so the number of partitions is set here: adaptive
-    execution goes by bytes and would merge them.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    count = cores * min(max(math.ceil(n_rows / _ROWS_PER_PARTITION / cores), 1), _MAX_WAVES)
-    rest = ", ".join(name for name in key if name not in ("growth", "grove"))
-    dealt = frame.selectExpr(
-        "*", f"int(pmod(bigint(hash({rest})) + growth * {n_groves} + grove, {count})) AS task"
-    )
-    return dealt.repartitionById(count, "task").groupBy("task", *key)
-
-
-def _for_each_growth(placed: DataFrame, n_growths: int) -> DataFrame:
-    return placed.selectExpr("*", f"explode(sequence(0, {n_growths - 1})) AS growth")
-
-
-def _tally(votes: DataFrame) -> DataFrame:
-    return aggregate(
-        votes,
-        ["point_id", "setting"],
-        "int(sum(n_trees)) AS n_trees",
-        f"try_divide(sum(votes) / {tasks.VOTE_SCALE}, sum(n_trees)) AS chance",
-    )
-
-
 @dataclass(frozen=True)
 class Forest:
     """One forest per setting and, if `by` names a column, per value of that column.
 
-    `trees` is computed when it is used. Call `save` first to use a forest more than once.
+    It was fitted on `n_points` distinct rows. `trees` is computed when it is used, so call `save`
+    first to use a forest more than once.
     """
 
-    features: Sequence[str]
-    settings: Sequence[ForestSettings]
+    features: list[str]
+    settings: list[ForestSettings]
     by: str | None
+    n_points: int
     cells: Cells
     trees: DataFrame
 
@@ -93,45 +48,45 @@ class Forest:
     ) -> DataFrame:
         """The `keep` columns of each row, and `model_wp`: the chance that its label is 1.
 
-        The chance is null for a row that lacks a feature, or whose group had no training rows.
-        With several settings, a row that has a chance appears once per `setting`, counted from 0.
+        The chance is null for a row that lacks a feature, or whose group had no training rows. A
+        row that has a chance appears once per setting; keep `setting` to tell them apart.
         """
+        own = [name for name in keep if name != "setting"]
         numbered = checkpoint(
-            _with_point(rows, self.features, self.by).selectExpr(
-                *keep, "forest", "point", "monotonically_increasing_id() AS point_id"
+            with_point(rows, self.features, self.by).selectExpr(
+                *own, "forest", "point", "monotonically_increasing_id() AS point_id"
             )
         )
-        points = numbered.where("point IS NOT NULL").select("forest", "point_id", "point")
-        chances = _tally(self._votes(points, max_task_rows))
-        setting = ["setting"] if len(self.settings) > 1 else []
-        scored = numbered.join(chances, "point_id", "left")
-        return scored.selectExpr(*keep, *setting, "chance AS model_wp")
+        # The search gives null for an array that holds a null, so this drops both kinds of gap.
+        points = numbered.where("NOT array_contains(point, float('NaN'))").drop(*own)
+        if self.n_points == 0 and self.by is None and not points.isEmpty():
+            raise ValueError("cannot score: the forest had no complete rows to learn from")
+        scored = numbered.join(tally(self._votes(points, max_task_rows)), "point_id", "left")
+        return scored.selectExpr(*keep, "chance AS model_wp")
 
     def _votes(self, points: DataFrame, max_task_rows: int) -> DataFrame:
         """Bring each cell's points and trees together; a crowded cell is scored in chunks."""
-        growths = _growths(self.settings)
+        growths = growths_for(self.settings)
         placed = self.cells.place(points)
         crowds = measured(
-            aggregate(
-                placed, CELL, "count(1) AS n_points", f"ceil(count(1) / {max_task_rows}) AS n_chunks"
-            )
+            aggregate(placed, CELL, "count(1) AS n", f"ceil(count(1) / {max_task_rows}) AS chunks")
         )
-        n_rows = (crowds.agg(F.sum("n_points")).first()[0] or 0) * len(growths)
+        n_rows = (crowds.agg(F.sum("n")).first()[0] or 0) * len(growths)
         chunked_points = placed.join(crowds, CELL).selectExpr(
-            *placed.columns, "pmod(xxhash64(point_id), n_chunks) AS chunk"
+            *placed.columns, "pmod(xxhash64(point_id), chunks) AS chunk"
         )
         chunked_trees = self.trees.join(crowds, CELL).selectExpr(
-            *self.trees.columns, "explode(sequence(0L, n_chunks - 1)) AS chunk"
+            *self.trees.columns, "explode(sequence(0L, chunks - 1)) AS chunk"
         )
 
         def vote(key: tuple, chunk: pa.Table, trees: pa.Table) -> pa.Table:
-            return cast_votes(chunk, trees, growths[key[-1].as_py()][1])
+            return cast_votes(chunk, trees, growths[key[-1].as_py()].min_node_sizes)
 
-        left, right = (
-            _in_tasks(side, [*CELL, "chunk", "growth"], self.cells.n_groves, n_rows)
-            for side in (_for_each_growth(chunked_points, len(growths)), chunked_trees)
+        point_groups, tree_groups = (
+            dealt_out(side, [*CELL, "chunk", "growth"], self.cells.n_groves, n_rows)
+            for side in (for_each_growth(chunked_points, growths), chunked_trees)
         )
-        return left.cogroup(right).applyInArrow(vote, tasks.VOTE_SCHEMA)
+        return point_groups.cogroup(tree_groups).applyInArrow(vote, VOTE_SCHEMA)
 
     def importance(self) -> DataFrame:
         """Each feature's share of the drop in Gini impurity over all splits, largest first."""
@@ -139,27 +94,22 @@ class Forest:
         def impurity(node: str) -> str:
             return f"wins[{node}] * (1 - wins[{node}] / size[{node}])"
 
-        splits = self.trees.selectExpr(
-            "inline(filter(transform(left, (child, node) -> IF(child = node, NULL, struct("
-            f"feature[node] AS place, {impurity('node')} - {impurity('child')}"
-            f" - {impurity('child + 1')} AS gain))), split -> split IS NOT NULL))"
-        )
-        used = aggregate(splits, ["place"], "count(1) AS n_splits", "sum(gain) AS gain")
-        names = self.trees.sparkSession.range(1, numPartitions=1).select(
-            F.posexplode(F.split(F.lit(",".join(self.features)), ",")).alias("place", "feature")
-        )
-        totals = aggregate(
-            union_all([used, names]),
+        nodes = self.trees.selectExpr("*", "posexplode(left) AS (node, child)")
+        gains = aggregate(
+            nodes.where("child != node").selectExpr("*", "feature[node] AS place"),
             ["place"],
-            "max(feature) AS feature",
-            "coalesce(sum(n_splits), 0) AS n_splits",
-            "coalesce(sum(gain), 0) AS gain",
+            "count(1) AS n_splits",
+            f"sum({impurity('node')} - {impurity('child')} - {impurity('child + 1')}) AS gain",
+        )
+        names = self.trees.sparkSession.range(1).select(
+            F.posexplode(F.lit(self.features)).alias("place", "feature")
         )
-        return first_rows(totals, [F.desc("gain"), "feature"], len(self.features)).selectExpr(
+        listed = names.join(gains, "place", "left").fillna(0)
+        return first_rows(listed, [F.desc("gain"), "feature"], len(self.features)).selectExpr(
             "position", "feature", "try_divide(gain, sum(gain) OVER ()) AS importance", "n_splits"
         )
 
-    def save(self, folder: str) -> "Forest":
+    def save(self, folder: str) -> Self:
         """Store the forest in place of an earlier one, and return it as loaded from there."""
         spark = self.trees.sparkSession
         # The description is blank while the tables are written, which marks them as unfinished.
@@ -168,14 +118,15 @@ class Forest:
         if self.cells.depth:
             save_table(self.cells.cuts, join_path(folder, "cuts"), partition_by=["level"])
         description = {
-            "features": list(self.features),
+            "features": self.features,
             "settings": [asdict(setting) for setting in self.settings],
             "by": self.by,
+            "n_points": self.n_points,
             "n_groves": self.cells.n_groves,
             "depth": self.cells.depth,
         }
         write_note(spark, join_path(folder, _DESCRIPTION), json.dumps(description, indent=2))
-        return Forest.load(spark, folder)
+        return self.load(spark, folder)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -183,7 +134,7 @@ class Forest:
         return bool(read_note(spark, join_path(folder, _DESCRIPTION)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Forest":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a forest that `save` stored."""
         if not cls.is_saved(spark, folder):
             raise FileNotFoundError(f"no finished forest in {folder}")
@@ -193,87 +144,7 @@ class Forest:
             features=about["features"],
             settings=[ForestSettings(**setting) for setting in about["settings"]],
             by=about["by"],
+            n_points=about["n_points"],
             cells=Cells(about["n_groves"], about["depth"], cuts),
             trees=load_table(spark, join_path(folder, "trees")),
         )
-
-
-def _distinct_points(rows: DataFrame, label: str) -> DataFrame:
-    """One row per forest and point, with its numbers of `losses` and `wins`.
-
-    Repeats of a matchup thus take no room, and enter a tree's sample together or not at all.
-    """
-    usable = rows.where(f"point IS NOT NULL AND forest IS NOT NULL AND {label} IN (0, 1)")
-    points = aggregate(usable, ["forest", "point"], f"count_if({label} = 0) AS losses", f"count_if({label} = 1) AS wins")
-    return checkpoint(
-        points.selectExpr(
-            "*", "xxhash64(point) AS fingerprint", "monotonically_increasing_id() AS point_id"
-        )
-    )
-
-
-def _training_groups(
-    points: DataFrame, settings: Sequence[ForestSettings], max_task_rows: int
-) -> tuple[Cells, GroupedData]:
-    """The cells, and the points grouped into one task's worth per growth, grove and cell."""
-    if len({(setting.n_trees, setting.seed) for setting in settings}) != 1:
-        raise ValueError("settings that are fitted together must agree in n_trees and seed")
-    if max_task_rows < 1:
-        raise ValueError("max_task_rows must be at least 1")
-    n_groves = math.ceil(settings[0].n_trees / tasks.TREES_PER_GROVE)
-    n_points, n_growths = points.count(), len(_growths(settings))
-    cells = Cells(n_groves)
-    if n_points > max_task_rows:
-        cells = cut_into_cells(points, n_groves, max_task_rows, settings[0].seed)
-    work = _for_each_growth(cells.place(points), n_growths)
-    return cells, _in_tasks(work, [*CELL, "growth"], n_groves, n_points * n_groves * n_growths)
-
-
-def fit_forest(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    settings: ForestSettings | Sequence[ForestSettings] = ForestSettings(),
-    by: str | None = None,
-    max_task_rows: int = MAX_TASK_ROWS,
-) -> Forest:
-    """A forest that estimates the chance that the 0/1 column `label` is 1.
-
-    Give several `settings` to fit a forest for each, and an integer column `by` to fit one for
-    each of its values. Rows that lack a feature or the label are not used.
-    """
-    settings = [settings] if isinstance(settings, ForestSettings) else list(settings)
-    points = _distinct_points(_with_point(rows, features, by), label)
-    cells, groups = _training_groups(points, settings, max_task_rows)
-    growths = _growths(settings)
-
-    def grow(group: pa.Table) -> pa.Table:
-        return grow_trees(group, [*CELL, "growth"], growths[group["growth"][0].as_py()][0])
-
-    schema = f"forest bigint, grove int, cell string, growth int, {tasks.TREE_SCHEMA}"
-    return Forest(list(features), settings, by, cells, groups.applyInArrow(grow, schema))
-
-
-def out_of_bag_chances(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    keep: Sequence[str],
-    settings: ForestSettings = ForestSettings(),
-    max_task_rows: int = MAX_TASK_ROWS,
-) -> DataFrame:
-    """Fit a forest, and score each training row with only the trees whose sample left it out.
-
-    Returns the `keep` columns, the number of those trees `n_oob_trees`, and their mean `oob_wp`.
-    """
-    pointed = _with_point(rows, features, None)
-    points = _distinct_points(pointed, label)
-    _, groups = _training_groups(points, [settings], max_task_rows)
-
-    def vote(group: pa.Table) -> pa.Table:
-        return cast_out_of_bag_votes(group, settings)
-
-    chances = _tally(groups.applyInArrow(vote, tasks.VOTE_SCHEMA))
-    per_point = points.select("point_id", "point").join(chances, "point_id")
-    scored = pointed.join(per_point, "point")
-    return scored.selectExpr(*keep, "n_trees AS n_oob_trees", "chance AS oob_wp")

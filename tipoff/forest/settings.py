@@ -39,6 +39,9 @@ class ForestSettings:
         return min(self.mtry or math.isqrt(n_features), n_features)
 
 
+DEFAULT_SETTINGS = ForestSettings()
+
+
 def settings_grid(n_features: int, n_trees: int = TUNING_TREES) -> list[ForestSettings]:
     """Every combination of the grid's values, with `mtry` varying fastest."""
     return [

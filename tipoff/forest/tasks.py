@@ -53,7 +53,8 @@ def _grow_grove(points: pa.Table, settings: ForestSettings) -> Iterator[tuple[Tr
     n_batches = -(-n_trees * round(len(x) * settings.sample_fraction) // _GROW_BATCH)
     for batch in np.array_split(seeds, np.clip(n_batches, 1, n_trees)):
         draws = np.stack([_draw(random, len(x), settings) for _ in batch])
-        yield grow(binned, draws[..., None] * outcomes, batch, subsets, settings.min_node_size), draws
+        trees = grow(binned, draws[..., None] * outcomes, batch, subsets, settings.min_node_size)
+        yield trees, draws
 
 
 def _node_votes(trees: Trees, min_node_size: int) -> np.ndarray:
@@ -97,7 +98,8 @@ def cast_votes(points: pa.Table, stored: pa.Table, min_node_sizes: dict[int, int
                 votes[:, start : start + step] += node_votes.take(reached, axis=1).sum(axis=1)
     n_trees = stored["n_trees"].to_numpy().sum()
     return pa.concat_tables(
-        _vote_table(points, setting, n_trees, total) for setting, total in zip(min_node_sizes, votes)
+        _vote_table(points, setting, n_trees, total)
+        for setting, total in zip(min_node_sizes, votes)
     )
 
 
@@ -108,6 +110,7 @@ def cast_out_of_bag_votes(points: pa.Table, settings: ForestSettings) -> pa.Tabl
     votes, n_trees = np.zeros((2, len(x)), np.int64)
     for trees, draws in _grow_grove(points, settings):
         left_out = draws == 0
-        votes += (_node_votes(trees, settings.min_node_size)[leaves(trees, x)] * left_out).sum(axis=0)
+        all_votes = _node_votes(trees, settings.min_node_size)[leaves(trees, x)]
+        votes += all_votes.sum(axis=0, where=left_out)
         n_trees += left_out.sum(axis=0)
     return _vote_table(points, 0, n_trees, votes)

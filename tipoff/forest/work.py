@@ -1,0 +1,75 @@
+"""How the work on forests is divided into groups of rows, and the groups dealt out to tasks."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, GroupedData
+
+from tipoff.core.relational import aggregate
+from tipoff.forest.settings import ForestSettings
+from tipoff.forest.tasks import VOTE_SCALE
+
+# The most rows that a task holds at once, for growing or for scoring.
+MAX_TASK_ROWS = 100_000
+
+_ROWS_PER_PARTITION = 50_000
+_MAX_PARTITIONS_PER_CORE = 64
+
+
+class Growth(NamedTuple):
+    """One set of trees to grow, and the minimum node size of each setting that it serves."""
+
+    settings: ForestSettings
+    min_node_sizes: dict[int, int]
+
+
+def growths_for(settings: Sequence[ForestSettings]) -> list[Growth]:
+    """What has to be grown for the settings, which are known by their place in the list.
+
+    Settings that differ only in the minimum node size share one growth, since the trees for a
+    larger size are exactly those for the smallest, cut short.
+    """
+    alike: dict[ForestSettings, dict[int, int]] = {}
+    for number, setting in enumerate(settings):
+        alike.setdefault(replace(setting, min_node_size=1), {})[number] = setting.min_node_size
+    return [
+        Growth(replace(shared, min_node_size=min(sizes.values())), sizes)
+        for shared, sizes in alike.items()
+    ]
+
+
+def with_point(rows: DataFrame, features: Sequence[str], by: str | None) -> DataFrame:
+    """Add the `forest` that a row belongs to, and its features as one array, `point`."""
+    values = ", ".join(f"float({name})" for name in features)
+    return rows.selectExpr("*", f"bigint({by or 0}) AS forest", f"array({values}) AS point")
+
+
+def for_each_growth(rows: DataFrame, growths: Sequence[Growth]) -> DataFrame:
+    """Each row once per `growth` number."""
+    return rows.selectExpr("*", f"explode(sequence(0, {len(growths) - 1})) AS growth")
+
+
+def dealt_out(rows: DataFrame, key: list[str], n_groves: int, n_rows: int) -> GroupedData:
+    """Group about `n_rows` rows by `key`, with a cell's groves and growths on successive tasks.
+
+    These rows are few bytes and much work, so the number of partitions is set here: adaptive
+    execution goes by bytes and would merge them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_core = math.ceil(n_rows / _ROWS_PER_PARTITION / cores)
+    count = cores * min(max(per_core, 1), _MAX_PARTITIONS_PER_CORE)
+    place = ", ".join(name for name in key if name not in ("growth", "grove"))
+    task = f"int(pmod(bigint(hash({place})) + growth * {n_groves} + grove, {count})) AS task"
+    return rows.selectExpr("*", task).repartitionById(count, "task").groupBy("task", *key)
+
+
+def tally(votes: DataFrame) -> DataFrame:
+    """Add up the groves' votes into a `chance` and its `n_trees`, per point and setting."""
+    return aggregate(
+        votes,
+        ["point_id", "setting"],
+        "int(sum(n_trees)) AS n_trees",
+        f"try_divide(sum(votes) / {VOTE_SCALE}, sum(n_trees)) AS chance",
+    )

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from tipoff.core.parallel import shuffle_partitions, side_by_side
+from tipoff.core.relational import aggregate, union_all
+from tipoff.core.storage import checkpoint
 from tipoff.functions.pairs import ordered_pair, pair_id
 from tipoff.operators.draws import SIDES, rounds_in, slot_entries
-from tipoff.operators.relational import aggregate, union_all
 from tipoff.operators.winners import FORECAST_KEY
 from tipoff.sources.schemas import TOURNAMENT
-from tipoff.sources.storage import checkpoint
 
 _GAME = ["submission_id", "season", "slot", "round"]
 
@@ -47,6 +48,18 @@ def _win_chances(contenders: DataFrame, chances: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(sides: DataFrame, finished: list[DataFrame]) -> DataFrame:
+    """Who may stand on each side, and with what `chance`: its seed, else a slot's winners."""
+    seeded = sides.where("team_id IS NOT NULL").selectExpr("*", "1D AS chance")
+    if not finished:
+        return seeded
+    survivors = union_all(finished).selectExpr(
+        "submission_id", "slot AS seed_code", "team_id", "win_chance AS chance"
+    )
+    waiting = sides.where("team_id IS NULL").drop("team_id")
+    return seeded.unionByName(waiting.join(survivors, ["submission_id", "seed_code"]))
+
+
 def advancement_chances(
     slots: DataFrame, seedings: DataFrame, submissions: DataFrame, chances: DataFrame
 ) -> DataFrame:
@@ -55,23 +68,27 @@ def advancement_chances(
     `chances` has `model_wp` per submission and `pair_id`. A matchup without a valid chance is a
     coin flip.
     """
-    valid = checkpoint(chances.where("model_wp BETWEEN 0 AND 1").select(*FORECAST_KEY, "model_wp"))
-    sides = checkpoint(
-        submissions.select("submission_id", *TOURNAMENT).join(
-            slot_entries(slots, seedings), TOURNAMENT
-        )
+    spark = slots.sparkSession
+    entries = submissions.select("submission_id", *TOURNAMENT)
+    # Every round looks into the chances, so they are partitioned and sorted for that just once.
+    valid = (
+        chances.where("model_wp BETWEEN 0 AND 1")
+        .select(*FORECAST_KEY, "model_wp")
+        .repartition(shuffle_partitions(spark), *FORECAST_KEY)
+        .sortWithinPartitions(*FORECAST_KEY)
+        .persist()
     )
-    finished: list[DataFrame] = []
-    for number in rounds_in(slots) or [0]:
-        playing = sides.where(f"round = {number}")
-        contenders = playing.where("team_id IS NOT NULL").selectExpr("*", "1D AS chance")
-        if finished:
-            survivors = union_all(finished).selectExpr(
-                "submission_id", "slot AS seed_code", "team_id", "win_chance AS chance"
-            )
-            waiting = playing.where("team_id IS NULL").drop("team_id")
-            contenders = contenders.unionByName(
-                waiting.join(survivors, ["submission_id", "seed_code"])
-            )
-        finished.append(checkpoint(_win_chances(contenders, valid)))
-    return union_all(finished)
+    try:
+        sides, rounds, _ = side_by_side(
+            spark,
+            lambda: checkpoint(entries.join(slot_entries(slots, seedings), TOURNAMENT)),
+            lambda: rounds_in(slots),
+            valid.count,
+        )
+        finished: list[DataFrame] = []
+        for number in rounds or [0]:
+            contenders = _contenders(sides.where(f"round = {number}"), finished)
+            finished.append(checkpoint(_win_chances(contenders, valid.hint("merge"))))
+        return union_all(finished)
+    finally:
+        valid.unpersist()

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from tipoff.core.relational import aggregate, splittable, with_grand_total
 from tipoff.functions.chances import lower_has_better_record
 from tipoff.operators.features import TEAM_SEASON, season_records, wins_and_losses
+from tipoff.operators.lookups import join_both_teams
 from tipoff.operators.matrices import LABEL, with_outcome
-from tipoff.operators.relational import aggregate, join_both_teams, splittable, with_grand_total
 
 
 def win_rates(regular_games: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def season_to_date_picks(games: DataFrame) -> DataFrame:
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     rates = daily.selectExpr(
-        *TEAM_SEASON, "day_num", f"sum(n_wins) {before} / sum(n_wins + n_losses) {before} AS win_pct"
+        *TEAM_SEASON,
+        "day_num",
+        f"sum(n_wins) {before} / sum(n_wins + n_losses) {before} AS win_pct",
     )
     pairs = with_outcome(games).selectExpr(
         "game_id", "season", "day_num", "lower_id", "higher_id", LABEL

@@ -12,17 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.parallel import shuffle_partitions, side_by_side
+from tipoff.core.relational import aggregate, latest_per_key, splittable
+from tipoff.core.storage import checkpoint
 from tipoff.functions.chances import favourite
 from tipoff.functions.pairs import ordered_pair, pair_id
 from tipoff.operators.baseline import win_rates
 from tipoff.operators.draws import SIDES, slot_sides, with_round
 from tipoff.operators.features import TEAM_SEASON
 from tipoff.operators.matrices import with_outcome
-from tipoff.operators.relational import aggregate, latest_per_key, splittable
 from tipoff.operators.winners import FORECAST_KEY, standing_forecasts
-from tipoff.session import side_by_side
 from tipoff.sources.schemas import TOURNAMENT
-from tipoff.sources.storage import checkpoint
 
 # A rule gets slots whose `strong` and `weak` columns hold the two entrants (structs with at least
 # a `team_id`), and those teams as `lower_id` and `higher_id`. It adds `winner_id`, along with any
@@ -132,7 +132,7 @@ def _by_forecast(brackets: OpenBrackets, chances: DataFrame) -> Rule:
     A bracket has some thirty forecasts per slot. They are shuffled once for all rounds, and a
     hash join on the slots spares them being sorted in each.
     """
-    partitions = int(chances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(chances.sparkSession)
     hashed = _MIN_HASHED_SLOTS < brackets.n_slots < partitions * _MAX_HASHED_SLOTS_PER_PARTITION
     two_teams_id = F.when(F.expr("lower_id < higher_id"), pair_id())
     winner = favourite("model_wp")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.ordering import first_rows, with_position
+from tipoff.core.relational import aggregate, latest_per_key, splittable
 from tipoff.functions.chances import (
     favourite,
     gain_over_coin_flip,
@@ -10,15 +12,8 @@ from tipoff.functions.chances import (
     lower_has_better_record,
 )
 from tipoff.operators.baseline import win_rates
+from tipoff.operators.lookups import join_both_teams
 from tipoff.operators.matrices import LABEL, with_outcome
-from tipoff.operators.relational import (
-    aggregate,
-    first_rows,
-    join_both_teams,
-    latest_per_key,
-    splittable,
-    with_position,
-)
 from tipoff.operators.winners import standing_forecasts
 from tipoff.sources.schemas import TOURNAMENT
 

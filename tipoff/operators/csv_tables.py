@@ -1,13 +1,13 @@
 """Tables from CSV files that come without a schema. Files of one name form one table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.relational import aggregate
 from tipoff.functions.csv_fields import missing_as_null, quoted_fields
 from tipoff.functions.text import parse_bigint, parse_double, parse_iso_date
-from tipoff.operators.relational import aggregate
 from tipoff.sources.schemas import MISSING_TEXT
 
 CSV_SUFFIX = ".csv"
@@ -61,17 +61,22 @@ def catalog(records: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def typed_table(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One table's records as typed columns, matched across files by header name.
-
-    Stored tables cannot tell names apart by case, so a name that would clash gains underscores,
-    as does an empty one.
-    """
-    columns, taken = [], {""}
-    for header_name, sql_type in types.items():
-        name = header_name
-        while name.lower() in taken:
+    """One table's records as typed columns, matched across files by header name."""
+
+    def field_under(header_name: Column) -> Column:
+        return F.get("fields", F.array_position("header_names", header_name).cast("int") - 1)
+
+    rows = records.where("fields IS NOT NULL")
+    aligned = rows.select(F.transform(F.lit(list(types)), field_under).alias("fields"))
+    casts = [f"CAST(fields[{place}] AS {kind})" for place, kind in enumerate(types.values())]
+    return aligned.selectExpr(*casts).toDF(*_storable_names(types))
+
+
+def _storable_names(header_names: Iterable[str]) -> list[str]:
+    """Stored tables cannot tell names apart by case, so clashing or empty ones gain underscores."""
+    names: dict[str, str] = {}
+    for name in header_names:
+        while not name or name.lower() in names:
             name += "_"
-        taken.add(name.lower())
-        place = F.array_position("header_names", header_name).cast("int") - 1
-        columns.append(F.get("fields", place).cast(sql_type).alias(name))
-    return records.where("fields IS NOT NULL").select(*columns)
+        names[name.lower()] = name
+    return list(names.values())

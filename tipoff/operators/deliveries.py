@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.relational import fill_from, latest_per_key, with_computed_once
+from tipoff.core.storage import measured
 from tipoff.functions.csv_fields import missing_as_null, plain_fields
 from tipoff.functions.text import parse_bigint
-from tipoff.operators.relational import fill_from, latest_per_key, with_computed_once
 from tipoff.sources.schemas import GAME, MISSING_TEXT, REQUIRED_GAME_COLUMNS
-from tipoff.sources.storage import measured
 
 GAME_FILE_NAME = "games.csv"
 

@@ -6,8 +6,8 @@ winner plays here. A round is one digit, so no draw is more than ten rounds deep
 
 from pyspark.sql import DataFrame
 
+from tipoff.core.relational import aggregate, findings, splittable, union_all
 from tipoff.functions.codes import slot_round
-from tipoff.operators.relational import aggregate, findings, splittable, union_all
 from tipoff.sources.schemas import TOURNAMENT
 
 # The two sides of a slot: the prefix of their columns, and their name in `seed_name`.
@@ -90,10 +90,10 @@ def wiring_faults(slots: DataFrame, seedings: DataFrame) -> DataFrame:
     the seed's team has another seed as well.
     """
     team = [*TOURNAMENT, "team_id"]
-    seeds_held = splittable(aggregate(seedings, team, "count(1) AS seeds_held"))
+    seeds = seedings.join(splittable(aggregate(seedings, team, "count(1) AS seeds_held")), team)
     mentions = union_all(
         [
-            seedings.join(seeds_held, team).selectExpr(*TOURNAMENT, "seed_code AS code", "seeds_held"),
+            seeds.selectExpr(*TOURNAMENT, "seed_code AS code", "seeds_held"),
             with_round(slots).selectExpr(*TOURNAMENT, "slot AS code", "round AS played_in"),
             slot_sides(slots).selectExpr(*TOURNAMENT, "seed_code AS code", "round AS needed_in"),
         ]

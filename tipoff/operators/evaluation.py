@@ -8,14 +8,16 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.forest import ForestSettings, fit_forest, out_of_bag_chances
+from tipoff.core.ordering import first_rows
+from tipoff.core.relational import aggregate, splittable
+from tipoff.core.storage import checkpoint
+from tipoff.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest, out_of_bag_chances
 from tipoff.functions.chances import gain_over_coin_flip, log_loss
 from tipoff.operators.matrices import LABEL, feature_names, with_split
-from tipoff.operators.relational import aggregate, first_rows, splittable
-from tipoff.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,8 @@ GAME_COLUMNS = ["game_id", "season", "lower_id", "higher_id", LABEL]
 # A backtest fits a forest per season. Far more seasons than this mean that the column is wrong.
 MAX_SEASONS = 10_000
 
+REPORTED_SETTINGS = 10
+
 
 class EmptySplitError(ValueError):
     """There are no complete rows to train on, or none to test on."""
@@ -37,12 +41,10 @@ class Holdout(NamedTuple):
     features: list[str]
 
 
-def hold_out(
-    training: DataFrame, cutoff: int | None, required: Sequence[str] = ("train", "test")
-) -> Holdout:
+def hold_out(training: DataFrame, cutoff: int | None, allow_empty: bool = False) -> Holdout:
     """Drop and count rows with a null feature, and split the rest; no cutoff trains on all.
 
-    Raises `EmptySplitError` if one of the `required` sides is empty.
+    Raises `EmptySplitError` if a side is empty, unless that is allowed.
     """
     marked = checkpoint(with_split(training, cutoff))
     counts = aggregate(
@@ -53,8 +55,8 @@ def hold_out(
         "count_if(complete AND split = 'test') AS test",
     ).first()
     log.info("%d rows dropped for null features; %d to train on, %d held out", *counts)
-    for side in required:
-        if counts[side] == 0:
+    for side in ("train", "test"):
+        if counts[side] == 0 and not allow_empty:
             raise EmptySplitError(f"no complete {side} rows with cutoff season {cutoff}")
     train, test = (
         marked.where(f"complete AND split = '{side}'").drop("complete", "split")
@@ -76,19 +78,19 @@ def _reported(scored: DataFrame, title: str, chance: str, by: Sequence[str] = ()
     return scored
 
 
-def holdout_chances(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def holdout_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The held-out games with the `model_wp` of a forest fitted on the earlier ones."""
     forest = fit_forest(holdout.train, holdout.features, LABEL, settings)
     return _reported(forest.score(holdout.test, GAME_COLUMNS), "holdout", "model_wp")
 
 
-def training_chances(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def training_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The training games, each with the `oob_wp` of only those trees that never saw it."""
     scored = out_of_bag_chances(holdout.train, holdout.features, LABEL, GAME_COLUMNS, settings)
     return _reported(scored, "out of bag", "oob_wp")
 
 
-def chances_per_league(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def chances_per_league(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The held-out games, each scored by a forest on its own league's `n_train` earlier games."""
     forests = fit_forest(holdout.train, holdout.features, LABEL, settings, by="league_id")
     sizes = aggregate(holdout.train, ["league_id"], "count(1) AS n_train")
@@ -99,12 +101,12 @@ def chances_per_league(holdout: Holdout, settings: ForestSettings = ForestSettin
     )
 
 
-def walk_forward(training: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def walk_forward(training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The games of every season but the first, scored by a forest on the `n_train` before it.
 
     All the seasons' forests are fitted in one job.
     """
-    rows, _, features = hold_out(training, cutoff=None, required=())
+    rows, _, features = hold_out(training, cutoff=None, allow_empty=True)
     seasons = [row.season for row in rows.select("season").distinct().take(MAX_SEASONS + 1)]
     if len(seasons) > MAX_SEASONS:
         raise ValueError(f"cannot backtest more than {MAX_SEASONS} seasons")
@@ -119,30 +121,40 @@ def walk_forward(training: DataFrame, settings: ForestSettings = ForestSettings(
     return _reported(scored, "backtest", "model_wp", by=["season"])
 
 
-def grid_search(holdout: Holdout, grid: Sequence[ForestSettings], n_reported: int = 10) -> DataFrame:
+def _grid_table(spark: SparkSession, grid: Sequence[ForestSettings], n_features: int) -> DataFrame:
+    columns = {
+        "setting": range(len(grid)),
+        "mtry": [settings.features_per_split(n_features) for settings in grid],
+        "min_node_size": [settings.min_node_size for settings in grid],
+        "with_replacement": [settings.with_replacement for settings in grid],
+        "sample_fraction": [settings.sample_fraction for settings in grid],
+    }
+    return spark.createDataFrame(
+        pa.table(columns),
+        "setting int, mtry int, min_node_size int, with_replacement boolean,"
+        " sample_fraction double",
+    )
+
+
+def grid_search(holdout: Holdout, grid: Sequence[ForestSettings]) -> DataFrame:
     """The holdout log loss of every setting, numbered from the best; ties keep the grid's order.
 
     The same holdout picks the setting and measures it, so the best gain is a little optimistic.
     """
     forests = fit_forest(holdout.train, holdout.features, LABEL, grid)
-    scored = forests.score(holdout.test, [LABEL])
-    if len(grid) == 1:
-        scored = scored.withColumn("setting", F.lit(0))
-    rows = ", ".join(
-        f"({number}, {s.features_per_split(len(holdout.features))}, {s.min_node_size},"
-        f" {s.with_replacement}, {s.sample_fraction}D)"
-        for number, s in enumerate(grid)
-    )
-    tuned = ["mtry", "min_node_size", "with_replacement", "sample_fraction"]
-    described = scored.sparkSession.sql(f"VALUES {rows} AS grid(setting, {', '.join(tuned)})")
-    losses = (
-        mean_log_loss(scored, by=["setting"])
-        .join(described, "setting")
-        .selectExpr("setting + 1 AS grid_index", *tuned, "n_scored AS n_test", "log_loss AS test_log_loss")
+    losses = mean_log_loss(forests.score(holdout.test, [LABEL, "setting"]), by=["setting"])
+    tried = _grid_table(losses.sparkSession, grid, len(holdout.features))
+    results = (
+        losses.join(tried, "setting")
+        .selectExpr(
+            "setting + 1 AS grid_index",
+            *tried.drop("setting").columns,
+            "n_scored AS n_test",
+            "log_loss AS test_log_loss",
+        )
         .withColumn("perc_gain", gain_over_coin_flip("test_log_loss"))
     )
-    ranked = first_rows(losses, ["test_log_loss", "grid_index"], len(grid))
-    ranked = checkpoint(ranked.selectExpr(*losses.columns, "position"))
-    for row in ranked.orderBy("position").take(n_reported):
+    ranked = checkpoint(first_rows(results, ["test_log_loss", "grid_index"], len(grid)))
+    for row in ranked.orderBy("position").take(REPORTED_SETTINGS):
         log.info("tuning: %s", row.asDict())
-    return ranked
+    return ranked.select(*results.columns, "position")

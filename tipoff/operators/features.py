@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tipoff.operators.relational import aggregate
+from tipoff.core.relational import aggregate
+from tipoff.sources.schemas import SHOT_COUNTS
 
 TEAM_SEASON = ["season", "team_id"]
 
@@ -70,7 +71,11 @@ def wins_and_losses(games: DataFrame, by: Sequence[str], *measures: str) -> Data
     box_score = [f"{side}_{name}" for side in "wl" for name in statistics(games)]
     results = games.selectExpr(*(name for name in games.columns if name not in box_score))
     return aggregate(
-        team_games(results), by, "sum(team_won) AS n_wins", "sum(1 - team_won) AS n_losses", *measures
+        team_games(results),
+        by,
+        "sum(team_won) AS n_wins",
+        "sum(1 - team_won) AS n_losses",
+        *measures,
     )
 
 
@@ -122,12 +127,7 @@ def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFra
         for role in _ROLES
         for rate, (made, attempted) in SHOOTING_RATES.items()
     ]
-    shots = {
-        f"{_TOTAL}{role}_{name}"
-        for role in _ROLES
-        for counts in SHOOTING_RATES.values()
-        for name in counts
-    }
+    shots = {f"{_TOTAL}{role}_{name}" for role in _ROLES for name in SHOT_COUNTS}
     per_game = [
         f"{name} / games AS pg_{name.removeprefix(_TOTAL)}"
         for name in totals.columns

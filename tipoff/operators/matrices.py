@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.relational import aggregate, splittable
 from tipoff.functions.codes import seed_number
 from tipoff.functions.pairs import ordered_pair, pair_id, pair_id_parts
 from tipoff.operators.features import TEAM_SEASON, team_features
-from tipoff.operators.relational import aggregate, join_both_teams, splittable
+from tipoff.operators.lookups import join_both_teams
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +55,14 @@ def team_profiles(regular_games: DataFrame, seedings: DataFrame) -> DataFrame:
 
 def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = join_both_teams(pairs, profiles, on=["season"])
-    return joined.selectExpr(*sorted(joined.columns, key=lambda name: name.startswith("seed_num")))
+    seeds_last = sorted(joined.columns, key=lambda name: name.startswith("seed_num"))
+    return joined.selectExpr(*seeds_last)
 
 
 def training_matrix(tourney_games: DataFrame, profiles: DataFrame) -> DataFrame:
     """One labelled row per tournament game. Teams without a profile get null features."""
-    games = with_outcome(tourney_games).selectExpr(
-        "game_id", "league_id", "season", "day_num", "num_ot", "spread", "lower_id", "higher_id", LABEL
-    )
+    about = ["game_id", "league_id", "season", "day_num", "num_ot", "spread"]
+    games = with_outcome(tourney_games).selectExpr(*about, "lower_id", "higher_id", LABEL)
     return _with_profiles(games, profiles)
 
 
@@ -77,7 +78,8 @@ def feature_names(matrix: DataFrame) -> list[str]:
 
 def is_complete(features: Sequence[str]) -> Column:
     """Whether a row has a value for each of the features."""
-    return F.expr(f"NOT array_contains(array({', '.join(f'isnull({f})' for f in features)}), true)")
+    gaps = ", ".join(f"{name} IS NULL" for name in features)
+    return F.expr(f"NOT array_contains(array({gaps}), true)")
 
 
 def align_columns(training: DataFrame, scoring_columns: Sequence[str]) -> DataFrame:

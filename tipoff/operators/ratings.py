@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tipoff.core.relational import aggregate
+from tipoff.core.storage import measured
 from tipoff.functions.pairs import ordered_pair
-from tipoff.operators.relational import aggregate
-from tipoff.sources.storage import measured
 
 MAX_PAIRS_PER_TASK = 500_000
 
@@ -35,15 +35,17 @@ def schedule_adjusted_ratings(
     games: DataFrame, max_pairs_per_task: int = MAX_PAIRS_PER_TASK
 ) -> DataFrame:
     """`n_wins`, `n_losses` and `rating` per league, season and team. Ratings average 0.5."""
+    between_two_teams = games.where("w_team_id != l_team_id")
     pairs = measured(
         aggregate(
-            games.where("w_team_id != l_team_id").withColumns(ordered_pair("w_team_id", "l_team_id")),
+            between_two_teams.withColumns(ordered_pair("w_team_id", "l_team_id")),
             [*_SYSTEM, "lower_id", "higher_id"],
             "count_if(w_team_id = lower_id) AS lower_wins",
             "count_if(w_team_id = higher_id) AS higher_wins",
         )
     )
-    large = aggregate(pairs, _SYSTEM, "count(1) AS n_pairs").where(f"n_pairs > {max_pairs_per_task}")
+    sizes = aggregate(pairs, _SYSTEM, "count(1) AS n_pairs")
+    large = sizes.where(f"n_pairs > {max_pairs_per_task}")
     if large.isEmpty():
         return _solve_in_tasks(pairs)
     large = measured(large)
@@ -93,7 +95,8 @@ def _solve_by_joins(pairs: DataFrame) -> DataFrame:
         )
     )
     fixed = [*_RECORD, "diagonal"]
-    teams = aggregate(links, _TEAM, "sum(won) AS n_wins", "sum(n_games - won) AS n_losses").selectExpr(
+    records = aggregate(links, _TEAM, "sum(won) AS n_wins", "sum(n_games - won) AS n_losses")
+    teams = records.selectExpr(
         "*",
         "2D + n_wins + n_losses AS diagonal",
         "0.5D AS rating",

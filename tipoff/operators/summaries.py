@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.operators.relational import (
-    aggregate,
-    union_all,
-    with_grand_total,
-    with_position,
-    with_team_names,
-)
+from tipoff.core.ordering import with_position
+from tipoff.core.relational import aggregate, union_all, with_grand_total
+from tipoff.operators.lookups import with_team_names
 
 # Sketches of 2^14 registers estimate a distinct count with a standard error below 1%.
 SKETCH_BITS = 14

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.relational import aggregate, splittable, with_computed_once
 from tipoff.functions.chances import favourite
 from tipoff.functions.pairs import pair_id, pair_id_parts
-from tipoff.operators.relational import aggregate, join_both_teams, splittable, with_computed_once
+from tipoff.operators.lookups import join_both_teams
 
 FORECAST_KEY = ["submission_id", "pair_id"]
 

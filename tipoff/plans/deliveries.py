@@ -7,14 +7,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.core.files import join_path
+from tipoff.core.keyed_table import VERSION, KeyedTable
+from tipoff.core.parallel import side_by_side
+from tipoff.core.relational import aggregate, union_all
+from tipoff.core.storage import checkpoint, measured, save_table, scratch_folder
 from tipoff.operators import csv_tables, deliveries
-from tipoff.operators.relational import aggregate, union_all
-from tipoff.session import side_by_side
 from tipoff.sources.drop_folder import read_lines
-from tipoff.sources.files import join_path
-from tipoff.sources.keyed_table import VERSION, KeyedTable
 from tipoff.sources.schemas import GAME
-from tipoff.sources.storage import checkpoint, measured, save_table, scratch_folder
 
 _STAGING_BUCKETS = 1024
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.keyed_table import VERSION, KeyedTable
 from tipoff.operators.features import TEAM_SEASON, add_totals, features_from_totals, season_totals
-from tipoff.sources.keyed_table import VERSION, KeyedTable
 
 
 class FeatureStore:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.parallel import side_by_side
+from tipoff.core.storage import scratch_folder
 from tipoff.functions.codes import slot_round
 from tipoff.operators import advancement, bracket_views, brackets, draws
 from tipoff.plans import brackets as bracket_jobs
-from tipoff.session import side_by_side
 from tipoff.sources.schemas import TOURNAMENT
-from tipoff.sources.storage import scratch_folder
 from tipoff.sources.tables import SourceTables
 
 

@@ -176,13 +176,15 @@ _ADVANCEMENT_STEPS = ", ".join(
     won_{number + 1} AS MATERIALIZED (
         FROM won_{number} UNION ALL
         SELECT submission_id, slot, team_id, {number},
-               sum(both_there * coalesce(IF(team_id = lower_id, model_wp, 1 - model_wp), 0.5)) AS total
+               sum(both_there * coalesce(IF(team_id = lower_id, model_wp, 1 - model_wp), 0.5))
+                   AS total
         FROM (SELECT submission_id, slot, t.team_id, t.chance * o.chance AS both_there,
                      least(t.team_id, o.team_id) AS lower_id,
                      greatest(t.team_id, o.team_id) AS higher_id
               FROM contenders_{number} t JOIN contenders_{number} o USING (submission_id, slot)
               WHERE t.seed_name != o.seed_name)
-        LEFT JOIN picks USING (submission_id, lower_id, higher_id) GROUP BY 1, 2, 3 HAVING total > 0)"""
+        LEFT JOIN picks USING (submission_id, lower_id, higher_id)
+        GROUP BY 1, 2, 3 HAVING total > 0)"""
     for number in _ROUNDS
 )
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.storage import scratch_folder
 from tipoff.operators import contest, validation, winners
 from tipoff.plans import brackets, publish
 from tipoff.sources.schemas import TOURNAMENT
-from tipoff.sources.storage import scratch_folder
 from tipoff.sources.tables import SourceTables
 
 

@@ -66,7 +66,9 @@ WHERE team_name_lower IN (team_a, team_b) AND team_name_higher IN (team_a, team_
 
 WHO_WINS = f"SELECT request_id, pair_id, winner_id, winner FROM ({_MATCHES})"
 
-MATCHUP_ROWS = f"SELECT * EXCLUDE (request_id), count(*) AS n_requests FROM ({_MATCHES}) GROUP BY ALL"
+MATCHUP_ROWS = f"""
+SELECT * EXCLUDE (request_id), count(*) AS n_requests FROM ({_MATCHES}) GROUP BY ALL
+"""
 
 CONSENSUS_FORECAST = f"""
 SELECT league_id, pair_id, count(*) AS n_submissions, avg(model_wp) AS mean_wp,

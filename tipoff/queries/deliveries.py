@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.storage import scratch_folder
 from tipoff.operators import csv_tables, deliveries
 from tipoff.plans import deliveries as delivery_jobs
 from tipoff.sources.drop_folder import lay_out, lines_of_texts
-from tipoff.sources.storage import scratch_folder
 from tipoff.sources.tables import SourceTables
 
 
@@ -18,7 +18,8 @@ def _csv_files(tables: SourceTables) -> DataFrame:
 
 
 def _accepted(tables: SourceTables) -> DataFrame:
-    return deliveries.accepted_games(deliveries.parse_game_lines(lines_of_texts(_game_files(tables))))
+    lines = lines_of_texts(_game_files(tables))
+    return deliveries.accepted_games(deliveries.parse_game_lines(lines))
 
 
 def _as_folder(files: DataFrame) -> str:

@@ -10,7 +10,8 @@ FROM (SELECT *, regexp_split_to_array(file_text, '\r?\n') AS lines FROM inbox_fi
 _CSV_CELLS = f"""
 WITH records AS (
     SELECT file_id, file_name, line_no, [
-        IF(regexp_full_match(trim(f, ' '), '".*"'), replace(trim(f, ' ')[2:-2], '""', '"'), trim(f, ' '))
+        IF(regexp_full_match(trim(f, ' '), '".*"'),
+           replace(trim(f, ' ')[2:-2], '""', '"'), trim(f, ' '))
         FOR f IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS fields
     FROM ({_LINES}) WHERE ends_with(file_name, '.csv') AND line != ''),
 headers AS (
@@ -85,7 +86,8 @@ def _last_delivery(key: str) -> str:
 
 PATCH_MISSING_BOX_SCORES = f"""
 SELECT {", ".join(f"coalesce(g.{name}, p.{name}) AS {name}" for name in GAME)}, received_at,
-       {" + ".join(f"(g.{name} IS NULL AND p.{name} IS NOT NULL)::INT" for name in GAME)} AS n_filled
+       {" + ".join(f"(g.{name} IS NULL AND p.{name} IS NOT NULL)::INT" for name in GAME)}
+           AS n_filled
 FROM regular_games g LEFT JOIN ({_last_delivery("game_id, w_team_id, l_team_id")}) p
 USING (game_id, w_team_id, l_team_id)
 """

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.ordering import preview
 from tipoff.operators import profiles, summaries
 from tipoff.operators.features import statistics
-from tipoff.operators.relational import preview
 from tipoff.sources.tables import SourceTables
 
 PREVIEW_ROWS = 6
@@ -29,7 +29,9 @@ def profile_source_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The same profile for the numbers in the teams, seasons, seedings and templates."""
     tables = SourceTables(spark, folder)
     names = ("teams", "seasons", "tourney_seedings", "candidate_pairs")
-    return profiles.profile_numbers({name: profiles.numeric_part(tables.read(name)) for name in names})
+    return profiles.profile_numbers(
+        {name: profiles.numeric_part(tables.read(name)) for name in names}
+    )
 
 
 def profile_text_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +64,9 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def score_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """How winning score, losing score and margin are distributed, in 30 bins each."""
     games = SourceTables(spark, folder).regular_games
-    return profiles.histograms(games.selectExpr("w_score", "l_score", "w_score - l_score AS margin"))
+    return profiles.histograms(
+        games.selectExpr("w_score", "l_score", "w_score - l_score AS margin")
+    )
 
 
 def home_win_share(spark: SparkSession, folder: str) -> DataFrame:

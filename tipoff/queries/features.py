@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.storage import measured, scratch_folder
 from tipoff.operators import features, matrices, profiles, ratings
 from tipoff.plans import prepare
 from tipoff.plans.feature_store import FeatureStore
-from tipoff.sources.storage import measured, scratch_folder
 from tipoff.sources.tables import SourceTables
 
 # The last season to train on, which holds out the two latest tournaments.

@@ -7,12 +7,16 @@ def _total(column: str) -> str:
     return f"IF(bool_or({column} IS NULL), NULL, sum({column}))::BIGINT"
 
 
+def _rate(made: str, tried: str) -> str:
+    return f"{_total(made)} / nullif({_total(tried)}, 0)"
+
+
 _STATISTICS = ("score", *BOX_SCORE)
 _SHOTS = [("fgm3", "fgm3", "fga3"), ("fgm", "fgm", "fga"), ("ft", "ftm", "fta")]
 _TEAM_FEATURES = {
     "win_pct": "avg(team_won)",
     **{
-        f"{role}_{name}_percent": f"{_total(f'{role}_{made}')} / nullif({_total(f'{role}_{tried}')}, 0)"
+        f"{role}_{name}_percent": _rate(f"{role}_{made}", f"{role}_{tried}")
         for role in ("team", "opp")
         for name, made, tried in _SHOTS
     },
@@ -22,7 +26,9 @@ _TEAM_FEATURES = {
         for name in ("score", "or", "dr", "ast", "to", "stl", "blk", "pf")
     },
 }
-_FEATURES = [f"{name}_{role}" for role in ("lower", "higher") for name in (*_TEAM_FEATURES, "seed_num")]
+_FEATURES = [
+    f"{name}_{role}" for role in ("lower", "higher") for name in (*_TEAM_FEATURES, "seed_num")
+]
 _COMPLETE = f"({' + '.join(_FEATURES)}) IS NOT NULL"
 
 TEAM_GAMES = " UNION ALL ".join(
@@ -121,7 +127,9 @@ PROFILE_MODEL_MATRICES = f"""
 WITH cells AS (
     SELECT matrix, unnest({_FEATURES}) AS feature, unnest([{", ".join(_FEATURES)}]) AS v, 1 AS one
     FROM ({_BOTH_MATRICES})),
-expected AS (SELECT matrix, unnest({_FEATURES}) AS feature FROM (VALUES ('training'), ('scoring')) m(matrix))
+expected AS (
+    SELECT matrix, unnest({_FEATURES}) AS feature
+    FROM (VALUES ('training'), ('scoring')) m(matrix))
 SELECT matrix, feature, count(one) - count(v) AS n_missing,
        count(v) / nullif(count(one), 0) AS complete_rate, avg(v) AS mean, stddev_samp(v) AS sd,
        min(v) AS p0, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,

@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.relational import union_all
 from tipoff.operators import draws, quality
-from tipoff.operators.relational import union_all
 from tipoff.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)

@@ -72,8 +72,8 @@ UNION ALL SELECT *, 'extra' FROM (FROM listed EXCEPT FROM expected)
 BRACKET_STRUCTURE_CHECK = f"""
 WITH slots AS ({SLOTS}), sides AS ({SLOT_ENTRIES})
 SELECT league_id, season, 'unknown_source' AS problem, seed_code AS code
-FROM sides e ANTI JOIN slots s
-    ON s.league_id = e.league_id AND s.season = e.season AND s.slot = seed_code AND s.round < e.round
+FROM sides e ANTI JOIN slots s ON s.league_id = e.league_id AND s.season = e.season
+    AND s.slot = seed_code AND s.round < e.round
 WHERE team_id IS NULL
 UNION SELECT league_id, season, 'used_twice', seed_code FROM sides GROUP BY ALL HAVING count(*) > 1
 UNION SELECT league_id, season, 'unused', seed_code

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.core.storage import scratch_folder
 from tipoff.plans.live import follow
-from tipoff.sources.storage import scratch_folder
 
 
 def stream_latest_games(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ file's first non-empty line as `header`, with its `header_no` and its parsed `he
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.core.files import find, join_path
+from tipoff.core.parallel import on_all_cores
+from tipoff.core.relational import aggregate
+from tipoff.core.storage import measured
 from tipoff.functions.csv_fields import quoted_fields
-from tipoff.operators.relational import aggregate, on_all_cores
-from tipoff.sources.files import find, join_path
-from tipoff.sources.storage import measured
 
 _FILE = ["file_id", "file_name"]
 _HEADER = ["header_no", "header", "header_names"]

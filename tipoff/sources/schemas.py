@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-# The box score: field goals, three-pointers and free throws (made, attempted), offensive and
-# defensive rebounds, assists, turnovers, steals, blocks and fouls.
-BOX_SCORE = ("fgm", "fga", "fgm3", "fga3", "ftm", "fta", "or", "dr", "ast", "to", "stl", "blk", "pf")
+# Field goals, three-pointers and free throws, each made and attempted.
+SHOT_COUNTS = ("fgm", "fga", "fgm3", "fga3", "ftm", "fta")
+
+# After the shots: offensive and defensive rebounds, assists, turnovers, steals, blocks and fouls.
+BOX_SCORE = (*SHOT_COUNTS, "or", "dr", "ast", "to", "stl", "blk", "pf")
 
 # How CSV files spell a missing value, besides leaving the field empty.
 MISSING_TEXT = "NA"

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.sources.files import exists, is_folder, join_path
+from tipoff.core.files import exists, is_folder, join_path
 from tipoff.sources.schemas import GAME_REPORT, MISSING_TEXT, SCHEMAS, ddl
 
 # The accepted formats in order of preference, each with its reader's options.

@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tipoff.core.storage import measured
 from tipoff.operators import brackets, contest
 from tipoff.sources.schemas import TOURNAMENT
-from tipoff.sources.storage import measured
 from tipoff.streaming.live_table import LiveTable
 
 
@@ -20,7 +20,9 @@ class LiveContest(LiveTable):
 
     key = ["game_id"]
 
-    def __init__(self, spark: SparkSession, folder: str, submissions: DataFrame, forecasts: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, submissions: DataFrame, forecasts: DataFrame
+    ):
         super().__init__(spark, folder)
         self.entries = submissions.select("submission_id", *TOURNAMENT)
         self.forecasts = forecasts

@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tipoff.sources.files import join_path
-from tipoff.sources.keyed_table import KeyedTable
+from tipoff.core.files import join_path
+from tipoff.core.keyed_table import KeyedTable
 
 
 class LiveTable(ABC):

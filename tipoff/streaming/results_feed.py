@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.core.relational import aggregate, latest_per_key, union_all
+from tipoff.core.storage import measured
 from tipoff.functions.text import parse_month_day_year
 from tipoff.operators.features import TEAM_SEASON, team_games
-from tipoff.operators.relational import aggregate, latest_per_key, union_all
-from tipoff.sources.storage import measured
 from tipoff.streaming.live_table import LiveTable
 
 # A report is on time until the end of the day after its game.
@@ -38,7 +38,9 @@ class LiveStandings(LiveTable):
         self.standings = self.table("standings", TEAM_SEASON)
 
     def reduce(self, feed: DataFrame) -> DataFrame:
-        results = feed.select("game_id", "season", "day_num", "w_team_id", "l_team_id", "received_at")
+        results = feed.select(
+            "game_id", "season", "day_num", "w_team_id", "l_team_id", "received_at"
+        )
         return latest_per_key(results, self.key, ["received_at"])
 
     def update(self, changed: DataFrame, version: int) -> None:
@@ -71,7 +73,9 @@ class FeedLateness(LiveTable):
         self.seasons = seasons
 
     def reduce(self, feed: DataFrame) -> DataFrame:
-        starts = self.seasons.select("season", parse_month_day_year(F.col("day_zero")).alias("start"))
+        starts = self.seasons.select(
+            "season", parse_month_day_year(F.col("day_zero")).alias("start")
+        )
         delays = feed.join(starts, "season", "left").selectExpr(
             "date(received_at) AS arrival_date",
             "datediff(date(received_at), start) - day_num AS delay",

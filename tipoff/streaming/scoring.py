@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tipoff.forest import Forest, ForestSettings, fit_forest
+from tipoff.core.files import join_path
+from tipoff.core.storage import load_table, save_table
+from tipoff.forest import DEFAULT_SETTINGS, Forest, ForestSettings, fit_forest
 from tipoff.functions.chances import favourite
 from tipoff.functions.pairs import PAIR_ID_PARTS
 from tipoff.operators import matrices
 from tipoff.operators.evaluation import hold_out
-from tipoff.sources.files import join_path
-from tipoff.sources.storage import load_table, save_table
 from tipoff.streaming.live_table import LiveTable
 
 
 class LiveScoring(LiveTable):
     """The coming stage's pairs, each scored once by a stored forest on stored team profiles.
 
-    The first run fits that forest on all seasons. Later runs use it whatever games have come since.
+    The first run that finds training rows fits that forest, on all seasons. Later runs use it
+    whatever games have come since.
     """
 
     key = ["pair_id"]
@@ -28,7 +29,7 @@ class LiveScoring(LiveTable):
         regular_games: DataFrame,
         tourney_games: DataFrame,
         seedings: DataFrame,
-        settings: ForestSettings = ForestSettings(),
+        settings: ForestSettings = DEFAULT_SETTINGS,
     ):
         super().__init__(spark, folder)
         self.profiles = matrices.team_profiles(regular_games, seedings)
@@ -38,20 +39,24 @@ class LiveScoring(LiveTable):
         self.profiles_folder = join_path(folder, "team_profiles")
         self.scored = self.table("scored", self.key)
 
+    def _forest(self) -> Forest:
+        return Forest.load(self.spark, self.forest_folder)
+
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        if not Forest.is_saved(self.spark, self.forest_folder):
+        if not (Forest.is_saved(self.spark, self.forest_folder) and self._forest().n_points):
             profiles = save_table(self.profiles, self.profiles_folder)
             training = matrices.training_matrix(self.tourney_games, profiles)
-            rows, _, features = hold_out(training, cutoff=None, required=["train"])
+            rows, _, features = hold_out(training, cutoff=None, allow_empty=True)
             fit_forest(rows, features, matrices.LABEL, self.settings).save(self.forest_folder)
         return super().start(feed, **trigger)
 
     def reduce(self, feed: DataFrame) -> DataFrame:
-        return matrices.pairs_of_stage(feed, matrices.COMING_STAGE).select(*self.key).dropDuplicates()
+        coming = matrices.pairs_of_stage(feed, matrices.COMING_STAGE)
+        return coming.select(*self.key).dropDuplicates()
 
     def update(self, changed: DataFrame, version: int) -> None:
         matrix = matrices.scoring_matrix(changed, load_table(self.spark, self.profiles_folder))
-        scored = Forest.load(self.spark, self.forest_folder).score(matrix, ["pair_id", *PAIR_ID_PARTS])
+        scored = self._forest().score(matrix, ["pair_id", *PAIR_ID_PARTS])
         self.scored.upsert(scored.withColumn("winner_id", favourite("model_wp")), version)
 
     def read(self) -> DataFrame:
