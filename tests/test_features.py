@@ -75,6 +75,18 @@ def test_a_new_statistic_in_the_files_reaches_the_model(spark, games, tmp_path):
     assert_rows(training.select("pg_team_dunks_lower", "pg_opp_dunks_higher"), [(1.5, 3.5)])
 
 
+def test_gaps_are_tracked_for_any_number_of_statistics(games):
+    further = [
+        f"IF(game_id = 1 AND {number} % 7 = 0, NULL, 1L) AS {side}_extra{number}"
+        for number in range(40)
+        for side in "wl"
+    ]
+    totals = features.season_totals(games.selectExpr("*", *further)).where("team_id = 1").first()
+    for role in ("team", "opp"):
+        found = [totals[f"ttl_{role}_extra{number}"] for number in range(40)]
+        assert found == [2 if number % 7 else None for number in range(40)]
+
+
 def test_the_two_side_views_make_up_the_team_games(games):
     winners, losers = (features.side_view(games, side) for side in "WL")
     assert rows_of(winners.union(losers)) == rows_of(features.team_games(games))

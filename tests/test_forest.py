@@ -121,6 +121,13 @@ def test_rows_that_lack_a_feature_are_neither_learnt_nor_scored(train, test):
     assert_rows(scored, [(0, None), (1, None), *expected])
 
 
+def test_many_derived_features_can_be_used_as_they_are(train, test):
+    names = [f"scaled_{number}" for number in range(1, 61)]
+    derived = [f"strong * {number} + weak AS {name}" for number, name in enumerate(names, 1)]
+    forest = fit_forest(train.selectExpr("won", *derived), names, "won", SMALL)
+    assert mean_error(forest, test.selectExpr("truth", *derived)) < 0.15
+
+
 def test_a_forest_without_training_rows_refuses_rows_that_it_should_score(train, test):
     forest = fit_forest(train.limit(0), FEATURES, "won", SMALL)
     incomplete = test.where("row = 0").withColumn("weak", F.lit(None).cast("double"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,31 @@ def aggregate(frame: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     return frame.groupBy(*by).agg(*map(F.expr, measures))
 
 
+def sum_strictly(
+    frame: DataFrame, by: Sequence[str], columns: Sequence[str], *measures: str
+) -> DataFrame:
+    """`aggregate`, followed by a sum of each of the `columns` that one null value makes null.
+
+    Nulls are tracked as one bit per column. A count per column would double the shuffled row.
+    """
+    gaps, totals = [], []
+    for number, batch in enumerate(batched(columns, 63)):
+        bits = " + ".join(f"IF({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(batch))
+        gaps.append(f"bit_or({bits}) AS gaps_{number}")
+        totals += [
+            f"IF(getbit(gaps_{number}, {bit}) = 0, {name}, NULL) AS {name}"
+            for bit, name in enumerate(batch)
+        ]
+    sums = [f"sum({name}) AS {name}" for name in columns]
+    summed = aggregate(frame, by, *measures, *gaps, *sums)
+    return summed.selectExpr(*summed.columns[: len(by) + len(measures)], *totals)
+
+
 def with_computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that a later filter or join mentions.
+    """Like `withColumns`, for large expressions that a later filter or join mentions.
 
-    The optimizer would copy such an expression into every mention. A generator's output it
-    leaves alone.
+    The optimizer would copy such an expression into every mention, and derive a constraint from
+    it for every combination of its inputs' aliases. A generator's output it leaves alone.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select("*", F.inline(F.array(values)))
@@ -68,12 +89,14 @@ def fill_from(frame: DataFrame, patches: DataFrame, on: Sequence[str]) -> DataFr
     Only rows with a gap take part in the join, so the bulk of the table is never shuffled.
     """
     fillable = [name for name in patches.columns if name in frame.columns and name not in on]
-    has_gap = " OR ".join(f"{name} IS NULL" for name in fillable)
+    has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in fillable))
+    flagged = with_computed_once(frame, {"has_gap": has_gap})
     renamed = patches.selectExpr(*on, *(f"{name} AS patch_{name}" for name in fillable))
     n_filled = " + ".join(f"int({name} IS NULL AND patch_{name} IS NOT NULL)" for name in fillable)
     values = [
         f"coalesce({name}, patch_{name}) AS {name}" if name in fillable else name
         for name in frame.columns
     ]
-    mended = frame.where(has_gap).join(renamed, list(on), "left").selectExpr(*values, n_filled)
-    return frame.where(f"NOT ({has_gap})").selectExpr("*", "0 AS n_filled").union(mended)
+    whole = flagged.where("NOT has_gap").selectExpr(*frame.columns, "0 AS n_filled")
+    mended = flagged.where("has_gap").join(renamed, list(on), "left").selectExpr(*values, n_filled)
+    return whole.union(mended)

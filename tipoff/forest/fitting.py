@@ -25,6 +25,7 @@ from tipoff.forest.work import (
     growths_for,
     tally,
     with_point,
+    without_gaps,
 )
 
 
@@ -34,7 +35,7 @@ def _distinct_points(rows: DataFrame, label: str) -> DataFrame:
     Repeats of a matchup thus take no room, and enter a tree's sample together or not at all.
     """
     points = aggregate(
-        rows.where(f"forest IS NOT NULL AND {label} IN (0, 1)"),
+        without_gaps(rows).where(f"forest IS NOT NULL AND {label} IN (0, 1)"),
         ["forest", "point"],
         f"count_if({label} = 0) AS losses",
         f"count_if({label} = 1) AS wins",
@@ -77,7 +78,7 @@ def fit_forest(
     """
     features = list(features)
     settings = [settings] if isinstance(settings, ForestSettings) else list(settings)
-    points = _distinct_points(with_point(rows.dropna(subset=features), features, by), label)
+    points = _distinct_points(with_point(rows, features, by), label)
     n_points, growths = points.count(), growths_for(settings)
     cells, groups = _training_groups(points, n_points, settings, max_task_rows)
 
@@ -100,7 +101,7 @@ def out_of_bag_chances(
 
     Returns the `keep` columns, the number of those trees `n_oob_trees`, and their mean `oob_wp`.
     """
-    pointed = with_point(rows.dropna(subset=list(features)), features, None)
+    pointed = with_point(rows, features, None)
     points = _distinct_points(pointed, label)
     _, groups = _training_groups(points, points.count(), [settings], max_task_rows)
 

@@ -23,6 +23,7 @@ from tipoff.forest.work import (
     growths_for,
     tally,
     with_point,
+    without_gaps,
 )
 
 _DESCRIPTION = "forest.json"
@@ -57,8 +58,7 @@ class Forest:
                 *own, "forest", "point", "monotonically_increasing_id() AS point_id"
             )
         )
-        # The search gives null for an array that holds a null, so this drops both kinds of gap.
-        points = numbered.where("NOT array_contains(point, float('NaN'))").drop(*own)
+        points = without_gaps(numbered).drop(*own)
         if self.n_points == 0 and self.by is None and not points.isEmpty():
             raise ValueError("cannot score: the forest had no complete rows to learn from")
         scored = numbered.join(tally(self._votes(points, max_task_rows)), "point_id", "left")

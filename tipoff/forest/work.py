@@ -6,8 +6,9 @@ from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from tipoff.core.relational import aggregate
+from tipoff.core.relational import aggregate, with_computed_once
 from tipoff.forest.settings import ForestSettings
 from tipoff.forest.tasks import VOTE_SCALE
 
@@ -42,8 +43,13 @@ def growths_for(settings: Sequence[ForestSettings]) -> list[Growth]:
 
 def with_point(rows: DataFrame, features: Sequence[str], by: str | None) -> DataFrame:
     """Add the `forest` that a row belongs to, and its features as one array, `point`."""
-    values = ", ".join(f"float({name})" for name in features)
-    return rows.selectExpr("*", f"bigint({by or 0}) AS forest", f"array({values}) AS point")
+    point = F.expr("array({})".format(", ".join(f"float({name})" for name in features)))
+    return with_computed_once(rows, {"forest": F.expr(f"bigint({by or 0})"), "point": point})
+
+
+def without_gaps(rows: DataFrame) -> DataFrame:
+    """The rows whose point holds neither NaN nor null; a null makes the search itself null."""
+    return rows.where("NOT array_contains(point, float('NaN'))")
 
 
 def for_each_growth(rows: DataFrame, growths: Sequence[Growth]) -> DataFrame:

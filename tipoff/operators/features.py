@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tipoff.core.relational import aggregate
+from tipoff.core.relational import aggregate, sum_strictly
 from tipoff.sources.schemas import SHOT_COUNTS
 
 TEAM_SEASON = ["season", "team_id"]
@@ -85,33 +85,32 @@ def season_records(games: DataFrame) -> DataFrame:
     return records.selectExpr("*", "n_wins / (n_wins + n_losses) AS win_pct")
 
 
-def _total(column: str, name: str) -> str:
-    """A sum that one missing value spoils: skipping it would understate the per-game figure."""
-    return f"IF(count({column}) = count(1), sum({column}), NULL) AS {name}"
-
-
 def season_totals(games: DataFrame) -> DataFrame:
-    """Per season and team: `games`, `last_game`, `wins`, and `ttl_team_X` and `ttl_opp_X`."""
+    """Per season and team: `games`, `last_game`, `wins`, and `ttl_team_X` and `ttl_opp_X`.
+
+    One missing value makes a total null, since skipping it would understate the per-game figure.
+    """
     columns = [f"{role}_{name}" for role in _ROLES for name in statistics(games)]
-    return aggregate(
+    totals = sum_strictly(
         team_games(games),
         TEAM_SEASON,
+        columns,
         "count(1) AS games",
         "max(day_num) AS last_game",
         "sum(team_won) AS wins",
-        *(_total(column, _TOTAL + column) for column in columns),
     )
+    return totals.withColumnsRenamed({name: _TOTAL + name for name in columns})
 
 
 def add_totals(totals: DataFrame, *measures: str) -> DataFrame:
     """Combine `season_totals` rows of separate loads into those of all their games together."""
-    return aggregate(
+    return sum_strictly(
         totals,
         TEAM_SEASON,
+        [name for name in totals.columns if name.startswith(_TOTAL)],
         "sum(games) AS games",
         "max(last_game) AS last_game",
         "sum(wins) AS wins",
-        *(_total(name, name) for name in totals.columns if name.startswith(_TOTAL)),
         *measures,
     )
 
