@@ -1,7 +1,9 @@
 """Live tables end up the same however the feed is ordered, batched and interrupted."""
 
+import os
 import random
 import shutil
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -33,7 +35,12 @@ class Feed:
         return [self.rows.take(order[start::count]) for start in range(count)]
 
     def deliver(self, rows) -> None:
-        pq.write_table(rows, self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        """Add a file that is dated a month before the last, like one restored from an archive."""
+        number = len(list(self.inbox.iterdir()))
+        partial, dated = self.inbox.parent / "partial", time.time() - number * 30 * 86_400
+        pq.write_table(rows, partial)
+        os.utime(partial, (dated, dated))
+        partial.rename(self.inbox / f"{number}.parquet")
 
 
 def stop_after_next_upsert(monkeypatch):

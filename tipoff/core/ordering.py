@@ -39,9 +39,10 @@ def with_position(frame: DataFrame, order: Sequence[Column], by: Sequence[str] =
     ranged = sorted_ranges(frame, [*by, *order])
     key = [*by, "range_no"]
     ranges = aggregate(ranged, key, "count(1) AS range_size", "min(row_no) AS first_row_no")
-    return ranged.join(
-        ranges.withColumn("rows_before", sum_of_earlier_ranges("range_size", by)), key
-    ).selectExpr(*frame.columns, "rows_before + row_no - first_row_no + 1 AS position")
+    offsets = ranges.withColumn("rows_before", sum_of_earlier_ranges("range_size", by))
+    return ranged.join(offsets, key, "left").selectExpr(
+        *frame.columns, "rows_before + row_no - first_row_no + 1 AS position"
+    )
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

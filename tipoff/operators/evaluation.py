@@ -1,6 +1,6 @@
 """Measuring and tuning the win-probability forest on a training matrix.
 
-Holdouts are always later seasons, never random rows: a forest is judged on tournaments that come
+Holdouts are always later seasons, never random rows: a forest is tested on tournaments that come
 after everything it has seen.
 """
 

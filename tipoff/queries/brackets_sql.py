@@ -18,6 +18,17 @@ FROM (SELECT *, unnest(['StrongSeed', 'WeakSeed']) AS seed_name,
 LEFT JOIN tourney_seedings USING (league_id, season, seed_code)
 """
 
+PATHS_TO_FINAL = f"""
+WITH RECURSIVE walks AS (
+    SELECT league_id, season, seed_code, seed_code AS slot, team_id, -1 AS round, 0 AS game_no
+    FROM tourney_seedings
+    UNION
+    SELECT league_id, season, seed_code, s.slot, team_id, s.round, game_no + 1
+    FROM walks w JOIN ({SLOTS}) s USING (league_id, season)
+    WHERE w.slot IN (strong_seed, weak_seed) AND w.round < s.round)
+SELECT * EXCLUDE (game_no), min(game_no) AS game_no FROM walks WHERE game_no > 0 GROUP BY ALL
+"""
+
 SUBMISSIONS = "SELECT submission_id, league_id, season FROM submissions"
 _TOURNAMENTS = "SELECT DISTINCT 0 AS submission_id, league_id, season FROM tourney_slots"
 

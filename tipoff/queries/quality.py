@@ -12,11 +12,11 @@ log = logging.getLogger(__name__)
 
 
 def duplicate_team_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Names that several teams hold. Also warns of repeated ids, alone or with the same name."""
+    """Names that several teams hold. Also reports repeated ids, alone or with the same name."""
     teams = SourceTables(spark, folder).teams
     for row in quality.key_repeats(teams, [["team_id"], ["team_id", "team_name"]]).collect():
-        if row.n_repeated:
-            log.warning("teams: %d values of %s occur more than once", row.n_repeated, row.key)
+        level = logging.WARNING if row.n_repeated else logging.INFO
+        log.log(level, "teams: %d values of %s occur more than once", row.n_repeated, row.key)
     return quality.shared_team_names(teams)
 
 

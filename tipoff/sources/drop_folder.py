@@ -97,5 +97,5 @@ def read_lines(spark: SparkSession, folder: str, name_like: str = "%") -> DataFr
         )
         .withColumn("header_names", quoted_fields("header"))
     )
-    numbered = scanned.join(blocks, [*_FILE, "block"])
+    numbered = scanned.join(blocks, [*_FILE, "block"], "left")
     return numbered.selectExpr(*_FILE, *_HEADER, "row_no + shift AS line_no", "line")

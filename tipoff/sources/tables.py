@@ -19,6 +19,9 @@ _OPTIONS = {
     },
 }
 
+# By default, a stream skips a new file that is dated more than a week before the newest one.
+_ANY_FILE_AGE = "36500d"
+
 _SIDED_COLUMN = re.compile(r"[wl]_\w+", re.ASCII)
 
 
@@ -69,7 +72,8 @@ class SourceTables:
         if not is_folder(self.spark, path):
             # File streams accept a folder or a glob pattern, but not the path of a single file.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.options(**_OPTIONS[file_format], **options)
+        options = {"maxFileAge": _ANY_FILE_AGE, **_OPTIONS[file_format], **options}
+        reader = self.spark.readStream.options(**options)
         return reader.load(path, file_format, ddl(SCHEMAS[name])).selectExpr(*SCHEMAS[name])
 
     def _locate(self, name: str) -> tuple[str, str]:
