@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tests.support import log_loss, rows_of
+from tests.support import assert_rows, log_loss, rows_of
 from tipoff.forest import ForestSettings
 from tipoff.operators import evaluation
 from tipoff.operators.evaluation import GAME_COLUMNS, EmptySplitError
@@ -60,6 +60,18 @@ def test_out_of_bag_chances_are_honest(spark, ten_leagues, training):
     assert result.agg(F.avg("n_oob_trees")).first()[0] == pytest.approx(500 * 0.368, abs=3)
 
 
+def test_the_loss_summary_agrees_with_the_scored_games(spark, one_league):
+    expected = []
+    for name, query, chance in [
+        ("out_of_bag", forests.out_of_bag_probabilities, "oob_wp"),
+        ("holdout", forests.default_forest_holdout, "model_wp"),
+    ]:
+        scored = query(spark, one_league)
+        loss = loss_of(scored, chance)
+        expected.append((name, scored.count(), loss, (0.693 - loss) / 0.693 * 100))
+    assert_rows(forests.forest_log_losses(spark, one_league), expected)
+
+
 def test_the_full_grid_is_ranked_by_holdout_loss(spark, ten_leagues, training):
     rows = forests.forest_grid_search(spark, ten_leagues).orderBy("position").collect()
     assert sorted(row.grid_index for row in rows) == [row.position for row in rows]

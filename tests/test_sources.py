@@ -37,6 +37,20 @@ def test_a_half_written_table_is_not_loaded(spark, tmp_path):
         storage.load_table(spark, str(tmp_path))
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            storage.save_table(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_table_can_be_saved_where_a_write_has_failed(spark, tmp_path):
+    with pytest.raises(Exception, match="disk full"):
+        storage.save_table(spark.range(3).where("raise_error('disk full') IS NULL"), str(tmp_path))
+    assert storage.save_table(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     earlier = spark.conf.get("spark.checkpoint.dir")
     # Only the session builder can give a running session another value for this setting.

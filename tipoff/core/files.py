@@ -25,6 +25,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at `path`, or only an empty folder."""
+    file_system, location = _resolve(spark, path)
+    return not (file_system.exists(location) and len(file_system.listStatus(location)))
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` lies below `folder`, however each of them is spelled."""
 

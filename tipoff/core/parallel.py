@@ -16,6 +16,11 @@ def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
     return [job.result() for job in running]
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -23,5 +28,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def on_all_cores(source: DataFrame) -> DataFrame:
     """Spread a freshly read table whose rows are much work, if it has fewer parts than cores."""
-    cores = source.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(source.sparkSession)
     return source if source.rdd.getNumPartitions() >= cores else source.repartition(cores)

@@ -8,15 +8,16 @@ import threading
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tipoff.core.files import exists, is_inside, join_path
+from tipoff.core.files import exists, find, is_inside, is_vacant, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark adds this file to a folder once every task's output is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
+_SIGNS_OF_SPARK_OUTPUT = f"{{{SUCCESS_MARKER},_temporary,part-00000-*}}"
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -61,11 +62,21 @@ def measured(frame: DataFrame) -> DataFrame:
     return save_table(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier Spark job's, finished or not.
+
+    A mistyped path must not cost anyone their files, so one that holds something else is refused.
+    """
+    spark = frame.sparkSession
+    if not (is_vacant(spark, path) or find(spark, join_path(path, _SIGNS_OF_SPARK_OUTPUT))):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return writer.mode("overwrite")
+
+
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as Parquet in place of an earlier table, and return it as read from there."""
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-        path, mode="overwrite", partitionBy=list(partition_by) or None
-    )
+    replacing_writer(frame, path).parquet(path, partitionBy=list(partition_by) or None)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 

@@ -23,6 +23,7 @@ from tipoff.forest.work import (
     dealt_out,
     for_each_growth,
     growths_for,
+    ready_to_copy,
     tally,
     with_point,
     without_gaps,
@@ -59,8 +60,9 @@ def _training_groups(
     cells = Cells(n_groves)
     if n_points > max_task_rows:
         cells = cut_into_cells(points, n_groves, max_task_rows, settings[0].seed)
-    work = for_each_growth(cells.place(points), growths)
-    return cells, dealt_out(work, [*CELL, "growth"], n_groves, n_points * n_groves * len(growths))
+    n_copies = n_points * n_groves * len(growths)
+    work = for_each_growth(cells.place(ready_to_copy(points, n_copies)), growths)
+    return cells, dealt_out(work, [*CELL, "growth"], n_groves, n_copies)
 
 
 def fit_forest(

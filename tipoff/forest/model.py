@@ -21,6 +21,7 @@ from tipoff.forest.work import (
     dealt_out,
     for_each_growth,
     growths_for,
+    ready_to_copy,
     tally,
     with_point,
     without_gaps,
@@ -67,11 +68,10 @@ class Forest:
     def _votes(self, points: DataFrame, max_task_rows: int) -> DataFrame:
         """Bring each cell's points and trees together; a crowded cell is scored in chunks."""
         growths = growths_for(self.settings)
-        placed = self.cells.place(points)
-        crowds = measured(
-            aggregate(placed, CELL, "count(1) AS n", f"ceil(count(1) / {max_task_rows}) AS chunks")
-        )
-        n_rows = (crowds.agg(F.sum("n")).first()[0] or 0) * len(growths)
+        sizes = aggregate(self.cells.place(points), CELL, "count(1) AS n")
+        crowds = measured(sizes.selectExpr("*", f"ceil(n / {max_task_rows}) AS chunks"))
+        n_copies = (crowds.agg(F.sum("n")).first()[0] or 0) * len(growths)
+        placed = self.cells.place(ready_to_copy(points, n_copies))
         chunked_points = placed.join(crowds, CELL).selectExpr(
             *placed.columns, "pmod(xxhash64(point_id), chunks) AS chunk"
         )
@@ -83,7 +83,7 @@ class Forest:
             return cast_votes(chunk, trees, growths[key[-1].as_py()].min_node_sizes)
 
         point_groups, tree_groups = (
-            dealt_out(side, [*CELL, "chunk", "growth"], self.cells.n_groves, n_rows)
+            dealt_out(side, [*CELL, "chunk", "growth"], self.cells.n_groves, n_copies)
             for side in (for_each_growth(chunked_points, growths), chunked_trees)
         )
         return point_groups.cogroup(tree_groups).applyInArrow(vote, VOTE_SCHEMA)

@@ -1,5 +1,6 @@
 """What a task does with the rows of one grove and cell: grow its trees, or let them vote."""
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -19,6 +20,8 @@ VOTE_SCALE = 2**40
 # each numpy call, and few enough to stay in the CPU's cache.
 _GROW_BATCH = 60_000
 _WALK_BATCH = 24_000
+
+# Each node takes its candidate features from one of this many random draws made for its grove.
 _FEATURE_SUBSETS = 1024
 
 TREE_SCHEMA = (
@@ -50,8 +53,8 @@ def _grow_grove(points: pa.Table, settings: ForestSettings) -> Iterator[tuple[Tr
 
     n_trees = min(TREES_PER_GROVE, settings.n_trees - grove * TREES_PER_GROVE)
     seeds = random.integers(2**64, size=n_trees, dtype=np.uint64)
-    n_batches = -(-n_trees * round(len(x) * settings.sample_fraction) // _GROW_BATCH)
-    for batch in np.array_split(seeds, np.clip(n_batches, 1, n_trees)):
+    n_batches = math.ceil(n_trees * len(x) * settings.sample_fraction / _GROW_BATCH)
+    for batch in np.array_split(seeds, min(n_batches, n_trees)):
         draws = np.stack([_draw(random, len(x), settings) for _ in batch])
         trees = grow(binned, draws[..., None] * outcomes, batch, subsets, settings.min_node_size)
         yield trees, draws

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tipoff.core.parallel import core_count
 from tipoff.core.relational import aggregate, with_computed_once
 from tipoff.forest.settings import ForestSettings
 from tipoff.forest.tasks import VOTE_SCALE
@@ -16,6 +17,7 @@ from tipoff.forest.tasks import VOTE_SCALE
 MAX_TASK_ROWS = 100_000
 
 _ROWS_PER_PARTITION = 50_000
+_COPIES_PER_PARTITION = 400_000
 _MAX_PARTITIONS_PER_CORE = 64
 
 
@@ -52,6 +54,13 @@ def without_gaps(rows: DataFrame) -> DataFrame:
     return rows.where("NOT array_contains(point, float('NaN'))")
 
 
+def ready_to_copy(points: DataFrame, n_copies: int) -> DataFrame:
+    """Spread points that are about to become `n_copies` rows, one per grove and growth."""
+    most = core_count(points.sparkSession) * _MAX_PARTITIONS_PER_CORE
+    count = min(n_copies // _COPIES_PER_PARTITION, most)
+    return points.repartition(count, "point_id") if count > 1 else points
+
+
 def for_each_growth(rows: DataFrame, growths: Sequence[Growth]) -> DataFrame:
     """Each row once per `growth` number."""
     return rows.selectExpr("*", f"explode(sequence(0, {len(growths) - 1})) AS growth")
@@ -63,7 +72,7 @@ def dealt_out(rows: DataFrame, key: list[str], n_groves: int, n_rows: int) -> Gr
     These rows are few bytes and much work, so the number of partitions is set here: adaptive
     execution goes by bytes and would merge them.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     per_core = math.ceil(n_rows / _ROWS_PER_PARTITION / cores)
     count = cores * min(max(per_core, 1), _MAX_PARTITIONS_PER_CORE)
     place = ", ".join(name for name in key if name not in ("growth", "grove"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.core.ordering import first_rows
-from tipoff.core.relational import aggregate, splittable
+from tipoff.core.relational import aggregate, splittable, union_all
 from tipoff.core.storage import checkpoint
 from tipoff.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest, out_of_bag_chances
 from tipoff.functions.chances import gain_over_coin_flip, log_loss
@@ -90,6 +90,19 @@ def training_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTIN
     return _reported(scored, "out of bag", "oob_wp")
 
 
+def forest_losses(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """A forest's log loss out of bag and on the holdout. A wide gap means the game has changed."""
+    scored = {
+        "out_of_bag": training_chances(holdout, settings).withColumnRenamed("oob_wp", "model_wp"),
+        "holdout": holdout_chances(holdout, settings),
+    }
+    losses = union_all(
+        mean_log_loss(games).selectExpr(f"'{name}' AS measured_on", "*")
+        for name, games in scored.items()
+    )
+    return losses.withColumn("perc_gain", gain_over_coin_flip("log_loss"))
+
+
 def chances_per_league(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The held-out games, each scored by a forest on its own league's `n_train` earlier games."""
     forests = fit_forest(holdout.train, holdout.features, LABEL, settings, by="league_id")

@@ -1,7 +1,7 @@
 """Ready-made questions. Each takes a session and a folder of source tables and gives a DataFrame.
 
 Those that store something do so in a new folder below `spark.checkpoint.dir`; to choose the place,
-call the job in `tipoff.plans` or `tipoff.streaming` directly. Beside each module, one whose name
+call the job in `tipoff.plans` or `tipoff.streaming` directly. Beside most modules, one whose name
 ends in `_sql` states the same results in DuckDB's SQL, which the tests compare against.
 """
 
