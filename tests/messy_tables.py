@@ -128,7 +128,7 @@ def _inbox(rng: random.Random, reports: list[dict]) -> list[tuple]:
 
     header = ",".join(GAME)
     files = []
-    for first_line in [header] * 4 + [header + " ", "\n" + header]:
+    for first_line in [header] * 4 + [header + " ", "\n" + header, "\ufeff" + header]:
         lines = [first_line, *map(spoilt, rng.choices(reports[:40], k=20)), "", " "]
         files.append(("games.csv", rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])))
     files += [

@@ -38,6 +38,14 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers_and_header(spark, tmp_
         for number, line in enumerate(lines, 1)
     ]
     assert_rows(result, expected)
+    as_one_row = table(spark, "inbox_files", [(12, 1, "big +1%.csv", "\r\n".join(lines))])
+    assert_rows(lines_of_texts(as_one_row), expected)
+
+
+def test_files_with_the_same_name_and_folder_number_are_kept_apart(spark, tmp_path):
+    folder = drop(tmp_path, {"east/2021/towns.csv": "a\n1", "west/2021/towns.csv": "b\n2"})
+    lines = read_lines(spark, folder).select("header", "line_no", "line")
+    assert_rows(lines, [("a", 1, "a"), ("a", 2, "1"), ("b", 1, "b"), ("b", 2, "2")])
 
 
 def test_tables_are_stored_typed_and_replaced(spark, tmp_path):

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 MAX_JOBS_AT_ONCE = 8
 
@@ -26,6 +26,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(frame: DataFrame, *key: Column | str) -> DataFrame:
+    """Partition rows that are much work by `key`, over every core however few bytes they are."""
+    spark = frame.sparkSession
+    return frame.repartition(max(core_count(spark), shuffle_partitions(spark)), *key)
+
+
 def on_all_cores(source: DataFrame) -> DataFrame:
     """Spread a freshly read table whose rows are much work, if it has fewer parts than cores."""
     cores = core_count(source.sparkSession)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.core.keyed_table import VERSION, KeyedTable
+from tipoff.core.storage import measured
 from tipoff.operators.features import TEAM_SEASON, add_totals, features_from_totals, season_totals
 
 
 class FeatureStore:
     """Season totals per team, with the features that follow from them.
 
-    Rates cannot be combined, but the totals behind them can. So a load costs one pass over its
-    own games, and rewrites only the teams that played in it.
+    Rates cannot be combined, but the totals behind them can. So a load reads only its own games,
+    and rewrites only the teams that played in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,13 +24,9 @@ class FeatureStore:
             return
         totals = season_totals(games).selectExpr("*", f"{load_no}L AS first_load")
         if loads:
-            earlier = self.table.read().selectExpr(*totals.columns, "false AS is_new")
-            combined = add_totals(
-                earlier.unionByName(totals.selectExpr("*", "true AS is_new")),
-                "min(first_load) AS first_load",
-                "bool_or(is_new) AS is_new",
-            )
-            totals = combined.where("is_new").drop("is_new")
+            new = measured(totals)
+            earlier = self.table.read().join(new, TEAM_SEASON, "left_semi").select(new.columns)
+            totals = add_totals(earlier.union(new), "min(first_load) AS first_load")
         state = [name for name in totals.columns if name not in TEAM_SEASON]
         self.table.upsert(features_from_totals(totals, keep=state), load_no)
 

@@ -8,25 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.core.files import find, join_path
-from tipoff.core.parallel import on_all_cores
+from tipoff.core.parallel import on_all_cores, spread_by
 from tipoff.core.relational import aggregate
 from tipoff.core.storage import measured
 from tipoff.functions.csv_fields import quoted_fields
 
 _FILE = ["file_id", "file_name"]
+_BLOCK = ["path", "block"]
 _HEADER = ["header_no", "header", "header_names"]
+_LINES_PER_PIECE = 2000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def lines_of_texts(files: DataFrame) -> DataFrame:
-    """The lines of a table that has one row per file: `file_id`, `file_name` and `file_text`."""
-    return (
-        on_all_cores(files.select(*_FILE, "file_text"))
-        .selectExpr(*_FILE, r"split(replace(file_text, '\r\n', '\n'), '\n') AS lines")
+    """The lines of a table that has one row per file: `file_id`, `file_name` and `file_text`.
+
+    Files are dealt out in pieces, so that one very long file is not parsed by a single task.
+    """
+    pieces = (
+        files.selectExpr(*_FILE, r"split(replace(file_text, '\r\n', '\n'), '\n') AS lines")
         .selectExpr("*", "get(array_remove(lines, ''), 0) AS header")
         .selectExpr("*", "array_position(lines, header) AS header_no")
+        .selectExpr("*", f"explode(sequence(1, size(lines), {_LINES_PER_PIECE})) AS first_no")
+        .withColumn("lines", F.slice("lines", F.col("first_no"), _LINES_PER_PIECE))
+    )
+    return (
+        spread_by(pieces, "file_id", "first_no")
         .withColumn("header_names", quoted_fields("header"))
-        .selectExpr(*_FILE, *_HEADER, "posexplode(lines) AS (lines_before, line)")
-        .selectExpr(*_FILE, *_HEADER, "lines_before + 1L AS line_no", "line")
+        .selectExpr("*", "posexplode(lines) AS (place, line)")
+        .selectExpr(*_FILE, *_HEADER, "bigint(first_no + place) AS line_no", "line")
     )
 
 
@@ -36,7 +46,9 @@ def lay_out(files: DataFrame, folder: str) -> None:
     The `file_id` column may be left out, which saves making a folder for every file.
     """
     ids = [name for name in files.columns if name == "file_id"]
-    texts = files.selectExpr("url_encode(file_name) AS file_name", *ids, "file_text")
+    # The reader drops one byte-order mark, so a text that starts with one is given a spare.
+    spare = f"IF(startswith(file_text, '{_BYTE_ORDER_MARK}'), '{_BYTE_ORDER_MARK}', '')"
+    texts = files.selectExpr("url_encode(file_name) AS file_name", *ids, f"{spare} || file_text")
     writer = on_all_cores(texts).write.partitionBy("file_name", *ids).option("maxRecordsPerFile", 1)
     # The writer ends each text with a line end. CRLF cannot merge with the text's last character.
     writer.text(folder, lineSep="\r\n")
@@ -54,6 +66,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return texts.selectExpr(
         f"bigint({'file_id' if 'file_id' in texts.columns else own_id}) AS file_id",
         f"url_decode({name}) AS file_name",
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         "value",
     )
@@ -73,29 +86,28 @@ def read_lines(spark: SparkSession, folder: str, name_like: str = "%") -> DataFr
         .where(F.col("file_name").like(name_like))
         .selectExpr(
             *_FILE,
-            "block",
+            *_BLOCK,
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
             "monotonically_increasing_id() AS row_no",
         )
     )
-    in_file = "PARTITION BY file_id, file_name"
+    in_file = "PARTITION BY path"
     blocks = (
         aggregate(
             scanned,
-            [*_FILE, "block"],
+            _BLOCK,
             "count(1) AS n_lines",
             "max(row_no) AS last_row_no",
             "min(IF(line != '', struct(row_no, line), NULL)) AS opening",
         )
         .selectExpr("*", f"sum(n_lines) OVER ({in_file} ORDER BY block) - last_row_no AS shift")
         .selectExpr(
-            *_FILE,
-            "block",
+            *_BLOCK,
             "shift",
             f"min(opening.row_no + shift) OVER ({in_file}) AS header_no",
             f"min_by(opening.line, opening.row_no + shift) OVER ({in_file}) AS header",
         )
         .withColumn("header_names", quoted_fields("header"))
     )
-    numbered = scanned.join(blocks, [*_FILE, "block"], "left")
+    numbered = scanned.join(blocks, _BLOCK, "left")
     return numbered.selectExpr(*_FILE, *_HEADER, "row_no + shift AS line_no", "line")
