@@ -5,7 +5,14 @@ import re
 import pytest
 
 from tests.messy_tables import messy_tables
-from tests.support import assert_matches_sql, executed_plan, game, session_settings, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    game,
+    session_settings,
+    write_tables,
+)
 from tipoff.operators import brackets as bracket_operators
 from tipoff.queries import (
     baseline,
@@ -17,6 +24,7 @@ from tipoff.queries import (
     exploration,
     features,
     features_sql,
+    forests,
 )
 
 # What large tables look like to the planner: nothing is small enough to broadcast, and a
@@ -98,3 +106,28 @@ def test_forecasts_are_shuffled_once_for_all_rounds_and_never_sorted(
     assert len(re.findall(r"Scan ExistingRDD\[[^\]]*model_wp", plan)) == 1
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert_matches_sql(result, brackets_sql.RESOLVE_BRACKETS, one_league)
+
+
+def lose_the_executor(spark) -> None:
+    """Make Spark forget every shuffle file and cached block, as it does when an executor dies."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(number, True)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        exploration.wins_leaderboard,
+        exploration.profile_game_numbers,
+        brackets.resolve_brackets,
+        forests.saved_forest_scoring,
+    ],
+)
+def test_results_are_rebuilt_unchanged_after_an_executor_is_lost(spark, one_league, query):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = query(spark, one_league)
+        before = result.collect()
+        lose_the_executor(spark)
+        assert_rows(result, before)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 from tipoff.core import storage
 from tipoff.core.keyed_table import KeyedTable
 from tipoff.sources.tables import SourceTables
@@ -20,6 +20,16 @@ def test_csv_columns_are_matched_by_name_and_missing_values_are_null(spark, tmp_
     assert_rows(pairs, [('a,"b"', None, 1, 3), ("c", None, 2, 4)])
 
 
+def test_a_log_partitioned_by_season_keeps_its_schema_and_is_pruned(spark, one_league, tmp_path):
+    games = SourceTables(spark, one_league).regular_games
+    games.write.partitionBy("season").parquet(str(tmp_path / "regular_games.parquet"))
+    tables = SourceTables(spark, str(tmp_path))
+    assert tables.regular_games.dtypes == tables.stream("regular_games").dtypes == games.dtypes
+    latest = tables.regular_games.where("season = 2022")
+    assert "PartitionFilters: [isnotnull(season" in executed_plan(latest)
+    assert_rows(latest, games.where("season = 2022").collect())
+
+
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     (tmp_path / "teams.csv").write_text("team_id,league_id,first_d1_season,last_d1_season\n")
     tables = SourceTables(spark, str(tmp_path))
