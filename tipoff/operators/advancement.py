@@ -1,63 +1,59 @@
-"""Each team's exact chance to win each slot of a bracket, from pairwise chances."""
+"""Each team's exact chance to win each slot of a bracket, from pairwise chances.
+
+The brackets are walked twice. The first walk lists the teams that can reach each side, which lets
+one join fetch every chance that a slot will need. The second carries each listed team's chance of
+being there. A side of round r is fed by at most 2^r seeds, so the lists are short whatever the
+data, and in a sound bracket two teams can meet in only one slot.
+"""
 
 from pyspark.sql import DataFrame
 
-from tipoff.core.parallel import shuffle_partitions, side_by_side
-from tipoff.core.relational import aggregate, union_all
+from tipoff.core.relational import aggregate
 from tipoff.core.storage import checkpoint
 from tipoff.functions.pairs import ordered_pair, pair_id
-from tipoff.operators.draws import SIDES, rounds_in, slot_entries
+from tipoff.operators.brackets import OpenBrackets, carry_forward, open_brackets
+from tipoff.operators.draws import SIDES
 from tipoff.operators.winners import FORECAST_KEY
-from tipoff.sources.schemas import TOURNAMENT
 
-_GAME = ["submission_id", "season", "slot", "round"]
+_GAME = ["submission_id", "slot"]
 
+# A team's chance to be in the slot, times its chance against whoever else is. `beats` holds, row
+# by row, the chance that the i-th team of the strong side beats the j-th of the weak side.
+_WIN_CHANCES = """concat(
+    transform(strong, (own, i) -> own * aggregate(
+        transform(weak, (other, j) -> other * beats[i * size(weak) + j]),
+        0D, (total, term) -> total + term)),
+    transform(weak, (own, j) -> own * aggregate(
+        transform(strong, (other, i) -> other * (1 - beats[i * size(weak) + j])),
+        0D, (total, term) -> total + term)))"""
 
-def _win_chances(contenders: DataFrame, chances: DataFrame) -> DataFrame:
-    """Weigh every possible meeting of a slot's two sides by how likely both teams get there.
 
-    A side of round r is fed by at most 2^r seeds, so its list of contenders is short whatever
-    the data, and over a whole bracket two teams can meet only once.
-    """
-    lineups = aggregate(
-        contenders,
-        _GAME,
-        *(
-            f"collect_list(struct(team_id, chance)) FILTER (WHERE seed_name = '{name}') AS {side}"
-            for side, name in SIDES.items()
-        ),
-    )
+def _walk(brackets: OpenBrackets, seeded: str, advancing: str) -> DataFrame:
+    """Fill every side with a list: `[seeded]` for a seed, else `advancing` of the slot it names."""
+    lists = [f"IF({side} IS NULL, NULL, array({seeded.format(side)})) AS {side}" for side in SIDES]
+    start = brackets._replace(state=brackets.state.selectExpr("* EXCEPT (strong, weak)", *lists))
+    return carry_forward(start, lambda slots: slots.selectExpr("*", f"{advancing} AS advancing"))
+
+
+def _head_to_head(lineups: DataFrame, chances: DataFrame) -> DataFrame:
+    """Per slot: its possible `team_ids`, strong side first, and the matrix `beats`."""
     meetings = (
-        lineups.selectExpr(*_GAME, "explode(strong) AS strong", "weak")
-        .selectExpr(*_GAME, "strong", "explode(weak) AS weak")
-        .withColumns(ordered_pair("strong.team_id", "weak.team_id"))
-        .selectExpr(*_GAME, "lower_id", "higher_id", "strong.chance * weak.chance AS happens")
+        lineups.selectExpr("*", "posexplode(strong) AS (i, strong_id)")
+        .selectExpr("*", "posexplode(weak) AS (j, weak_id)")
+        .withColumns(ordered_pair("strong_id", "weak_id"))
         .withColumn("pair_id", pair_id())
-        .join(chances, FORECAST_KEY, "left")
-        .fillna({"model_wp": 0.5})
-    )
-    outcomes = meetings.selectExpr(
-        *_GAME,
-        "stack(2, lower_id, happens * model_wp, higher_id, happens * (1 - model_wp))"
-        " AS (team_id, chance)",
+        .join(chances.where("model_wp BETWEEN 0 AND 1"), FORECAST_KEY, "left")
+        .selectExpr(
+            "*", "coalesce(IF(strong_id = lower_id, model_wp, 1 - model_wp), 0.5) AS chance"
+        )
     )
     return aggregate(
-        outcomes.where("chance > 0"),
-        ["submission_id", "slot", "team_id", "round"],
-        "sum(chance) AS win_chance",
-    )
-
-
-def _contenders(sides: DataFrame, finished: list[DataFrame]) -> DataFrame:
-    """Who may stand on each side, and with what `chance`: its seed, else a slot's winners."""
-    seeded = sides.where("team_id IS NOT NULL").selectExpr("*", "1D AS chance")
-    if not finished:
-        return seeded
-    survivors = union_all(finished).selectExpr(
-        "submission_id", "slot AS seed_code", "team_id", "win_chance AS chance"
+        meetings,
+        _GAME,
+        "sort_array(collect_list(struct(i, strong_id)) FILTER (WHERE j = 0)).strong_id ||"
+        " sort_array(collect_list(struct(j, weak_id)) FILTER (WHERE i = 0)).weak_id AS team_ids",
+        "sort_array(collect_list(struct(i, j, chance))).chance AS beats",
     )
-    waiting = sides.where("team_id IS NULL").drop("team_id")
-    return seeded.unionByName(waiting.join(survivors, ["submission_id", "seed_code"]))
 
 
 def advancement_chances(
@@ -68,27 +64,13 @@ def advancement_chances(
     `chances` has `model_wp` per submission and `pair_id`. A matchup without a valid chance is a
     coin flip.
     """
-    spark = slots.sparkSession
-    entries = submissions.select("submission_id", *TOURNAMENT)
-    # Every round looks into the chances, so they are partitioned and sorted for that just once.
-    valid = (
-        chances.where("model_wp BETWEEN 0 AND 1")
-        .select(*FORECAST_KEY, "model_wp")
-        .repartition(shuffle_partitions(spark), *FORECAST_KEY)
-        .sortWithinPartitions(*FORECAST_KEY)
-        .persist()
+    brackets = open_brackets(slots, seedings, submissions)
+    lineups = _walk(brackets, seeded="{}.team_id", advancing="strong || weak")
+    matrices = _head_to_head(lineups, chances.select(*FORECAST_KEY, "model_wp"))
+    informed = brackets._replace(state=checkpoint(brackets.state.join(matrices, _GAME, "left")))
+    outcomes = (
+        _walk(informed, seeded="1D", advancing=_WIN_CHANCES)
+        .selectExpr("*", f"inline(arrays_zip(team_ids, {_WIN_CHANCES})) AS (team_id, chance)")
+        .where("chance > 0")
     )
-    try:
-        sides, rounds, _ = side_by_side(
-            spark,
-            lambda: checkpoint(entries.join(slot_entries(slots, seedings), TOURNAMENT)),
-            lambda: rounds_in(slots),
-            valid.count,
-        )
-        finished: list[DataFrame] = []
-        for number in rounds or [0]:
-            contenders = _contenders(sides.where(f"round = {number}"), finished)
-            finished.append(checkpoint(_win_chances(contenders, valid.hint("merge"))))
-        return union_all(finished)
-    finally:
-        valid.unpersist()
+    return aggregate(outcomes, [*_GAME, "team_id", "round"], "sum(chance) AS win_chance")

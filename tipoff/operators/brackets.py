@@ -78,7 +78,7 @@ def open_brackets(
 
 
 def _advance(decided: DataFrame, brackets: OpenBrackets, played: int) -> DataFrame:
-    """Move the winners of round `played` into the open sides that await them.
+    """Move what is `advancing` from round `played` into the open sides that await it.
 
     A played slot is grouped with the slot that it feeds, and a window over those few rows hands
     the winner across. Unlike a self-join, that reads its input once, so the plan grows by a
@@ -88,8 +88,7 @@ def _advance(decided: DataFrame, brackets: OpenBrackets, played: int) -> DataFra
     meeting = decided.selectExpr(
         *columns,
         f"IF(round = {played}, coalesce(next_slot, slot), slot) AS meets_at",
-        f"IF(round = {played}, CASE winner_id WHEN strong.team_id THEN strong"
-        " WHEN weak.team_id THEN weak END, NULL) AS advancing",
+        f"IF(round = {played}, advancing, NULL) AS advancing",
     )
     arrivals = [
         f"any_value(IF(next_side = '{seed_name}', advancing, NULL), true)"
@@ -103,15 +102,30 @@ def _advance(decided: DataFrame, brackets: OpenBrackets, played: int) -> DataFra
     return meeting.selectExpr("*", *arrivals).selectExpr(*unchanged, *entrants)
 
 
+def carry_forward(brackets: OpenBrackets, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per bracket and slot, with `strong` and `weak` filled in from the earlier rounds.
+
+    `decide` adds the column `advancing`: what a slot with these two entrants hands on.
+    """
+    state = brackets.state
+    for played in brackets.rounds[:-1]:
+        state = _advance(decide(state), brackets, played)
+    return state.drop("next_slot", "next_side").distinct()
+
+
 def play(brackets: OpenBrackets, rule: Rule) -> DataFrame:
     """One row per bracket and slot, with `strong_team_id`, `weak_team_id` and what `rule` adds."""
     pair = ordered_pair("strong.team_id", "weak.team_id")
-    state = brackets.state
-    for played in brackets.rounds[:-1]:
-        state = _advance(rule(state.withColumns(pair)), brackets, played)
-    filled = state.drop("next_slot", "next_side").distinct()
-    return rule(filled.withColumns(pair)).selectExpr(
-        "* EXCEPT (strong, weak)", *(f"{side}.team_id AS {side}_team_id" for side in SIDES)
+    winner = F.expr(
+        "CASE winner_id WHEN strong.team_id THEN strong WHEN weak.team_id THEN weak END"
+    )
+
+    def decide(slots: DataFrame) -> DataFrame:
+        return rule(slots.withColumns(pair)).withColumn("advancing", winner)
+
+    return decide(carry_forward(brackets, decide)).selectExpr(
+        "* EXCEPT (strong, weak, advancing)",
+        *(f"{side}.team_id AS {side}_team_id" for side in SIDES),
     )
 
 
