@@ -8,26 +8,27 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as Hadoop takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isDirectory(location)
 
 
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether there is nothing at `path`, or only an empty folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return not (file_system.exists(location) and len(file_system.listStatus(location)))
 
 
@@ -35,7 +36,7 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` lies below `folder`, however each of them is spelled."""
 
     def in_full(name: str) -> str:
-        file_system, location = _resolve(spark, name)
+        file_system, location = resolve(spark, name)
         return file_system.makeQualified(location).toString().rstrip("/")
 
     return in_full(path).startswith(in_full(folder) + "/")
@@ -43,13 +44,13 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, such as a stage marker or the description of a model."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -59,7 +60,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a short file, or None if there is no such file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
