@@ -5,12 +5,18 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, log_loss, rows_of
-from tipoff.forest import Forest, ForestSettings, fit_forest, out_of_bag_chances, settings_grid
+from tests.support import assert_rows, executed_plan, log_loss, rows_of
+from tipoff.forest import (
+    Forest,
+    ForestSettings,
+    TrainingSample,
+    chances_per_group,
+    fit_forest,
+    settings_grid,
+)
+from tipoff.forest.trees import Trees
 
 FEATURES = ["strong", "weak", "noise", "steps", "constant"]
 SMALL = ForestSettings(n_trees=80, mtry=2, min_node_size=40)
@@ -44,139 +50,140 @@ def test(spark):
     return planted_games(spark, 1000, seed=2)
 
 
-def mean_error(forest, rows, **options) -> float:
-    scored = forest.score(rows, ["truth"], **options).toPandas()
+def in_groves(rows, features, label, settings, **bound):
+    return TrainingSample.of(rows, features, label, **bound).grow(settings)
+
+
+either_way = pytest.mark.parametrize("fit", [fit_forest, in_groves])
+
+
+def mean_error(forest, rows) -> float:
+    scored = forest.score(rows, ["truth"]).toPandas()
     assert len(scored) == rows.count() and scored.model_wp.between(0, 1).all()
     return (scored.model_wp - scored.truth).abs().mean()
 
 
-def test_it_is_as_accurate_as_the_forest_in_spark_ml(train, test):
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    standard = RandomForestRegressor(
-        labelCol="won",
-        numTrees=80,
-        featureSubsetStrategy="2",
-        minInstancesPerNode=10,
-        maxDepth=10,
-        seed=1,
-    ).fit(assembler.transform(train))
-    predicted = standard.transform(assembler.transform(test))
-    standard_error = predicted.agg(F.expr("avg(abs(prediction - truth))")).first()[0]
-    assert mean_error(fit_forest(train, FEATURES, "won", SMALL), test) < standard_error + 0.01
+def test_groves_are_as_accurate_as_the_forest_in_spark_ml(train, test):
+    standard = fit_forest(train, FEATURES, "won", replace(SMALL, min_node_size=10))
+    errors = [mean_error(f, test) for f in (standard, in_groves(train, FEATURES, "won", SMALL))]
+    assert errors[0] < 0.07 and errors[1] < errors[0] + 0.01
 
 
-def test_leaves_keep_their_own_win_rates(spark):
+@either_way
+def test_leaves_keep_their_own_win_rates(spark, fit):
     rows = [(value, int(game < wins)) for value, wins in [(0, 60), (1, 90)] for game in range(100)]
-    games = spark.createDataFrame(rows, "value int, won int")
-    forest = fit_forest(games, ["value"], "won", ForestSettings(n_trees=1, with_replacement=False))
-    assert_rows(forest.score(games, ["value"]).distinct(), [(0, 0.6), (1, 0.9)])
-
-
-def test_partitioning_and_row_order_do_not_change_a_single_bit(train, test):
-    plain = fit_forest(train, FEATURES, "won", SMALL).score(test, ["row"])
-    shuffled = fit_forest(
-        train.repartition(7).sortWithinPartitions("noise"), FEATURES, "won", SMALL
-    )
-    in_chunks = shuffled.score(test.repartition(3), ["row"], max_task_rows=150)
-    assert rows_of(in_chunks) == rows_of(plain)
-
-
-def test_the_seed_changes_the_forest(train, test):
-    first, second = (
-        rows_of(fit_forest(train, FEATURES, "won", replace(SMALL, seed=seed)).score(test, ["row"]))
-        for seed in (1, 2)
-    )
-    assert first != second
-
-
-def test_settings_fitted_together_give_what_each_gives_alone(train, test):
-    grid = [
-        replace(SMALL, min_node_size=1),
-        SMALL,
-        replace(SMALL, mtry=4, with_replacement=False, sample_fraction=0.5),
-    ]
-    together = fit_forest(train, FEATURES, "won", grid).score(test, ["row", "setting"]).collect()
-    for number, settings in enumerate(grid):
-        alone = fit_forest(train, FEATURES, "won", settings).score(test, ["row"])
-        assert {(r.row, r.model_wp) for r in together if r.setting == number} == set(rows_of(alone))
-
-
-def test_a_group_is_scored_by_its_own_rows_only(train, test):
-    grouped = fit_forest(train.where("group < 2"), FEATURES, "won", SMALL, by="group")
-    scored = grouped.score(test, ["row", "group"]).cache()
-    alone = fit_forest(train.where("group = 1"), FEATURES, "won", SMALL)
+    games = spark.createDataFrame(rows * 30, "value int, won int")
+    forest = fit(games, ["value"], "won", ForestSettings(n_trees=1, with_replacement=False))
+    assert dict(forest.score(games, ["value"]).collect()) == pytest.approx({0: 0.6, 1: 0.9}, 1e-9)
+
+
+@either_way
+def test_the_seed_changes_the_forest_but_partitioning_and_row_order_do_not(train, test, fit):
+    plain = rows_of(fit(train, FEATURES, "won", SMALL).score(test, ["row"]))
+    shuffled = fit(train.repartition(7).sortWithinPartitions("noise"), FEATURES, "won", SMALL)
+    assert rows_of(shuffled.score(test.repartition(3), ["row"])) == plain
+    reseeded = fit(train, FEATURES, "won", replace(SMALL, seed=1))
+    assert rows_of(reseeded.score(test, ["row"])) != plain
+
+
+@either_way
+def test_scoring_adds_no_shuffle_and_with_spark_ml_no_python(train, test, fit):
+    plan = executed_plan(fit(train, FEATURES, "won", SMALL).score(test, ["row"]))
+    assert "Exchange" not in plan and plan.count("EvalPython") == (fit is in_groves)
+
+
+def test_trees_cut_short_give_what_a_larger_node_size_gives(train, test):
+    sample = TrainingSample.of(train, FEATURES, "won")
+    together = sample.grow(replace(SMALL, min_node_size=1)).score_at_sizes(test, ["row"], [5, 40])
+    for size in (5, 40):
+        alone = sample.grow(replace(SMALL, min_node_size=size)).score(test, ["row"])
+        cut_short = together.where(f"min_node_size = {size}").drop("min_node_size")
+        assert rows_of(cut_short) == rows_of(alone)
+
+
+@pytest.mark.parametrize("bound", [100_000, 150])
+def test_a_group_is_scored_by_its_own_rows_only(train, test, bound):
+    known, keep = train.where("group < 2"), ["row", "group"]
+    scored = chances_per_group(known, test, FEATURES, "won", "group", keep, SMALL, bound)
+    alone = in_groves(train.where("group = 1"), FEATURES, "won", SMALL, max_training_rows=bound)
     expected = alone.score(test.where("group = 1"), ["row", "group"])
     assert rows_of(scored.where("group = 1")) == rows_of(expected)
     assert_rows(scored.where("model_wp IS NULL").groupBy("group").count(), [(2, 333)])
 
 
-def test_rows_that_lack_a_feature_are_neither_learnt_nor_scored(train, test):
+@either_way
+def test_rows_that_lack_a_feature_are_neither_learnt_nor_scored(train, test, fit):
     def with_gaps(rows):
         gap = "CASE row WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE weak END"
         return rows.withColumn("weak", F.expr(gap))
 
-    scored = fit_forest(with_gaps(train), FEATURES, "won", SMALL).score(with_gaps(test), ["row"])
-    clean = fit_forest(train.where("row > 1"), FEATURES, "won", SMALL)
+    scored = fit(with_gaps(train), FEATURES, "won", SMALL).score(with_gaps(test), ["row"])
+    clean = fit(train.where("row > 1"), FEATURES, "won", SMALL)
     expected = rows_of(clean.score(test.where("row > 1"), ["row"]))
     assert_rows(scored, [(0, None), (1, None), *expected])
 
 
-def test_many_derived_features_can_be_used_as_they_are(train, test):
+@either_way
+def test_many_derived_features_can_be_used_as_they_are(train, test, fit):
     names = [f"scaled_{number}" for number in range(1, 61)]
     derived = [f"strong * {number} + weak AS {name}" for number, name in enumerate(names, 1)]
-    forest = fit_forest(train.selectExpr("won", *derived), names, "won", SMALL)
+    forest = fit(train.selectExpr("won", *derived), names, "won", SMALL)
     assert mean_error(forest, test.selectExpr("truth", *derived)) < 0.15
 
 
-def test_a_forest_without_training_rows_refuses_rows_that_it_should_score(train, test):
-    forest = fit_forest(train.limit(0), FEATURES, "won", SMALL)
+def test_a_forest_without_training_rows_refuses_rows_that_it_should_score(train, test, tmp_path):
+    forest = fit_forest(train.limit(0), FEATURES, "won", SMALL).save(str(tmp_path))
     incomplete = test.where("row = 0").withColumn("weak", F.lit(None).cast("double"))
     assert_rows(forest.score(incomplete, ["row"]), [(0, None)])
     with pytest.raises(ValueError, match="no complete rows"):
         forest.score(test, ["row"])
 
 
-def test_too_many_rows_for_a_task_are_cut_into_cells_and_all_used(train, test, tmp_path):
-    hot = train.unionByName(
-        train.where("row = 0").withColumn("row", F.explode(F.expr("sequence(1, 1500)")))
-    )
-    whole_sample = replace(SMALL, n_trees=256, with_replacement=False)
-    forest = fit_forest(hot, FEATURES, "won", whole_sample, max_task_rows=700).save(str(tmp_path))
+def test_the_bound_limits_the_training_rows_but_every_row_is_scored(train, test):
+    sample = TrainingSample.of(train, FEATURES, "won", max_training_rows=700)
+    forest = sample.grow(replace(SMALL, with_replacement=False))
+    assert {Trees(*batch).size[0] for batch in forest.trees.value} == {700}
+    unbounded = in_groves(train, FEATURES, "won", forest.settings)
+    assert mean_error(unbounded, test) < 0.08 and mean_error(forest, test) < 0.1
+    scored = sample.out_of_bag_chances(train, ["won"], SMALL).toPandas()
+    assert len(scored) == 3000 and scored.n_oob_trees.mean() == pytest.approx(80 * 0.368, abs=0.5)
+
 
-    roots = forest.trees.selectExpr("grove", "cell", "size[0] AS games").distinct().toPandas()
-    assert roots.groupby("grove").games.sum().tolist() == [4500] * 4
-    assert (roots.games.where(roots.games < 1500, roots.games - 1500) <= 700).all()
-    assert mean_error(forest, test) < 0.08
-    far_away = test.withColumns({name: F.col(name) * 100 for name in FEATURES})
-    assert forest.score(far_away, ["row"]).where("model_wp IS NULL").isEmpty()
+def test_each_copy_of_a_row_is_drawn_on_its_own(train):
+    copies = train.where("row = 0").withColumn("row", F.explode(F.expr("sequence(1, 10000)")))
+    forest = in_groves(copies, FEATURES, "won", replace(SMALL, sample_fraction=0.5))
+    sizes = np.concatenate([Trees(*batch).size for batch in forest.trees.value])
+    assert sizes == pytest.approx([5000] * 80, rel=0.1)
 
 
 def test_a_saved_forest_scores_like_the_fitted_one(spark, train, test, tmp_path):
     fitted = fit_forest(train, FEATURES, "won", SMALL)
     fitted.save(str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path))
-    assert (loaded.features, loaded.settings) == (FEATURES, [SMALL])
+    assert (loaded.features, loaded.settings) == (FEATURES, SMALL)
     reordered = test.select(*reversed(test.columns))
     assert rows_of(loaded.score(reordered, ["row"])) == rows_of(fitted.score(test, ["row"]))
 
 
-def test_a_forest_that_was_not_saved_to_the_end_does_not_load(spark, train, tmp_path):
+def test_a_forest_that_was_not_saved_to_the_end_does_not_load(spark, train, tmp_path, monkeypatch):
+    def fail():
+        raise OSError("disk full")
+
     forest = fit_forest(train, FEATURES, "won", SMALL)
     forest.save(str(tmp_path))
-    failing = replace(forest, trees=forest.trees.where("raise_error('disk full') IS NULL"))
-    with pytest.raises(Exception, match="disk full"):
-        failing.save(str(tmp_path))
+    monkeypatch.setattr(forest.model, "write", fail)
+    with pytest.raises(OSError, match="disk full"):
+        forest.save(str(tmp_path))
     with pytest.raises(FileNotFoundError):
         Forest.load(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("max_task_rows", [10_000, 1000])
-def test_out_of_bag_chances_never_see_the_label_of_a_row_or_its_copies(train, max_task_rows):
+@pytest.mark.parametrize("bound", [10_000, 1000])
+def test_out_of_bag_chances_never_see_the_label_of_a_row_or_its_copies(train, bound):
     coin_flips = train.withColumn("won", F.expr("int(pmod(xxhash64(row), 2))"))
-    deep = ForestSettings(n_trees=100, min_node_size=1)
-    scored = out_of_bag_chances(
-        coin_flips.union(coin_flips), FEATURES, "won", ["won"], deep, max_task_rows
-    ).toPandas()
+    twice, deep = coin_flips.union(coin_flips), ForestSettings(100, min_node_size=1, max_depth=30)
+    sample = TrainingSample.of(twice, FEATURES, "won", bound)
+    scored = sample.out_of_bag_chances(twice, ["won"], deep).toPandas()
     assert len(scored) == 6000
     assert 35 < scored.n_oob_trees.mean() < 39
     assert log_loss(scored.won, scored.oob_wp) > 0.69

@@ -4,8 +4,6 @@ import logging
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, log_loss, rows_of
@@ -121,22 +119,13 @@ def test_the_backtest_never_sees_the_same_or_a_later_season(training):
     assert rows_of(before.where("season = 2019")) != rows_of(after.where("season = 2019"))
 
 
-def test_importances_agree_with_those_of_spark_ml(spark, ten_leagues, training):
+def test_seeds_and_win_rates_matter_most(spark, ten_leagues):
     ranking = forests.forest_feature_importance(spark, ten_leagues).orderBy("position").toPandas()
     assert ranking.position.tolist() == list(range(1, 49))
     assert ranking.importance.is_monotonic_decreasing
     assert ranking.importance.sum() == pytest.approx(1)
-
-    assembler = VectorAssembler(inputCols=ranking.feature.tolist(), outputCol="features")
-    standard = RandomForestRegressor(
-        labelCol="lower_id_won",
-        numTrees=150,
-        featureSubsetStrategy="6",
-        minInstancesPerNode=3,
-        maxDepth=10,
-        seed=1,
-    ).fit(assembler.transform(complete(training, "season <= 2018")))
-    assert np.corrcoef(ranking.importance, standard.featureImportances.toArray())[0, 1] > 0.9
+    leaders = {f"{name}_{role}" for name in ("seed_num", "win_pct") for role in ("lower", "higher")}
+    assert leaders <= set(ranking.feature[:8]) and ranking.n_splits.min() > 0
 
 
 def test_the_saved_forest_scores_exactly_the_complete_pairs(spark, ten_leagues):

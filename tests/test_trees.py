@@ -7,10 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tipoff.forest.trees import bin_features, grow, leaves, stopping_nodes
+from tipoff.forest import ForestSettings
+from tipoff.forest.trees import (
+    bin_features,
+    candidate_features,
+    grow,
+    leaves,
+    scrambled,
+    stopping_nodes,
+)
 
 N_FEATURES = 3
-ALL_FEATURES = np.arange(N_FEATURES)[None, :]
 
 # Each row: its feature values, and how many losses and wins it stands for.
 samples = st.lists(
@@ -23,11 +30,12 @@ samples = st.lists(
 )
 
 
-def grown(rows, min_node_size, subsets=ALL_FEATURES, seeds=(7,)):
+def grown(rows, min_node_size, mtry=N_FEATURES, seeds=(7,), max_depth=30):
     x = np.array([values for values, _ in rows], np.float32)
     outcomes = np.array([counts for _, counts in rows])
     drawn = np.stack([outcomes] * len(seeds))
-    trees = grow(bin_features(x, 0.5), drawn, np.array(seeds, np.uint64), subsets, min_node_size)
+    limits = ForestSettings(mtry=mtry, min_node_size=min_node_size, max_depth=max_depth)
+    trees = grow(bin_features(x, 0.5), drawn, np.array(seeds, np.uint64), limits)
     return trees, x, outcomes
 
 
@@ -72,8 +80,8 @@ def test_every_node_takes_the_best_cut_or_has_a_reason_to_stop(rows, min_node_si
 @settings(deadline=None)
 @given(samples, st.integers(2, 8))
 def test_cutting_a_deep_tree_short_equals_growing_it_short(rows, min_node_size):
-    deep, x, _ = grown(rows, 1, subsets=ALL_FEATURES.T)
-    short, _, _ = grown(rows, min_node_size, subsets=ALL_FEATURES.T)
+    deep, x, _ = grown(rows, 1, mtry=1)
+    short, _, _ = grown(rows, min_node_size, mtry=1)
     cut_at = stopping_nodes(deep, min_node_size)[leaves(deep, x + 0.25)]
     ends_at = leaves(short, x + 0.25)
     assert np.array_equal(deep.size[cut_at], short.size[ends_at])
@@ -83,8 +91,8 @@ def test_cutting_a_deep_tree_short_equals_growing_it_short(rows, min_node_size):
 @settings(deadline=None)
 @given(samples)
 def test_a_tree_does_not_depend_on_its_batch(rows):
-    together, x, _ = grown(rows, 3, subsets=ALL_FEATURES.T, seeds=(2**50, 2**61))
-    alone, _, _ = grown(rows, 3, subsets=ALL_FEATURES.T, seeds=(2**61,))
+    together, x, _ = grown(rows, 3, mtry=1, seeds=(2**50, 2**61))
+    alone, _, _ = grown(rows, 3, mtry=1, seeds=(2**61,))
     assert np.array_equal(together.wins[leaves(together, x)[1]], alone.wins[leaves(alone, x)[0]])
 
 
@@ -93,3 +101,14 @@ def test_a_row_with_billions_of_copies_leaves_no_node_empty():
     trees, _, _ = grown([*rows, ([5.5, 0, 0], (3 * 10**10, 10**10))], 1)
     assert trees.size.min() > 0
     assert trees.size[0] == 4 * 10**10 + 12
+
+
+def test_every_node_draws_its_own_features_evenly():
+    drawn = np.sort(candidate_features(scrambled(np.arange(100_000, dtype=np.uint64)), 48, 6))
+    assert (np.diff(drawn) > 0).all() and len(np.unique(drawn, axis=0)) > 99_000
+    assert np.bincount(drawn.ravel()) == pytest.approx([12_500] * 48, rel=0.04)
+
+
+def test_no_tree_grows_deeper_than_allowed():
+    rows = [([value, 0, 0], (value % 2, 1 - value % 2)) for value in range(20)]
+    assert len(grown(rows, 1, max_depth=2)[0].left) <= 7 < len(grown(rows, 1)[0].left)

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 MAX_JOBS_AT_ONCE = 8
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
+def side_by_side(spark: SparkSession, *jobs: Callable, at_once: int = MAX_JOBS_AT_ONCE) -> list:
     """Submit independent Spark jobs together. Returns their results, once all have ended."""
-    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
 

@@ -1,20 +1,20 @@
-"""Probability forests as Spark jobs.
+"""Probability forests: regression trees on a 0/1 label, whose mean is a chance.
 
-A forest is a table of trees. Spark divides the work into groves (a few dozen trees each) and
-cells (regions of the feature space with a bounded number of training rows), grows every grove
-and cell in a task of its own, and adds up the trees' votes with an aggregate. Any number of
-forests, one per group of rows and per setting, are fitted in a single job.
+One forest is fitted by Spark ML on all rows (`model`). Where a job needs a great many forests, or
+each tree's own sample, Spark deals out groves of trees on a bounded sample instead (`groves`).
+Either way the model travels to the rows, so scoring is a projection and every row gets a chance.
 """
 
-from tipoff.forest.fitting import fit_forest, out_of_bag_chances
-from tipoff.forest.model import Forest
+from tipoff.forest.groves import TrainingSample, chances_per_group
+from tipoff.forest.model import Forest, fit_forest
 from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings, settings_grid
 
 __all__ = [
     "DEFAULT_SETTINGS",
     "Forest",
     "ForestSettings",
+    "TrainingSample",
+    "chances_per_group",
     "fit_forest",
-    "out_of_bag_chances",
     "settings_grid",
 ]

@@ -1,0 +1,238 @@
+"""Many forests at once: for tuning, for each of many groups, and for out-of-bag chances.
+
+Spark ML runs a job for every level of every forest and does not tell which rows a tree has seen.
+Here the unit of work is a *grove*, a few dozen trees that one task grows on a bounded sample: at
+most `max_training_rows` distinct labelled rows, chosen by a hash. The rows to score have no bound.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tipoff.core.parallel import spread_by
+from tipoff.core.relational import aggregate, splittable
+from tipoff.core.storage import measured
+from tipoff.forest.points import labelled_points, with_point
+from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings
+from tipoff.forest.trees import Trees, bin_features, grow, scrambled, votes
+
+MAX_TRAINING_ROWS = 100_000
+TREES_PER_GROVE = 64
+
+# Trees are grown in batches of about this many rows, which stay in the CPU's cache.
+_GROW_BATCH = 60_000
+
+_TREE_SCHEMA = (
+    "seeds binary, feature binary, threshold binary, left binary, size binary, wins binary"
+)
+_TREE_TYPES = Trees(np.uint64, np.int16, np.float32, np.int32, np.float32, np.float32)
+
+# The chances that a full-size sample with replacement holds a row at most 0, 1, 2, ... times.
+_TIMES_DRAWN = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+
+# Given a tree's seed, a sample and the settings: how often the tree draws each of its rows.
+Draw = Callable[[np.uint64, pa.Table, ForestSettings], np.ndarray]
+
+
+def _draw_rows(seed: np.uint64, sample: pa.Table, settings: ForestSettings) -> np.ndarray:
+    """Every copy of a row is drawn on its own, as in Spark ML. No tree is left without a row."""
+    random, copies = np.random.default_rng(seed), sample["copies"].to_numpy()
+    while True:
+        if settings.with_replacement:
+            drawn = random.poisson(copies * settings.sample_fraction)
+        else:
+            drawn = random.binomial(copies, settings.sample_fraction)
+        if drawn.any():
+            return drawn
+
+
+def _times_drawn(seeds: np.ndarray, keys: pa.Array) -> np.ndarray:
+    """A draw with replacement that follows from a tree's seed and a row's key, wherever it is."""
+    uniform = scrambled(seeds ^ keys.to_numpy().view(np.uint64)) / 2.0**64
+    return np.searchsorted(_TIMES_DRAWN, uniform)
+
+
+def _draw_by_key(seed: np.uint64, sample: pa.Table, _: ForestSettings) -> np.ndarray:
+    return _times_drawn(seed, sample["key"]) * sample["copies"].to_numpy()
+
+
+def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = pa.chunked_array([points]).combine_chunks().flatten()
+    return values.to_numpy(zero_copy_only=False).reshape(len(points), -1)
+
+
+def _grove(sample: pa.Table, number: int, settings: ForestSettings, draw: Draw) -> Iterator[Trees]:
+    """The trees of one grove, in batches. A repeated task grows the same."""
+    random = np.random.default_rng([settings.seed, number])
+    binned = bin_features(_matrix(sample["point"]), shift=random.random())
+    outcomes = np.eye(2, dtype=np.int64)[sample["won"].to_numpy()]
+    n_trees = min(TREES_PER_GROVE, settings.n_trees - number * TREES_PER_GROVE)
+    seeds = random.integers(2**64, size=n_trees, dtype=np.uint64)
+    n_batches = math.ceil(n_trees * len(sample) * settings.sample_fraction / _GROW_BATCH)
+    for batch in np.array_split(seeds, min(n_batches, n_trees)):
+        drawn = np.stack([draw(seed, sample, settings) for seed in batch])
+        yield grow(binned, drawn[..., None] * outcomes, batch, settings)
+
+
+def _n_groves(settings: ForestSettings) -> int:
+    return math.ceil(settings.n_trees / TREES_PER_GROVE)
+
+
+def _distinct_rows(rows: DataFrame, features: Sequence[str], label: str, *by: str) -> DataFrame:
+    """Each labelled point once, with its number of `copies` and a `key` that its features give."""
+    points = labelled_points(rows, features, label, *by)
+    distinct = aggregate(points, points.columns, "count(1) AS copies")
+    return distinct.withColumn("key", F.xxhash64("point"))
+
+
+@dataclass(frozen=True)
+class Groves:
+    """A forest as broadcast trees, whose size the settings' `n_trees` and `max_depth` bound."""
+
+    features: Sequence[str]
+    settings: ForestSettings
+    trees: Broadcast
+
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns and `model_wp`, the chance of label 1; null without a feature."""
+        return self.score_at_sizes(rows, keep, [self.settings.min_node_size]).drop("min_node_size")
+
+    def score_at_sizes(self, rows: DataFrame, keep: Sequence[str], sizes: list[int]) -> DataFrame:
+        """`score` for each `min_node_size` from the forest's own up, which cuts its trees short."""
+        trees, n_trees = self.trees, self.settings.n_trees
+
+        def chances(points: pa.Array) -> pa.Array:
+            x = _matrix(points)
+            totals = sum(votes(batch, x, sizes).sum(axis=1) for batch in trees.value)
+            means = pa.FixedSizeListArray.from_arrays(totals.T.ravel() / n_trees, len(sizes))
+            return means.cast(pa.list_(pa.float64()))
+
+        by_size = F.map_from_arrays(F.lit(sizes), F.arrow_udf(chances, "array<double>")("point"))
+        return (
+            with_point(rows, self.features)
+            .select(*keep, "has_gap", F.explode(by_size).alias("min_node_size", "chance"))
+            .selectExpr(*keep, "min_node_size", "IF(has_gap, NULL, chance) AS model_wp")
+        )
+
+
+@dataclass(frozen=True)
+class TrainingSample:
+    """The bounded sample of labelled rows, broadcast once for all the forests that grow on it."""
+
+    spark: SparkSession
+    features: Sequence[str]
+    rows: Broadcast
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        max_training_rows: int = MAX_TRAINING_ROWS,
+    ) -> Self:
+        """The rows of smallest hash, among those that have every feature and a 0/1 `label`."""
+        spark, distinct = rows.sparkSession, _distinct_rows(rows, features, label)
+        sample = distinct.orderBy("key", "won").limit(max_training_rows).toArrow()
+        return cls(spark, features, spark.sparkContext.broadcast(sample.combine_chunks()))
+
+    def grow(self, settings: ForestSettings, draw: Draw = _draw_rows) -> Groves:
+        """Grow a forest, with a task for each grove. It has no trees if the sample has no rows."""
+        sample = self.rows
+
+        def grow_groves(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in numbers for number in batch["id"].to_pylist()):
+                for trees in _grove(sample.value, number, settings, draw):
+                    parts = map(np.asarray, trees, _TREE_TYPES)
+                    yield pa.record_batch([[part.tobytes()] for part in parts], Trees._fields)
+
+        n_groves = _n_groves(settings) if len(sample.value) else 0
+        tasks = self.spark.range(n_groves, numPartitions=max(n_groves, 1))
+        grown = tasks.mapInArrow(grow_groves, _TREE_SCHEMA).toArrow().to_pylist()
+        batches = [tuple(map(np.frombuffer, row.values(), _TREE_TYPES)) for row in grown]
+        return Groves(self.features, settings, self.spark.sparkContext.broadcast(batches))
+
+    def out_of_bag_chances(
+        self, rows: DataFrame, keep: Sequence[str], settings: ForestSettings = DEFAULT_SETTINGS
+    ) -> DataFrame:
+        """Score the complete training rows with only the trees whose sample left them out.
+
+        Returns the `keep` columns, the number of those trees `n_oob_trees`, and their mean
+        `oob_wp`. Rows with equal features are drawn together, so that no tree has seen a copy.
+        """
+        if not settings.with_replacement or settings.sample_fraction != 1:
+            raise ValueError("out-of-bag chances need full-size samples with replacement")
+        trees = self.grow(settings, _draw_by_key).trees
+
+        def tally(points: pa.Array, keys: pa.Array) -> pa.Array:
+            x, totals, counts = _matrix(points), np.zeros(len(keys)), np.zeros(len(keys), np.int32)
+            for batch in map(Trees._make, trees.value):
+                left_out = _times_drawn(batch.seeds[:, None], keys) == 0
+                totals += votes(batch, x, [settings.min_node_size])[0].sum(axis=0, where=left_out)
+                counts += left_out.sum(axis=0)
+            return pa.StructArray.from_arrays([counts, totals], ["n", "total"])
+
+        tallied = F.arrow_udf(tally, "n int, total double")("point", F.xxhash64("point"))
+        return (
+            with_point(rows, self.features)
+            .where("NOT has_gap")
+            .select(*keep, tallied.alias("oob"))
+            .selectExpr(*keep, "oob.n AS n_oob_trees", "try_divide(oob.total, oob.n) AS oob_wp")
+        )
+
+
+def _bounded_per_group(distinct: DataFrame, by: str, max_rows: int) -> DataFrame:
+    """Each group's rows of smallest key. A filter first thins out a group that is far too large."""
+    sizes = splittable(aggregate(distinct, [by], "count(1) AS n_rows"))
+    expected_place = F.expr("(key / pow(2, 64) + 0.5) * n_rows")
+    likely = distinct.join(sizes, by).where(expected_place <= 2 * max_rows + 100)
+    place = F.row_number().over(Window.partitionBy(by).orderBy("key", "won"))
+    return likely.withColumn("place", place).where(f"place <= {max_rows}").select(distinct.columns)
+
+
+def chances_per_group(
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    label: str,
+    by: str,
+    keep: Sequence[str],
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Score each row of `test` with a forest on the rows of `train` that have its value of `by`.
+
+    Returns the `keep` columns and `model_wp`, which is null if a feature is missing or the group
+    has nothing to learn from. A group with many rows to score is shared among several tasks.
+    """
+    sizes = measured(aggregate(test, [by], f"ceil(count(1) / {max_training_rows}) AS n_tasks"))
+    samples = _bounded_per_group(_distinct_rows(train, features, label, by), by, max_training_rows)
+    samples = samples.join(sizes, by).selectExpr("*", "explode(sequence(0L, n_tasks - 1)) AS task")
+    task = F.pmod(F.xxhash64(*keep), F.coalesce("n_tasks", F.lit(1)))
+    questions = (
+        with_point(test, features)
+        .join(sizes, by, "left")
+        .select(by, task.alias("task"), "point", "has_gap", F.struct(*keep).alias("row"))
+    )
+
+    def score(rows: pa.Table, sample: pa.Table) -> pa.Table:
+        totals, is_unknown = np.zeros(len(rows)), np.ones(len(rows), bool)
+        if len(rows) and len(sample):
+            x, is_unknown = _matrix(rows["point"]), rows["has_gap"].to_numpy()
+            sample = sample.sort_by([("key", "ascending"), ("won", "ascending")])
+            for number in range(_n_groves(settings)):
+                for batch in _grove(sample, number, settings, _draw_rows):
+                    totals += votes(batch, x, [settings.min_node_size])[0].sum(axis=0)
+        chances = pa.array(totals / settings.n_trees, mask=is_unknown)
+        return pa.table({"row": rows["row"], "model_wp": chances})
+
+    groups = [spread_by(side, by, "task").groupBy(by, "task") for side in (questions, samples)]
+    schema = questions.selectExpr("row", "double(NULL) AS model_wp").schema
+    return groups[0].cogroup(groups[1]).applyInArrow(score, schema).select("row.*", "model_wp")

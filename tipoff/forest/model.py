@@ -1,132 +1,76 @@
-"""A fitted forest: scoring with it, explaining it and storing it."""
+"""One forest in Spark ML: fitting it on all rows, scoring with it, explaining it and storing it."""
 
 import json
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.core.files import join_path, read_note, write_note
 from tipoff.core.ordering import first_rows
-from tipoff.core.relational import aggregate
-from tipoff.core.storage import checkpoint, load_table, measured, save_table
-from tipoff.forest.cells import CELL, Cells
-from tipoff.forest.settings import ForestSettings
-from tipoff.forest.tasks import VOTE_SCHEMA, cast_votes
-from tipoff.forest.work import (
-    MAX_TASK_ROWS,
-    dealt_out,
-    for_each_growth,
-    growths_for,
-    ready_to_copy,
-    tally,
-    with_point,
-    without_gaps,
-)
+from tipoff.core.parallel import spread_by
+from tipoff.forest.points import labelled_points, with_point
+from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings
 
 _DESCRIPTION = "forest.json"
+_TREES = "spark-ml-forest"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """One forest per setting and, if `by` names a column, per value of that column.
-
-    It was fitted on `n_points` distinct rows. `trees` is computed when it is used, so call `save`
-    first to use a forest more than once.
-    """
+    """A fitted forest and its features. `model` is None if there was nothing to learn from."""
 
+    spark: SparkSession
     features: list[str]
-    settings: list[ForestSettings]
-    by: str | None
-    n_points: int
-    cells: Cells
-    trees: DataFrame
-
-    def score(
-        self, rows: DataFrame, keep: Sequence[str], max_task_rows: int = MAX_TASK_ROWS
-    ) -> DataFrame:
-        """The `keep` columns of each row, and `model_wp`: the chance that its label is 1.
-
-        The chance is null for a row that lacks a feature, or whose group had no training rows. A
-        row that has a chance appears once per setting; keep `setting` to tell them apart.
-        """
-        own = [name for name in keep if name != "setting"]
-        numbered = checkpoint(
-            with_point(rows, self.features, self.by).selectExpr(
-                *own, "forest", "point", "monotonically_increasing_id() AS point_id"
-            )
-        )
-        points = without_gaps(numbered).drop(*own)
-        if self.n_points == 0 and self.by is None and not points.isEmpty():
-            raise ValueError("cannot score: the forest had no complete rows to learn from")
-        scored = numbered.join(tally(self._votes(points, max_task_rows)), "point_id", "left")
-        return scored.selectExpr(*keep, "chance AS model_wp")
-
-    def _votes(self, points: DataFrame, max_task_rows: int) -> DataFrame:
-        """Bring each cell's points and trees together; a crowded cell is scored in chunks."""
-        growths = growths_for(self.settings)
-        sizes = aggregate(self.cells.place(points), CELL, "count(1) AS n")
-        crowds = measured(sizes.selectExpr("*", f"ceil(n / {max_task_rows}) AS chunks"))
-        n_copies = (crowds.agg(F.sum("n")).first()[0] or 0) * len(growths)
-        placed = self.cells.place(ready_to_copy(points, n_copies))
-        chunked_points = placed.join(crowds, CELL).selectExpr(
-            *placed.columns, "pmod(xxhash64(point_id), chunks) AS chunk"
-        )
-        chunked_trees = self.trees.join(crowds, CELL).selectExpr(
-            *self.trees.columns, "explode(sequence(0L, chunks - 1)) AS chunk"
-        )
-
-        def vote(key: tuple, chunk: pa.Table, trees: pa.Table) -> pa.Table:
-            return cast_votes(chunk, trees, growths[key[-1].as_py()].min_node_sizes)
-
-        point_groups, tree_groups = (
-            dealt_out(side, [*CELL, "chunk", "growth"], self.cells.n_groves, n_copies)
-            for side in (for_each_growth(chunked_points, growths), chunked_trees)
-        )
-        return point_groups.cogroup(tree_groups).applyInArrow(vote, VOTE_SCHEMA)
+    settings: ForestSettings
+    model: RandomForestRegressionModel | None
+
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns and `model_wp`, the chance of label 1; null without a feature."""
+        pointed = with_point(rows, self.features).select(*keep, "point", "has_gap")
+        if self.model is None:
+            if not pointed.where("NOT has_gap").isEmpty():
+                raise ValueError("cannot score: the forest had no complete rows to learn from")
+            return pointed.selectExpr(*keep, "double(NULL) AS model_wp")
+        filled = F.expr("IF(has_gap, array_repeat(0F, size(point)), point)")
+        scored = self.model.transform(pointed.withColumn("features", array_to_vector(filled)))
+        return scored.selectExpr(*keep, "IF(has_gap, NULL, prediction) AS model_wp")
 
     def importance(self) -> DataFrame:
-        """Each feature's share of the drop in Gini impurity over all splits, largest first."""
-
-        def impurity(node: str) -> str:
-            return f"wins[{node}] * (1 - wins[{node}] / size[{node}])"
-
-        nodes = self.trees.selectExpr("*", "posexplode(left) AS (node, child)")
-        gains = aggregate(
-            nodes.where("child != node").selectExpr("*", "feature[node] AS place"),
-            ["place"],
-            "count(1) AS n_splits",
-            f"sum({impurity('node')} - {impurity('child')} - {impurity('child + 1')}) AS gain",
-        )
-        names = self.trees.sparkSession.range(1).select(
-            F.posexplode(F.lit(self.features)).alias("place", "feature")
-        )
-        listed = names.join(gains, "place", "left").fillna(0)
-        return first_rows(listed, [F.desc("gain"), "feature"], len(self.features)).selectExpr(
-            "position", "feature", "try_divide(gain, sum(gain) OVER ()) AS importance", "n_splits"
-        )
+        """Each feature's share of the drop in impurity, largest first, and its number of splits."""
+        places = range(len(self.features))
+        shares = self.model.featureImportances.toArray() if self.model else [None for _ in places]
+        # Spark ML shows a forest's splits to Python only in this description.
+        description = self.model.toDebugString if self.model else ""
+        splits = Counter(re.findall(r"If \(feature (\d+)", description))
+        columns = {
+            "feature": self.features,
+            "importance": pa.array(shares, pa.float64()),
+            "n_splits": [splits[str(place)] for place in places],
+        }
+        listed = self.spark.createDataFrame(pa.table(columns))
+        return first_rows(listed, [F.desc("importance"), "feature"], len(self.features))
 
     def save(self, folder: str) -> Self:
         """Store the forest in place of an earlier one, and return it as loaded from there."""
-        spark = self.trees.sparkSession
-        # The description is blank while the tables are written, which marks them as unfinished.
-        write_note(spark, join_path(folder, _DESCRIPTION), "")
-        save_table(self.trees, join_path(folder, "trees"))
-        if self.cells.depth:
-            save_table(self.cells.cuts, join_path(folder, "cuts"), partition_by=["level"])
+        # The description is blank while the trees are written, which marks them as unfinished.
+        write_note(self.spark, join_path(folder, _DESCRIPTION), "")
+        if self.model:
+            self.model.write().overwrite().save(join_path(folder, _TREES))
         description = {
             "features": self.features,
-            "settings": [asdict(setting) for setting in self.settings],
-            "by": self.by,
-            "n_points": self.n_points,
-            "n_groves": self.cells.n_groves,
-            "depth": self.cells.depth,
+            "settings": asdict(self.settings),
+            "has_trees": self.model is not None,
         }
-        write_note(spark, join_path(folder, _DESCRIPTION), json.dumps(description, indent=2))
-        return self.load(spark, folder)
+        write_note(self.spark, join_path(folder, _DESCRIPTION), json.dumps(description, indent=2))
+        return self.load(self.spark, folder)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -139,12 +83,41 @@ class Forest:
         if not cls.is_saved(spark, folder):
             raise FileNotFoundError(f"no finished forest in {folder}")
         about = json.loads(read_note(spark, join_path(folder, _DESCRIPTION)))
-        cuts = load_table(spark, join_path(folder, "cuts")) if about["depth"] else None
-        return cls(
-            features=about["features"],
-            settings=[ForestSettings(**setting) for setting in about["settings"]],
-            by=about["by"],
-            n_points=about["n_points"],
-            cells=Cells(about["n_groves"], about["depth"], cuts),
-            trees=load_table(spark, join_path(folder, "trees")),
-        )
+        trees = join_path(folder, _TREES)
+        model = RandomForestRegressionModel.load(trees) if about["has_trees"] else None
+        return cls(spark, about["features"], ForestSettings(**about["settings"]), model)
+
+
+def fit_forest(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+) -> Forest:
+    """A forest on all rows that have every feature, for the chance that the 0/1 `label` is 1.
+
+    It is a regressor, because Spark's classifier merges leaves that favour the same side and so
+    loses their different chances.
+    """
+    # Spark ML draws its samples by position. So the rows get places that depend only on their
+    # values, in which the copies of a much repeated row are still spread over many tasks.
+    distinct = labelled_points(rows, features, label).groupBy("point", "won").count()
+    runs = distinct.selectExpr("*", "explode(sequence(1L, count, 1000L)) AS first")
+    training = (
+        spread_by(runs, "point", "first")
+        .sortWithinPartitions("point", "won")
+        .selectExpr("point", "won", "explode(sequence(first, least(first + 999, count)))")
+        .select(array_to_vector(F.col("point")).alias("features"), "won")
+    )
+    learner = RandomForestRegressor(
+        labelCol="won",
+        numTrees=settings.n_trees,
+        featureSubsetStrategy=str(settings.features_per_split(len(features))),
+        minInstancesPerNode=settings.min_node_size,
+        bootstrap=settings.with_replacement,
+        subsamplingRate=settings.sample_fraction,
+        maxDepth=settings.max_depth,
+        seed=settings.seed,
+    )
+    model = None if distinct.isEmpty() else learner.fit(training)
+    return Forest(rows.sparkSession, list(features), settings, model)

@@ -11,14 +11,16 @@ MIN_NODE_SIZES = (1, 3, 5, 10)
 REPLACEMENT = (True, False)
 SAMPLE_FRACTIONS = (0.5, 0.63, 0.8)
 TUNING_TREES = 1000
+TUNING_DEPTH = 12
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown.
 
-    `mtry` features are tried per split, by default the square root of their number. A node is
-    split only if it holds more than `min_node_size` drawn rows. Depth is not limited.
+    `mtry` features are tried per split, by default the square root of their number. A node of
+    `min_node_size` drawn rows or fewer is not split; Spark ML also makes no leaf smaller than that.
+    `max_depth` keeps the model, which is sent to every executor, from growing with the data.
     """
 
     n_trees: int = 500
@@ -27,12 +29,15 @@ class ForestSettings:
     with_replacement: bool = True
     sample_fraction: float = 1.0
     seed: int = 2022
+    max_depth: int = 8
 
     def __post_init__(self):
         if min(self.n_trees, self.min_node_size, 1 if self.mtry is None else self.mtry) < 1:
             raise ValueError("n_trees, mtry and min_node_size must be at least 1")
         if not 0 < self.sample_fraction <= 1:
             raise ValueError("sample_fraction must be above 0 and at most 1")
+        if not 0 <= self.max_depth <= 30:
+            raise ValueError("max_depth must be from 0 to 30")
 
     def features_per_split(self, n_features: int) -> int:
         """`mtry`, for a forest on this many features."""
@@ -44,9 +49,10 @@ DEFAULT_SETTINGS = ForestSettings()
 
 def settings_grid(n_features: int, n_trees: int = TUNING_TREES) -> list[ForestSettings]:
     """Every combination of the grid's values, with `mtry` varying fastest."""
+    tried = [max(1, math.floor(n_features * share)) for share in FEATURE_SHARES]
     return [
-        ForestSettings(n_trees, max(1, math.floor(n_features * share)), size, replaces, fraction)
-        for fraction, replaces, size, share in itertools.product(
-            SAMPLE_FRACTIONS, REPLACEMENT, MIN_NODE_SIZES, FEATURE_SHARES
+        ForestSettings(n_trees, mtry, size, replaces, fraction, max_depth=TUNING_DEPTH)
+        for fraction, replaces, size, mtry in itertools.product(
+            SAMPLE_FRACTIONS, REPLACEMENT, MIN_NODE_SIZES, tried
         )
     ]

@@ -1,4 +1,4 @@
-"""The arithmetic inside one task: growing a few trees on one cell's rows, and walking them.
+"""The arithmetic inside one task: growing a few trees on a bounded sample, and walking them.
 
 As in Spark's own trees, each feature is cut into quantile bins, and a split is chosen from a
 histogram of wins and losses per bin. All open nodes of a level are split together.
@@ -8,20 +8,28 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tipoff.forest.settings import ForestSettings
+
 N_BINS = 32
 
+# Votes are whole multiples of this, so they add up to exactly the same total in any order.
+_VOTE_UNIT = 2.0**-32
+
+# Trees are walked for about this many rows at once, which stay in the CPU's cache.
+_WALK_BATCH = 24_000
+
 # 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Trees(NamedTuple):
-    """The nodes of `n_trees` trees, roots first.
+    """The nodes of one tree for each of `seeds`, roots first.
 
     A row goes to node `left` if its `feature` is at most `threshold`, else to `left + 1`. A leaf
     points to itself. `size` and `wins` count the drawn games that reached the node.
     """
 
-    n_trees: int
+    seeds: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
@@ -87,16 +95,30 @@ def _within(is_kept, node, *columns):
     return (np.cumsum(is_kept) - 1).take(node.take(rows)), *(each.take(rows) for each in columns)
 
 
-def grow(binned: Binned, drawn, seeds, subsets, min_node_size: int) -> Trees:
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers that look unrelated, even where the given ones are alike."""
+    numbers = numbers * _SCRAMBLE
+    return (numbers ^ numbers >> 32) * _SCRAMBLE
+
+
+def candidate_features(paths: np.ndarray, n_features: int, count: int) -> np.ndarray:
+    """For each node, `count` features drawn without replacement by the hash of its path."""
+    features = np.arange(n_features, dtype=np.uint64)
+    tickets = scrambled(paths[:, None] + features) >> 16 << 16 | features
+    return (np.sort(tickets, axis=1)[:, :count] & 0xFFFF).astype(np.int64)
+
+
+def grow(binned: Binned, drawn, seeds, settings: ForestSettings) -> Trees:
     """Grow one tree per seed. `drawn[tree, row]` counts that row's drawn losses and wins.
 
-    A node tries the features in one row of `subsets`, picked by its tree's seed and its path. So
-    a tree does not depend on those grown with it, and a larger `min_node_size` only cuts it short.
+    The features that a node tries follow from its tree's seed and its path. So a tree does not
+    depend on those grown with it, and a larger `min_node_size` only cuts it short.
     """
     bins, edges = binned
     node, row, won = np.nonzero(drawn)
     weight = drawn[node, row, won].astype(np.float64)
     paths, levels, n_nodes = seeds, [], 0
+    mtry = settings.features_per_split(len(bins))
     while len(paths):
         outcomes = np.bincount(2 * node + won, weight, 2 * len(paths)).astype(np.int64)
         size, wins = outcomes[::2] + outcomes[1::2], outcomes[1::2]
@@ -106,9 +128,10 @@ def grow(binned: Binned, drawn, seeds, subsets, min_node_size: int) -> Trees:
         levels.append((feature, threshold, left, size, wins))
         n_nodes += len(paths)
 
-        is_open = (size > min_node_size) & (wins > 0) & (wins < size)
+        is_open = (size > settings.min_node_size) & (wins > 0) & (wins < size)
+        is_open &= len(levels) <= settings.max_depth
         node, row, won, weight = _within(is_open, node, row, won, weight)
-        candidates = subsets[(paths[is_open] >> np.uint64(40)).astype(np.int64) % len(subsets)]
+        candidates = candidate_features(paths[is_open], len(bins), mtry)
         counts = _counts_up_to_bin(bins, candidates, node, row, won, weight)
         best, cut, can_cut = _best_cuts(*counts, candidates)
         node, row, won, weight = _within(can_cut, node, row, won, weight)
@@ -117,16 +140,16 @@ def grow(binned: Binned, drawn, seeds, subsets, min_node_size: int) -> Trees:
         feature[parents], threshold[parents] = best, edges[best, cut]
         left[parents] = n_nodes + 2 * np.arange(len(parents))
         node = 2 * node + (bins.take((best * bins.shape[1]).take(node) + row) > cut.take(node))
-        paths = ((paths[parents, None] + np.array([1, 2], np.uint64)) * _SCRAMBLE).ravel()
-    return Trees(len(seeds), *map(np.concatenate, zip(*levels)))
+        paths = scrambled(paths[parents, None] - np.array([1, 2], np.uint64)).ravel()
+    return Trees(seeds, *map(np.concatenate, zip(*levels)))
 
 
 def leaves(trees: Trees, x: np.ndarray) -> np.ndarray:
     """The leaf that each row of `x` ends in: one row of node numbers per tree."""
     feature, left = trees.feature.astype(np.int64), trees.left.astype(np.int64)
-    found = np.repeat(np.arange(trees.n_trees), len(x))
+    found = np.repeat(np.arange(len(trees.seeds)), len(x))
     walking = np.arange(len(found))
-    node, row_start = found, np.tile(np.arange(len(x)) * x.shape[1], trees.n_trees)
+    node, row_start = found, np.tile(np.arange(len(x)) * x.shape[1], len(trees.seeds))
     while len(walking):
         # Leaves point to themselves, so several steps can be taken before finished rows leave.
         for _ in range(4):
@@ -135,7 +158,7 @@ def leaves(trees: Trees, x: np.ndarray) -> np.ndarray:
         found[walking] = node
         going_on = np.flatnonzero(left.take(node) != node)
         walking, node, row_start = walking[going_on], node[going_on], row_start[going_on]
-    return found.reshape(trees.n_trees, len(x))
+    return found.reshape(len(trees.seeds), len(x))
 
 
 def stopping_nodes(trees: Trees, min_node_size: int) -> np.ndarray:
@@ -146,3 +169,12 @@ def stopping_nodes(trees: Trees, min_node_size: int) -> np.ndarray:
     while not np.array_equal(further := stop[stop], stop):
         stop = further
     return stop
+
+
+def votes(nodes: tuple, x: np.ndarray, min_node_sizes: list[int]) -> np.ndarray:
+    """The win rate that each row of `x` meets, by minimum node size and tree."""
+    trees = Trees(*nodes)
+    rates = np.rint(trees.wins.astype(np.float64) / trees.size / _VOTE_UNIT) * _VOTE_UNIT
+    rates = np.stack([rates[stopping_nodes(trees, size)] for size in min_node_sizes])
+    parts = np.array_split(x, -(-len(x) * len(trees.seeds) // _WALK_BATCH))
+    return rates.take(np.hstack([leaves(trees, part) for part in parts]), axis=1)

@@ -5,17 +5,26 @@ after everything it has seen.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tipoff.core.ordering import first_rows
+from tipoff.core.parallel import on_all_cores, side_by_side
 from tipoff.core.relational import aggregate, splittable, union_all
 from tipoff.core.storage import checkpoint
-from tipoff.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest, out_of_bag_chances
+from tipoff.forest import (
+    DEFAULT_SETTINGS,
+    ForestSettings,
+    TrainingSample,
+    chances_per_group,
+    fit_forest,
+)
 from tipoff.functions.chances import gain_over_coin_flip, log_loss
 from tipoff.operators.matrices import LABEL, feature_names, with_split
 
@@ -28,6 +37,9 @@ MAX_SEASONS = 10_000
 
 REPORTED_SETTINGS = 10
 
+# Each forest under test is held in memory, so only this many are at any one time.
+_FORESTS_AT_ONCE = 3
+
 
 class EmptySplitError(ValueError):
     """There are no complete rows to train on, or none to test on."""
@@ -86,7 +98,8 @@ def holdout_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTING
 
 def training_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The training games, each with the `oob_wp` of only those trees that never saw it."""
-    scored = out_of_bag_chances(holdout.train, holdout.features, LABEL, GAME_COLUMNS, settings)
+    sample = TrainingSample.of(holdout.train, holdout.features, LABEL)
+    scored = sample.out_of_bag_chances(on_all_cores(holdout.train), GAME_COLUMNS, settings)
     return _reported(scored, "out of bag", "oob_wp")
 
 
@@ -105,48 +118,53 @@ def forest_losses(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS)
 
 def chances_per_league(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The held-out games, each scored by a forest on its own league's `n_train` earlier games."""
-    forests = fit_forest(holdout.train, holdout.features, LABEL, settings, by="league_id")
     sizes = aggregate(holdout.train, ["league_id"], "count(1) AS n_train")
     return (
-        forests.score(holdout.test, ["league_id", *GAME_COLUMNS])
+        chances_per_group(*holdout, LABEL, "league_id", ["league_id", *GAME_COLUMNS], settings)
         .join(splittable(sizes), "league_id", "left")
         .selectExpr("league_id", *GAME_COLUMNS, "coalesce(n_train, 0) AS n_train", "model_wp")
     )
 
 
 def walk_forward(training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The games of every season but the first, scored by a forest on the `n_train` before it.
-
-    All the seasons' forests are fitted in one job.
-    """
+    """The games of every season but the first, scored by a forest on the `n_train` before it."""
     rows, _, features = hold_out(training, cutoff=None, allow_empty=True)
-    seasons = [row.season for row in rows.select("season").distinct().take(MAX_SEASONS + 1)]
-    if len(seasons) > MAX_SEASONS:
+    sizes = dict(rows.groupBy("season").count().take(MAX_SEASONS + 1))
+    if len(sizes) > MAX_SEASONS:
         raise ValueError(f"cannot backtest more than {MAX_SEASONS} seasons")
-    later = F.filter(F.lit(seasons).cast("array<bigint>"), lambda season: season > F.col("season"))
-    train = rows.withColumn("target", F.explode(later))
-    forests = fit_forest(train, features, LABEL, settings, by="target")
 
-    # One row per season, and their number was checked above.
-    sizes = F.broadcast(aggregate(train, ["target"], "count(1) AS n_train"))
-    test = rows.withColumn("target", F.col("season")).join(sizes, "target")
-    scored = forests.score(test, [*GAME_COLUMNS, "n_train"])
-    return _reported(scored, "backtest", "model_wp", by=["season"])
+    def predict(season: int) -> DataFrame:
+        forest = fit_forest(rows.where(f"season < {season}"), features, LABEL, settings)
+        n_train = sum(size for earlier, size in sizes.items() if earlier < season)
+        games = rows.where(f"season = {season}").selectExpr("*", f"{n_train}L AS n_train")
+        return checkpoint(forest.score(games, [*GAME_COLUMNS, "n_train"]))
 
-
-def _grid_table(spark: SparkSession, grid: Sequence[ForestSettings], n_features: int) -> DataFrame:
-    columns = {
-        "setting": range(len(grid)),
-        "mtry": [settings.features_per_split(n_features) for settings in grid],
-        "min_node_size": [settings.min_node_size for settings in grid],
-        "with_replacement": [settings.with_replacement for settings in grid],
-        "sample_fraction": [settings.sample_fraction for settings in grid],
-    }
-    return spark.createDataFrame(
-        pa.table(columns),
-        "setting int, mtry int, min_node_size int, with_replacement boolean,"
-        " sample_fraction double",
+    predicted = side_by_side(
+        rows.sparkSession,
+        *(partial(predict, season) for season in sorted(sizes)[1:]),
+        at_once=_FORESTS_AT_ONCE,
     )
+    nothing = rows.limit(0).selectExpr(*GAME_COLUMNS, "0L AS n_train", "0D AS model_wp")
+    return _reported(union_all([nothing, *predicted]), "backtest", "model_wp", by=["season"])
+
+
+def _holdout_losses(holdout: Holdout, grid: Sequence[ForestSettings]) -> dict[ForestSettings, Row]:
+    """Each setting's `mean_log_loss`. Those that differ only in node size share their trees."""
+    sample = TrainingSample.of(holdout.train, holdout.features, LABEL)
+    node_sizes = defaultdict(set)
+    for settings in grid:
+        node_sizes[replace(settings, min_node_size=1)].add(settings.min_node_size)
+
+    def test(shared: ForestSettings, sizes: set[int]) -> dict[ForestSettings, Row]:
+        forest = sample.grow(replace(shared, min_node_size=min(sizes)))
+        scored = forest.score_at_sizes(holdout.test, [LABEL], sorted(sizes))
+        losses = mean_log_loss(scored, by=["min_node_size"]).collect()
+        forest.trees.destroy()
+        return {replace(shared, min_node_size=row.min_node_size): row for row in losses}
+
+    tests = (partial(test, *family) for family in node_sizes.items())
+    tested = side_by_side(sample.spark, *tests, at_once=_FORESTS_AT_ONCE)
+    return {settings: loss for family in tested for settings, loss in family.items()}
 
 
 def grid_search(holdout: Holdout, grid: Sequence[ForestSettings]) -> DataFrame:
@@ -154,19 +172,21 @@ def grid_search(holdout: Holdout, grid: Sequence[ForestSettings]) -> DataFrame:
 
     The same holdout picks the setting and measures it, so the best gain is a little optimistic.
     """
-    forests = fit_forest(holdout.train, holdout.features, LABEL, grid)
-    losses = mean_log_loss(forests.score(holdout.test, [LABEL, "setting"]), by=["setting"])
-    tried = _grid_table(losses.sparkSession, grid, len(holdout.features))
-    results = (
-        losses.join(tried, "setting")
-        .selectExpr(
-            "setting + 1 AS grid_index",
-            *tried.drop("setting").columns,
-            "n_scored AS n_test",
-            "log_loss AS test_log_loss",
-        )
-        .withColumn("perc_gain", gain_over_coin_flip("test_log_loss"))
-    )
+    losses = _holdout_losses(holdout, grid)
+    columns = {
+        "grid_index": range(1, len(grid) + 1),
+        "mtry": [settings.features_per_split(len(holdout.features)) for settings in grid],
+        "min_node_size": [settings.min_node_size for settings in grid],
+        "with_replacement": [settings.with_replacement for settings in grid],
+        "sample_fraction": [settings.sample_fraction for settings in grid],
+        "n_test": [losses[settings].n_scored for settings in grid],
+        "test_log_loss": [losses[settings].log_loss for settings in grid],
+    }
+    results = holdout.test.sparkSession.createDataFrame(
+        pa.table(columns),
+        "grid_index int, mtry int, min_node_size int, with_replacement boolean,"
+        " sample_fraction double, n_test bigint, test_log_loss double",
+    ).withColumn("perc_gain", gain_over_coin_flip("test_log_loss"))
     ranked = checkpoint(first_rows(results, ["test_log_loss", "grid_index"], len(grid)))
     for row in ranked.orderBy("position").take(REPORTED_SETTINGS):
         log.info("tuning: %s", row.asDict())

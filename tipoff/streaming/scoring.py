@@ -38,16 +38,17 @@ class LiveScoring(LiveTable):
         self.forest_folder = join_path(folder, "forest")
         self.profiles_folder = join_path(folder, "team_profiles")
         self.scored = self.table("scored", self.key)
-
-    def _forest(self) -> Forest:
-        return Forest.load(self.spark, self.forest_folder)
+        self.forest: Forest | None = None
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        if not (Forest.is_saved(self.spark, self.forest_folder) and self._forest().n_points):
+        if Forest.is_saved(self.spark, self.forest_folder):
+            self.forest = Forest.load(self.spark, self.forest_folder)
+        if not (self.forest and self.forest.model):
             profiles = save_table(self.profiles, self.profiles_folder)
             training = matrices.training_matrix(self.tourney_games, profiles)
             rows, _, features = hold_out(training, cutoff=None, allow_empty=True)
-            fit_forest(rows, features, matrices.LABEL, self.settings).save(self.forest_folder)
+            fitted = fit_forest(rows, features, matrices.LABEL, self.settings)
+            self.forest = fitted.save(self.forest_folder)
         return super().start(feed, **trigger)
 
     def reduce(self, feed: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ class LiveScoring(LiveTable):
 
     def update(self, changed: DataFrame, version: int) -> None:
         matrix = matrices.scoring_matrix(changed, load_table(self.spark, self.profiles_folder))
-        scored = self._forest().score(matrix, ["pair_id", *PAIR_ID_PARTS])
+        scored = self.forest.score(matrix, ["pair_id", *PAIR_ID_PARTS])
         self.scored.upsert(scored.withColumn("winner_id", favourite("model_wp")), version)
 
     def read(self) -> DataFrame:
