@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import assert_rows, executed_plan
-from tipoff.core import storage
-from tipoff.core.keyed_table import KeyedTable
+from tipoff.core import files, storage
+from tipoff.core.keyed_table import Buckets, KeyedTable
+from tipoff.core.settings import preferring
+from tipoff.core.workspace import Workspace
 from tipoff.sources.tables import SourceTables
 
 
@@ -89,11 +91,62 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
             stored.upsert(spark.createDataFrame(update.items(), "key int, value string"), version)
         history.append({**(history[-1] if history else {}), **update})
         assert_rows(stored.read(), history[-1].items())
-    assert_rows(stored.read(as_of=2), history[2].items())
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {
-        "snapshot-0000000003",
-        "changes-0000000004",
-        "changes-0000000005",
-    }
+        if version:
+            assert_rows(stored.read(as_of=version - 1), history[-2].items())
+    in_use = {"snapshot-0000000003", "changes-0000000004", "changes-0000000005"}
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == in_use
+    assert {folder.name for folder in tmp_path.glob("*-*")} == in_use
     with pytest.raises(ValueError, match="already at version 5"):
         stored.upsert(stored.read(), 4)
+
+
+def test_only_a_busy_bucket_is_compacted_and_earlier_runs_keep_their_files(spark, tmp_path):
+    def rows(update: dict):
+        return spark.createDataFrame(update.items(), "key int, value int")
+
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), ["key"], 2, Buckets(["key"], 4))
+
+    expected = dict.fromkeys(range(20), 0)
+    opened().upsert(rows(expected), 0)
+    opened().upsert(rows({7: 1}), 1)
+    stored = opened()
+    for version in range(2, 6):
+        stored.upsert(rows({7: version}), version)
+    assert_rows(stored.read(), (expected | {7: 5}).items())
+
+    [busy] = stored.buckets.of(rows({7: 0}))
+    layout = {write.name: len(list(write.glob("bucket=*"))) for write in tmp_path.glob("*-*")}
+    assert layout == {
+        "snapshot-0000000000": 4,
+        "changes-0000000001": 1,
+        "changes-0000000004": 1,
+        "snapshot-0000000004": 1,
+        "changes-0000000005": 1,
+    }
+    assert all(f"/bucket={busy}/" in path for path in stored.read(buckets=[busy]).inputFiles())
+
+
+def test_a_workspace_removes_its_tables_but_not_its_result(spark):
+    with Workspace(spark) as workspace:
+        passing = workspace.store(spark.range(5))
+        [first_file, *_] = passing.inputFiles()
+        result = workspace.keep(passing.where("id > 2"))
+    assert not files.exists(spark, first_file)
+    assert_rows(result, [(3,), (4,)])
+
+
+def test_a_preferred_setting_yields_to_the_sessions_own(spark):
+    with preferring(spark, "tipoff.example", "a"), preferring(spark, "tipoff.example", "a"):
+        with preferring(spark, "spark.sql.shuffle.partitions", "3"):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("tipoff.example") == "a"
+    assert spark.conf.get("tipoff.example", None) is None
+
+
+def test_a_folders_fingerprint_changes_with_its_tables(spark, tmp_path):
+    (tmp_path / "teams.csv").write_text("a")
+    before = files.fingerprint(spark, str(tmp_path))
+    assert files.fingerprint(spark, str(tmp_path)) == before
+    (tmp_path / "teams.csv").write_text("ab")
+    assert files.fingerprint(spark, str(tmp_path)) != before

@@ -4,6 +4,7 @@ import os
 import random
 import shutil
 import time
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, game, rows_of
 from tipoff.core.keyed_table import KeyedTable
-from tipoff.plans.live import follow
+from tipoff.plans.live import LIVE_TABLES, follow
 from tipoff.queries import brackets, features, streams, streams_sql
 from tipoff.sources.tables import SourceTables
 from tipoff.streaming.results_feed import LiveStandings
@@ -104,6 +105,34 @@ def test_a_correction_takes_back_the_win_the_loss_and_the_day(spark, empty, tmp_
         running.stop()
 
 
+@pytest.mark.parametrize(
+    ("table", "feed_name", "most_buckets"),
+    [("standings", "regular_games", 2), ("contest", "tourney_games", 1)]
+    + [("games", "regular_games", 1), ("brackets", "tourney_games", 1)],
+)
+def test_a_batch_of_one_game_reads_only_its_buckets(
+    spark, one_league, tmp_path, monkeypatch, table, feed_name, most_buckets
+):
+    feed, output = Feed(one_league, feed_name, tmp_path / "source"), tmp_path / "output"
+    feed.deliver(feed.rows[:-1])
+    follow(spark, table, feed.source, str(output))
+    feed.deliver(feed.rows[-1:])
+
+    read, buckets_read = KeyedTable.read, defaultdict(set)
+
+    def recording(stored, *arguments, **options):
+        rows = read(stored, *arguments, **options)
+        buckets_read[stored.path] |= {path.split("/")[-2] for path in rows.inputFiles()}
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", recording)
+    monkeypatch.setattr(LIVE_TABLES[table][0], "read", lambda _: None)
+    follow(spark, table, feed.source, str(output))
+    assert all(len(buckets) <= most_buckets for buckets in buckets_read.values())
+    assert len(list(output.glob("reduced/changes-*2/bucket=*"))) == 1
+    assert "RocksDB" in (output / "checkpoint" / "offsets" / "0").read_text()
+
+
 def test_brackets_are_stored_before_any_result(spark, messy, tmp_path):
     feed = Feed(messy, "tourney_games", tmp_path / "source")
     live = follow(spark, "brackets", feed.source, str(tmp_path / "output"))

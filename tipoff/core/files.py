@@ -1,5 +1,8 @@
 """Small file operations that work on every file system Spark can read."""
 
+import hashlib
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +51,38 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file at any depth, also those that Spark's readers pass over."""
+    file_system, location = resolve(spark, folder)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        if status.isDirectory():
+            yield from files_below(spark, path)
+        else:
+            yield path, status.getLen()
+
+
+def copy_file(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a file to a path at which there is nothing yet."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    settings = spark._jsc.hadoopConfiguration()
+    copy(*resolve(spark, path), *resolve(spark, target), False, False, settings)
+
+
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the paths, sizes and times of a folder's entries, which changes when they do."""
+    file_system, location = resolve(spark, folder)
+    entries = [
+        (
+            status.getPath().toString(),
+            status.getModificationTime(),
+            file_system.getContentSummary(status.getPath()).getLength(),
+        )
+        for status in file_system.listStatus(location)
+    ]
+    return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()[:32]
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, such as a stage marker or the description of a model."""
     file_system, location = resolve(spark, path)

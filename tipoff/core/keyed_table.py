@@ -1,35 +1,79 @@
 """A stored table with one current row per key, which is updated without being rewritten."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tipoff.core.files import find, join_path
+from tipoff.core.files import find, join_path, read_note, resolve, write_note
 from tipoff.core.relational import latest_per_key
-from tipoff.core.storage import SUCCESS_MARKER, save_table
+from tipoff.core.storage import SUCCESS_MARKER, replacing_writer
 
 # The column that says which upsert wrote a row.
 VERSION = "table_version"
 
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_PART_PATH = re.compile(rf"/({_SNAPSHOT}|{_CHANGES})-(\d+)(?:/bucket=(\d+))?$")
+
+
+class Buckets(NamedTuple):
+    """A division of rows into `count` buckets, by a hash of the columns `by`."""
+
+    by: list[str]
+    count: int
+
+    def number(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(*self.by), F.lit(self.count)).alias("bucket")
+
+    def of(self, rows: DataFrame) -> list[int]:
+        """The buckets that some rows fall in."""
+        return [row.bucket for row in rows.select(self.number()).distinct().collect()]
+
+
+class _Part(NamedTuple):
+    """The folder in which one write left the rows of one bucket."""
+
+    version: int
+    is_snapshot: bool
+    bucket: int
+    path: str
+
 
 class KeyedTable:
     """Upserts on plain Parquet.
 
     An upsert writes only its own rows, to a numbered folder that counts once it is complete. So
     it costs what changed, a stop leaves the earlier state readable, and repeating a number
-    changes nothing. Readers take the newest row of each key. After `snapshot_every` upserts the
-    whole table is written out, so that readers never combine more folders than that.
+    changes nothing. Readers take the newest row of each key.
+
+    With `buckets`, which go by some of the key's columns, a reader can ask for just a few. A
+    bucket that has been changed `snapshot_every` times is written out whole, and the others are
+    left alone. The current and the previous version stay readable. Folders that neither needs are
+    removed if this object wrote them; those of earlier runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], snapshot_every: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: list[str],
+        snapshot_every: int = 20,
+        buckets: Buckets | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = key
         self.snapshot_every = snapshot_every
+        self.buckets = buckets
+        self._written: set[tuple[int, bool]] = set()
 
     def versions(self) -> list[int]:
-        """The numbers of the finished upserts, ascending."""
-        return sorted({*self._finished("snapshot"), *self._finished("changes")})
+        """The numbers of the finished upserts that are still stored, ascending."""
+        return sorted({part.version for part in self._finished()})
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Add or replace `rows`, whose keys are distinct and not null. Returns them as stored."""
@@ -37,41 +81,91 @@ class KeyedTable:
         if versions and version < versions[-1]:
             raise ValueError(f"{self.path} is already at version {versions[-1]}, past {version}")
         is_first = not versions or version == versions[0]
-        folder = self._folder("snapshot" if is_first else "changes", version)
-        save_table(rows.selectExpr("*", f"{version}L AS {VERSION}"), folder)
-        if not is_first and len(self._parts(version)[1]) >= self.snapshot_every:
-            save_table(self.read_versioned(), self._folder("snapshot", version))
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        stamped = rows.selectExpr("*", f"{version}L AS {VERSION}")
+        if is_first:
+            write_note(self.spark, join_path(self.path, "schema.sql"), stamped.schema.toDDL())
+        self._write(stamped, version, is_snapshot=is_first)
+        if len(versions) >= self.snapshot_every:
+            self._compact(version)
+        return self._scan(p for p in self._parts() if p[:2] == (version, is_first)).drop(VERSION)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those that were current after upsert number `as_of`."""
-        return self.read_versioned(as_of).drop(VERSION)
+    def read(self, as_of: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows that are current, or were after upsert `as_of`; of all or of some `buckets`."""
+        return self.read_versioned(as_of, buckets).drop(VERSION)
 
-    def read_versioned(self, as_of: int | None = None) -> DataFrame:
+    def read_versioned(
+        self, as_of: int | None = None, buckets: Iterable[int] | None = None
+    ) -> DataFrame:
         """Like `read`, with the `table_version` that wrote each row."""
-        snapshot, later = self._parts(as_of)
-        rows = self.spark.read.parquet(self._folder("snapshot", snapshot))
+        current = _in_use(self._parts(), as_of)
+        wanted = current if buckets is None else buckets
+        parts = [part for bucket in wanted for part in current[bucket]]
+        rows = self._scan(part for part in parts if part.is_snapshot)
+        later = [part for part in parts if not part.is_snapshot]
         if not later:
             return rows
-        folders = [self._folder("changes", version) for version in later]
-        changes = self.spark.read.schema(rows.schema).parquet(*folders)
+        changes = self._scan(later)
         unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
-        newest = latest_per_key(changes, self.key, [VERSION]) if len(later) > 1 else changes
-        return newest.unionByName(unchanged)
-
-    def _parts(self, as_of: int | None) -> tuple[int, list[int]]:
-        """The last snapshot up to `as_of`, and the upserts that followed it."""
-        snapshots, changes = (
-            [version for version in self._finished(kind) if as_of is None or version <= as_of]
-            for kind in ("snapshot", "changes")
-        )
-        if not snapshots:
+        if len({part.version for part in later}) > 1:
+            changes = latest_per_key(changes, self.key, [VERSION])
+        return changes.unionByName(unchanged)
+
+    def _compact(self, version: int) -> None:
+        crowded = [
+            bucket
+            for bucket, parts in _in_use(self._parts(), None).items()
+            if sum(not part.is_snapshot for part in parts) >= self.snapshot_every
+        ]
+        if crowded:
+            self._write(self.read_versioned(buckets=crowded), version, is_snapshot=True)
+
+        # After a stop the last upsert is repeated, and must find what preceded it.
+        previous = self.versions()[-2:][0]
+        needed = {part[:2] for parts in _in_use(self._parts(), previous).values() for part in parts}
+        for write in [write for write in self._written - needed if write[0] < previous]:
+            file_system, location = resolve(self.spark, self._folder(*write))
+            file_system.delete(location, True)
+            self._written.remove(write)
+
+    def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
+        folder, partition_by = self._folder(version, is_snapshot), None
+        if self.buckets:
+            rows = rows.select("*", self.buckets.number()).hint("rebalance", "bucket")
+            partition_by = "bucket"
+        replacing_writer(rows, folder).parquet(folder, partitionBy=partition_by)
+        self._written.add((version, is_snapshot))
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+        schema = read_note(self.spark, join_path(self.path, "schema.sql"))
+        if not schema:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return snapshots[-1], [version for version in changes if version > snapshots[-1]]
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(part.path for part in parts))
+
+    def _folder(self, version: int, is_snapshot: bool) -> str:
+        return join_path(self.path, f"{_SNAPSHOT if is_snapshot else _CHANGES}-{version:010d}")
+
+    def _finished(self) -> list[_Part]:
+        markers = find(self.spark, join_path(self.path, "*-*", SUCCESS_MARKER))
+        return [_part_at(marker.removesuffix(f"/{SUCCESS_MARKER}")) for marker in markers]
+
+    def _parts(self) -> list[_Part]:
+        if not self.buckets:
+            return self._finished()
+        writes = {part[:2] for part in self._finished()}
+        parts = map(_part_at, find(self.spark, join_path(self.path, "*-*", "bucket=*")))
+        return [part for part in parts if part[:2] in writes]
+
+
+def _part_at(path: str) -> _Part:
+    kind, version, bucket = _PART_PATH.search(path).groups()
+    return _Part(int(version), kind == _SNAPSHOT, int(bucket or 0), path)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return join_path(self.path, f"{kind}-{version:010d}")
 
-    def _finished(self, kind: str) -> list[int]:
-        markers = find(self.spark, join_path(self.path, f"{kind}-*", SUCCESS_MARKER))
-        return sorted(int(re.search(r"(\d+)/[^/]+$", marker)[1]) for marker in markers)
+def _in_use(parts: list[_Part], as_of: int | None) -> dict[int, list[_Part]]:
+    """For each bucket: its last snapshot up to `as_of`, and the changes that followed it."""
+    current = defaultdict(list)
+    for part in sorted(parts):
+        if as_of is None or part.version <= as_of:
+            current[part.bucket] = [part] if part.is_snapshot else [*current[part.bucket], part]
+    return current

@@ -17,7 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark adds this file to a folder once every task's output is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
-_SIGNS_OF_SPARK_OUTPUT = f"{{{SUCCESS_MARKER},_temporary,part-00000-*}}"
+_SIGNS_OF_SPARK_OUTPUT = f"{{{SUCCESS_MARKER},_temporary,part-[0-9]*}}"
 _CHOOSING_FOLDER = threading.Lock()
 
 

@@ -1,38 +1,16 @@
 """Intermediate tables that take up shared storage only while their job needs them."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.core.files import resolve
+from tipoff.core.settings import preferring
 from tipoff.core.storage import save_table, scratch_folder
 
+# Makes Spark drop a query's shuffle files as soon as its result is written.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_COUNTING_WRITERS = threading.Lock()
-_writers: Counter[SparkSession] = Counter()
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, unless the session has its own rule."""
-    with _COUNTING_WRITERS:
-        in_charge = _writers[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-        if in_charge:
-            _writers[spark] += 1
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _COUNTING_WRITERS:
-            if in_charge:
-                _writers[spark] -= 1
-                if _writers[spark] == 0:
-                    del _writers[spark]
-                    spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 class Workspace:
@@ -52,11 +30,11 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.discard(*self._folders)
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `frame` once, for use until the job is over."""
         folder = scratch_folder(self.spark, "table")
-        with _releasing_shuffles(self.spark):
-            table = save_table(frame, folder)
+        with preferring(self.spark, _SHUFFLE_CLEANUP, "true"):
+            table = save_table(frame, folder, partition_by)
         self._folders[table] = folder
         return table
 

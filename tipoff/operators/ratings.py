@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tipoff.core.relational import aggregate
 from tipoff.core.storage import measured
+from tipoff.core.workspace import Workspace
 from tipoff.functions.pairs import ordered_pair
 
 MAX_PAIRS_PER_TASK = 500_000
@@ -49,9 +50,9 @@ def schedule_adjusted_ratings(
     if large.isEmpty():
         return _solve_in_tasks(pairs)
     large = measured(large)
-    return _solve_in_tasks(pairs.join(large, _SYSTEM, "left_anti")).unionByName(
-        _solve_by_joins(pairs.join(large, _SYSTEM, "left_semi"))
-    )
+    with Workspace(games.sparkSession) as workspace:
+        joined = workspace.keep(_solve_by_joins(pairs.join(large, _SYSTEM, "left_semi"), workspace))
+    return _solve_in_tasks(pairs.join(large, _SYSTEM, "left_anti")).unionByName(joined)
 
 
 def _solve_in_tasks(pairs: DataFrame) -> DataFrame:
@@ -84,9 +85,9 @@ def _solve_system(pairs: pa.Table) -> pa.Table:
     raise RuntimeError(f"the ratings did not settle within {MAX_STEPS} steps")
 
 
-def _solve_by_joins(pairs: DataFrame) -> DataFrame:
+def _solve_by_joins(pairs: DataFrame, workspace: Workspace) -> DataFrame:
     """The steps of `_solve_system` for all of the given systems at once, as DataFrame jobs."""
-    links = measured(
+    links = workspace.store(
         pairs.selectExpr(
             *_SYSTEM,
             "stack(2, lower_id, higher_id, lower_wins, higher_id, lower_id, higher_wins)"
@@ -105,8 +106,9 @@ def _solve_by_joins(pairs: DataFrame) -> DataFrame:
         "0D AS earlier_error",
     )
     is_solved = f"abs(residual) <= greatest({TOLERANCE}D, {ROUNDING_PER_GAME}D * diagonal)"
+    last_step: list[DataFrame] = []
     for _ in range(MAX_STEPS):
-        errors = measured(
+        errors = workspace.store(
             aggregate(
                 teams,
                 _SYSTEM,
@@ -127,13 +129,16 @@ def _solve_by_joins(pairs: DataFrame) -> DataFrame:
         pulls = aggregate(
             links.join(opponents, [*_SYSTEM, "opp_id"]), _TEAM, "sum(n_games * direction) AS pull"
         )
-        moved = measured(
+        moved = workspace.store(
             aimed.join(pulls, _TEAM).selectExpr("*", "diagonal * direction - pull AS effect")
         )
         steps = aggregate(
             moved, _SYSTEM, "coalesce(try_divide(max(error), sum(direction * effect)), 0) AS step"
         )
-        teams = moved.join(measured(steps), _SYSTEM).selectExpr(
+        steps = workspace.store(steps)
+        workspace.discard(errors, *last_step)
+        last_step = [moved, steps]
+        teams = moved.join(steps, _SYSTEM).selectExpr(
             *fixed,
             "rating + step * direction AS rating",
             "residual - step * effect AS residual",

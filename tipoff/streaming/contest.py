@@ -1,21 +1,51 @@
 """Tables that follow tournament results on behalf of the contestants.
 
-Entries close before a tournament starts, so submissions and forecasts are fixed. A micro-batch
-redoes only the tournaments that it has news of.
+Entries close before a tournament starts, so submissions and forecasts are fixed. The first run
+stores them in buckets by tournament, and a micro-batch redoes only the tournaments in its news.
 """
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tipoff.core.storage import measured
+from tipoff.core.keyed_table import Buckets, KeyedTable
+from tipoff.core.parallel import side_by_side
+from tipoff.core.relational import latest_per_key
 from tipoff.operators import brackets, contest
 from tipoff.sources.schemas import TOURNAMENT
-from tipoff.streaming.live_table import LiveTable
+from tipoff.streaming.live_table import LiveTable, earlier_rows
 
 
-class LiveContest(LiveTable):
+class _LiveTournaments(LiveTable):
+    """A live table with `fixed` inputs, each given with its key within a tournament."""
+
+    def __init__(self, spark: SparkSession, folder: str, **fixed: tuple[DataFrame, list[str]]):
+        super().__init__(spark, folder)
+        self._sources = {self.by_tournament(name, key): rows for name, (rows, key) in fixed.items()}
+        self.fixed = list(self._sources)
+
+    def by_tournament(self, name: str, key: list[str]) -> KeyedTable:
+        """A table in which all rows of a tournament share a bucket."""
+        return self.table(name, [*TOURNAMENT, *key], bucket_by=TOURNAMENT)
+
+    def store_fixed_tables(self) -> None:
+        """Store the fixed inputs that no earlier run has stored."""
+        missing = [(table, rows) for table, rows in self._sources.items() if not table.versions()]
+        side_by_side(self.spark, *(partial(table.upsert, rows, 0) for table, rows in missing))
+
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        self.store_fixed_tables()
+        return super().start(feed, **trigger)
+
+    def tournaments_of(self, news: DataFrame, *tables: KeyedTable) -> list[DataFrame]:
+        """Each table's rows of the tournaments that `news` mentions, from only their buckets."""
+        buckets = Buckets(TOURNAMENT, self.n_buckets).of(news)
+        touched = news.select(*TOURNAMENT).distinct()
+        return [table.read(buckets=buckets).join(touched, TOURNAMENT, "semi") for table in tables]
+
+
+class LiveContest(_LiveTournaments):
     """Each submission's log loss so far, and its position within its tournament."""
 
     key = ["game_id"]
@@ -23,35 +53,36 @@ class LiveContest(LiveTable):
     def __init__(
         self, spark: SparkSession, folder: str, submissions: DataFrame, forecasts: DataFrame
     ):
-        super().__init__(spark, folder)
-        self.entries = submissions.select("submission_id", *TOURNAMENT)
-        self.forecasts = forecasts
-        self.losses = self.table("losses", ["submission_id"])
-
-    @cached_property
-    def _entered(self) -> DataFrame:
-        return measured(contest.entered_forecasts(self.entries, self.forecasts))
+        entries = submissions.select("submission_id", *TOURNAMENT)
+        super().__init__(
+            spark,
+            folder,
+            entries=(entries, ["submission_id"]),
+            forecasts=(contest.entered_forecasts(entries, forecasts), ["submission_id", "pair_id"]),
+        )
+        self.results = self.by_tournament("results", self.key)
+        self.losses = self.by_tournament("losses", ["submission_id"])
 
     def reduce(self, feed: DataFrame) -> DataFrame:
         return contest.final_results(feed)
 
     def update(self, changed: DataFrame, version: int) -> None:
-        news = self.with_replaced(changed, version)
-        tournaments = measured(news.select(*TOURNAMENT).distinct())
-        forecasts, results, entries = (
-            table.join(tournaments, TOURNAMENT, "left_semi")
-            for table in (self._entered, self.reduced.read(), self.entries)
-        )
-        losses = contest.mean_losses(contest.scored_games(forecasts, results))
+        # A correction can move a game to another tournament, and then withdraws it from the first.
+        withdrawn = earlier_rows(self.reduced, changed, version).selectExpr("*", "false AS stands")
+        reports = changed.selectExpr("*", "true AS stands").union(withdrawn)
+        news = self.results.upsert(latest_per_key(reports, self.results.key, ["stands"]), version)
+
+        entries, forecasts, results = self.tournaments_of(news, *self.fixed, self.results)
+        losses = contest.mean_losses(contest.scored_games(forecasts, results.where("stands")))
         # A correction can leave a submission with no scored game; its row is then stored empty.
-        standings = entries.join(contest.tournament_standings(losses), self.entries.columns, "left")
-        self.losses.upsert(standings, version)
+        standings = contest.tournament_standings(losses)
+        self.losses.upsert(entries.join(standings, ["submission_id", *TOURNAMENT], "left"), version)
 
     def read(self) -> DataFrame:
         return self.losses.read().where("n_scored > 0")
 
 
-class LiveBrackets(LiveTable):
+class LiveBrackets(_LiveTournaments):
     """Every submission's bracket: real results where they are known, its own picks elsewhere."""
 
     key = brackets.MATCHUP
@@ -65,19 +96,22 @@ class LiveBrackets(LiveTable):
         submissions: DataFrame,
         forecasts: DataFrame,
     ):
-        super().__init__(spark, folder)
-        self.slots = slots
-        self.seedings = seedings
-        self.entries = submissions.select("submission_id", *TOURNAMENT)
-        self.forecasts = forecasts
-        self.brackets = self.table("brackets", ["submission_id", "slot"])
-
-    @cached_property
-    def _chances(self) -> DataFrame:
-        return measured(brackets.standing_chances(self.forecasts))
+        entries = submissions.select("submission_id", *TOURNAMENT)
+        chances = brackets.standing_chances(forecasts).join(entries, "submission_id")
+        super().__init__(
+            spark,
+            folder,
+            slots=(slots, ["slot"]),
+            seedings=(seedings, ["seed_code"]),
+            entries=(entries, ["submission_id"]),
+            chances=(chances, ["submission_id", "pair_id"]),
+        )
+        self.reduced = self.by_tournament("reduced", ["lower_id", "higher_id"])
+        self.brackets = self.table("brackets", ["submission_id", "slot"], ["submission_id"])
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         if not self.brackets.versions():
+            self.store_fixed_tables()
             self.store_opening_state(feed)
         return super().start(feed, **trigger)
 
@@ -85,14 +119,9 @@ class LiveBrackets(LiveTable):
         return brackets.head_to_head_results(feed)
 
     def update(self, changed: DataFrame, version: int) -> None:
-        tables = [self.slots, self.seedings, self.entries, self.reduced.read()]
-        if version > 0:
-            tournaments = measured(changed.select(*TOURNAMENT).distinct())
-            tables = [table.join(tournaments, TOURNAMENT, "left_semi") for table in tables]
-        slots, seedings, entries, results = tables
-        chances = self._chances.join(entries, "submission_id", "left_semi")
-        played = brackets.live_brackets(slots, seedings, entries, chances, results)
-        self.brackets.upsert(played.drop(*TOURNAMENT), version)
+        tables = [*self.fixed, self.reduced]
+        inputs = self.tournaments_of(changed, *tables) if version else [t.read() for t in tables]
+        self.brackets.upsert(brackets.live_brackets(*inputs).drop(*TOURNAMENT), version)
 
     def read(self) -> DataFrame:
         return self.brackets.read()

@@ -5,8 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tipoff.core.files import join_path
-from tipoff.core.keyed_table import KeyedTable
+from tipoff.core.files import join_path, read_note, write_note
+from tipoff.core.keyed_table import Buckets, KeyedTable
+from tipoff.core.parallel import core_count
+from tipoff.core.settings import preferring
+
+# No report is ever too late, so streaming state only grows and must not live on the heap.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_BUCKETS_PER_CORE = 2
 
 
 class LiveTable(ABC):
@@ -16,6 +24,9 @@ class LiveTable(ABC):
     micro-batch upserts the rows that changed into `self.reduced`, and `update` carries them on to
     any table built on top. Upserts are numbered by micro-batch, so a batch that is repeated after
     a stop lands on itself. There is no watermark, because a correction can be years late.
+
+    Tables are stored in buckets, and a micro-batch reads only those that it has news of. Their
+    number follows the size of the cluster at the job's first run, and then stays.
     """
 
     key: list[str]
@@ -23,11 +34,16 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        note = join_path(folder, "buckets.txt")
+        if not read_note(spark, note):
+            write_note(spark, note, str(_BUCKETS_PER_CORE * core_count(spark)))
+        self.n_buckets = int(read_note(spark, note))
         self.reduced = self.table("reduced", self.key)
 
-    def table(self, name: str, key: list[str]) -> KeyedTable:
-        """A table in this job's folder."""
-        return KeyedTable(self.spark, join_path(self.folder, name), key)
+    def table(self, name: str, key: list[str], bucket_by: list[str] | None = None) -> KeyedTable:
+        """A table in this job's folder, in buckets by its key or by a part of that."""
+        buckets = Buckets(bucket_by or key, self.n_buckets)
+        return KeyedTable(self.spark, join_path(self.folder, name), key, buckets=buckets)
 
     @abstractmethod
     def reduce(self, feed: DataFrame) -> DataFrame:
@@ -48,7 +64,8 @@ class LiveTable(ABC):
             .option("checkpointLocation", join_path(self.folder, "checkpoint"))
             .foreachBatch(lambda changed, batch_id: self._apply(changed, batch_id + 1))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with preferring(self.spark, _STATE_STORE_SETTING, _ROCKSDB):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in all that has arrived so far, stop, and return the result."""
@@ -61,12 +78,13 @@ class LiveTable(ABC):
         if self.reduced.versions() in ([], [0]):
             self._apply(self.reduce(self.spark.createDataFrame([], feed.schema).limit(0)), 0)
 
-    def with_replaced(self, changed: DataFrame, version: int) -> DataFrame:
-        """`changed`, and the earlier rows of `self.reduced` whose place they took."""
-        if version == self.reduced.versions()[0]:
-            return changed
-        earlier = self.reduced.read(as_of=version - 1)
-        return changed.unionByName(earlier.join(changed.select(*self.key), self.key, "left_semi"))
-
     def _apply(self, changed: DataFrame, version: int) -> None:
         self.update(self.reduced.upsert(changed, version), version)
+
+
+def earlier_rows(table: KeyedTable, rows: DataFrame, version: int) -> DataFrame:
+    """What `table`, which has the columns of `rows`, held under their keys before `version`."""
+    if not any(stored < version for stored in table.versions()):
+        return rows.limit(0)
+    earlier = table.read(version - 1, table.buckets.of(rows))
+    return earlier.join(rows.select(*table.key), table.key, "left_semi").select(rows.columns)

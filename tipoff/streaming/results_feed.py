@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.core.relational import aggregate, latest_per_key, union_all
-from tipoff.core.storage import measured
+from tipoff.core.relational import aggregate, latest_per_key
 from tipoff.functions.text import parse_month_day_year
 from tipoff.operators.features import TEAM_SEASON, team_games
-from tipoff.streaming.live_table import LiveTable
+from tipoff.streaming.live_table import LiveTable, earlier_rows
 
 # A report is on time until the end of the day after its game.
 GRACE_DAYS = 1
@@ -28,13 +27,24 @@ class LatestGames(LiveTable):
         return games.select("latest.*", "n_versions")
 
 
+def _counted(games: DataFrame, sign: int) -> DataFrame:
+    """What each game adds to the wins and losses of its teams on its day, or takes from them."""
+    counts = f"{sign}L * team_won AS n_wins", f"{sign}L * (1 - team_won) AS n_losses"
+    return team_games(games).selectExpr(*TEAM_SEASON, "day_num", *counts)
+
+
 class LiveStandings(LiveTable):
-    """Wins and losses per season and team. A correction takes back what its game counted for."""
+    """Wins and losses per season and team. A correction takes back what its game counted for.
+
+    The day of a team's last game cannot be taken back by subtraction, so the counts are kept per
+    team and day, and a team's record is the sum of its days.
+    """
 
     key = ["game_id"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.days = self.table("days", [*TEAM_SEASON, "day_num"], bucket_by=TEAM_SEASON)
         self.standings = self.table("standings", TEAM_SEASON)
 
     def reduce(self, feed: DataFrame) -> DataFrame:
@@ -44,18 +54,19 @@ class LiveStandings(LiveTable):
         return latest_per_key(results, self.key, ["received_at"])
 
     def update(self, changed: DataFrame, version: int) -> None:
-        # The day of a team's last game cannot be taken back by subtraction, so the teams that a
-        # change touches are counted afresh. One left without games is stored with zeros.
-        touched = team_games(self.with_replaced(changed, version))
-        teams = measured(touched.select(*TEAM_SEASON).distinct())
-        games = team_games(self.reduced.read()).join(teams, TEAM_SEASON, "left_semi")
+        sums = "sum(n_wins) AS n_wins", "sum(n_losses) AS n_losses"
+        replaced = earlier_rows(self.reduced, changed, version)
+        steps = aggregate(_counted(changed, 1).union(_counted(replaced, -1)), self.days.key, *sums)
+        so_far = earlier_rows(self.days, steps, version)
+        days = self.days.upsert(aggregate(steps.union(so_far), self.days.key, *sums), version)
+
+        stored = self.days.read(buckets=self.days.buckets.of(days))
         records = aggregate(
-            union_all([games, teams]),
+            stored.join(days.select(*TEAM_SEASON), TEAM_SEASON, "left_semi"),
             TEAM_SEASON,
-            "count_if(team_won = 1) AS n_wins",
-            "count_if(team_won = 0) AS n_losses",
-            "avg(team_won) AS win_pct",
-            "max(day_num) AS last_game",
+            *sums,
+            "try_divide(sum(n_wins), sum(n_wins + n_losses)) AS win_pct",
+            "max(IF(n_wins + n_losses > 0, day_num, NULL)) AS last_game",
         )
         self.standings.upsert(records, version)
 
