@@ -1,6 +1,6 @@
 """Tables from CSV files that come without a schema. Files of one name form one table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from tipoff.sources.schemas import MISSING_TEXT
 
 CSV_SUFFIX = ".csv"
 
+# The partition column that keeps stored tables apart.
+TABLE_KEY = "csv_table"
+
 
 def csv_records(lines: DataFrame) -> DataFrame:
     """Split the lines of CSV files into `fields`, which is null for a header or an empty line."""
@@ -60,23 +63,47 @@ def catalog(records: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
-def typed_table(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One table's records as typed columns, matched across files by header name."""
+def table_schemas(records: DataFrame, types: DataFrame) -> DataFrame:
+    """Each table's `columns`: the name, which of its copies in a header from 0, and the type."""
+    names = (
+        records.select("table_name", "header_names")
+        .distinct()
+        .selectExpr("*", "posexplode_outer(header_names) AS (place, column_name)")
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "size(filter(header_names, (name, i) -> i < place AND name = column_name)) AS copy",
+        )
+    )
+    column = "nvl2(column_name, struct(column_name, copy, inferred_type), NULL)"
+    typed = names.join(types, ["table_name", "column_name"], "left")
+    return aggregate(typed, ["table_name"], f"sort_array(collect_set({column})) AS columns")
+
+
+def typed_columns(columns: Sequence[tuple[str, int, str]]) -> list[Column]:
+    """A table's columns as taken from its records, matched across files by header name.
+
+    A stored table needs a column, so one without any gets a nameless column of text.
+    """
+    columns = columns or [("", 0, "string")]
 
-    def field_under(header_name: Column) -> Column:
-        return F.get("fields", F.array_position("header_names", header_name).cast("int") - 1)
+    def field_under(name: str, copy: int) -> Column:
+        if copy == 0:
+            return F.get("fields", F.array_position("header_names", name).cast("int") - 1)
+        alike = F.filter("fields", lambda _, place: F.get("header_names", place) == name)
+        return F.get(alike, copy)
 
-    rows = records.where("fields IS NOT NULL")
-    aligned = rows.select(F.transform(F.lit(list(types)), field_under).alias("fields"))
-    casts = [f"CAST(fields[{place}] AS {kind})" for place, kind in enumerate(types.values())]
-    return aligned.selectExpr(*casts).toDF(*_storable_names(types))
+    return [
+        field_under(name, copy).cast(kind).alias(stored)
+        for (name, copy, kind), stored in zip(columns, _storable_names(c[0] for c in columns))
+    ]
 
 
 def _storable_names(header_names: Iterable[str]) -> list[str]:
     """Stored tables cannot tell names apart by case, so clashing or empty ones gain underscores."""
     names: dict[str, str] = {}
     for name in header_names:
-        while not name or name.lower() in names:
+        while name.lower() in ("", TABLE_KEY, *names):
             name += "_"
         names[name.lower()] = name
     return list(names.values())

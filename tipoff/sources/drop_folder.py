@@ -4,13 +4,16 @@ Lines have `file_id`, `file_name`, `line_no` (from 1, empty lines too) and `line
 file's first non-empty line as `header`, with its `header_no` and its parsed `header_names`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.core.files import find, join_path
+from tipoff.core.files import copy_file, files_below, find, join_path, write_note
 from tipoff.core.parallel import on_all_cores, spread_by
 from tipoff.core.relational import aggregate
-from tipoff.core.storage import measured
+from tipoff.core.storage import is_stored, load_table, measured, save_table, scratch_folder
 from tipoff.functions.csv_fields import quoted_fields
 
 _FILE = ["file_id", "file_name"]
@@ -19,6 +22,12 @@ _HEADER = ["header_no", "header", "header_names"]
 _LINES_PER_PIECE = 2000
 _BYTE_ORDER_MARK = "\ufeff"
 
+# In a folder that `lay_out` wrote: the files, under digests of their names, and the names.
+_LAID_OUT_FILES, _LAID_OUT_NAMES = "laid-out-files", "laid-out-names"
+
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
+
 
 def lines_of_texts(files: DataFrame) -> DataFrame:
     """The lines of a table that has one row per file: `file_id`, `file_name` and `file_text`.
@@ -48,27 +57,77 @@ def lay_out(files: DataFrame, folder: str) -> None:
     ids = [name for name in files.columns if name == "file_id"]
     # The reader drops one byte-order mark, so a text that starts with one is given a spare.
     spare = f"IF(startswith(file_text, '{_BYTE_ORDER_MARK}'), '{_BYTE_ORDER_MARK}', '')"
-    texts = files.selectExpr("url_encode(file_name) AS file_name", *ids, f"{spare} || file_text")
-    writer = on_all_cores(texts).write.partitionBy("file_name", *ids).option("maxRecordsPerFile", 1)
+    keyed = files.withColumn("name_key", F.md5("file_name"))
+    texts = keyed.selectExpr("name_key", *ids, f"{spare} || file_text")
+    writer = on_all_cores(texts).write.partitionBy("name_key", *ids).option("maxRecordsPerFile", 1)
     # The writer ends each text with a line end. CRLF cannot merge with the text's last character.
-    writer.text(folder, lineSep="\r\n")
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.option("lineSep", "\n")
-    if find(spark, join_path(folder, "file_name=*")):
-        texts, name = reader.text(folder), "file_name"
-    else:
-        texts = reader.text(folder, recursiveFileLookup=True)
-        name = "replace(_metadata.file_name, '+', '%2B')"
-    number = "regexp_substr(_metadata.file_path, '(?<=/)[0-9]{1,18}(?=/[^/]*$)')"
-    own_id = f"coalesce(bigint({number}), xxhash64(_metadata.file_path))"
-    return texts.selectExpr(
-        f"bigint({'file_id' if 'file_id' in texts.columns else own_id}) AS file_id",
-        f"url_decode({name}) AS file_name",
+    writer.text(join_path(folder, _LAID_OUT_FILES), lineSep="\r\n")
+    save_table(keyed.select("name_key", "file_name").distinct(), join_path(folder, _LAID_OUT_NAMES))
+
+
+def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `line` with its file's `path` and `file_name`, and the `block` that it was read in."""
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
-        "value",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add a `row_no` that counts up by one within a block."""
+    return lines.withColumn("row_no", F.monotonically_increasing_id())
+
+
+def _file_id(path: str, pattern: str = "(?<=/)[0-9]{1,18}(?=/[^/]*$)") -> Column:
+    return F.coalesce(F.regexp_substr(path, F.lit(pattern)).cast("bigint"), F.xxhash64(path))
+
+
+def _scan_laid_out(spark: SparkSession, folder: str, name_like: str) -> DataFrame:
+    lines = _numbered(_raw_lines(spark, join_path(folder, _LAID_OUT_FILES)).drop("file_name"))
+    names = load_table(spark, join_path(folder, _LAID_OUT_NAMES))
+    return (
+        lines.withColumn("name_key", F.regexp_extract("path", r".*/name_key=(\w+)/", 1))
+        .join(names.where(F.col("file_name").like(name_like)), "name_key")
+        .withColumn("file_id", _file_id("path", "(?<=/file_id=)-?[0-9]+(?=/[^/]*$)"))
+        .drop("name_key")
+    )
+
+
+def _overlooked_files(spark: SparkSession, folder: str, name_like: str) -> dict[str, int]:
+    """The paths and sizes of the empty and the hidden files, outside hidden folders."""
+    wildcards = {"%": ".*", "_": "."}
+    wanted = re.compile("".join(wildcards.get(c, re.escape(c)) for c in name_like), re.DOTALL)
+    [root], overlooked = find(spark, folder), {}
+    for path, size in files_below(spark, folder):
+        *folders, name = path.removeprefix(root).split("/")
+        is_missed = size == 0 or _HIDDEN.fullmatch(name)
+        if is_missed and wanted.fullmatch(name) and not any(map(_HIDDEN.fullmatch, folders)):
+            overlooked[path] = size
+    return overlooked
+
+
+def _scan_ordinary(spark: SparkSession, folder: str, name_like: str) -> DataFrame:
+    """Spark reads a hidden file from a copy, and an empty one as a single empty line."""
+    wanted = _raw_lines(spark, folder).where(F.col("file_name").like(name_like))
+    lines = _numbered(wanted).withColumn("file_id", _file_id("path"))
+    overlooked = _overlooked_files(spark, folder, name_like)
+    if not overlooked:
+        return lines
+    copies = scratch_folder(spark, "copies")
+    for number, (path, size) in enumerate(overlooked.items()):
+        if size:
+            copy_file(spark, path, join_path(copies, str(number)))
+        else:
+            write_note(spark, join_path(copies, str(number)), "\n")
+    listed = {"file_name": list(map(str, range(len(overlooked)))), "origin": list(overlooked)}
+    return lines.unionByName(
+        _numbered(_raw_lines(spark, copies))
+        .join(spark.createDataFrame(pa.table(listed)), "file_name")
+        .withColumn("file_name", F.substring_index("origin", "/", -1))
+        .withColumn("file_id", _file_id("origin"))
+        .drop("origin")
     )
 
 
@@ -81,16 +140,9 @@ def read_lines(spark: SparkSession, folder: str, name_like: str = "%") -> DataFr
     A large file is read in blocks by many tasks. Each counts its own lines, and one row per block
     is enough to turn those counts into line numbers and to find the header.
     """
-    scanned = measured(
-        _scan(spark, folder)
-        .where(F.col("file_name").like(name_like))
-        .selectExpr(
-            *_FILE,
-            *_BLOCK,
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-            "monotonically_increasing_id() AS row_no",
-        )
-    )
+    is_laid_out = is_stored(spark, join_path(folder, _LAID_OUT_NAMES))
+    scan = _scan_laid_out if is_laid_out else _scan_ordinary
+    scanned = measured(scan(spark, folder, name_like))
     in_file = "PARTITION BY path"
     blocks = (
         aggregate(
