@@ -177,8 +177,11 @@ def modelled_brackets(slots: DataFrame, seedings: DataFrame, chances: DataFrame)
     """Each tournament's bracket, as one model's `model_wp` per `pair_id` decides it."""
     brackets, modelled = _set_up(slots, seedings, None, chances.select("pair_id", "model_wp"))
 
+    # A slot that lacks a team gets a key of its own, or all such slots would meet in one task.
+    lookup = F.coalesce(pair_id(), F.concat_ws(" ", F.lit("open"), *TOURNAMENT, "slot"))
+
     def by_model(games: DataFrame) -> DataFrame:
-        scored = games.withColumn("pair_id", pair_id()).join(modelled, "pair_id", "left")
+        scored = games.withColumn("pair_id", lookup).join(modelled, "pair_id", "left")
         return scored.withColumn("winner_id", favourite("model_wp"))
 
     return play(brackets, by_model).selectExpr(*_SLOT, "model_wp", "winner_id")

@@ -63,9 +63,22 @@ def patch_games(games: DataFrame, accepted: DataFrame) -> DataFrame:
     return fill_from(games, _last_delivered(accepted, key), key)
 
 
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """The latest report of each game in the results feed.
+
+    Few games have several. They are found from the ids alone, so that while they are few enough
+    for Spark to broadcast, only their own reports are shuffled.
+    """
+    counts = reports.groupBy("game_id").count()
+    repeated = measured(counts.where("count > 1").select("game_id"))
+    single = reports.join(repeated, "game_id", "left_anti")
+    several = reports.join(repeated, "game_id", "left_semi")
+    return single.unionByName(latest_per_key(several, ["game_id"], ["received_at"]))
+
+
 def current_games(reports: DataFrame) -> DataFrame:
     """Each game of the results feed once, as its latest report tells it."""
-    return latest_per_key(reports, ["game_id"], ["received_at"]).drop("received_at")
+    return latest_reports(reports).drop("received_at")
 
 
 def delivered_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
