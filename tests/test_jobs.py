@@ -2,15 +2,18 @@
 
 import csv
 import logging
+from collections import defaultdict
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
 from tests.support import assert_rows, game, rows_of, table
 from tipoff.core.storage import load_table
-from tipoff.forest import ForestSettings
+from tipoff.forest import ForestSettings, TrainingSample
+from tipoff.operators import matrices
 from tipoff.operators.features import team_features
-from tipoff.plans import brackets, model, prepare, publish, season
+from tipoff.plans import brackets, model, prepare, publish, reports, season
 from tipoff.plans.feature_store import FeatureStore
 from tipoff.queries import features
 from tipoff.sources.tables import SourceTables
@@ -69,6 +72,104 @@ def test_the_models_brackets_follow_its_chances(spark, ten_leagues, season_run):
     assert len(favourite_won) > 100 and sum(favourite_won) / len(favourite_won) > 0.7
 
 
+def test_the_winners_are_named_and_follow_the_seeds(spark, ten_leagues, season_run):
+    names = dict(SourceTables(spark, ten_leagues).teams.select("team_id", "team_name").collect())
+    winners = load_table(spark, str(season_run / "model_winners"))
+    for row in winners.collect():
+        lower, higher = names.get(row.lower_id), names.get(row.higher_id)
+        winner = None if row.model_wp in (None, 0.5) else lower if row.model_wp > 0.5 else higher
+        assert (row.team_name_lower, row.team_name_higher, row.winner) == (lower, higher, winner)
+    seeded = winners.join(features.scoring_matrix(spark, ten_leagues), "pair_id")
+    assert seeded.selectExpr("corr(model_wp, seed_num_higher - seed_num_lower)").first()[0] > 0.6
+
+
+def test_the_best_setting_is_refitted_on_training_and_holdout_seasons(spark, one_league, tmp_path):
+    prepare.prepare_model_inputs(spark, one_league, str(tmp_path))
+    winners = model.train_tune_publish(spark, one_league, str(tmp_path), 2018, GRID)
+    training = features.training_matrix(spark, one_league)
+    sample = TrainingSample.of(training, matrices.feature_names(training), matrices.LABEL)
+    expected = sample.grow(GRID[1]).score(features.scoring_matrix(spark, one_league), ["pair_id"])
+    assert rows_of(winners.select("pair_id", "model_wp")) == rows_of(expected)
+
+
+@pytest.fixture
+def without_fitting(spark, ten_leagues, season_run, monkeypatch):
+    """The arguments of a job on the finished chain, during which the model job must not run."""
+    monkeypatch.delattr(model, "train_tune_publish")
+    return spark, ten_leagues, str(season_run), 2018, 2022
+
+
+def test_the_report_shows_the_models_brackets(spark, ten_leagues, season_run, without_fitting):
+    tables = SourceTables(spark, ten_leagues)
+    names = dict(tables.teams.select("team_id", "team_name").collect())
+    played = load_table(spark, str(season_run / "model_brackets"))
+    slots = played.join(tables.tourney_slots, ["league_id", "season", "slot"]).collect()
+    finals = {row.league_id: row for row in sorted(slots, key=lambda row: row.round)}
+    rounds = defaultdict(list)
+    for row, side in product(slots, ["strong", "weak"]):
+        code, team, final = row[f"{side}_seed"], row[f"{side}_team_id"], finals[row.league_id]
+        region = row.slot[2] if 1 <= row.round <= final.round - 2 else None
+        number, overall = {"Y": 1, "Z": 2, "W": 3, "X": 4}.get(region), None
+        if row.round == 1 and number and code[1:3].isdigit():
+            seed = int(code[1:3])
+            overall = 4 * seed - (4 - number if seed % 2 else number - 1)
+        is_champion = row is final and team is not None and team == row.winner_id
+        rounds[row.league_id, row.round].append(
+            (overall or 1000, row.slot, f"{side.title()}Seed", code, region, number, overall, team)
+            + (names.get(team), row.model_wp, row.winner_id, names.get(row.winner_id), is_champion)
+        )
+    expected = [
+        (league, *side[1:4], number, position, *side[4:])
+        for (league, number), sides in rounds.items()
+        for position, side in enumerate(sorted(sides), 1)
+    ]
+
+    west = reports.model_bracket_report(*without_fitting, region="W")
+    assert_rows(west, [row for row in expected if row[6] == "W"])
+    assert_rows(load_table(spark, str(season_run / "model_report")), expected)
+    assert any(row[-1] for row in expected)
+    assert_rows(
+        load_table(spark, str(season_run / "model_champions")).select("league_id", "champion_name"),
+        [(league, final.winner_name) for league, final in finals.items()],
+    )
+    assert load_table(spark, str(season_run / "model_edges")).count() == len(expected)
+
+
+def test_the_stored_model_answers_questions(spark, ten_leagues, season_run, without_fitting):
+    tables = SourceTables(spark, ten_leagues)
+    leagues = dict(tables.submissions.select("submission_id", "league_id").collect())
+    names = dict(tables.teams.select("team_id", "team_name").collect())
+    winners = load_table(spark, str(season_run / "model_winners"))
+    by_names, expected = defaultdict(list), []
+    for row in winners.join(tables.candidate_pairs, "pair_id").collect():
+        answer = row.pair_id, row.model_wp, row.winner_id, row.winner
+        by_names[row.league_id, row.team_name_lower, row.team_name_higher].append(answer)
+    for number, submission, *teams in tables.matchup_requests.collect():
+        league = leagues.get(submission)
+        for pair in product(set(teams) - {None}, repeat=2):
+            expected += [("matchup", number, league, *answer) for answer in by_names[league, *pair]]
+
+    played = load_table(spark, str(season_run / "model_brackets"))
+    slots = played.join(tables.tourney_slots, ["league_id", "season", "slot"]).collect()
+    decided = {(row.league_id, row.slot): (row.model_wp, row.winner_id) for row in slots}
+    holders = {
+        (row.league_id, row[f"{side}_seed"]): (None, row[f"{side}_team_id"])
+        for row, side in product(slots, ["strong", "weak"])
+    }
+    for number, submission, pattern, region, suffix in tables.slot_requests.collect():
+        league, known = leagues.get(submission), decided if suffix is None else holders
+        code = pattern if suffix is None else f"_{suffix}"
+        if code and "_" in code:
+            code = None if region is None else code.replace("_", region, 1)
+        chance, team = known.get((league, code), (None, None))
+        name = names.get(team)
+        label = name and name.replace("'", "", 1).replace(" ", "").replace("&", "")
+        expected.append(("slot", number, league, code, chance, team, label))
+
+    assert {row[0] for row in expected if row[-1]} == {"matchup", "slot"}
+    assert_rows(reports.answer_model_questions(*without_fitting), expected)
+
+
 def test_a_restart_reuses_finished_stages_and_redoes_the_rest(
     spark, one_league, tmp_path, monkeypatch, caplog
 ):
@@ -152,11 +253,17 @@ def test_publishing_again_replaces_files_and_lists_refusals(spark, one_league, m
     assert not publish.publish_submissions(spark, one_league, str(tmp_path)).isEmpty()
     publish.publish_submissions(spark, messy, str(tmp_path))
 
-    [folder] = (tmp_path / "published").glob("submission_id=*")
-    header, *lines = csv_rows(folder)
-    assert (folder.name, header) == ("submission_id=50", ["ID", "Pred"])
-    assert "NA" in {chance for _, chance in lines}
-    refused = load_table(spark, str(tmp_path / "refused")).where("submission_id >= 50")
+    folders = (tmp_path / "published").glob("submission_id=*")
+    published = {int(folder.name.split("=")[1]): csv_rows(folder) for folder in folders}
+    refused = load_table(spark, str(tmp_path / "refused"))
+    accounted_for = [*published, *{row.submission_id for row in refused.collect()}]
+    everyone = SourceTables(spark, messy).submissions.collect()
+    assert sorted(accounted_for) == sorted(row.submission_id for row in everyone)
+
+    header, *lines = published.pop(50)
+    assert header == ["ID", "Pred"] and "NA" in {chance for _, chance in lines}
+    assert published and all(rows == [header] for rows in published.values())
+    refused = refused.where("submission_id >= 50")
     expected = [(51, "header"), (53, "row_count"), (53, "missing_ids")]
     assert_rows(refused.select("submission_id", "problem"), expected)
 

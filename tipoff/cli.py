@@ -5,18 +5,39 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.plans import brackets, deliveries, live, model, prepare, publish, season
+from tipoff.plans import (
+    brackets,
+    deliveries,
+    live,
+    model,
+    prepare,
+    publish,
+    reports,
+    screening,
+    season,
+)
 from tipoff.queries import all_queries
+from tipoff.queries.reports import explore_sources
 from tipoff.session import build_session
 
+
+def _explore(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Preview, profile and check the source tables, and store the findings as one report."""
+    return explore_sources(spark, source, output)
+
+
 JOBS = {
     "load-csv": deliveries.load_csv_folder,
     "ingest": deliveries.ingest_game_files,
+    "explore": _explore,
+    "screen": screening.screen_box_scores,
     "prepare": prepare.prepare_model_inputs,
     "model": model.train_tune_publish,
     "season": season.game_logs_to_brackets,
+    "report": reports.model_bracket_report,
+    "ask": reports.answer_model_questions,
     "publish": publish.publish_submissions,
     "brackets": brackets.predict_brackets,
     "follow": live.follow,
@@ -28,6 +49,7 @@ _ARGUMENT_HELP = {
     "output": "folder for everything the job stores",
     "cutoff": "last season to train on; later ones are held out",
     "season": "season whose brackets are predicted",
+    "region": "show only this region of each bracket, such as W",
     "table": f"one of: {', '.join(live.LIVE_TABLES)}",
 }
 
@@ -37,14 +59,14 @@ def _summary(function: Callable) -> str:
 
 
 def _add_job(commands, name: str, job: Callable) -> None:
-    """Make each required parameter of the job, other than the session, an option."""
+    """Make an option of each parameter of the job that has a help text."""
     command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        if parameter.default is parameter.empty:
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.name in _ARGUMENT_HELP:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=parameter.annotation,
-                required=True,
+                type=int if parameter.annotation is int else str,
+                required=parameter.default is parameter.empty,
                 help=_ARGUMENT_HELP[parameter.name],
             )
 

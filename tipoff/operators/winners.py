@@ -12,7 +12,7 @@ from tipoff.operators.lookups import join_both_teams
 
 FORECAST_KEY = ["submission_id", "pair_id"]
 
-_NAMED_MATCHUP = ["submission_id", "team_name_lower", "team_name_higher"]
+_NAMES = ["team_name_lower", "team_name_higher"]
 
 
 def standing_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def in_both_orders(winners: DataFrame) -> DataFrame:
     )
 
 
-def _asked_matchups(requests: DataFrame) -> DataFrame:
+def _asked_matchups(requests: DataFrame, owner: str) -> DataFrame:
     """The up to four name pairs that a question matches, so that it needs only an equi-join.
 
     A name paired with itself finds two teams that share it.
@@ -75,21 +75,26 @@ def _asked_matchups(requests: DataFrame) -> DataFrame:
         for lower in ("team_a", "team_b")
         for higher in ("team_a", "team_b")
     )
-    return requests.selectExpr(
-        "request_id", "submission_id", f"inline(array_distinct(array({name_pairs})))"
-    )
+    return requests.selectExpr("request_id", owner, f"inline(array_distinct(array({name_pairs})))")
+
 
+def answer_matchup_requests(
+    requests: DataFrame, winners: DataFrame, owner: str = "submission_id"
+) -> DataFrame:
+    """Each `request_id` with the rows of `winners` for the two teams that it names, in any order.
 
-def answer_matchup_requests(requests: DataFrame, winners: DataFrame) -> DataFrame:
-    """The predicted winner for each question that names two teams, in either order."""
-    answers = _asked_matchups(requests).join(winners, _NAMED_MATCHUP)
-    return answers.selectExpr("request_id", "pair_id", "winner_id", "winner")
+    The column `owner`, which both tables have, says whose predictions are asked about.
+    """
+    answers = _asked_matchups(requests, owner).join(winners, [owner, *_NAMES])
+    return answers.selectExpr("request_id", *winners.columns)
 
 
-def requested_matchups(requests: DataFrame, winners: DataFrame) -> DataFrame:
+def requested_matchups(
+    requests: DataFrame, winners: DataFrame, owner: str = "submission_id"
+) -> DataFrame:
     """The rows of `winners` that someone asked about, with the number of questions `n_requests`."""
-    asked = aggregate(_asked_matchups(requests), _NAMED_MATCHUP, "count(1) AS n_requests")
-    matches = winners.join(splittable(asked), _NAMED_MATCHUP)
+    asked = aggregate(_asked_matchups(requests, owner), [owner, *_NAMES], "count(1) AS n_requests")
+    matches = winners.join(splittable(asked), [owner, *_NAMES])
     return matches.selectExpr(*winners.columns, "n_requests")
 
 

@@ -21,6 +21,7 @@ TOPICS = (
     "brackets",
     "deliveries",
     "streams",
+    "reports",
 )
 
 

@@ -72,7 +72,8 @@ def bracket_edges(spark: SparkSession, folder: str) -> DataFrame:
 def slot_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to the questions about who wins a slot or who holds a seeded position."""
     tables = SourceTables(spark, folder)
-    return bracket_views.answer_slot_requests(tables.slot_requests, _sides(tables))
+    answers = bracket_views.answer_slot_requests(tables.slot_requests, _sides(tables))
+    return answers.select("request_id", "code", "team_id", "label")
 
 
 def actual_brackets(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,8 @@ def symmetric_winners(spark: SparkSession, folder: str) -> DataFrame:
 def who_wins(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to the questions about who wins between two named teams."""
     tables = SourceTables(spark, folder)
-    return winners.answer_matchup_requests(tables.matchup_requests, _winners(tables))
+    answers = winners.answer_matchup_requests(tables.matchup_requests, _winners(tables))
+    return answers.select("request_id", "pair_id", "winner_id", "winner")
 
 
 def matchup_rows(spark: SparkSession, folder: str) -> DataFrame:
