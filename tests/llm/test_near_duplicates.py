@@ -19,6 +19,7 @@ from tests.llm.corpus import (
 from tests.support import assert_rows
 from tipoff.core.workspace import Workspace
 from tipoff.llm import jaccard_join
+from tipoff.llm.blocks import TaskSizes
 from tipoff.llm.components import connected_components
 from tipoff.llm.embedding_dedup import near_duplicate_vectors
 from tipoff.llm.jaccard_join import JaccardSettings, near_duplicate_groups, similar_pairs
@@ -72,7 +73,7 @@ def test_groups_and_pairs_equal_brute_force_when_families_span_many_cells(spark,
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     sets = {doc_id: shingles_of(text, size) for doc_id, text in rows}
     docs = documents(spark, rows)
-    tiny = JaccardSettings(size, percent, cell_shingles=500, block_bytes=3000, shard_counters=9000)
+    tiny = JaccardSettings(size, percent, cell_shingles=500, sizes=TaskSizes(3000, 2000, 4))
 
     components = smallest_in_reach(sets, jaccard_links(sets, percent))
     expected = [(doc_id, len(own), components[doc_id]) for doc_id, own in sets.items()]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, random_words, removed_places, words_of
 from tests.support import assert_rows, executed_plan
 from tipoff.llm import queries
-from tipoff.llm.count_min import Blocks, CountMin
+from tipoff.llm.blocks import Blocks, TaskSizes
+from tipoff.llm.count_min import CountMin
 from tipoff.llm.parts import Parts
 from tipoff.llm.substring_dedup import remove_repeated_passages
 
@@ -21,12 +22,14 @@ def word_hashes(block: pa.Table) -> np.ndarray:
     return words.fingerprints()[words.ids, 0]
 
 
-@pytest.mark.parametrize("width, least_exact", [(50, 0.0), (100_000, 0.99)])
-def test_merged_sketches_never_count_too_low(spark, width, least_exact):
+@pytest.mark.parametrize(
+    "width, fan_out, least_exact", [(50, 99, 0.0), (100_000, 99, 0.99), (100_000, 3, 0.99)]
+)
+def test_merged_sketches_never_count_too_low(spark, width, fan_out, least_exact):
     rng = random.Random(5)
     texts = [" ".join(["hot"] * 9 + random_words(rng, 30, 4000)) for _ in range(100)]
     blocks = Blocks(documents(spark, enumerate(texts)), block_bytes=1000)
-    sketch = CountMin(width, depth=3, ceiling=500, shard_counters=width // 2)
+    sketch = CountMin(width, depth=3, ceiling=500, sizes=TaskSizes(1000, width // 25, fan_out))
 
     def look_up(block: pa.Table, replies: pa.Table) -> pa.Table:
         words = " ".join(block["text"].to_pylist()).split()
@@ -51,7 +54,7 @@ def test_against_brute_force_over_many_blocks_and_shards(spark, size, variety):
         texts.append("".join(word + rng.choice([" ", "\n", " \t "]) for word in words))
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     rows += rows[-5:]
-    cleaned = remove_repeated_passages(documents(spark, rows), size, 2000, shard_counters=20_000)
+    cleaned = remove_repeated_passages(documents(spark, rows), size, TaskSizes(2000, 5000, 8))
 
     found = sorted(
         (r.doc_id, r.n_words, r.n_removed, [n for span in r.removed_spans for n in range(*span)])

@@ -5,11 +5,14 @@ corpus and cannot be broadcast. Instead, each block of documents sketches its ow
 as the counters that it touches. Ranges of counters, the shards, add those sketches up and send
 each block the merged values of its own counters. That moves about two bytes per counter, and an
 item that is in every document still only once per block.
+
+A very large corpus has so many shards that a block would send each only a few bytes. Teams of
+blocks then first merge their sketches over wider ranges, and go on like single blocks. Each such
+relay multiplies the reach by the fan-out, from some 70 GB of text without one to 140 TB with one.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -17,88 +20,70 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tipoff.core.parallel import core_count, spread_by
-from tipoff.llm.columns import readable
+from tipoff.llm.blocks import DEFAULT_SIZES, Blocks, TaskSizes, grouped
 from tipoff.llm.parts import mixed, tallied
 
-# A task needs about 30 times a block's bytes, and 2 bytes for each counter of a shard. Blocks and
-# shards exchange a row per pair, so raise both on a corpus of many terabytes.
-BLOCK_BYTES = 4 << 20
-SHARD_COUNTERS = 1 << 24
-
-
-class Blocks:
-    """Documents dealt into blocks of about equal size, by a hash of their id and text.
-
-    A block has the same rows however often Spark computes it, and one query shuffles the texts
-    only once for all its passes. Tasks get the columns `block`, `doc_id`, `text` and `carry`.
-    """
-
-    def __init__(self, docs: DataFrame, block_bytes: int, carry: tuple[str, ...] = ()):
-        self.n_bytes = docs.agg(F.sum(F.octet_length(readable("text")) + 8)).first()[0] or 1
-        count = max(math.ceil(self.n_bytes / block_bytes), 2 * core_count(docs.sparkSession))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        self._rows = spread_by(
-            docs.select(
-                block.alias("block"),
-                F.col("doc_id").cast("bigint"),
-                readable("text").alias("text"),
-                *carry,
-            ),
-            "block",
-        )
+_SKETCHES = "block bigint, shard bigint, gaps binary, counts binary"
+_REPLIES = "block bigint, shard bigint, counts binary"
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress natural numbers, at their smallest width and with bytes of equal rank together."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+
 
-    def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """The rows that `function` makes of each block."""
-        return self._rows.groupBy("block").applyInArrow(function, schema)
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(list(planes), axis=1).view(f"u{packed[0]}").reshape(-1)
 
-    def apply_with(
-        self, replies: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """The rows that `function` makes of each block and the `replies` addressed to it."""
-        addressed = spread_by(replies, "block").groupBy("block")
-        return self._rows.groupBy("block").cogroup(addressed).applyInArrow(function, schema)
 
+def _places_in(sketches: pa.Table) -> list[np.ndarray]:
+    """The counters of each row, counted from the start of its shard."""
+    return [_unpack(gaps).cumsum(dtype=np.int64) for gaps in sketches["gaps"].to_pylist()]
 
-def per_shard(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """The rows that `function` makes of what all blocks sent to one `shard`."""
-    return spread_by(rows, "shard").groupBy("shard").applyInArrow(function, schema)
 
+def _counts_in(rows: pa.Table) -> list[np.ndarray]:
+    return list(map(_unpack, rows["counts"].to_pylist()))
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress small integers, with the bytes of equal rank next to each other."""
-    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
 
+def _replies_to(sketches: pa.Table, counts) -> pa.Table:
+    return sketches.select(["block", "shard"]).append_column("counts", [list(map(_pack, counts))])
 
-def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    """The reverse of `pack`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).reshape(-1)
+
+def _hand_down(sketches: pa.Table, replies: pa.Table) -> pa.Table:
+    """Answer the members of a team from the replies that the team got."""
+    touched = _places_in(sketches)
+    pooled = tallied(np.concatenate(touched))[0]
+    counts = np.concatenate(_counts_in(replies.sort_by("finer_shard")))
+    return _replies_to(sketches, (counts[np.searchsorted(pooled, places)] for places in touched))
 
 
-@dataclass(frozen=True)
 class CountMin:
     """`depth` rows of `width` counters, which stop at `ceiling`. Items are 64-bit hashes."""
 
-    width: int
-    depth: int
-    ceiling: int = np.iinfo(np.uint16).max
-    shard_counters: int = SHARD_COUNTERS
+    def __init__(
+        self, width: int, depth: int, ceiling: int = 2**16 - 1, sizes: TaskSizes = DEFAULT_SIZES
+    ):
+        self.width, self.depth, self.ceiling = width, depth, ceiling
+        in_one_level = math.ceil(depth * width / sizes.fan_out)
+        self._shard_size = min(max(in_one_level, sizes.shard_counters), 4 * sizes.shard_counters)
+        self.n_shards = math.ceil(depth * width / self._shard_size)
+        self._n_relays = 0
+        while sizes.fan_out ** (self._n_relays + 1) < self.n_shards:
+            self._n_relays += 1
+        self._team_size = math.ceil(self.n_shards ** (1 / (self._n_relays + 1)))
 
     def merged(self, blocks: Blocks, items_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the items of all blocks. Returns the replies that `estimates` reads."""
 
         def sketch(block: pa.Table) -> pa.Table:
-            return self._sketch(block["block"][0], items_of(block))
-
-        def merge(sketches: pa.Table) -> pa.Table:
-            return self._merge(sketches)
+            counted = tallied(self._counters_of(items_of(block)))
+            return self._sketch(block["block"][0], *counted, self._n_relays)
 
-        sketches = blocks.apply(sketch, "block bigint, shard bigint, gaps binary, counts binary")
-        return per_shard(sketches, merge, "block bigint, shard bigint, counts binary")
+        return self._replies(blocks.apply(sketch, _SKETCHES), self._n_relays)
 
     def estimates(self, items: np.ndarray, replies: pa.Table) -> np.ndarray:
         """How often each of a block's items occurs in the corpus: never too low, up to `ceiling`.
@@ -108,8 +93,7 @@ class CountMin:
         if len(items) == 0:
             return np.zeros(0, np.uint16)
         counters = self._counters_of(items)
-        packed = replies.sort_by("shard")["counts"].to_pylist()
-        values = np.concatenate([unpack(counts, np.uint16) for counts in packed])
+        values = np.concatenate(_counts_in(replies.sort_by("shard")), dtype=np.uint16)
         above_one = values > 1
         places = pc.index_in(counters, pa.array(tallied(counters)[0][above_one]))
         found = pa.array(values[above_one]).take(places).fill_null(1).to_numpy()
@@ -120,30 +104,49 @@ class CountMin:
         rows = [(mixed(items, row) >> 8) % width + row * width for row in range(self.depth)]
         return np.concatenate(rows).view(np.int64)
 
-    def _sketch(self, block: pa.Scalar, items: np.ndarray) -> pa.Table:
-        """A block's sketch, a row per shard: the gaps between its counters, and their counts."""
-        counters, counts = tallied(self._counters_of(items))
-        counts = np.minimum(counts, self.ceiling).astype(np.uint16)
-        shards, places = np.divmod(counters, self.shard_counters)
+    def _span(self, n_relays: int) -> int:
+        """The counters in a shard of a sketch that has so many relays ahead of it."""
+        return self._shard_size * self._team_size**n_relays
+
+    def _sketch(
+        self, sender: pa.Scalar, counters: np.ndarray, counts: np.ndarray, n_relays: int
+    ) -> pa.Table:
+        """A sparse sketch, a row per shard: the gaps between its counters, and their counts."""
+        counts = np.minimum(counts, self.ceiling)
+        shards, places = np.divmod(counters, self._span(n_relays))
         starts = np.flatnonzero(np.diff(shards, prepend=-1))
         runs = [slice(*bounds) for bounds in pairwise([*starts, len(counters)])]
-        gaps = [pack(np.diff(places[run], prepend=0).astype(np.uint32)) for run in runs]
+        gaps = [_pack(np.diff(places[run], prepend=0)) for run in runs]
         return pa.table(
             {
-                "block": pa.repeat(block, len(runs)),
+                "block": pa.repeat(sender, len(runs)),
                 "shard": shards[starts],
                 "gaps": pa.array(gaps, pa.binary()),
-                "counts": pa.array([pack(counts[run]) for run in runs], pa.binary()),
+                "counts": pa.array([_pack(counts[run]) for run in runs], pa.binary()),
             }
         )
 
-    def _merge(self, sketches: pa.Table) -> pa.Table:
-        shard = np.zeros(min(self.shard_counters, self.depth * self.width), np.uint16)
-        touched = [
-            unpack(gaps, np.uint32).cumsum(dtype=np.uint32) for gaps in sketches["gaps"].to_pylist()
-        ]
-        for places, counts in zip(touched, sketches["counts"].to_pylist()):
-            sums = np.add(shard[places], unpack(counts, np.uint16), dtype=np.uint32)
-            shard[places] = np.minimum(sums, self.ceiling)
-        merged = pa.array([pack(shard[places]) for places in touched], pa.binary())
-        return sketches.select(["block", "shard"]).append_column("counts", merged)
+    def _replies(self, sketches: DataFrame, n_relays: int) -> DataFrame:
+        if n_relays == 0:
+            shards = grouped(sketches, "shard")
+            return shards.applyInArrow(lambda rows: self._add_up(rows), _REPLIES)
+
+        def pool(members: pa.Table) -> pa.Table:
+            places, numbers = np.unique(np.concatenate(_places_in(members)), return_inverse=True)
+            counts = np.bincount(numbers, np.concatenate(_counts_in(members))).astype(np.int64)
+            first = members["shard"][0].as_py() * self._span(n_relays)
+            return self._sketch(members["team"][0], first + places, counts, n_relays - 1)
+
+        size = self._team_size
+        teams = grouped(sketches.selectExpr("*", f"block div {size} AS team"), "team", "shard")
+        replies = self._replies(teams.applyInArrow(pool, _SKETCHES), n_relays - 1).selectExpr(
+            "block AS team", f"shard div {size} AS shard", "shard AS finer_shard", "counts"
+        )
+        return teams.cogroup(grouped(replies, "team", "shard")).applyInArrow(_hand_down, _REPLIES)
+
+    def _add_up(self, sketches: pa.Table) -> pa.Table:
+        shard = np.zeros(min(self._shard_size, self.depth * self.width), np.uint16)
+        touched = _places_in(sketches)
+        for places, counts in zip(touched, _counts_in(sketches)):
+            shard[places] = np.minimum(np.add(shard[places], counts, dtype=np.uint32), self.ceiling)
+        return _replies_to(sketches, (shard[places] for places in touched))

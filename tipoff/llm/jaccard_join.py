@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tipoff.core.parallel import spread_by
 from tipoff.core.relational import aggregate, splittable
 from tipoff.core.workspace import Workspace
+from tipoff.llm.blocks import DEFAULT_SIZES, TaskSizes
 from tipoff.llm.components import LocalGroups, connected_components
-from tipoff.llm.count_min import BLOCK_BYTES, SHARD_COUNTERS
 from tipoff.llm.set_trie import SetTrie
 from tipoff.llm.shingle_sets import ordered_shingle_sets
 
@@ -40,8 +40,7 @@ class JaccardSettings:
     shingle_words: int = 5
     percent: int = 80
     cell_shingles: int = 1 << 18
-    block_bytes: int = BLOCK_BYTES
-    shard_counters: int = SHARD_COUNTERS
+    sizes: TaskSizes = DEFAULT_SIZES
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -112,13 +111,7 @@ class _Index:
     def __init__(self, docs: DataFrame, settings: JaccardSettings, workspace: Workspace):
         self.settings = settings
         self.sets = workspace.store(
-            ordered_shingle_sets(
-                docs,
-                settings.shingle_words,
-                settings.percent,
-                settings.block_bytes,
-                settings.shard_counters,
-            )
+            ordered_shingle_sets(docs, settings.shingle_words, settings.percent, settings.sizes)
         )
         self._linkable = self.sets.where("digest IS NOT NULL")
         self._homes = workspace.store(self._assign_cells())

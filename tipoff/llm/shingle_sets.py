@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tipoff.llm.count_min import Blocks, CountMin
+from tipoff.llm.blocks import Blocks, TaskSizes
+from tipoff.llm.count_min import CountMin
 from tipoff.llm.parts import Parts, offsets_of, window_hashes, window_starts
 
 _SETS = pa.schema(
@@ -80,7 +81,7 @@ def _ordered_sets(
 
 
 def ordered_shingle_sets(
-    docs: DataFrame, shingle_words: int, percent: int, block_bytes: int, shard_counters: int
+    docs: DataFrame, shingle_words: int, percent: int, sizes: TaskSizes
 ) -> DataFrame:
     """`doc_id` and `n_shingles` of each row and, only where it can have a partner:
 
@@ -92,8 +93,8 @@ def ordered_shingle_sets(
     Frequencies come from a count-min sketch. It never takes a shared shingle for a unique one,
     and its errors change only the order, which no result depends on.
     """
-    blocks = Blocks(docs, block_bytes)
-    sketch = CountMin(blocks.n_bytes, depth=1, shard_counters=shard_counters)
+    blocks = Blocks(docs, sizes.block_bytes)
+    sketch = CountMin(blocks.n_bytes, depth=1, sizes=sizes)
 
     def put_in_order(block: pa.Table, replies: pa.Table) -> pa.Table:
         hashes, offsets = _shingles(block, shingle_words)

@@ -6,16 +6,15 @@ sketch never counts too low, so no repeat is lost. Blocks send each distinct win
 keeps a passage that stands in every document from crowding any task.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tipoff.llm.blocks import DEFAULT_SIZES, Blocks, TaskSizes, grouped
 from tipoff.llm.columns import columns_except, named
-from tipoff.llm.count_min import BLOCK_BYTES, SHARD_COUNTERS, Blocks, CountMin, per_shard
+from tipoff.llm.count_min import CountMin
 from tipoff.llm.parts import (
     Parts,
     covered_by,
@@ -34,6 +33,7 @@ _SUSPECTS = """
     block bigint, shard bigint,
     windows array<int>, doc_ids array<bigint>, fingerprints array<bigint>
 """
+_PRECEDED = "block bigint, windows array<int>"
 _REMOVAL = """
     doc_id bigint, text string, n_words bigint, n_removed bigint,
     removed_spans array<struct<start: bigint, stop: bigint>>
@@ -62,12 +62,12 @@ class _Windows:
         return self.docs["doc_id"].fill_null(_AFTER_ALL_IDS).to_numpy()[self.owners[self.starts]]
 
 
-def _suspects(windows: _Windows, sketch: CountMin, replies: pa.Table, n_shards: int) -> pa.Table:
+def _suspects(windows: _Windows, sketch: CountMin, replies: pa.Table) -> pa.Table:
     """The block's first occurrence of each window that may be repeated, in one row per shard."""
     halves = windows.half_fingerprints(0), windows.half_fingerprints(1)
     numbers = np.flatnonzero(sketch.estimates(halves[0], replies) > 1)
     numbers = numbers[first_places(number_rows(np.column_stack([h[numbers] for h in halves])))]
-    shards = (halves[1][numbers] >> 8).astype(np.int64) % n_shards
+    shards = (halves[1][numbers] >> 8).astype(np.int64) % sketch.n_shards
     numbers = numbers[np.argsort(shards, kind="stable")]
     used, sizes = tallied(shards)
     offsets = offsets_of(sizes)
@@ -136,10 +136,7 @@ def _without_words(texts: pa.Array, removed: np.ndarray) -> pa.Array:
 
 
 def remove_repeated_passages(
-    docs: DataFrame,
-    window_words: int = 13,
-    block_bytes: int = BLOCK_BYTES,
-    shard_counters: int = SHARD_COUNTERS,
+    docs: DataFrame, window_words: int = 13, sizes: TaskSizes = DEFAULT_SIZES
 ) -> DataFrame:
     """Remove from `text` every word in a window that a document of smaller `doc_id` also holds.
 
@@ -159,16 +156,15 @@ def remove_repeated_passages(
     packed = docs.select(
         "doc_id", "text", F.struct(*columns_except(docs, ["text", *added]), has_text).alias("row")
     )
-    blocks = Blocks(packed, block_bytes, carry=("row",))
+    blocks = Blocks(packed, sizes.block_bytes, carry=("row",))
     # A counter per byte in each row leaves about 2% of the windows of prose falsely suspect.
-    sketch = CountMin(blocks.n_bytes, depth=2, ceiling=2, shard_counters=shard_counters)
-    n_shards = math.ceil(2 * blocks.n_bytes / shard_counters)
+    sketch = CountMin(blocks.n_bytes, depth=2, ceiling=2, sizes=sizes)
 
     def hashes(block: pa.Table) -> np.ndarray:
         return _Windows(block, window_words).half_fingerprints(0)
 
     def find_suspects(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _suspects(_Windows(block, window_words), sketch, replies, n_shards)
+        return _suspects(_Windows(block, window_words), sketch, replies)
 
     def remove(block: pa.Table, preceded: pa.Table) -> pa.Table:
         windows = _Windows(block, window_words)
@@ -185,7 +181,7 @@ def remove_repeated_passages(
         )
 
     suspects = blocks.apply_with(sketch.merged(blocks, hashes), find_suspects, _SUSPECTS)
-    preceded = per_shard(suspects, _preceded, "block bigint, windows array<int>")
+    preceded = grouped(suspects, "shard").applyInArrow(_preceded, _PRECEDED)
     cleaned = blocks.apply_with(preceded, remove, StructType([*removal, packed.schema["row"]]))
     row = F.col("row")
     restored = [
