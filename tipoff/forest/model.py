@@ -1,6 +1,7 @@
 """One forest in Spark ML: fitting it on all rows, scoring with it, explaining it and storing it."""
 
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -15,13 +16,18 @@ from pyspark.sql import functions as F
 
 from tipoff.core.files import join_path, read_note, write_note
 from tipoff.core.ordering import first_rows
-from tipoff.core.parallel import spread_by
 from tipoff.forest.points import labelled_points, with_point
 from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings
 
 _DESCRIPTION = "forest.json"
 _TREES = "spark-ml-forest"
 
+# Open nodes are worked on in groups whose statistics take this much of a task's memory.
+_STATISTICS_MB = 32
+
+# The copies of a repeated row are dealt to tasks in runs of this length.
+_RUN = 1000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -99,14 +105,19 @@ def fit_forest(
     It is a regressor, because Spark's classifier merges leaves that favour the same side and so
     loses their different chances.
     """
-    # Spark ML draws its samples by position. So the rows get places that depend only on their
-    # values, in which the copies of a much repeated row are still spread over many tasks.
+    spark = rows.sparkSession
     distinct = labelled_points(rows, features, label).groupBy("point", "won").count()
-    runs = distinct.selectExpr("*", "explode(sequence(1L, count, 1000L)) AS first")
+    n_rows = distinct.agg(F.sum("count")).first()[0]
+    if not n_rows:
+        return Forest(spark, list(features), settings, None)
+    # Every task reports on every open node, so the tasks must grow more slowly than the rows.
+    n_tasks = math.ceil(math.sqrt(n_rows) / 20)
+    # Spark ML draws its samples by position, so the rows get places that follow from their values.
     training = (
-        spread_by(runs, "point", "first")
+        distinct.selectExpr("*", f"explode(sequence(1L, count, {_RUN}L)) AS first")
+        .repartition(n_tasks, "point", "first")
         .sortWithinPartitions("point", "won")
-        .selectExpr("point", "won", "explode(sequence(first, least(first + 999, count)))")
+        .selectExpr("point", "won", f"explode(sequence(first, least(first + {_RUN - 1}, count)))")
         .select(array_to_vector(F.col("point")).alias("features"), "won")
     )
     learner = RandomForestRegressor(
@@ -117,7 +128,7 @@ def fit_forest(
         bootstrap=settings.with_replacement,
         subsamplingRate=settings.sample_fraction,
         maxDepth=settings.max_depth,
+        maxMemoryInMB=_STATISTICS_MB,
         seed=settings.seed,
     )
-    model = None if distinct.isEmpty() else learner.fit(training)
-    return Forest(rows.sparkSession, list(features), settings, model)
+    return Forest(spark, list(features), settings, learner.fit(training))
