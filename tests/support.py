@@ -129,8 +129,8 @@ def log_loss(outcomes, chances) -> float:
 def assert_matches_sql(frame, sql: str, folder: str) -> None:
     """The frame has the columns, types and rows that DuckDB computes from the folder's tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(sql)
         types = [_SPARK_TYPES[str(column_type)] for column_type in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
