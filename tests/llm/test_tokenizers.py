@@ -1,5 +1,7 @@
 """The encoder, the decoder and the token counter agree with the public tokenizer libraries."""
 
+import weakref
+
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -108,6 +110,18 @@ def test_null_ids_broken_text_and_empty_tables(spark):
     assert nothing.collect() == []
 
 
+def test_workers_keep_their_encoder_over_many_tasks(spark):
+    texts = spark.range(40, numPartitions=40).selectExpr("repeat('ab', id) AS text")
+    both_ways = PieceCodec(spark).round_trip("text")
+    for text, (ids, decoded) in texts.select("text", both_ways).collect():
+        assert (ids, decoded) == (LIBRARY.encode(text), text)
+
+
+def test_an_encoder_and_its_memos_go_as_soon_as_nothing_uses_them():
+    find_encoder = weakref.ref(PrefixTableEncoder(MODEL))
+    assert find_encoder() is None
+
+
 def test_tokenising_needs_no_shuffle(spark, one_league):
     codec = PieceCodec(spark)
     docs = queries.read_table(spark, one_league, "documents")

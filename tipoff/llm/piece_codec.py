@@ -180,3 +180,13 @@ class PieceCodec:
 
         limit_batches(self._spark)
         return F.arrow_udf(decode, "string")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and their `decoded` text, from one Python worker, not two."""
+        encoder, decoder = self._encoder, self._decoder
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoder.get().encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.get().decode(ids)], ["ids", "decoded"])
+
+        return map_texts(self._spark, text, both, "ids array<int>, decoded string")

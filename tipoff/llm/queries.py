@@ -11,6 +11,7 @@ from tipoff.core.files import join_path
 from tipoff.core.parallel import core_count
 from tipoff.core.storage import measured
 from tipoff.llm import recipe
+from tipoff.llm.columns import with_fields
 from tipoff.llm.embedding_dedup import near_duplicate_vectors
 from tipoff.llm.jaccard_join import near_duplicate_groups
 from tipoff.llm.piece_codec import PieceCodec
@@ -45,13 +46,12 @@ def _single_spaced(text: Column) -> Column:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of their decoding."""
-    codec = PieceCodec(spark)
-    encoded = _documents(spark, folder).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = with_fields(_documents(spark, folder), PieceCodec(spark).round_trip("text"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

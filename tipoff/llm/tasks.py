@@ -1,7 +1,9 @@
 """Running vectorised code inside Spark's tasks, in bounded memory."""
 
+import weakref
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from types import MethodType
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ def map_texts(
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch))
+            pa.default_memory_pool().release_unused()
 
     limit_batches(spark)
     return F.arrow_udf(in_slices, returns)(readable(text))
@@ -69,6 +72,9 @@ class Memo(dict):
     """
 
     def __init__(self, function: Callable, max_entries: int = 500_000, max_key_length: int = 64):
+        # A memo of its owner's method must not keep that owner alive once a worker has moved on.
+        if isinstance(function, MethodType):
+            function = MethodType(function.__func__, weakref.proxy(function.__self__))
         self.function, self.max_entries, self.max_key_length = function, max_entries, max_key_length
 
     def __missing__(self, key):
