@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tipoff.core.files import join_path
 from tipoff.core.storage import is_stored, load_table, save_table, scratch_folder
+from tipoff.llm.columns import with_fields
 from tipoff.llm.jaccard_join import near_duplicate_groups
 from tipoff.llm.piece_codec import PieceCodec
 from tipoff.llm.quality_rules import with_quality_verdict
@@ -62,15 +63,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, and whether they decode to its text. A null text counts as empty."""
-    codec = PieceCodec(spark)
-    encoded = docs.select(*DOCUMENT_COLUMNS, codec.encode("text").alias("token_ids"))
-    return encoded.select(
+    return with_fields(docs, PieceCodec(spark).round_trip("text")).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (codec.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
