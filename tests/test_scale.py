@@ -10,6 +10,7 @@ from tests.support import (
     assert_rows,
     executed_plan,
     game,
+    lose_the_executor,
     session_settings,
     write_tables,
 )
@@ -108,14 +109,6 @@ def test_forecasts_are_shuffled_once_for_all_rounds_and_never_sorted(
     assert_matches_sql(result, brackets_sql.RESOLVE_BRACKETS, one_league)
 
 
-def lose_the_executor(spark) -> None:
-    """Make Spark forget every shuffle file and cached block, as it does when an executor dies."""
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for number in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(number, True)
-
-
 @pytest.mark.parametrize(
     "query",
     [
