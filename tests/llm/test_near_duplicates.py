@@ -105,9 +105,9 @@ def test_a_large_family_is_connected_with_few_visits_for_each_set(spark, monkeyp
     texts = [" ".join([*base[: n % 200], f"own{n}", *base[n % 200 + 1 :]]) for n in range(3000)]
     probe = jaccard_join._Index.probe
 
-    def counting(index, visits, *arguments):
+    def counting(index, visits, *arguments, **options):
         n_visits.append(visits.count())
-        return probe(index, visits, *arguments)
+        return probe(index, visits, *arguments, **options)
 
     monkeypatch.setattr(jaccard_join._Index, "probe", counting)
     in_eighty_cells = JaccardSettings(cell_shingles=10_000)

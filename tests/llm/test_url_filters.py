@@ -99,7 +99,10 @@ def test_random_patterns_against_trying_them_all(spark):
     ]
     addresses = ["a" + jumble("../?", rng.randint(1, 14)) for _ in range(3000)]
     ranked = sorted(rules, key=precedence)
-    winners = [next((r for r in ranked if plain_regex(r.pattern).search(a)), None) for a in addresses]
+    winners = [
+        next((rule for rule in ranked if plain_regex(rule.pattern).search(address)), None)
+        for address in addresses
+    ]
     assert len(set(winners)) > 50
     judged = with_url_verdict(pages(spark, [f"x://{address}" for address in addresses]), rules)
     assert_rows(

@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.core.parallel import spread_by
 from tipoff.core.relational import aggregate, splittable
 from tipoff.core.workspace import Workspace
-from tipoff.llm.blocks import DEFAULT_SIZES, TaskSizes
+from tipoff.llm.blocks import DEFAULT_SIZES, TaskSizes, grouped
 from tipoff.llm.components import LocalGroups, connected_components
 from tipoff.llm.set_trie import SetTrie
 from tipoff.llm.shingle_sets import ordered_shingle_sets
@@ -156,24 +155,24 @@ class _Index:
         named = self._homes.select("digest", "set_id")
         return self._linkable.select("doc_id", "digest").join(named, "digest").drop("digest")
 
-    def probe(self, visits: DataFrame, task: Callable, schema: str) -> DataFrame:
-        """Run `task` on each cell and its visitors, who come in shifts of bounded size."""
+    def probe(self, visits: DataFrame, task: Callable, schema: str, every_cell: bool) -> DataFrame:
+        """Run `task` on the visited cells, or on every one. Visitors come in bounded shifts."""
         crowds = aggregate(
             visits, ["cell"], f"ceil(sum(weight) / {self.settings.cell_shingles}) AS n_shifts"
         )
         visitors = visits.join(splittable(crowds), "cell").selectExpr(
             "set_id", "cell", "pmod(xxhash64(set_id), n_shifts) AS shift", "true AS visits"
         )
-        residents = self._homes.join(crowds, "cell", "left").selectExpr(
+        residents = self._homes.join(crowds, "cell", "left" if every_cell else "inner").selectExpr(
             "set_id",
             "cell",
             "explode(sequence(0L, coalesce(n_shifts, 1) - 1)) AS shift",
             "false AS visits",
         )
         sets = self._linkable.selectExpr("doc_id AS set_id", "n_shingles", "shared")
-        rows = spread_by(residents.union(visitors).join(sets, "set_id"), "cell", "shift")
+        cells = grouped(residents.union(visitors).join(sets, "set_id"), "cell", "shift")
         percent = self.settings.percent
-        return rows.groupBy("cell", "shift").applyInArrow(lambda cell: task(cell, percent), schema)
+        return cells.applyInArrow(lambda cell: task(cell, percent), schema)
 
 
 def _visits_between_groups(crossings: DataFrame) -> DataFrame:
@@ -223,15 +222,15 @@ def near_duplicate_groups(
         index = _Index(docs, settings, workspace)
         away = index.crossings.where("cell > first_cell")
         first_visits = away.selectExpr("set_id", "weight", "first_cell AS cell").distinct()
-        links = workspace.store(index.probe(workspace.store(first_visits), _spanning_links, schema))
+        visits = workspace.store(first_visits)
+        links = workspace.store(index.probe(visits, _spanning_links, schema, every_cell=True))
 
         so_far = aggregate(links, ["set_id"], "min_by(root_id, cell) AS group_id")
-        grouped = away.join(so_far, "set_id", "left").withColumn(
-            "group_id", F.coalesce("group_id", "set_id")
-        )
-        other_visits = workspace.store(_visits_between_groups(workspace.store(grouped)))
-        if not other_visits.isEmpty():
-            links = links.union(workspace.store(index.probe(other_visits, _spanning_links, schema)))
+        group_id = F.coalesce("group_id", "set_id")
+        labelled = away.join(so_far, "set_id", "left").withColumn("group_id", group_id)
+        visits = workspace.store(_visits_between_groups(workspace.store(labelled)))
+        if not visits.isEmpty():
+            links = links.union(index.probe(visits, _spanning_links, schema, every_cell=False))
 
         components = connected_components(links.drop("cell").union(index.membership()), workspace)
         return workspace.keep(
@@ -253,6 +252,6 @@ def similar_pairs(
     with Workspace(docs.sparkSession) as workspace:
         index = _Index(docs, settings, workspace)
         visits = _visits_between_groups(index.crossings.withColumn("group_id", F.col("set_id")))
-        pairs = index.probe(workspace.store(visits), _all_links, schema)
+        pairs = index.probe(workspace.store(visits), _all_links, schema, every_cell=True)
         copies = index.membership().where("doc_id != set_id")
         return workspace.keep(pairs.where("set_id != other_set_id")), workspace.keep(copies)
