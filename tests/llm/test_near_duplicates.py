@@ -18,7 +18,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows
 from tipoff.core.workspace import Workspace
-from tipoff.llm import jaccard_join
+from tipoff.llm import embedding_dedup, jaccard_join
 from tipoff.llm.blocks import TaskSizes
 from tipoff.llm.components import connected_components
 from tipoff.llm.embedding_dedup import near_duplicate_vectors
@@ -120,16 +120,13 @@ def vectors(spark, rows, kind="float"):
     return spark.createDataFrame(rows, f"vec_id bigint, embedding array<{kind}>, label int")
 
 
-@pytest.mark.parametrize("n_dims, threshold", [(3, 0.98), (32, 0.9)])
-def test_the_range_join_equals_brute_force_across_cells_and_tiles(spark, n_dims, threshold):
-    rng = np.random.default_rng(n_dims)
-    centres = rng.normal(size=(60, n_dims))[np.maximum(rng.integers(-30, 60, 1500), 0)]
-    points = (centres + rng.normal(0, 0.33, centres.shape)).astype(np.float32)
-    points[::10] = points[1]
-    ids, labels = rng.permutation(1500), rng.integers(0, 2, 1500)
-
+def assert_equals_brute_force(spark, points, threshold):
+    rng, n_rows = np.random.default_rng(0), len(points)
+    ids, labels = rng.permutation(n_rows), rng.integers(0, 2, n_rows)
+    points = points.astype(np.float32)
     unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
-    linked = (unit @ unit.T >= threshold) & (labels[:, None] == labels) & ~np.eye(1500, dtype=bool)
+    linked = (unit @ unit.T >= threshold) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     roots = smallest_in_reach(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
     table = vectors(spark, list(zip(ids.tolist(), points.tolist(), labels.tolist())))
     n_links = dict(zip(ids.tolist(), linked.sum(axis=1).tolist()))
@@ -139,6 +136,38 @@ def test_the_range_join_equals_brute_force_across_cells_and_tiles(spark, n_dims,
     )
 
 
+@pytest.mark.parametrize("n_dims, threshold", [(3, 0.98), (32, 0.9)])
+def test_the_range_join_equals_brute_force_across_cells_and_tiles(spark, n_dims, threshold):
+    rng = np.random.default_rng(n_dims)
+    centres = rng.normal(size=(60, n_dims))[np.maximum(rng.integers(-30, 60, 1500), 0)]
+    points = centres + rng.normal(0, 0.33, centres.shape)
+    points[::10] = points[1]
+    assert_equals_brute_force(spark, points, threshold)
+
+
+def test_cores_and_the_vectors_around_them_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(8, 5))[rng.integers(0, 8, 1200)]
+    points = centres + rng.normal(size=centres.shape) * rng.uniform(0, 0.4, (1200, 1))
+    points[::7] = points[3::7][0]
+    assert_equals_brute_force(spark, points, 0.98)
+
+
+def test_a_tight_cluster_is_counted_without_comparing_its_vectors(spark, monkeypatch):
+    rng, n_tiled, tiles = np.random.default_rng(6), [], embedding_dedup._tiles
+    points = rng.normal(size=32) + rng.normal(0, 0.03, (20_000, 32))
+
+    def counting(*arguments):
+        n_tiled.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    table = vectors(spark, [(n, point, 1) for n, point in enumerate(points.tolist())])
+    groups = near_duplicate_vectors(table).groupBy("n_links", "component_id").count()
+    assert_rows(groups, [(19_999, 0, 20_000)])
+    assert n_tiled == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(alone * 2)]

@@ -5,8 +5,11 @@ of its nearest pivot. If two linked vectors live in different cells, the line be
 the boundary, so by the triangle inequality one of them is within half the radius of it. Such
 vectors are copied to the cell beyond as visitors, and then each cell is joined on its own.
 
-Equal vectors are compared once. A crowded cell is cut into tiles of bounded size, and a tile
-reports one count and one link for each vector, never the pairs.
+Equal vectors are compared once. Vectors within half the radius of their pivot, the cell's *core*,
+all link with each other, so they are only counted, and compared with just the others that come
+within the radius of the core. A tight cluster of near copies thus costs in proportion to its size.
+What is still crowded is cut into tiles of bounded size, and a tile reports one count and one link
+for each vector, never the pairs.
 """
 
 import math
@@ -16,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.core.parallel import spread_by
 from tipoff.core.relational import aggregate, splittable
 from tipoff.core.workspace import Workspace
+from tipoff.llm.blocks import grouped
 from tipoff.llm.components import LocalGroups, connected_components
+from tipoff.llm.parts import lists_of, offsets_of
 from tipoff.llm.tasks import limit_batches
 
-# Added to every boundary, so that rounding can cause a needless copy but never a missed one.
-_SLACK = 1e-7
+# Allowed at every boundary, so that rounding can cause a needless comparison but never a missed one.
+_SLACK = 1e-6
 _ROWS_AT_ONCE = 256
 
 _IS_COMPARABLE = """
@@ -32,6 +36,9 @@ _IS_COMPARABLE = """
 """
 _DIGEST = "struct(xxhash64(label, embedding) AS high, xxhash64(1, embedding, label) AS low)"
 _SPACE = ["label", "n_dims"]
+_PART = [*_SPACE, "cell", "is_core"]
+_STOPS = "array<struct<cell: bigint, distance: double>>"
+_FOUND = "point bigint, first_id bigint, root_id bigint, n bigint"
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -49,83 +56,110 @@ def _resized(matrix: np.ndarray, n_dims: int) -> np.ndarray:
 
 
 def _choose_pivots(vectors: DataFrame, max_pivots: int, radius: float) -> np.ndarray:
-    """A sample of directions, thinned so that no dense cluster is split among several of them."""
+    """A sample of directions, in which a dense cluster is replaced by its centre."""
     drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(max_pivots).select("embedding").toArrow()
     rows = [_unit(_matrix(drawn[0].slice(n, 1).combine_chunks())) for n in range(len(drawn))]
     if not rows:
         return np.ones((1, 1))
     sample = np.vstack([_resized(row, max(map(np.size, rows))) for row in rows])
-    too_near, chosen = 2 - 2 * sample @ sample.T < (2 * radius) ** 2, []
+    too_near, chosen = 2 - 2 * sample @ sample.T < (2 * radius) ** 2 + _SLACK, []
     for number in range(len(sample)):
         if not too_near[number, chosen].any():
             chosen.append(number)
-    return sample[chosen]
+    return too_near[chosen] @ sample / too_near[chosen].sum(axis=1, keepdims=True)
 
 
-def _cells_of(
+def _stops_of(
     points: np.ndarray, pivots: np.ndarray, n_pivots: np.ndarray, radius: float
-) -> list[np.ndarray]:
+) -> pa.ListArray:
     """Each unit vector's home among its first `n_pivots`, and then the cells that it visits."""
     squares = np.square(pivots).sum(axis=1)
-    distances = squares - 2 * points @ pivots.T
-    distances[np.arange(len(pivots)) >= n_pivots[:, None]] = np.inf
-    homes = distances.argmin(axis=1)
+    squared = np.maximum(1 + squares - 2 * points @ pivots.T, 0)
+    squared[np.arange(len(pivots)) >= n_pivots[:, None]] = np.inf
+    homes = squared.argmin(axis=1)
     apart = np.sqrt(np.maximum(squares[homes, None] + squares - 2 * pivots[homes] @ pivots.T, 0))
     # A boundary lies as far away as the squared distances differ, over twice the pivots' distance.
-    is_near = distances - distances.min(axis=1, keepdims=True) <= radius * apart + _SLACK
-    is_near[np.arange(len(points)), homes] = False
-    return [np.append(home, np.flatnonzero(near)) for home, near in zip(homes, is_near)]
+    is_near = squared - squared.min(axis=1, keepdims=True) <= radius * apart + _SLACK
+    rows, cells = np.nonzero(is_near)
+    cells = cells[np.lexsort((cells != homes[rows], rows))]
+    stops = pa.StructArray.from_arrays([cells, np.sqrt(squared[rows, cells])], ["cell", "distance"])
+    return lists_of(stops, offsets_of(is_near.sum(axis=1)))
 
 
-def _cells(vectors: DataFrame, max_pivots: int, radius: float) -> Column:
-    """The cells of a row. Any points serve as pivots, so they are cut or padded to its length."""
+def _stops(vectors: DataFrame, max_pivots: int, radius: float) -> Column:
+    """Each `cell` of a row, and its `distance` from that cell's pivot.
+
+    Any points serve as pivots, so they are cut or padded to the row's length.
+    """
     spark = vectors.sparkSession
     shared = spark.sparkContext.broadcast(_choose_pivots(vectors, max_pivots, radius))
 
     def place(embeddings: pa.Array, n_pivots: pa.Array) -> pa.Array:
-        lengths, cells = embeddings.value_lengths().to_numpy(), {}
+        lengths, order, stops = embeddings.value_lengths().to_numpy(), [], []
         for n_dims in set(lengths):
             alike = np.flatnonzero(lengths == n_dims)
             for rows in np.array_split(alike, math.ceil(len(alike) / _ROWS_AT_ONCE)):
                 points, counts = _unit(_matrix(embeddings.take(rows))), n_pivots.to_numpy()[rows]
                 pivots = _resized(shared.value[: counts.max()], n_dims)
-                cells.update(zip(rows, _cells_of(points, pivots, counts, radius)))
-        return pa.array([cells[row] for row in range(len(embeddings))], pa.list_(pa.int64()))
+                order.append(rows)
+                stops.append(_stops_of(points, pivots, counts, radius))
+        return pa.concat_arrays(stops).take(np.concatenate(order).argsort())
 
     limit_batches(spark)
-    return F.arrow_udf(place, "array<bigint>")("embedding", "n_pivots")
+    return F.arrow_udf(place, _STOPS)("embedding", "n_pivots")
+
+
+def _placements(points: DataFrame, radius: float) -> DataFrame:
+    """A cell has two parts, its core and the rest. A point `resides` in one and visits others."""
+    stop, is_home = F.col("stop"), F.col("place") == 0
+    in_core = is_home & (stop.distance <= radius / 2 - _SLACK)
+    near_core = stop.distance <= radius / 2 + radius + _SLACK
+    parts = F.array_compact(F.array(F.when(near_core, True), F.when(~in_core, False)))
+    return (
+        points.select("*", F.posexplode("stops").alias("place", "stop"))
+        .withColumn("is_core", F.explode(parts))
+        .withColumns({"cell": stop.cell, "resides": is_home & (F.col("is_core") == in_core)})
+    )
 
 
-def _tiles(points: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal each cell's residents into chunks, and its visitors into further ones.
+def _links_in_cores(placed: DataFrame) -> DataFrame:
+    """What `_join_tile` would find among the residents of each core, without comparing any."""
+    members = placed.where("is_core AND resides")
+    cores = aggregate(members, _PART, "min(first_id) AS root_id", "sum(copies) AS n_rows")
+    counted = members.join(splittable(cores), _PART).where("n_rows > copies")
+    return counted.selectExpr("point", "first_id", "root_id", "n_rows - copies AS n")
 
-    A tile is a `left` chunk of residents and the same or a later `right` chunk.
+
+def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each part's residents into chunks, and its visitors into further ones.
+
+    A tile is a `left` chunk of residents and a `right` chunk: of visitors or, outside a core, the
+    same or a later one of residents.
     """
-    key = [*_SPACE, "cell"]
-    placed = points.selectExpr("*", "posexplode(cells) AS (stop, cell)")
     chunk_counts = aggregate(
         placed,
-        key,
-        f"ceil(count_if(stop = 0) / {tile_rows}) AS home_chunks",
-        f"ceil(count_if(stop > 0) / {tile_rows}) AS guest_chunks",
-    )
+        _PART,
+        f"ceil(count_if(resides) / {tile_rows}) AS home_chunks",
+        f"ceil(count_if(NOT resides) / {tile_rows}) AS guest_chunks",
+    ).where("home_chunks > 0 AND (guest_chunks > 0 OR NOT is_core)")
     return (
-        placed.join(splittable(chunk_counts.where("home_chunks > 0")), key)
+        placed.join(splittable(chunk_counts), _PART)
         .selectExpr(
             "*",
-            "IF(stop = 0, pmod(digest.low, home_chunks),"
+            "IF(resides, pmod(digest.low, home_chunks),"
             " home_chunks + pmod(digest.low, guest_chunks)) AS chunk",
-            "explode(sequence(0L, home_chunks + IF(stop = 0, guest_chunks, 0) - 1)) AS partner",
+            "explode(sequence(IF(resides AND is_core, home_chunks, 0),"
+            " home_chunks + IF(resides, guest_chunks, 0) - 1)) AS partner",
         )
         .selectExpr(
-            *key,
+            *_PART,
             "least(chunk, partner) AS left",
             "greatest(chunk, partner) AS right",
             "chunk",
             "point",
             "first_id",
             "copies",
-            "cells",
+            "stops.cell AS cells",
             "embedding",
         )
     )
@@ -164,8 +198,8 @@ def near_duplicate_vectors(
 
     Returns for each row its `vec_id`, its `n_links` to other rows, its `component_id`, the smallest
     id that links reach, and `kept` for the row that has that id. Cosines are in double precision.
-    `max_pivots` and `tile_rows` divide the work and do not change the result. Counting the links
-    within a cluster of near copies takes time in the square of its size, spread over many tasks.
+    `max_pivots` and `tile_rows` divide the work and do not change the result. A cluster that is too
+    loose to be a core takes time in the square of its size, spread over many tasks.
 
     A row links with nothing if its id or label is null, or if its vector is null, zero, or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
@@ -182,22 +216,17 @@ def near_duplicate_vectors(
     distinct = aggregate(
         vectors, [*_SPACE, "embedding"], "min(vec_id) AS first_id", "count(1) AS copies"
     )
-    cells = _cells(vectors, max_pivots, radius=math.sqrt(2 - 2 * threshold))
+    radius = math.sqrt(2 - 2 * threshold)
     with Workspace(embeddings.sparkSession) as workspace:
         points = workspace.store(
             distinct.join(splittable(spaces), _SPACE)
-            .withColumn("cells", cells)
+            .withColumn("stops", _stops(vectors, max_pivots, radius))
             .selectExpr("*", f"{_DIGEST} AS digest", "monotonically_increasing_id() AS point")
         )
-        tile = [*_SPACE, "cell", "left", "right"]
-        found = workspace.store(
-            spread_by(_tiles(points, tile_rows), *tile)
-            .groupBy(*tile)
-            .applyInArrow(
-                lambda rows: _join_tile(rows, threshold),
-                "point bigint, first_id bigint, root_id bigint, n bigint",
-            )
-        )
+        placed = _placements(points, radius)
+        tiles = grouped(_tiles(placed, tile_rows), *_PART, "left", "right")
+        in_tiles = tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), _FOUND)
+        found = workspace.store(in_tiles.union(_links_in_cores(placed)))
         components = connected_components(found.select("first_id", "root_id"), workspace)
         outcomes = (
             points.join(aggregate(found, ["point"], "sum(n) AS n"), "point", "left")
