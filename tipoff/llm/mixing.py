@@ -37,8 +37,8 @@ def weighted(key: Column | str, weights: Mapping[str, float], otherwise: float =
     return Level(key, F.coalesce(looked_up(key, weights), F.lit(otherwise)))
 
 
-def _split_budgets(nodes: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each `node`'s whole `budget`, given its `weight` and `capacity` and its parent's budget.
+def _split_budgets(nodes: DataFrame) -> DataFrame:
+    """Each `node`'s whole `budget`, given its `weight`, `capacity` and `parent_budget`.
 
     Siblings fill up together, like vessels whose widths are the weights. Taken from the shallowest,
     one is full if the parent's budget would raise it and all deeper ones to its brim.
@@ -57,22 +57,27 @@ def _split_budgets(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     share = F.col("dealt") - F.lag("dealt", 1, 0).over(siblings.orderBy(brim, "node"))
     budget = F.when(F.col("is_full"), F.col("capacity")).otherwise(F.least("capacity", share))
     return (
-        nodes.join(parents.toDF("parent", "parent_budget"), "parent")
-        .withColumn("is_full", is_full)
+        nodes.withColumn("is_full", is_full)
         .withColumn("dealt", dealt)
         .select("node", budget.alias("budget"))
     )
 
 
+def _nodes_at(leaves: DataFrame, depth: int) -> DataFrame:
+    """The nodes of one level. A node's capacity is that of all the leaves below it."""
+    below = leaves.where("capacity > 0").selectExpr(
+        "*", f"slice(leaf, 1, {depth}) AS node", f"slice(leaf, 1, {depth - 1}) AS parent"
+    )
+    measures = f"max(weights[{depth - 1}]) AS weight", "sum(capacity) AS capacity"
+    return aggregate(below, ["parent", "node"], *measures)
+
+
 def _leaf_budgets(leaves: DataFrame, n_levels: int, total: int) -> DataFrame:
-    """Pass a total down the tree. A node's capacity is that of all the leaves below it."""
-    budgets = leaves.sparkSession.sql(f"SELECT cast(array() AS array<string>), {total}L")
-    for depth in range(1, n_levels + 1):
-        below = leaves.where("capacity > 0").selectExpr(
-            "*", f"slice(leaf, 1, {depth}) AS node", f"slice(leaf, 1, {depth - 1}) AS parent"
-        )
-        measures = f"max(weights[{depth - 1}]) AS weight", "sum(capacity) AS capacity"
-        budgets = _split_budgets(aggregate(below, ["parent", "node"], *measures), budgets)
+    """Pass a total down the tree."""
+    budgets = _split_budgets(_nodes_at(leaves, 1).withColumn("parent_budget", F.lit(total)))
+    for depth in range(2, n_levels + 1):
+        parents = budgets.toDF("parent", "parent_budget")
+        budgets = _split_budgets(_nodes_at(leaves, depth).join(parents, "parent"))
     return budgets.toDF("leaf", "budget")
 
 
