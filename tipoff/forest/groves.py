@@ -233,6 +233,8 @@ def chances_per_group(
         chances = pa.array(totals / settings.n_trees, mask=is_unknown)
         return pa.table({"row": rows["row"], "model_wp": chances})
 
-    groups = [spread_by(side, by, "task").groupBy(by, "task") for side in (questions, samples)]
+    # Both sides may come from one table, and Spark tells their keys apart only once renamed.
+    sides = [side.withColumnRenamed(by, "forest") for side in (questions, samples)]
+    groups = [spread_by(side, "forest", "task").groupBy("forest", "task") for side in sides]
     schema = questions.selectExpr("row", "double(NULL) AS model_wp").schema
     return groups[0].cogroup(groups[1]).applyInArrow(score, schema).select("row.*", "model_wp")
