@@ -196,6 +196,29 @@ def test_importance_finds_the_planted_features(train):
     assert (ranking[-1].importance, ranking[-1].n_splits) == (0, 0)
 
 
+def test_reliance_gives_the_planted_shares_and_noise_less_than_impurity_does(train):
+    forest = fit_forest(train, FEATURES, "won", SMALL)
+    by_permutation, by_impurity, reordered = (
+        dict(ranking.select("feature", "importance").collect())
+        for ranking in (
+            forest.reliance(train),
+            forest.importance(),
+            forest.reliance(train.union(train).repartition(5)),
+        )
+    )
+    assert by_permutation["strong"] == pytest.approx(1.5**2 / (1.5**2 + 0.7**2), abs=0.08)
+    assert by_permutation["noise"] < by_impurity["noise"] / 2
+    assert by_permutation["constant"] == 0 and sum(by_permutation.values()) == pytest.approx(1)
+    assert reordered == pytest.approx(by_permutation)
+
+
+@pytest.mark.parametrize("n_trained, n_asked", [(0, 10), (200, 0), (200, 1)])
+def test_reliance_is_null_when_no_chance_can_change(train, n_trained, n_asked):
+    forest = fit_forest(train.where(f"row < {n_trained}"), FEATURES, "won", SMALL)
+    ranking = forest.reliance(train.where(f"row < {n_asked}"))
+    assert_rows(ranking.select("feature", "importance"), [(name, None) for name in FEATURES])
+
+
 def test_the_grid_varies_mtry_fastest_and_derives_it_from_the_feature_count():
     grid = settings_grid(48)
     assert len(set(grid)) == 120 and {settings.n_trees for settings in grid} == {1000}

@@ -11,11 +11,12 @@ from typing import Self
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipoff.core.files import join_path, read_note, write_note
 from tipoff.core.ordering import first_rows
+from tipoff.core.parallel import spread_by
 from tipoff.forest.points import labelled_points, with_point
 from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings
 
@@ -28,6 +29,9 @@ _STATISTICS_MB = 32
 # The copies of a repeated row are dealt to tasks in runs of this length.
 _RUN = 1000
 
+# Rows lend their values to each other within random rings of about this size.
+_RING = 100
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -46,19 +50,45 @@ class Forest:
                 raise ValueError("cannot score: the forest had no complete rows to learn from")
             return pointed.selectExpr(*keep, "double(NULL) AS model_wp")
         filled = F.expr("IF(has_gap, array_repeat(0F, size(point)), point)")
-        scored = self.model.transform(pointed.withColumn("features", array_to_vector(filled)))
-        return scored.selectExpr(*keep, "IF(has_gap, NULL, prediction) AS model_wp")
+        scored = self._with_chance(pointed, filled, "chance")
+        return scored.selectExpr(*keep, "IF(has_gap, NULL, chance) AS model_wp")
+
+    def _with_chance(self, rows: DataFrame, point: Column, name: str) -> DataFrame:
+        scored = self.model.transform(rows.withColumn("features", array_to_vector(point)))
+        return scored.drop("features").withColumnRenamed("prediction", name)
 
     def importance(self) -> DataFrame:
-        """Each feature's share of the drop in impurity, largest first, and its number of splits."""
+        """Each feature's share of the drop in impurity, largest first, and its number of splits.
+
+        It needs no rows, but also credits splits on noise, and most to features with many values.
+        """
+        return self._ranking(self.model.featureImportances.toArray() if self.model else None)
+
+    def reliance(self, rows: DataFrame) -> DataFrame:
+        """Like `importance`, but by permutation, in which the trees' splits on noise average out.
+
+        Each distinct complete row takes one feature at a time from a random other row. A feature's
+        `importance` is its share of the squared change in the chances, or null if none changes.
+        """
+        if self.model is None:
+            return self._ranking(None)
+        points = with_point(rows, self.features).where("NOT has_gap").select("point").distinct()
+        paired = self._with_chance(_with_lender(points), F.col("point"), "before")
+        loans = paired.selectExpr("point", "before", "posexplode(lender) AS (place, lent)")
+        changed = F.expr("transform(point, (own, at) -> IF(at = place, lent, own))")
+        rescored = self._with_chance(loans, changed, "after")
+        moves = dict(rescored.groupBy("place").agg(F.expr("sum(pow(after - before, 2))")).collect())
+        total = math.fsum(moves.values())
+        return self._ranking([moves[place] / total for place in sorted(moves)] if total else None)
+
+    def _ranking(self, shares: Sequence[float] | None) -> DataFrame:
         places = range(len(self.features))
-        shares = self.model.featureImportances.toArray() if self.model else [None for _ in places]
         # Spark ML shows a forest's splits to Python only in this description.
         description = self.model.toDebugString if self.model else ""
         splits = Counter(re.findall(r"If \(feature (\d+)", description))
         columns = {
             "feature": self.features,
-            "importance": pa.array(shares, pa.float64()),
+            "importance": pa.array([None] * len(places) if shares is None else shares, "double"),
             "n_splits": [splits[str(place)] for place in places],
         }
         listed = self.spark.createDataFrame(pa.table(columns))
@@ -94,6 +124,15 @@ class Forest:
         return cls(spark, about["features"], ForestSettings(**about["settings"]), model)
 
 
+def _with_lender(points: DataFrame) -> DataFrame:
+    """Add `lender`, the next `point` in a ring that hashes decide, so that each point lends once."""
+    n_rings = max(1, points.count() // _RING)
+    keyed = points.selectExpr("point", "xxhash64(point) AS key", f"pmod(key, {n_rings}) AS ring")
+    ring = Window.partitionBy("ring").orderBy("key")
+    lender = F.coalesce(F.lead("point").over(ring), F.first("point").over(ring))
+    return spread_by(keyed, "ring").select("point", lender.alias("lender"))
+
+
 def fit_forest(
     rows: DataFrame,
     features: Sequence[str],
