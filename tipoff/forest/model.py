@@ -125,7 +125,7 @@ class Forest:
 
 
 def _with_lender(points: DataFrame) -> DataFrame:
-    """Add `lender`, the next `point` in a ring that hashes decide, so that each point lends once."""
+    """Add `lender`, the next `point` in a ring that hashes decide. Each point lends once."""
     n_rings = max(1, points.count() // _RING)
     keyed = points.selectExpr("point", "xxhash64(point) AS key", f"pmod(key, {n_rings}) AS ring")
     ring = Window.partitionBy("ring").orderBy("key")
