@@ -69,6 +69,37 @@ def test_every_template_is_told_from_the_others_when_wrapped_anew(spark):
     assert_rows(scanned.select("doc_id", "license"), [(n, case[2]) for n, case in enumerate(cases)])
 
 
+def test_a_notice_is_found_whatever_else_a_long_text_says(spark):
+    # Prose and code made up for the test, which use the words of licences and grant nothing.
+    prose = " ".join(
+        f"Skipper {n} asked the harbour master for permission to land. Engine {n} was reliable, "
+        f"though its warranty ran out in {1900 + n}. It is one of the oldest in the bay."
+        for n in range(100)
+    )
+    code = "".join(f"check_permission(user, {n})\n" for n in range(30))
+    cases = [
+        (f"{prose} Released under the MIT License. {prose}", "MIT"),
+        (f"{prose} Licensed under the Apache License, Version 2.0. {prose}", "Apache-2.0"),
+        (f"// SPDX-License-Identifier: GPL-2.0\n{code}", "GPL-2.0"),
+        (f"All rights reserved. {prose}", PROPRIETARY),
+        (f"License: MIT\n{prose}", "MIT"),
+        (f"{prose}\nVersion 2.0\n{prose}\nMIT\n{code}", None),
+    ]
+    for name, texts in LICENSE_TEMPLATES.items():
+        cases += [(f"{prose}\n{as_header(notice)}{prose}", name) for notice in texts]
+    scanned = scan_licenses(files(spark, [("a.txt", text) for text, _ in cases]))
+    assert_rows(scanned.select("doc_id", "license"), [(n, case[1]) for n, case in enumerate(cases)])
+    assert_rows(scanned.where("doc_id < 4").select("similarity"), [(1.0,)] * 4)
+
+
+def test_the_given_templates_decide_what_may_be_a_notice(spark):
+    # A licence made up for the test, with none of the usual words.
+    terms = "Share this freely and buy the author a tea."
+    templates = spark.createDataFrame([("Tea", terms)], "license string, text string")
+    tree = files(spark, [("a.py", as_header(terms)), ("b.py", CODE)])
+    assert_rows(scan_licenses(tree, templates).select("doc_id", "license"), [(0, "Tea"), (1, None)])
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     listed = [("A", "red fox"), ("B", "red hen"), (None, "red"), ("C", None)]
     templates = spark.createDataFrame(listed, "license string, text string")

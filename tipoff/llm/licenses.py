@@ -4,16 +4,19 @@ Notices and licence files are compared with templates by the cosine of their TF-
 are sparse: a row per term, multiplied by a join. A file without a notice of its own takes the
 licence of the nearest directory above it that has a licence file.
 
-Texts are read once and never shuffled; only what they say about licences is kept. Each distinct
-notice is scored once, and each distinct directory is resolved once.
+Texts are read once; only licence files and the passages that may be notices are kept. Passages are
+scored apart, so the rest of a text cannot dilute them. Each distinct notice is scored once, and each
+distinct directory is resolved once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipoff.core.relational import aggregate, splittable
 from tipoff.core.workspace import Workspace
-from tipoff.llm.license_templates import LICENSE_TEMPLATES
+from tipoff.llm.license_templates import LICENSE_TEMPLATES, PROPRIETARY
 
 # SPDX's word for a licence that could not be determined.
 UNKNOWN = "NOASSERTION"
@@ -22,7 +25,7 @@ _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/]*|\.(txt|md|rs
 
 # What the sentences of a licence notice speak of, in lower case.
 _GRANT = (
-    "licen[cs]|warrant|permission|redistribut|merchantab|liab(le|ility)|endorse"
+    "licen[cs]|warrant|permission|redistribut|merchantab|liab(?<!reliab)(le|ility)|endorse"
     "|public domain|unencumbered|free software|creative commons|mozilla public"
 )
 _VERSION = r"version \d|^\W*\d\.\d?\W*$"
@@ -30,6 +33,18 @@ _RESERVATION = "all rights reserved"
 _SENTENCE_END = r"[\r\n]+|(?<=[a-z]{2}[.!?]) +"
 _WORD = r"[\p{L}\p{N}]+(?:\.\d+)?"
 
+# A clause ends with its line, sentence or comment.
+_CLAUSE_END = r"[\r\n|]+|[.!?] +|\*/|-->"
+
+# A clause reads like the templates if they have this share of its word pairs.
+_FAMILIAR_SHARE = 0.25
+
+# A notice of one sentence may be wrapped into this many clauses.
+_WRAPPED_CLAUSES = 3
+
+# The similarity that is asked where a mere likeness would mislead.
+_CLOSE_MATCH = 0.8
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates and each licence's SPDX tag, as `license` and `text`."""
@@ -42,29 +57,82 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 
 
 def _notice_in(lowered: Column) -> Column:
-    """A text's sentences about licensing, wherever they stand, or null.
-
-    A reservation of rights also opens many free licences, so it counts only where it stands alone.
-    """
+    """A text's sentences about licensing, wherever they stand, or null."""
     telling = f"{_GRANT}|{_VERSION}"
     sentences = F.filter(F.split(lowered, _SENTENCE_END), lambda part: part.rlike(telling))
-    return F.when(lowered.rlike(_GRANT), F.array_join(sentences, "\n")).when(
-        lowered.contains(_RESERVATION), _RESERVATION
-    )
+    return F.when(lowered.rlike(_GRANT), F.array_join(sentences, "\n"))
+
+
+def _words(lowered: Column) -> Column:
+    spelled = F.replace(lowered, F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(_WORD), 0)
+
+
+def _runs(clauses: str, vectors: DataFrame) -> Column:
+    """The runs of adjacent `clauses` that read like the templates, as texts with a line per clause.
+
+    The clauses are arrays of words. One that has a single word is judged by that word.
+    """
+    terms = sorted(row.term for row in vectors.select("term").distinct().collect())
+    # Terms hold no quotes. One SQL list is far quicker to build than a column for each.
+    known = "', '".join(terms)
+    n_pairs = "greatest(size(c) - 1, 1)"
+    pairs = f"transform(sequence(1, {n_pairs}), n -> concat_ws(' ', c[n - 1], get(c, n)))"
+    n_known = f"size(filter({pairs}, pair -> pair IN ('{known}')))"
+    is_familiar = f"{n_known} >= {_FAMILIAR_SHARE}D * {n_pairs}"
+    lines = F.expr(f"transform({clauses}, c -> IF({is_familiar}, array_join(c, ' '), ''))")
+    runs = F.split(F.btrim(F.array_join(lines, "\n"), F.lit("\n")), r"\n\n+")
+    return F.array_distinct(F.array_remove(runs, ""))
+
+
+def _stretches(lines: Column) -> Column:
+    """Every few adjacent `lines` as one text, which frees a short notice from its neighbours."""
+
+    def starting_at(_: Column, place: Column) -> Column:
+        ahead = [F.get(lines, place + n) for n in range(_WRAPPED_CLAUSES)]
+        return F.array(*(F.concat_ws("\n", *ahead[: n + 1]) for n in range(_WRAPPED_CLAUSES)))
 
+    return F.flatten(F.transform(lines, starting_at))
 
-def _term_frequencies(notices: DataFrame, key: str) -> DataFrame:
-    """The words and word pairs of each lower-case `notice`, with a logarithmic frequency `tf`.
 
-    A notice counts in two `form`s: whole, and cut down to its sentences about licensing.
+def _with_notices(files: DataFrame, vectors: DataFrame) -> DataFrame:
+    """In place of the lower-case `text`, its `notices`: each a `notice` and `must_be_close`.
+
+    Close must be a passage that does not speak of licensing, such as a bare "version 2.0", and any
+    passage of a licence file, since licences mention each other.
     """
-    forms = F.array_distinct(F.array_compact(F.array("notice", _notice_in(F.col("notice")))))
-    words = F.regexp_extract_all(F.regexp_replace("text", "licence", "license"), F.lit(_WORD), 0)
+    text, is_license_file = F.col("text"), F.col("is_license_file")
+    clauses = F.filter(F.transform(F.split(text, _CLAUSE_END), _words), lambda c: F.size(c) > 0)
+    cut = files.withColumns({"gathered": _notice_in(text), "clauses": clauses})
+    cut = cut.withColumn("runs", _runs("clauses", vectors))
+
+    gathered_clauses = F.split(F.coalesce("gathered", F.lit("")), _CLAUSE_END)
+    passages = F.concat(
+        "runs",
+        F.flatten(F.transform(F.transform("runs", lambda run: F.split(run, "\n")), _stretches)),
+        F.filter(gathered_clauses, lambda clause: clause.rlike(_GRANT)),
+        F.array(F.when(text.contains(_RESERVATION), _RESERVATION)),
+    )
+    wholes = F.array("gathered", F.when(is_license_file, text))
+
+    def marked(texts: Column, must_be_close: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            F.array_distinct(F.array_compact(texts)),
+            lambda each: F.struct(each.alias("notice"), must_be_close(each).alias("must_be_close")),
+        )
+
+    notices = F.concat(
+        marked(wholes, lambda _: F.lit(False)),
+        marked(passages, lambda passage: is_license_file | ~passage.rlike(_GRANT)),
+    )
+    return cut.select(*files.drop("text").columns, notices.alias("notices"))
+
+
+def _term_frequencies(notices: DataFrame, *key: str) -> DataFrame:
+    """The words and word pairs of each lower-case `notice`, with a logarithmic frequency `tf`."""
     pairs = "transform(words, (word, n) -> word || ' ' || get(words, n + 1))"
-    terms = (
-        notices.select(key, F.posexplode(forms).alias("form", "text"))
-        .select(key, "form", words.alias("words"))
-        .selectExpr(key, "form", f"explode(concat(words, {pairs})) AS term")
+    terms = notices.select(*key, _words(F.col("notice")).alias("words")).selectExpr(
+        *key, f"explode(concat(words, {pairs})) AS term"
     )
     return aggregate(terms.where("term IS NOT NULL"), terms.columns, "1 + ln(count(1)) AS tf")
 
@@ -72,13 +140,17 @@ def _term_frequencies(notices: DataFrame, key: str) -> DataFrame:
 def _template_vectors(templates: DataFrame) -> DataFrame:
     """The unit vector of every `template`: its `license`, and `weight` and `idf` for each `term`.
 
+    A text gives two templates: itself, and its sentences about licensing.
     Frequencies are counted over the licences, so that no file's result depends on other files.
     """
     named = templates.select("license", F.lower("text").alias("notice")).dropna().distinct()
-    keyed = named.selectExpr("struct(license, xxhash64(notice)) AS name", "notice")
-    terms = _term_frequencies(keyed, "name").selectExpr(
-        "name.license", "xxhash64(name, form) AS template", "term", "tf"
+    forms = F.array_compact(F.array("notice", _notice_in(F.col("notice"))))
+    keyed = (
+        named.select("license", F.explode(forms).alias("notice"))
+        .distinct()
+        .withColumn("template", F.xxhash64("license", "notice"))
     )
+    terms = _term_frequencies(keyed, "license", "template")
     n_licenses = named.select("license").distinct().count()
     # Scaled so that 1 is the weight of a term that no template has.
     idf = f"(1 + ln({n_licenses + 1} / (count(DISTINCT license) + 1))) / (1 + ln({n_licenses + 1}))"
@@ -90,7 +162,7 @@ def _template_vectors(templates: DataFrame) -> DataFrame:
 
 def _best_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
     """For each `notice_key`, the `license` of the most similar template, and that `similarity`."""
-    terms, key = _term_frequencies(notices, "notice_key"), ["notice_key", "form"]
+    terms, key = _term_frequencies(notices, "notice_key"), ["notice_key"]
     weighted = terms.join(splittable(vectors.select("term", "idf").distinct()), "term", "left")
     lengths = aggregate(weighted, key, "sqrt(sum(pow(tf * nvl(idf, 1), 2))) AS length")
     products = aggregate(
@@ -106,6 +178,25 @@ def _best_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+def _findings(files: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """For each `notices_key`, the `license` and `similarity` of the best recognised notice.
+
+    A reservation of rights also opens many free licences, so any other licence comes before it.
+    """
+    notices = files.select("notices_key", F.inline("notices")).withColumn(
+        "notice_key", F.unhex(F.md5("notice"))
+    )
+    matches = _best_templates(notices.select("notice_key", "notice").distinct(), vectors)
+    recognised = (
+        notices.drop("notice")
+        .join(splittable(matches.where(F.col("similarity") >= min_similarity)), "notice_key")
+        .where(f"NOT must_be_close OR similarity >= {_CLOSE_MATCH}")
+    )
+    order = f"struct(license = '{PROPRIETARY}', -similarity, license)"
+    best = f"min_by(struct(license, similarity), {order}) AS best"
+    return aggregate(recognised, ["notices_key"], best).select("notices_key", "best.*")
+
+
 def _inherited(files: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each `directory` below a licence file, the `inherited` finding of the nearest one."""
     finding = "struct(license, similarity, path AS license_path)"
@@ -132,7 +223,8 @@ def scan_licenses(
 
     The origin is `header` for a notice anywhere in the file's own `text`, `license_file` for a file
     named like LICENSE or COPYING, which is also compared whole, and else `inherited`. All four are
-    null where nothing applies. `templates` has the columns `license` and `text`.
+    null where nothing applies. Of several notices in a file, the best match counts. `templates` has
+    the columns `license` and `text`; their distinct words and word pairs are sent to every task.
 
     A licence file that resembles no template, or has a null text, says `NOASSERTION` and still
     hides those above it. Ties between templates go to the first licence by name, and between the
@@ -142,7 +234,6 @@ def scan_licenses(
     spark = files.sparkSession
     templates = standard_templates(spark) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    notice = F.when(F.col("is_license_file"), F.col("text")).otherwise(_notice_in(F.col("text")))
     # A directory is written with a slash before each name, so the root is the empty text.
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"(/\.?)+/", "/")
     read = files.select(
@@ -153,18 +244,15 @@ def scan_licenses(
         F.lower(F.coalesce("text", F.lit(""))).alias("text"),
     )
     with Workspace(spark) as workspace:
-        noted = read.withColumn("notice", notice).drop("text")
-        scanned = workspace.store(noted.withColumn("notice_key", F.unhex(F.md5("notice"))))
-        with_notice = scanned.where("notice_key IS NOT NULL")
-        matches = _best_templates(
-            with_notice.select("notice_key", "notice").distinct(),
-            workspace.store(_template_vectors(templates)),
-        )
-        recognised = splittable(matches.where(F.col("similarity") >= min_similarity))
+        vectors = workspace.store(_template_vectors(templates))
+        key = F.when(F.size("notices") > 0, F.unhex(F.md5(F.to_json("notices"))))
+        scanned = workspace.store(_with_notices(read, vectors).withColumn("notices_key", key))
+        with_notice = scanned.where("notices_key IS NOT NULL")
+        recognised = splittable(_findings(with_notice, vectors, min_similarity))
         judged = workspace.store(
-            with_notice.join(recognised, "notice_key", "left")
+            with_notice.join(recognised, "notices_key", "left")
             .withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN)))
-            .drop("notice_key", "notice")
+            .drop("notices_key", "notices")
         )
 
         settled = judged.where("license IS NOT NULL").selectExpr(
@@ -176,7 +264,7 @@ def scan_licenses(
             "path AS license_path",
         )
         place = ["doc_id", "path", "directory"]
-        heirs = scanned.where("notice_key IS NULL").select(*place)
+        heirs = scanned.where("notices_key IS NULL").select(*place)
         heirs = heirs.union(judged.where("license IS NULL").select(*place))
         bequests = splittable(_inherited(heirs, judged.where("is_license_file")))
         inheriting = heirs.join(bequests, "directory", "left").selectExpr(
