@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tipoff.llm import queries
-from tipoff.llm.license_templates import LICENSE_TEMPLATES, PROPRIETARY
+from tipoff.llm.license_templates import LICENSE_TEMPLATES, PROPRIETARY, full_texts
 from tipoff.llm.licenses import UNKNOWN, scan_licenses
 
 MIT, APACHE, GPL = (LICENSE_TEMPLATES[name][-1] for name in ("MIT", "Apache-2.0", "GPL-3.0"))
@@ -100,6 +100,23 @@ def test_the_given_templates_decide_what_may_be_a_notice(spark):
     assert_rows(scan_licenses(tree, templates).select("doc_id", "license"), [(0, "Tea"), (1, None)])
 
 
+def test_whole_licence_files_are_recognised_and_inherited(spark):
+    texts = full_texts()
+    names = "Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"
+    cases = [(texts[name], name) for name in (*names, "Unlicense", "LGPL-2.0", "MPL-1.1")]
+    # Made up for the test: a preface, the GPL under the title of its sibling, and unknown terms.
+    cases += [(textwrap.fill(f"Terms of Example Makers {texts[name]}", 60), name) for name in names]
+    affero = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n"
+    cases.append((affero + texts["GPL-3.0"].partition("Preamble")[2], "AGPL-3.0"))
+    cases.append(("All rights reserved.\nBakers have permission to print recipes.", UNKNOWN))
+    tree = [("LICENSE", MIT, "license_file", "MIT", "LICENSE")]
+    for n, (text, name) in enumerate(cases):
+        tree.append((f"{n}/COPYING", text, "license_file", name, f"{n}/COPYING"))
+        tree.append((f"{n}/src/a.py", CODE, "inherited", name, f"{n}/COPYING"))
+    scanned = scan_licenses(files(spark, tree))
+    assert_rows(scanned.drop("doc_id", "similarity"), [(path, *found) for path, _, *found in tree])
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     listed = [("A", "red fox"), ("B", "red hen"), (None, "red"), ("C", None)]
     templates = spark.createDataFrame(listed, "license string, text string")

@@ -1,9 +1,12 @@
 """The usual notices of common licences, by SPDX identifier.
 
-Short licences are here in full; of long ones, the notice for file headers. To recognise more,
-pass `scan_licenses` a table of your own, such as the SPDX list.
+Short licences are here in full; of long ones, the notice for file headers, with the whole texts in
+the folder `license_texts`. To recognise more, pass `scan_licenses` a table of your own, such as the
+SPDX list.
 """
 
+from importlib import resources
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -121,3 +124,26 @@ LICENSE_TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     PROPRIETARY: ["All rights reserved."],
 }
+
+_CC_TITLE = "Creative Commons {} 4.0 International Public License"
+
+# These differ from a sibling in only a few clauses, and their files are told apart by the title.
+LICENSE_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "CC-BY-4.0": _CC_TITLE.format("Attribution"),
+    "CC-BY-NC-4.0": _CC_TITLE.format("Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _CC_TITLE.format("Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _CC_TITLE.format("Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _CC_TITLE.format("Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _CC_TITLE.format("Attribution-ShareAlike"),
+}
+
+
+def full_texts() -> dict[str, str]:
+    """The whole texts that come with the library, as they stand in a LICENSE or COPYING file.
+
+    Older versions are among them, so that they are not taken for their successors.
+    """
+    folder = resources.files(__package__) / "license_texts"
+    texts = (file for file in folder.iterdir() if file.name.endswith(".txt"))
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in texts}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tipoff.core.relational import aggregate, splittable
 from tipoff.core.workspace import Workspace
-from tipoff.llm.license_templates import LICENSE_TEMPLATES, PROPRIETARY
+from tipoff.llm.license_templates import LICENSE_TEMPLATES, LICENSE_TITLES, PROPRIETARY, full_texts
 
 # SPDX's word for a licence that could not be determined.
 UNKNOWN = "NOASSERTION"
@@ -45,14 +45,21 @@ _WRAPPED_CLAUSES = 3
 # The similarity that is asked where a mere likeness would mislead.
 _CLOSE_MATCH = 0.8
 
+# Long legal texts all resemble each other, so a template of more characters needs a close match.
+_LONG_TEMPLATE = 3000
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates and each licence's SPDX tag, as `license` and `text`."""
-    rows = [
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+    notices = [
+        (name, text)
         for name, texts in LICENSE_TEMPLATES.items()
         for text in [f"SPDX-License-Identifier: {name}", *texts]
     ]
+    rows = [
+        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+        for name, text in [*notices, *LICENSE_TITLES.items(), *full_texts().items()]
+    ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
@@ -113,7 +120,14 @@ def _with_notices(files: DataFrame, vectors: DataFrame) -> DataFrame:
         F.filter(gathered_clauses, lambda clause: clause.rlike(_GRANT)),
         F.array(F.when(text.contains(_RESERVATION), _RESERVATION)),
     )
-    wholes = F.array("gathered", F.when(is_license_file, text))
+    # Beside terms that are not recognised, a reservation does not make a licence file proprietary.
+    states_terms = is_license_file & F.col("gathered").isNotNull()
+    passages = F.filter(
+        passages,
+        lambda each: ~(states_terms & each.contains("rights reserved") & ~each.rlike(_GRANT)),
+    )
+    whole = F.when(states_terms, F.replace(text, F.lit(_RESERVATION))).when(is_license_file, text)
+    wholes = F.array("gathered", whole)
 
     def marked(texts: Column, must_be_close: Callable[[Column], Column]) -> Column:
         return F.transform(
@@ -140,38 +154,44 @@ def _term_frequencies(notices: DataFrame, *key: str) -> DataFrame:
 def _template_vectors(templates: DataFrame) -> DataFrame:
     """The unit vector of every `template`: its `license`, and `weight` and `idf` for each `term`.
 
-    A text gives two templates: itself, and its sentences about licensing.
+    A text gives two templates, itself and its sentences about licensing, which share `is_long`.
     Frequencies are counted over the licences, so that no file's result depends on other files.
     """
     named = templates.select("license", F.lower("text").alias("notice")).dropna().distinct()
     forms = F.array_compact(F.array("notice", _notice_in(F.col("notice"))))
+    is_long = F.length("notice") > _LONG_TEMPLATE
     keyed = (
-        named.select("license", F.explode(forms).alias("notice"))
+        named.select("license", is_long.alias("is_long"), F.explode(forms).alias("notice"))
         .distinct()
-        .withColumn("template", F.xxhash64("license", "notice"))
+        .withColumn("template", F.xxhash64("license", "is_long", "notice"))
     )
-    terms = _term_frequencies(keyed, "license", "template")
+    key = ["license", "template", "is_long"]
+    terms = _term_frequencies(keyed, *key)
     n_licenses = named.select("license").distinct().count()
     # Scaled so that 1 is the weight of a term that no template has.
     idf = f"(1 + ln({n_licenses + 1} / (count(DISTINCT license) + 1))) / (1 + ln({n_licenses + 1}))"
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
     weighted = terms.join(aggregate(terms, ["term"], f"{idf} AS idf"), "term")
-    return weighted.select("license", "template", "term", "idf", (weight / length).alias("weight"))
+    return weighted.select(*key, "term", "idf", (weight / length).alias("weight"))
 
 
 def _best_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
-    """For each `notice_key`, the `license` of the most similar template, and that `similarity`."""
+    """For each `notice_key`, the `license` of the most similar template, and that `similarity`.
+
+    The templates are broadcast, so a notice's terms never leave the task that holds it.
+    """
     terms, key = _term_frequencies(notices, "notice_key"), ["notice_key"]
-    weighted = terms.join(splittable(vectors.select("term", "idf").distinct()), "term", "left")
+    weighted = terms.join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
     lengths = aggregate(weighted, key, "sqrt(sum(pow(tf * nvl(idf, 1), 2))) AS length")
     products = aggregate(
-        terms.join(vectors, "term"),
-        [*key, "license", "template"],
+        terms.join(F.broadcast(vectors), "term"),
+        [*key, "license", "template", "is_long"],
         "sum(tf * idf * weight) AS product",
     )
+    cosines = products.join(lengths, key).selectExpr("*", "round(product / length, 6) AS cosine")
     return aggregate(
-        products.join(lengths, key).selectExpr("*", "round(product / length, 6) AS cosine"),
+        cosines.where(f"NOT is_long OR cosine >= {_CLOSE_MATCH}"),
         ["notice_key"],
         "min_by(license, struct(-cosine, license)) AS license",
         "max(cosine) AS similarity",
@@ -186,7 +206,8 @@ def _findings(files: DataFrame, vectors: DataFrame, min_similarity: float) -> Da
     notices = files.select("notices_key", F.inline("notices")).withColumn(
         "notice_key", F.unhex(F.md5("notice"))
     )
-    matches = _best_templates(notices.select("notice_key", "notice").distinct(), vectors)
+    distinct = notices.select("notice_key", "notice").dropDuplicates(["notice_key"])
+    matches = _best_templates(distinct, vectors)
     recognised = (
         notices.drop("notice")
         .join(splittable(matches.where(F.col("similarity") >= min_similarity)), "notice_key")
@@ -224,7 +245,7 @@ def scan_licenses(
     The origin is `header` for a notice anywhere in the file's own `text`, `license_file` for a file
     named like LICENSE or COPYING, which is also compared whole, and else `inherited`. All four are
     null where nothing applies. Of several notices in a file, the best match counts. `templates` has
-    the columns `license` and `text`; their distinct words and word pairs are sent to every task.
+    the columns `license` and `text`, and must be small enough to broadcast.
 
     A licence file that resembles no template, or has a null text, says `NOASSERTION` and still
     hides those above it. Ties between templates go to the first licence by name, and between the
