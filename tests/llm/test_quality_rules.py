@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, piece_library, stored_rows, words_of
 from tests.support import assert_rows, executed_plan
 from tipoff.llm import queries
-from tipoff.llm.quality_rules import BYTE_RANKS, Band, with_quality_verdict
+from tipoff.llm.quality_rules import (
+    BYTE_RANKS,
+    SHORT_TEXT_ENTROPY_SHARE,
+    Band,
+    with_quality_verdict,
+)
 from tipoff.llm.vocabulary import read_tokenizer
 
 LIBRARY = piece_library()
@@ -112,6 +117,15 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
     )
 
 
+def test_a_short_keyword_list_is_held_to_the_entropy_of_prose_of_its_length(spark):
+    # A keyword list made up for the test.
+    keywords = " ".join(random.Random(3).choices(words_of(ENGLISH)[:30], k=90))
+    rows = [(n, keywords, lang) for n, lang in enumerate(("de", "en", "es", "fr"))]
+    for row in with_quality_verdict(documents(spark, rows)).collect():
+        assert row.token_entropy > SHORT_TEXT_ENTROPY_SHARE * math.log2(row.n_tokens)
+        assert row.rejection == "low_entropy"
+
+
 def test_a_language_band_comes_before_that_of_the_script(spark):
     docs = documents(spark, [(1, ENGLISH, "en"), (2, ENGLISH, "nl")])
     judged = with_quality_verdict(docs, language_bands={"nl": Band(1, 1, 2, 1, 0)})

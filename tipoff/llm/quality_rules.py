@@ -18,27 +18,35 @@ from tipoff.llm.vocabulary import read_piece_model, read_tokenizer
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# Entropy cannot pass log2 of the number of tokens, so a short text needs only this share of that.
+# Entropy cannot pass log2 of the number of tokens, and any short text needs this share of that.
 SHORT_TEXT_ENTROPY_SHARE = 0.65
 
+# The least varied prose of n tokens stays this many bits, divided by sqrt(n), below its level.
+ENTROPY_SHORTFALL = 18.0
+
 
 @dataclass(frozen=True)
 class Band:
-    """The figures between which a text counts as prose. Entropy is in bits per token."""
+    """The figures between which a text counts as prose. Entropy is in bits per token.
+
+    The entropy asked of a text grows with its length as that of prose does, towards `entropy_level`
+    if that is known, and stops at `min_token_entropy`.
+    """
 
     min_chars_per_token: float
     min_chars_per_byte_token: float
     max_chars_per_token: float
     max_byte_fallback_share: float
     min_token_entropy: float
+    entropy_level: float = 0.0
 
 
 # The bands are wide on purpose: they leave room for names, jargon and unusual spelling.
 LANGUAGE_BANDS = {
-    "de": Band(1.6, 1.85, 8.0, 0.1, 6.0),
-    "en": Band(1.5, 1.8, 8.0, 0.1, 6.0),
-    "es": Band(1.4, 1.7, 8.0, 0.1, 6.0),
-    "fr": Band(1.4, 1.65, 8.0, 0.1, 6.0),
+    "de": Band(1.6, 1.85, 8.0, 0.1, 6.0, 6.9),
+    "en": Band(1.5, 1.8, 8.0, 0.1, 6.0, 6.95),
+    "es": Band(1.4, 1.7, 8.0, 0.1, 6.0, 6.85),
+    "fr": Band(1.4, 1.65, 8.0, 0.1, 6.0, 6.8),
 }
 SCRIPT_BANDS = {
     "Latin": Band(1.0, 1.4, 8.0, 0.2, 5.0),
@@ -90,7 +98,10 @@ def with_quality_verdict(
     band = F.coalesce(
         _band_of("lang", language_bands), _band_of("script", {**SCRIPT_BANDS, **script_bands})
     )
-    reachable_entropy = SHORT_TEXT_ENTROPY_SHARE * F.log2("n_tokens")
+    reachable_entropy = F.greatest(
+        SHORT_TEXT_ENTROPY_SHARE * F.log2("n_tokens"),
+        band.entropy_level - F.try_divide(F.lit(ENTROPY_SHORTFALL), F.sqrt("n_tokens")),
+    )
     faults = {
         "too_short": F.col("n_words") < min_words,
         "repetitive": 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"),
