@@ -50,6 +50,7 @@ class Vocabulary:
     """What a model file says. `ids` and `scores` cover the pieces that can match text.
 
     Pieces are spelled with plain spaces. `surfaces` has the bytes that each id decodes to.
+    `may_cut` tells of two bytes, as one 16-bit number, whether a token always ends between them.
     """
 
     def __init__(self, model: bytes):
@@ -74,7 +75,7 @@ class Vocabulary:
         may_cut = np.ones((256, 256), bool)
         may_cut[spelled[:-1], spelled[1:]] = False
         may_cut[:, 0x80:0xC0] = False
-        self._may_cut = may_cut.reshape(-1)
+        self.may_cut = may_cut.reshape(-1)
 
     def segments(self, texts: pa.Array) -> Parts:
         """Add the leading space, and cut between characters that are neighbours in no piece.
@@ -86,7 +87,7 @@ class Vocabulary:
         spaced = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
         data, offsets = utf8_of(pc.binary_join_element_wise(lead, spaced, ""))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self.may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Parts(texts_of(data, cuts), np.searchsorted(cuts, offsets))
