@@ -1,4 +1,4 @@
-"""The deduplication queries give what DuckDB gives by brute force."""
+"""The corpus queries that SQL can state give what DuckDB gives by brute force."""
 
 import duckdb
 import pytest
@@ -7,7 +7,9 @@ from tests.support import assert_rows
 from tipoff.llm import queries, queries_sql
 
 
-@pytest.mark.parametrize("name", ["repeated_passages", "jaccard_groups", "embedding_groups"])
+@pytest.mark.parametrize(
+    "name", ["repeated_passages", "jaccard_groups", "embedding_groups", "collocations"]
+)
 def test_query_matches_its_sql(spark, ten_leagues, name):
     with duckdb.connect() as database:
         for table in ("documents", "embeddings"):

@@ -10,7 +10,14 @@ from tipoff.llm import queries
 
 @pytest.mark.parametrize(
     "query, n_stored",
-    [(queries.repeated_passages, 0), (queries.jaccard_groups, 1), (queries.embedding_groups, 1)],
+    [
+        (queries.repeated_passages, 0),
+        (queries.jaccard_groups, 1),
+        (queries.embedding_groups, 1),
+        (queries.token_alignments, 1),
+        (queries.collocations, 2),
+        (queries.nearest_vectors, 3),
+    ],
 )
 def test_a_result_needs_no_executors_files_and_no_working_table(spark, one_league, query, n_stored):
     everything = join_path(shared_folder(spark), "table-*")

@@ -12,6 +12,9 @@
 | `mixing` | Draws a token budget from sources in target proportions |
 | `token_counts` | Counts the tokens of a unigram tokenizer without producing them |
 | `piece_codec` | Turns texts into SentencePiece ids and back |
+| `token_alignment` | Lines up the tokens of two tokenizers, and counts which ids meet |
+| `collocations` | Finds each language's phrases whose words belong together |
+| `nearest_neighbours` | Indexes vectors and finds the nearest ones, at a measured recall |
 
 `queries` applies them to a folder of tables; the other modules are their shared parts. Nothing
 else in the library imports this package.

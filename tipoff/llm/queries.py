@@ -11,19 +11,25 @@ from tipoff.core.files import join_path
 from tipoff.core.parallel import core_count
 from tipoff.core.storage import measured
 from tipoff.llm import recipe
+from tipoff.llm.collocations import top_collocations
 from tipoff.llm.columns import with_fields
 from tipoff.llm.embedding_dedup import near_duplicate_vectors
 from tipoff.llm.jaccard_join import near_duplicate_groups
+from tipoff.llm.nearest_neighbours import nearest_neighbours
 from tipoff.llm.piece_codec import PieceCodec
 from tipoff.llm.quality_classifier import fit_quality_classifier
 from tipoff.llm.quality_rules import with_quality_verdict
 from tipoff.llm.substring_dedup import remove_repeated_passages
+from tipoff.llm.token_alignment import TokenAligner
 from tipoff.llm.token_counts import unigram_token_count
 from tipoff.llm.url_filters import with_url_verdict
 
 N_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
+# The vectors whose ids this divides are the queries of the neighbour search.
+QUERY_EVERY = 100
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `NAME.parquet` of a folder."""
@@ -112,3 +118,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of distinct 5-word shingles, and its group of near duplicates."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up in two tokenizers, and how usual its id pairs are."""
+    docs, aligner = _documents(spark, folder).select("doc_id", "text"), TokenAligner(spark)
+    aligned = aligner.with_alignment(docs, aligner.count_links(docs))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("text", "groups")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to four words, with their exact counts."""
+    return top_collocations(_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, among all, of each one whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))

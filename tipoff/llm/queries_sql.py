@@ -62,3 +62,38 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
     min(reached) AS component_id, vec_id = min(reached) AS kept
 FROM reach GROUP BY vec_id
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+    ) AS words
+    FROM documents
+),
+occurrences AS (
+    SELECT lang, unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS said
+    FROM pieces, range(1, 5) sizes(size)
+),
+counts AS (SELECT lang, said, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30),
+candidates AS (
+    SELECT * FROM counts own WHERE len(said) > 1 AND NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = own.lang AND len(longer.said) > len(own.said)
+            AND 100 * longer.f >= 80 * own.f
+            AND own.said IN [longer.said[n:n + len(own.said) - 1] FOR n IN range(1, 4)]
+    )
+),
+cuts AS (SELECT lang, said, f AS a, unnest(range(1, len(said))) AS k FROM candidates),
+scored AS (
+    SELECT cuts.lang, array_to_string(cuts.said, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.said = cuts.said[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.said = cuts.said[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.said ORDER BY score, k) = 1
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
