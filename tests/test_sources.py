@@ -63,6 +63,45 @@ def test_a_table_can_be_saved_where_a_write_has_failed(spark, tmp_path):
     assert storage.save_table(spark.range(3), str(tmp_path)).count() == 3
 
 
+def test_a_failed_rewrite_leaves_the_earlier_table_and_no_litter(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    storage.save_table(spark.range(3), path)
+    failing = spark.range(100).where("id < 99 OR raise_error('disk full') IS NULL")
+    with pytest.raises(Exception, match="disk full"):
+        storage.save_table(failing.coalesce(1), path)
+    assert_rows(storage.load_table(spark, path), [(0,), (1,), (2,)])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["numbers"]
+
+
+def test_a_stop_between_the_two_moves_of_a_rewrite_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "numbers")
+    storage.save_table(spark.range(3), path)
+
+    def stop_at_the_second_move(spark, source, target):
+        if target == path:
+            raise OSError("stopped")
+        files.rename(spark, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "rename", stop_at_the_second_move)
+        for _ in range(2):
+            with pytest.raises(OSError, match="stopped"):
+                storage.save_table(spark.range(5), path)
+            assert storage.load_table(spark, path).count() == 3
+    storage.save_table(spark.range(7), path)
+    assert storage.load_table(spark, path).count() == 7
+    (tmp_path / "numbers" / "_SUCCESS").unlink()
+    assert not storage.is_stored(spark, path)
+
+
+def test_a_table_can_be_rewritten_from_itself_and_its_past_is_kept(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    numbers = storage.save_table(spark.range(2), path).cache()
+    assert_rows(storage.save_table(numbers.selectExpr("id + 10 AS id"), path), [(10,), (11,)])
+    [earlier] = (tmp_path / ".numbers.history").glob("*/")
+    assert_rows(spark.read.parquet(str(earlier)), [(0,), (1,)])
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     earlier = spark.conf.get("spark.checkpoint.dir")
     # Only the session builder can give a running session another value for this setting.

@@ -35,14 +35,15 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
     return not (file_system.exists(location) and len(file_system.listStatus(location)))
 
 
-def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether `path` lies below `folder`, however each of them is spelled."""
+def in_full(spark: SparkSession, path: str) -> str:
+    """The path from its file system's root, with the scheme in front."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
 
-    def in_full(name: str) -> str:
-        file_system, location = resolve(spark, name)
-        return file_system.makeQualified(location).toString().rstrip("/")
 
-    return in_full(path).startswith(in_full(folder) + "/")
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` lies below `folder`, however each of them is spelled."""
+    return in_full(spark, path).startswith(in_full(spark, folder) + "/")
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -69,6 +70,14 @@ def copy_file(spark: SparkSession, path: str, target: str) -> None:
     copy(*resolve(spark, path), *resolve(spark, target), False, False, settings)
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a path on the same file system at which there is nothing yet."""
+    (file_system, location), (_, destination) = resolve(spark, path), resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest of the paths, sizes and times of a folder's entries, which changes when they do."""
     file_system, location = resolve(spark, folder)

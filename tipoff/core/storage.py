@@ -6,11 +6,24 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tipoff.core.files import exists, find, is_inside, is_vacant, join_path
+from tipoff.core.files import (
+    exists,
+    find,
+    in_full,
+    is_inside,
+    is_vacant,
+    join_path,
+    read_note,
+    rename,
+    resolve,
+    write_note,
+)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +31,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
 _SIGNS_OF_SPARK_OUTPUT = f"{{{SUCCESS_MARKER},_temporary,part-[0-9]*}}"
+_MOVED_NOTE = "being-replaced"
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -62,32 +76,94 @@ def measured(frame: DataFrame) -> DataFrame:
     return save_table(frame, scratch_folder(frame.sparkSession, "table"))
 
 
-def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose output takes the place of an earlier Spark job's, finished or not.
-
-    A mistyped path must not cost anyone their files, so one that holds something else is refused.
-    """
-    spark = frame.sparkSession
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output, finished or not: it is mistyped."""
     if not (is_vacant(spark, path) or find(spark, join_path(path, _SIGNS_OF_SPARK_OUTPUT))):
         raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that starts afresh at `path`. For an output that must stay usable, see `staged`."""
+    check_replaceable(frame.sparkSession, path)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     return writer.mode("overwrite")
 
 
+def _history(spark: SparkSession, path: str) -> str:
+    """The hidden folder beside an output, which holds the versions that it replaced."""
+    parent, _, name = in_full(spark, path).rpartition("/")
+    return join_path(parent, f".{name}.history")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in `parent`, which is removed with what is still in it at the end."""
+    folder = join_path(parent, f".staging-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
+    """Move the folder `finished` to `path`. What was there is kept in `.NAME.history` beside it.
+
+    Between the two moves a note leads `stored_at` to the earlier output, so a stop loses nothing.
+    """
+    write_note(spark, join_path(finished, SUCCESS_MARKER), "")
+    history = _history(spark, path)
+    note = join_path(history, _MOVED_NOTE)
+    if exists(spark, path):
+        earlier = join_path(history, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        if stored_at(spark, path) == path:
+            write_note(spark, note, earlier)
+        rename(spark, path, earlier)
+    rename(spark, finished, path)
+    if exists(spark, note):
+        write_note(spark, note, "")
+
+
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of `path` only if the block succeeds."""
+    check_replaceable(spark, path)
+    with staging_folder(spark, in_full(spark, path).rpartition("/")[0]) as staging:
+        yield join_path(staging, "new")
+        put_in_place(spark, join_path(staging, "new"), path)
+
+
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `frame` as Parquet in place of an earlier table, and return it as read from there."""
-    replacing_writer(frame, path).parquet(path, partitionBy=list(partition_by) or None)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Store `frame` as Parquet, and return it as read from there.
+
+    An earlier table is replaced only once the new one is whole, so `frame` may be made from it.
+    """
+    spark = frame.sparkSession
+    is_new = is_vacant(spark, path) and not is_stored(spark, path)
+    with nullcontext(path) if is_new else staged(spark, path) as folder:
+        replacing_writer(frame, folder).parquet(folder, partitionBy=list(partition_by) or None)
+    if not is_new:
+        spark.catalog.refreshByPath(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
+def stored_at(spark: SparkSession, path: str) -> str | None:
+    """Where the last finished output for `path` lies: there, unless a stop cut its rewrite short."""
+    if exists(spark, join_path(path, SUCCESS_MARKER)):
+        return path
+    earlier = read_note(spark, join_path(_history(spark, path), _MOVED_NOTE))
+    return earlier if earlier and exists(spark, join_path(earlier, SUCCESS_MARKER)) else None
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds a table that was written to the end."""
-    return exists(spark, join_path(path, SUCCESS_MARKER))
+    """Whether there is an output for `path` that was written to the end."""
+    return stored_at(spark, path) is not None
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that `save_table` stored, refusing one that is only half written."""
-    if not is_stored(spark, path):
+    folder = stored_at(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no finished table at {path}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(folder)
