@@ -27,6 +27,7 @@ from tipoff.queries import (
     features_sql,
     forests,
 )
+from tipoff.sources.tables import SourceTables
 
 # What large tables look like to the planner: nothing is small enough to broadcast, and a
 # partition with far more than its share is worth splitting.
@@ -97,16 +98,29 @@ def test_filters_reach_the_reader(spark, one_league):
     assert "EqualTo(season,2015)" in executed_plan(exploration.preview_games(spark, one_league))
 
 
-def test_forecasts_are_shuffled_once_for_all_rounds_and_never_sorted(
-    spark, one_league, monkeypatch
-):
-    monkeypatch.setattr(bracket_operators, "_MIN_HASHED_SLOTS", 0)
+def test_each_slot_meets_the_forecasts_once_and_they_are_not_moved(spark, one_league):
+    tables = SourceTables(spark, one_league)
+    draws = tables.tourney_slots, tables.tourney_seedings, tables.submissions
+    opened, plans, n_asked = bracket_operators.open_brackets(*draws), [], []
+    chances = bracket_operators.standing_chances(tables.forecasts)
+
+    def watched(games):
+        plans.append(executed_plan(rule(games)))
+        n_asked.append(games.count())
+        return rule(games)
+
     with session_settings(spark, AS_IF_LARGE):
+        with bracket_operators.forecast_rule(opened, chances) as rule:
+            played = bracket_operators.play(opened, watched)
         result = brackets.resolve_brackets(spark, one_league)
-        plan = executed_plan(result)
-    assert len(re.findall(r"Scan ExistingRDD\[[^\]]*model_wp", plan)) == 1
-    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert_matches_sql(result, brackets_sql.RESOLVE_BRACKETS, one_league)
+    assert sum(n_asked) == played.count() == result.count()
+    for plan in plans:
+        # The lines of a join's first side start with a colon.
+        below_join = plan.partition("ShuffledHashJoin")[2].splitlines()[1:]
+        forecast_side = "".join(line for line in below_join if not line.strip().startswith(":"))
+        assert "Bucketed: true" in forecast_side and not re.search("Exchange|Sort", forecast_side)
+    assert not spark.catalog.listTables(pattern="buckets*")
 
 
 @pytest.mark.parametrize(

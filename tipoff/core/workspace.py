@@ -38,6 +38,20 @@ class Workspace:
         self._folders[table] = folder
         return table
 
+    def store_in_buckets(self, frame: DataFrame, key: Sequence[str], n_buckets: int) -> DataFrame:
+        """Like `store`, but hashed by `key`, so that no later join on that key shuffles the rows.
+
+        Spark keeps such a layout only for a table of the catalog, which it leaves again at once.
+        """
+        folder = scratch_folder(self.spark, "buckets")
+        name = folder.rpartition("/")[2].replace("-", "_")
+        writer = frame.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key)
+        writer.saveAsTable(name, format="parquet", path=folder)
+        table = self.spark.table(name).select(*frame.columns)
+        self.spark.sql(f"DROP TABLE {name}")
+        self._folders[table] = folder
+        return table
+
     def keep(self, frame: DataFrame) -> DataFrame:
         """Store `frame`, unless it is stored already, as a result that outlives the job."""
         table = frame if frame in self._folders else self.store(frame)

@@ -5,7 +5,9 @@ the draws and never on how many brackets there are. A slot that lacks a team or
 winner, which leaves nulls on its way to the final.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -13,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.core.parallel import shuffle_partitions, side_by_side
-from tipoff.core.relational import aggregate, latest_per_key, splittable
-from tipoff.core.storage import checkpoint
+from tipoff.core.relational import aggregate, latest_per_key, splittable, union_all
+from tipoff.core.storage import checkpoint, measured
+from tipoff.core.workspace import Workspace
 from tipoff.functions.chances import favourite
 from tipoff.functions.pairs import ordered_pair, pair_id
 from tipoff.operators.baseline import win_rates
@@ -33,10 +36,8 @@ MATCHUP = [*TOURNAMENT, "lower_id", "higher_id"]
 
 _SLOT = [*TOURNAMENT, "slot", "round", "strong_team_id", "weak_team_id"]
 
-# Between these sizes the slots are hashed and the forecasts streamed past them. With fewer slots
-# the forecasts are cheap to broadcast or sort; with more per partition they might not fit.
-_MIN_HASHED_SLOTS = 50_000
-_MAX_HASHED_SLOTS_PER_PARTITION = 500_000
+# A task holds the slots of one bucket in a hash table, and streams the forecasts past them.
+_SLOTS_PER_BUCKET = 500_000
 
 
 class OpenBrackets(NamedTuple):
@@ -105,7 +106,8 @@ def _advance(decided: DataFrame, brackets: OpenBrackets, played: int) -> DataFra
 def carry_forward(brackets: OpenBrackets, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per bracket and slot, with `strong` and `weak` filled in from the earlier rounds.
 
-    `decide` adds the column `advancing`: what a slot with these two entrants hands on.
+    `decide` adds the column `advancing`: what a slot with these two entrants hands on. It sees
+    every slot in every round, so it should be a projection; `play` is for rules that join.
     """
     state = brackets.state
     for played in brackets.rounds[:-1]:
@@ -113,50 +115,73 @@ def carry_forward(brackets: OpenBrackets, decide: Callable[[DataFrame], DataFram
     return state.drop("next_slot", "next_side").distinct()
 
 
-def play(brackets: OpenBrackets, rule: Rule) -> DataFrame:
-    """One row per bracket and slot, with `strong_team_id`, `weak_team_id` and what `rule` adds."""
-    pair = ordered_pair("strong.team_id", "weak.team_id")
-    winner = F.expr(
-        "CASE winner_id WHEN strong.team_id THEN strong WHEN weak.team_id THEN weak END"
+def _frontier(brackets: OpenBrackets, number: int, played: list[DataFrame]) -> DataFrame:
+    """Each slot of one round once, with its entrants and the `onward` sides that await its winner.
+
+    A seeded team keeps its side. The winners of the rounds `played` so far fill the others.
+    """
+    bracket = list(dict.fromkeys([*brackets.key, *TOURNAMENT]))
+    slots = brackets.state.selectExpr("*", "string(NULL) AS side", "IF(false, strong, NULL) winner")
+    moves = ["advancing AS winner", "inline(onward) AS (slot, side)"]
+    arrivals = [with_round(games.selectExpr(*bracket, *moves)) for games in played]
+    entrants = [
+        f"coalesce(any_value({side}, true), any_value(IF(side = '{name}', winner, NULL), true))"
+        f" AS {side}"
+        for side, name in SIDES.items()
+    ]
+    return aggregate(
+        union_all([slots, *arrivals]).where(F.col("round") == number),
+        [*bracket, "slot", "round"],
+        *entrants,
+        "collect_list(struct(next_slot, next_side)) FILTER (WHERE next_slot IS NOT NULL) AS onward",
     )
 
-    def decide(slots: DataFrame) -> DataFrame:
-        return rule(slots.withColumns(pair)).withColumn("advancing", winner)
 
-    return decide(carry_forward(brackets, decide)).selectExpr(
-        "* EXCEPT (strong, weak, advancing)",
-        *(f"{side}.team_id AS {side}_team_id" for side in SIDES),
-    )
+def play(brackets: OpenBrackets, rule: Rule) -> DataFrame:
+    """One row per bracket and slot, with `strong_team_id`, `weak_team_id` and what `rule` adds.
+
+    Round by round, only the slots that are due meet the rule, so it sees each slot once. Every
+    round is stored in the shared folder, which keeps the plans short and outlasts any executor.
+    """
+    pair = ordered_pair("strong.team_id", "weak.team_id")
+    winner = "CASE winner_id WHEN strong.team_id THEN strong WHEN weak.team_id THEN weak END"
+    teams = [f"{side}.team_id AS {side}_team_id" for side in SIDES]
+    played = []
+    for number in brackets.rounds or [0]:
+        decided = rule(_frontier(brackets, number, played).withColumns(pair))
+        outcome = decided.selectExpr("* EXCEPT (strong, weak)", *teams, f"{winner} AS advancing")
+        played.append(measured(outcome))
+    return union_all(played).drop("onward", "advancing")
 
 
 def _set_up(
-    slots: DataFrame, seedings: DataFrame, submissions: DataFrame | None, *lookups: DataFrame
+    slots: DataFrame, seedings: DataFrame, submissions: DataFrame | None, lookup: DataFrame
 ) -> list:
-    """`open_brackets`, followed by a checkpoint of each table that every round will look into."""
-    return side_by_side(
-        slots.sparkSession,
-        partial(open_brackets, slots, seedings, submissions),
-        *(partial(checkpoint, lookup) for lookup in lookups),
-    )
+    """`open_brackets`, followed by a stored copy of a table that every round will look into."""
+    opening = partial(open_brackets, slots, seedings, submissions)
+    return side_by_side(slots.sparkSession, opening, partial(measured, lookup))
 
 
-def _by_forecast(brackets: OpenBrackets, chances: DataFrame) -> Rule:
-    """The submission's favourite wins.
+@contextmanager
+def forecast_rule(brackets: OpenBrackets, chances: DataFrame) -> Iterator[Rule]:
+    """For the length of a `with` block, the rule that the submission's favourite wins.
 
-    A bracket has some thirty forecasts per slot. They are shuffled once for all rounds, and a
-    hash join on the slots spares them being sorted in each.
+    A bracket has some thirty forecasts per slot. They are stored in buckets once, and then neither
+    shuffled nor sorted: each round's few slots come to them.
     """
-    partitions = shuffle_partitions(chances.sparkSession)
-    hashed = _MIN_HASHED_SLOTS < brackets.n_slots < partitions * _MAX_HASHED_SLOTS_PER_PARTITION
+    spark = chances.sparkSession
+    n_buckets = max(shuffle_partitions(spark), math.ceil(brackets.n_slots / _SLOTS_PER_BUCKET))
     two_teams_id = F.when(F.expr("lower_id < higher_id"), pair_id())
-    winner = favourite("model_wp")
+    with Workspace(spark) as workspace:
+        own = chances.select(*FORECAST_KEY, "model_wp")
+        stored = workspace.store_in_buckets(own, FORECAST_KEY, n_buckets)
 
-    def rule(games: DataFrame) -> DataFrame:
-        games = games.withColumn("pair_id", two_teams_id)
-        games = games.hint("shuffle_hash") if hashed else games
-        return games.join(chances, FORECAST_KEY, "left").withColumn("winner_id", winner)
+        def rule(games: DataFrame) -> DataFrame:
+            asking = games.withColumn("pair_id", two_teams_id).hint("shuffle_hash")
+            told = asking.join(stored, FORECAST_KEY, "left")
+            return told.withColumn("winner_id", favourite("model_wp"))
 
-    return rule
+        yield rule
 
 
 def standing_chances(forecasts: DataFrame) -> DataFrame:
@@ -168,8 +193,9 @@ def submitted_brackets(
     slots: DataFrame, seedings: DataFrame, submissions: DataFrame, chances: DataFrame
 ) -> DataFrame:
     """Each submission's bracket, as its own `model_wp` per `pair_id` decides it."""
-    brackets, own = _set_up(slots, seedings, submissions, chances.select(*FORECAST_KEY, "model_wp"))
-    played = play(brackets, _by_forecast(brackets, own))
+    brackets = open_brackets(slots, seedings, submissions)
+    with forecast_rule(brackets, chances) as by_forecast:
+        played = play(brackets, by_forecast)
     return played.selectExpr("submission_id", *_SLOT, "model_wp", "winner_id")
 
 
@@ -211,10 +237,7 @@ def live_brackets(
     results: DataFrame,
 ) -> DataFrame:
     """Each submission's bracket with real results where there are any, its own picks elsewhere."""
-    brackets, own, known = _set_up(
-        slots, seedings, submissions, chances.select(*FORECAST_KEY, "model_wp"), results
-    )
-    by_forecast = _by_forecast(brackets, own)
+    brackets, known = _set_up(slots, seedings, submissions, results)
 
     def result_first(games: DataFrame) -> DataFrame:
         both = by_forecast(games).join(known, MATCHUP, "left")
@@ -225,7 +248,8 @@ def live_brackets(
             "coalesce(w_team_id, winner_id) AS winner_id",
         )
 
-    played = play(brackets, result_first)
+    with forecast_rule(brackets, chances) as by_forecast:
+        played = play(brackets, result_first)
     return played.selectExpr("submission_id", *_SLOT, "winner_id", "decided_by")
 
 
