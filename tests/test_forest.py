@@ -11,12 +11,13 @@ from tests.support import assert_rows, executed_plan, log_loss, rows_of
 from tipoff.forest import (
     Forest,
     ForestSettings,
-    TrainingSample,
     chances_per_group,
     fit_forest,
+    model,
+    out_of_bag_chances,
     settings_grid,
 )
-from tipoff.forest.trees import Trees
+from tipoff.forest.settings import MAX_DEPTH
 
 FEATURES = ["strong", "weak", "noise", "steps", "constant"]
 SMALL = ForestSettings(n_trees=80, mtry=2, min_node_size=40)
@@ -50,11 +51,10 @@ def test(spark):
     return planted_games(spark, 1000, seed=2)
 
 
-def in_groves(rows, features, label, settings, **bound):
-    return TrainingSample.of(rows, features, label, **bound).grow(settings)
-
-
-either_way = pytest.mark.parametrize("fit", [fit_forest, in_groves])
+def nodes_of(forest, folder):
+    """Every node of the forest, as Spark ML stores it."""
+    forest.trees.save(str(folder))
+    return forest.spark.read.parquet(str(folder / "data")).select("nodeData.*").toPandas()
 
 
 def mean_error(forest, rows) -> float:
@@ -63,130 +63,152 @@ def mean_error(forest, rows) -> float:
     return (scored.model_wp - scored.truth).abs().mean()
 
 
-def test_groves_are_as_accurate_as_the_forest_in_spark_ml(train, test):
-    standard = fit_forest(train, FEATURES, "won", replace(SMALL, min_node_size=10))
-    errors = [mean_error(f, test) for f in (standard, in_groves(train, FEATURES, "won", SMALL))]
-    assert errors[0] < 0.07 and errors[1] < errors[0] + 0.01
+def test_the_forest_finds_the_planted_chances(train, test):
+    forest = fit_forest(train, FEATURES, "won", SMALL)
+    assert mean_error(forest, test) < 0.07
+    plan = executed_plan(forest.score(test, ["row"]))
+    assert "Exchange" not in plan and "EvalPython" not in plan
+
+
+def test_the_node_size_ends_the_branches_and_no_depth_does(train, tmp_path):
+    settings = ForestSettings(n_trees=5, mtry=3, min_node_size=3, with_replacement=False)
+    forest = fit_forest(train, FEATURES[:3], "won", settings)
+    assert all(12 < tree.depth < MAX_DEPTH for tree in forest.trees.trees)
+    leaves = nodes_of(forest, tmp_path / "trees").query("leftChild < 0")
+    assert leaves.rawCount.min() == 3
+    # A larger leaf stays mixed only where the bins, or equal win rates, allow no useful split.
+    mixed = leaves.query("0 < prediction < 1").rawCount
+    assert (mixed < 2 * 3).mean() > 0.85 and mixed.max() < 20
 
 
-@either_way
-def test_leaves_keep_their_own_win_rates(spark, fit):
+def test_leaves_keep_their_own_win_rates(spark):
     rows = [(value, int(game < wins)) for value, wins in [(0, 60), (1, 90)] for game in range(100)]
     games = spark.createDataFrame(rows * 30, "value int, won int")
-    forest = fit(games, ["value"], "won", ForestSettings(n_trees=1, with_replacement=False))
+    forest = fit_forest(games, ["value"], "won", ForestSettings(n_trees=1, with_replacement=False))
     assert dict(forest.score(games, ["value"]).collect()) == pytest.approx({0: 0.6, 1: 0.9}, 1e-9)
 
 
-@either_way
-def test_the_seed_changes_the_forest_but_partitioning_and_row_order_do_not(train, test, fit):
-    plain = rows_of(fit(train, FEATURES, "won", SMALL).score(test, ["row"]))
-    shuffled = fit(train.repartition(7).sortWithinPartitions("noise"), FEATURES, "won", SMALL)
+def test_the_seed_changes_the_forest_but_partitioning_and_row_order_do_not(train, test):
+    plain = rows_of(fit_forest(train, FEATURES, "won", SMALL).score(test, ["row"]))
+    reordered = train.repartition(7).sortWithinPartitions("noise")
+    shuffled = fit_forest(reordered, FEATURES, "won", SMALL)
     assert rows_of(shuffled.score(test.repartition(3), ["row"])) == plain
-    reseeded = fit(train, FEATURES, "won", replace(SMALL, seed=1))
+    reseeded = fit_forest(train, FEATURES, "won", replace(SMALL, seed=1))
     assert rows_of(reseeded.score(test, ["row"])) != plain
 
 
-@either_way
-def test_scoring_adds_no_shuffle_and_with_spark_ml_no_python(train, test, fit):
-    plan = executed_plan(fit(train, FEATURES, "won", SMALL).score(test, ["row"]))
-    assert "Exchange" not in plan and plan.count("EvalPython") == (fit is in_groves)
-
-
-def test_trees_cut_short_give_what_a_larger_node_size_gives(train, test):
-    sample = TrainingSample.of(train, FEATURES, "won")
-    together = sample.grow(replace(SMALL, min_node_size=1)).score_at_sizes(test, ["row"], [5, 40])
-    for size in (5, 40):
-        alone = sample.grow(replace(SMALL, min_node_size=size)).score(test, ["row"])
-        cut_short = together.where(f"min_node_size = {size}").drop("min_node_size")
-        assert rows_of(cut_short) == rows_of(alone)
-
-
 @pytest.mark.parametrize("bound", [100_000, 150])
 def test_a_group_is_scored_by_its_own_rows_only(train, test, bound):
     known, keep = train.where("group < 2"), ["row", "group"]
     scored = chances_per_group(known, test, FEATURES, "won", "group", keep, SMALL, bound)
-    alone = in_groves(train.where("group = 1"), FEATURES, "won", SMALL, max_training_rows=bound)
+    alone = fit_forest(train.where("group = 1"), FEATURES, "won", SMALL, max_training_rows=bound)
     expected = alone.score(test.where("group = 1"), ["row", "group"])
     assert rows_of(scored.where("group = 1")) == rows_of(expected)
     assert_rows(scored.where("model_wp IS NULL").groupBy("group").count(), [(2, 333)])
 
 
-@either_way
-def test_rows_that_lack_a_feature_are_neither_learnt_nor_scored(train, test, fit):
+def test_rows_that_lack_a_feature_are_neither_learnt_nor_scored(train, test):
     def with_gaps(rows):
         gap = "CASE row WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE weak END"
         return rows.withColumn("weak", F.expr(gap))
 
-    scored = fit(with_gaps(train), FEATURES, "won", SMALL).score(with_gaps(test), ["row"])
-    clean = fit(train.where("row > 1"), FEATURES, "won", SMALL)
+    scored = fit_forest(with_gaps(train), FEATURES, "won", SMALL).score(with_gaps(test), ["row"])
+    clean = fit_forest(train.where("row > 1"), FEATURES, "won", SMALL)
     expected = rows_of(clean.score(test.where("row > 1"), ["row"]))
     assert_rows(scored, [(0, None), (1, None), *expected])
 
 
-@either_way
-def test_many_derived_features_can_be_used_as_they_are(train, test, fit):
+def test_many_derived_features_can_be_used_as_they_are(train, test):
     names = [f"scaled_{number}" for number in range(1, 61)]
     derived = [f"strong * {number} + weak AS {name}" for number, name in enumerate(names, 1)]
-    forest = fit(train.selectExpr("won", *derived), names, "won", SMALL)
+    forest = fit_forest(train.selectExpr("won", *derived), names, "won", SMALL)
     assert mean_error(forest, test.selectExpr("truth", *derived)) < 0.15
 
 
-def test_a_forest_without_training_rows_refuses_rows_that_it_should_score(train, test, tmp_path):
-    forest = fit_forest(train.limit(0), FEATURES, "won", SMALL).save(str(tmp_path))
+def test_a_forest_without_training_rows_refuses_rows_that_it_should_score(
+    spark, train, test, tmp_path
+):
+    fit_forest(train.limit(0), FEATURES, "won", SMALL).save(str(tmp_path / "forest"))
+    forest = Forest.load(spark, str(tmp_path / "forest"))
     incomplete = test.where("row = 0").withColumn("weak", F.lit(None).cast("double"))
     assert_rows(forest.score(incomplete, ["row"]), [(0, None)])
     with pytest.raises(ValueError, match="no complete rows"):
         forest.score(test, ["row"])
 
 
-def test_the_bound_limits_the_training_rows_but_every_row_is_scored(train, test):
-    sample = TrainingSample.of(train, FEATURES, "won", max_training_rows=700)
-    forest = sample.grow(replace(SMALL, with_replacement=False))
-    assert {Trees(*batch).size[0] for batch in forest.trees.value} == {700}
-    unbounded = in_groves(train, FEATURES, "won", forest.settings)
-    assert mean_error(unbounded, test) < 0.08 and mean_error(forest, test) < 0.1
-    scored = sample.out_of_bag_chances(train, ["won"], SMALL).toPandas()
-    assert len(scored) == 3000 and scored.n_oob_trees.mean() == pytest.approx(80 * 0.368, abs=0.5)
+def test_the_bound_limits_the_training_rows_but_every_row_is_scored(train, test, tmp_path):
+    whole_samples = replace(SMALL, with_replacement=False)
+    forest = fit_forest(train, FEATURES, "won", whole_samples, max_training_rows=700)
+    assert set(nodes_of(forest, tmp_path / "trees").query("id == 0").rawCount) == {700}
+    assert mean_error(forest, test) < 0.1
+    scored = out_of_bag_chances(train, FEATURES, "won", ["won"], replace(SMALL, n_trees=8), 700)
+    assert_rows(scored.selectExpr("count(1)", "round(avg(n_oob_trees) / 8, 2)"), [(3000, 0.37)])
 
 
-def test_each_copy_of_a_row_is_drawn_on_its_own(train):
+def test_each_copy_of_a_row_is_drawn_on_its_own(train, tmp_path):
     copies = train.where("row = 0").withColumn("row", F.explode(F.expr("sequence(1, 10000)")))
-    forest = in_groves(copies, FEATURES, "won", replace(SMALL, sample_fraction=0.5))
-    sizes = np.concatenate([Trees(*batch).size for batch in forest.trees.value])
-    assert sizes == pytest.approx([5000] * 80, rel=0.1)
+    forest = fit_forest(copies, FEATURES, "won", replace(SMALL, sample_fraction=0.5))
+    sizes = nodes_of(forest, tmp_path / "trees").rawCount
+    assert sizes.tolist() == pytest.approx([5000] * 80, rel=0.1)
 
 
-def test_a_saved_forest_scores_like_the_fitted_one(spark, train, test, tmp_path):
-    fitted = fit_forest(train, FEATURES, "won", SMALL)
-    fitted.save(str(tmp_path))
-    loaded = Forest.load(spark, str(tmp_path))
-    assert (loaded.features, loaded.settings) == (FEATURES, SMALL)
+def test_a_saved_forest_finds_its_features_by_name(spark, train, test, tmp_path):
+    fitted = replace(fit_forest(train, FEATURES, "won", SMALL), record={"n_train": 3000})
+    fitted.save(str(tmp_path / "forest"))
+    loaded = Forest.load(spark, str(tmp_path / "forest"))
+    assert (loaded.features, loaded.settings, loaded.record) == (FEATURES, SMALL, fitted.record)
     reordered = test.select(*reversed(test.columns))
     assert rows_of(loaded.score(reordered, ["row"])) == rows_of(fitted.score(test, ["row"]))
 
+    vector = loaded.model.transform(reordered).schema[loaded.trees.getFeaturesCol()]
+    assert [each["name"] for each in vector.metadata["ml_attr"]["attrs"]["numeric"]] == FEATURES
+    with pytest.raises(ValueError, match="feature columns noise, weak$"):
+        loaded.score(test.drop("weak", "noise"), ["row"])
 
-def test_a_forest_that_was_not_saved_to_the_end_does_not_load(spark, train, tmp_path, monkeypatch):
-    def fail():
+
+def test_a_failed_save_leaves_the_earlier_forest_or_none(spark, train, tmp_path, monkeypatch):
+    def fail(*_):
         raise OSError("disk full")
 
-    forest = fit_forest(train, FEATURES, "won", SMALL)
-    forest.save(str(tmp_path))
-    monkeypatch.setattr(forest.model, "write", fail)
-    with pytest.raises(OSError, match="disk full"):
-        forest.save(str(tmp_path))
+    def save_in_vain():
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+            patch.setattr(model, "write_note", fail)
+            replace(forest, record={"is_new": True}).save(folder)
+
+    folder = str(tmp_path / "forest")
+    forest = fit_forest(train, FEATURES, "won", replace(SMALL, n_trees=3))
+    save_in_vain()
     with pytest.raises(FileNotFoundError):
-        Forest.load(spark, str(tmp_path))
+        Forest.load(spark, folder)
+    forest.save(folder)
+    save_in_vain()
+    assert Forest.load(spark, folder).record == {}
 
 
 @pytest.mark.parametrize("bound", [10_000, 1000])
 def test_out_of_bag_chances_never_see_the_label_of_a_row_or_its_copies(train, bound):
     coin_flips = train.withColumn("won", F.expr("int(pmod(xxhash64(row), 2))"))
-    twice, deep = coin_flips.union(coin_flips), ForestSettings(100, min_node_size=1, max_depth=30)
-    sample = TrainingSample.of(twice, FEATURES, "won", bound)
-    scored = sample.out_of_bag_chances(twice, ["won"], deep).toPandas()
-    assert len(scored) == 6000
-    assert 35 < scored.n_oob_trees.mean() < 39
-    assert log_loss(scored.won, scored.oob_wp) > 0.69
+    twice, deep = coin_flips.union(coin_flips), ForestSettings(16, min_node_size=1)
+    scored = out_of_bag_chances(twice, FEATURES, "won", ["won"], deep, bound).toPandas()
+    assert len(scored) == 6000 and 0.35 < scored.n_oob_trees.mean() / 16 < 0.39
+    assert scored.oob_wp.isna().equals(scored.n_oob_trees == 0)
+    assert abs(scored.won.corr(scored.oob_wp)) < 0.06
+    assert log_loss(scored.dropna().won, scored.dropna().oob_wp) > 0.69
+
+
+def test_out_of_bag_trees_are_as_accurate_as_the_forest_on_new_rows(train, test):
+    settings = replace(SMALL, n_trees=48)
+    scored = out_of_bag_chances(train, FEATURES, "won", ["truth"], settings).toPandas()
+    as_many = fit_forest(train, FEATURES, "won", replace(SMALL, n_trees=18))
+    error = (scored.oob_wp - scored.truth).abs().mean()
+    assert error == pytest.approx(mean_error(as_many, test), abs=0.015)
+
+
+def test_a_bag_too_small_to_split_or_without_rows_does_no_harm(train):
+    two = train.where("row < 2")
+    scored = out_of_bag_chances(two, FEATURES, "won", ["row"], ForestSettings(16))
+    labels = dict(two.select("row", "won").collect())
+    assert_rows(scored.drop("n_oob_trees"), [(0, float(labels[1])), (1, float(labels[0]))])
 
 
 def test_importance_finds_the_planted_features(train):

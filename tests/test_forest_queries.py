@@ -2,14 +2,16 @@
 
 import logging
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, log_loss, rows_of
+from tests.support import assert_rows, game, log_loss, rows_of, write_tables
 from tipoff.forest import ForestSettings
 from tipoff.operators import evaluation
 from tipoff.operators.evaluation import GAME_COLUMNS, EmptySplitError
 from tipoff.queries import features, forests
+from tipoff.sources.schemas import BOX_SCORE
 
 FEW_TREES = ForestSettings(n_trees=20)
 
@@ -118,13 +120,31 @@ def test_the_backtest_never_sees_the_same_or_a_later_season(training):
     assert rows_of(before.where("season = 2019")) != rows_of(after.where("season = 2019"))
 
 
-def test_seeds_and_win_rates_matter_most(spark, ten_leagues):
-    ranking = forests.forest_feature_importance(spark, ten_leagues).orderBy("position").toPandas()
+def test_the_ranking_finds_the_statistics_that_decide_the_games(spark, tmp_path):
+    # A league made up for the test, in which assists count twice, steals once, and nothing else.
+    random, teams = np.random.default_rng(5), range(100, 300)
+    box_scores = {
+        team: {f"w_{name}": int(random.integers(1, 40)) for name in BOX_SCORE} for team in teams
+    }
+    strength = {team: 2 * own["w_ast"] + own["w_stl"] for team, own in box_scores.items()}
+    matchups = [random.choice(teams, 2, replace=False).tolist() for _ in range(700)]
+    folder = write_tables(
+        tmp_path,
+        regular_games=[game(team, team, 99, season=2018, **box_scores[team]) for team in teams],
+        tourney_seedings=[(team, 2018, f"W{team % 16 + 1:02}", team) for team in teams],
+        tourney_games=[
+            game(number, *sorted(pair, key=strength.get, reverse=True), season=2018)
+            for number, pair in enumerate(matchups)
+        ],
+    )
+    ranking = forests.forest_feature_importance(spark, folder).orderBy("position").toPandas()
     assert ranking.position.tolist() == list(range(1, 49))
     assert ranking.importance.is_monotonic_decreasing
     assert ranking.importance.sum() == pytest.approx(1)
-    leaders = {f"{name}_{role}" for name in ("seed_num", "win_pct") for role in ("lower", "higher")}
-    assert leaders <= set(ranking.feature[:8]) and ranking.n_splits.min() > 0
+    statistics = ranking.feature.str.replace("_lower|_higher", "", regex=True)
+    assert statistics[:4].tolist() == ["pg_team_ast"] * 2 + ["pg_team_stl"] * 2
+    constant = ranking[ranking.feature.str.contains("opp_")]
+    assert ranking.n_splits[:4].min() > 0 == constant.n_splits.max() == constant.importance.max()
 
 
 def test_the_saved_forest_scores_exactly_the_complete_pairs(spark, ten_leagues):
@@ -145,7 +165,12 @@ def test_an_empty_side_of_the_split_is_an_error(training, cutoff):
 
 @pytest.mark.parametrize(
     "query",
-    [forests.out_of_bag_probabilities, forests.forest_per_league, forests.walk_forward_backtest],
+    [
+        forests.out_of_bag_probabilities,
+        forests.forest_per_league,
+        forests.walk_forward_backtest,
+        forests.keep_tuned_model,
+    ],
 )
 def test_queries_that_need_no_holdout_accept_empty_tables(spark, empty, query):
     assert query(spark, empty).collect() == []

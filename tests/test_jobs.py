@@ -8,9 +8,9 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_rows, game, rows_of, table
+from tests.support import assert_rows, game, log_loss, rows_of, table
 from tipoff.core.storage import load_table
-from tipoff.forest import ForestSettings, TrainingSample
+from tipoff.forest import ForestSettings, fit_forest, tuning
 from tipoff.operators import matrices
 from tipoff.operators.features import team_features
 from tipoff.plans import brackets, model, prepare, publish, reports, season
@@ -87,11 +87,50 @@ def test_the_best_setting_is_refitted_on_training_and_holdout_seasons(spark, one
     prepare.prepare_model_inputs(spark, one_league, str(tmp_path))
     winners = model.train_tune_publish(spark, one_league, str(tmp_path), 2018, GRID)
     training = features.training_matrix(spark, one_league)
-    sample = TrainingSample.of(training, matrices.feature_names(training), matrices.LABEL)
-    expected = sample.grow(GRID[1]).score(features.scoring_matrix(spark, one_league), ["pair_id"])
+    forest = fit_forest(training, matrices.feature_names(training), matrices.LABEL, GRID[1])
+    expected = forest.score(features.scoring_matrix(spark, one_league), ["pair_id"])
     assert rows_of(winners.select("pair_id", "model_wp")) == rows_of(expected)
 
 
+def forbid_fitting(monkeypatch):
+    monkeypatch.delattr(model, "fit_forest")
+    monkeypatch.delattr(tuning.Tuning, "_measure")
+
+
+def test_a_new_session_scores_with_the_kept_model(spark, ten_leagues, season_run, monkeypatch):
+    forbid_fitting(monkeypatch)
+    elsewhere = spark.newSession()
+    scored = model.score_with_kept_model(elsewhere, ten_leagues, str(season_run)).toPandas()
+    winners = load_table(spark, str(season_run / "model_winners")).toPandas()
+    coming = winners.merge(scored, on="pair_id")
+    assert len(coming) == len(winners) and coming.model_wp_x.equals(coming.model_wp_y)
+    assert scored.complete.equals(scored.model_wp.notna())
+
+    best = load_table(spark, str(season_run / "tuning")).orderBy("position").first()
+    training = features.training_matrix(spark, ten_leagues)
+    n_train = training.dropna(subset=matrices.feature_names(training)).count()
+    records = scored[["grid_index", "test_log_loss", "n_train"]].drop_duplicates()
+    assert records.values.tolist() == [[best.grid_index, best.test_log_loss, n_train]]
+    later = features.canonical_outcomes(spark, ten_leagues).where("season > 2018").toPandas()
+    seen = later.merge(scored[scored.complete], on="pair_id")
+    assert log_loss(seen.lower_id_won, seen.model_wp) < best.test_log_loss - 0.04
+
+
+def test_the_kept_model_outlasts_a_failed_run_and_is_not_fitted_twice(
+    spark, one_league, tmp_path, monkeypatch
+):
+    def run(cutoff: int) -> list:
+        return rows_of(model.keep_tuned_model(spark, one_league, str(tmp_path), cutoff, GRID))
+
+    first = run(2018)
+    forbid_fitting(monkeypatch)
+    with pytest.raises(AttributeError, match="_measure"):
+        run(2017)
+    with pytest.raises(ValueError, match="no complete rows"):
+        run(2030)
+    assert run(2018) == first
+
+
 @pytest.fixture
 def without_fitting(spark, ten_leagues, season_run, monkeypatch):
     """The arguments of a job on the finished chain, during which the model job must not run."""

@@ -1,20 +1,23 @@
 """Probability forests: regression trees on a 0/1 label, whose mean is a chance.
 
-One forest is fitted by Spark ML on all rows (`model`). Where a job needs a great many forests, or
-each tree's own sample, Spark deals out groves of trees on a bounded sample instead (`groves`).
-Either way the model travels to the rows, so scoring is a projection and every row gets a chance.
+Spark ML fits every forest whose chances a job returns or keeps. The model then travels to the rows,
+so scoring is a projection. Only `tuning` has a second, faster way to try its many settings.
 """
 
-from tipoff.forest.groves import TrainingSample, chances_per_group
+from tipoff.forest.groups import chances_per_group
 from tipoff.forest.model import Forest, fit_forest
+from tipoff.forest.out_of_bag import out_of_bag_chances
 from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings, settings_grid
+from tipoff.forest.tuning import DEFAULT_LEARNER, Tuning
 
 __all__ = [
+    "DEFAULT_LEARNER",
     "DEFAULT_SETTINGS",
     "Forest",
     "ForestSettings",
-    "TrainingSample",
+    "Tuning",
     "chances_per_group",
     "fit_forest",
+    "out_of_bag_chances",
     "settings_grid",
 ]

@@ -1,68 +1,122 @@
-"""One forest in Spark ML: fitting it on all rows, scoring with it, explaining it and storing it."""
+"""One forest in Spark ML: fitting it, scoring with it, explaining it and storing it."""
 
 import json
 import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import Self
+from dataclasses import asdict, dataclass, field
+from typing import Any, Self
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tipoff.core.files import join_path, read_note, write_note
+from tipoff.core.files import exists, join_path, read_note, write_note
 from tipoff.core.ordering import first_rows
 from tipoff.core.parallel import spread_by
-from tipoff.forest.points import labelled_points, with_point
-from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings
+from tipoff.core.storage import staged, stored_at
+from tipoff.forest.points import MAX_TRAINING_ROWS, VECTOR, TrainingSample, with_point
+from tipoff.forest.settings import DEFAULT_SETTINGS, MAX_DEPTH, N_BINS, ForestSettings
 
 _DESCRIPTION = "forest.json"
-_TREES = "spark-ml-forest"
+_PIPELINE = "pipeline"
+_CHANCE = "forest_chance"
 
 # Open nodes are worked on in groups whose statistics take this much of a task's memory.
-_STATISTICS_MB = 32
-
-# The copies of a repeated row are dealt to tasks in runs of this length.
-_RUN = 1000
+_STATISTICS_MB = 64
 
 # Rows lend their values to each other within random rings of about this size.
 _RING = 100
 
 
+def forest_learner() -> RandomForestRegressor:
+    """The estimator for what `TrainingSample.laid_out` gives, which `parameters` completes.
+
+    It is a regressor, because Spark's classifier merges leaves that favour the same side and so
+    loses their different chances. Rows remember their node in each tree, which spares every pass
+    the sending and walking of deep trees. Checkpoints in the shared folder keep that safe.
+    """
+    return RandomForestRegressor(
+        featuresCol=VECTOR,
+        labelCol="won",
+        predictionCol=_CHANCE,
+        maxDepth=MAX_DEPTH,
+        maxBins=N_BINS,
+        maxMemoryInMB=_STATISTICS_MB,
+        cacheNodeIds=True,
+        checkpointInterval=3,
+    )
+
+
+def parameters(learner: RandomForestRegressor, settings: ForestSettings, n_features: int) -> dict:
+    """The `settings` as a parameter map of Spark ML."""
+    return {
+        learner.numTrees: settings.n_trees,
+        learner.featureSubsetStrategy: str(settings.features_per_split(n_features)),
+        learner.minInstancesPerNode: settings.min_node_size,
+        learner.bootstrap: settings.with_replacement,
+        learner.subsamplingRate: float(settings.sample_fraction),
+        learner.seed: settings.seed,
+    }
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest and its features. `model` is None if there was nothing to learn from."""
+    """A fitted forest, with a `record` of whatever its maker wants stored beside it.
+
+    `model` assembles the `features` by name into a vector that carries those names, and then
+    applies the trees. It is None if there was nothing to learn from.
+    """
 
     spark: SparkSession
     features: list[str]
     settings: ForestSettings
-    model: RandomForestRegressionModel | None
+    model: PipelineModel | None = None
+    record: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def of(
+        cls, sample: TrainingSample, settings: ForestSettings, trees: RandomForestRegressionModel
+    ) -> Self:
+        """The forest of `trees` that `forest_learner` fitted on the sample."""
+        named = VectorAssembler(inputCols=sample.features, outputCol=VECTOR, handleInvalid="keep")
+        spark = sample.points.sparkSession
+        return cls(spark, sample.features, settings, PipelineModel([named, trees]))
+
+    @property
+    def trees(self) -> RandomForestRegressionModel:
+        """The last stage of `model`."""
+        return self.model.stages[-1]
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns and `model_wp`, the chance of label 1; null without a feature."""
-        pointed = with_point(rows, self.features).select(*keep, "point", "has_gap")
+        """The `keep` columns and `model_wp`, the chance of label 1; null if a feature is null.
+
+        The columns may come in any order. A `ValueError` names the features that have none.
+        """
+        pointed = with_point(rows, self.features)
         if self.model is None:
             if not pointed.where("NOT has_gap").isEmpty():
                 raise ValueError("cannot score: the forest had no complete rows to learn from")
             return pointed.selectExpr(*keep, "double(NULL) AS model_wp")
-        filled = F.expr("IF(has_gap, array_repeat(0F, size(point)), point)")
-        scored = self._with_chance(pointed, filled, "chance")
-        return scored.selectExpr(*keep, "IF(has_gap, NULL, chance) AS model_wp")
+        needed = pointed.select(*dict.fromkeys([*keep, *self.features, "has_gap"]))
+        chance = f"IF(has_gap, NULL, {_CHANCE}) AS model_wp"
+        return self.model.transform(needed).selectExpr(*keep, chance)
 
     def _with_chance(self, rows: DataFrame, point: Column, name: str) -> DataFrame:
-        scored = self.model.transform(rows.withColumn("features", array_to_vector(point)))
-        return scored.drop("features").withColumnRenamed("prediction", name)
+        scored = self.trees.transform(rows.withColumn(VECTOR, array_to_vector(point)))
+        return scored.drop(VECTOR).withColumnRenamed(_CHANCE, name)
 
     def importance(self) -> DataFrame:
         """Each feature's share of the drop in impurity, largest first, and its number of splits.
 
         It needs no rows, but also credits splits on noise, and most to features with many values.
         """
-        return self._ranking(self.model.featureImportances.toArray() if self.model else None)
+        return self._ranking(self.trees.featureImportances.toArray() if self.model else None)
 
     def reliance(self, rows: DataFrame) -> DataFrame:
         """Like `importance`, but by permutation, in which the trees' splits on noise average out.
@@ -82,10 +136,10 @@ class Forest:
         return self._ranking([moves[place] / total for place in sorted(moves)] if total else None)
 
     def _ranking(self, shares: Sequence[float] | None) -> DataFrame:
-        places = range(len(self.features))
-        # Spark ML shows a forest's splits to Python only in this description.
-        description = self.model.toDebugString if self.model else ""
-        splits = Counter(re.findall(r"If \(feature (\d+)", description))
+        places, splits = range(len(self.features)), Counter()
+        for tree in self.trees.trees if self.model else []:
+            # Spark ML shows a tree's splits to Python only in this description.
+            splits.update(re.findall(r"If \(feature (\d+)", tree.toDebugString))
         columns = {
             "feature": self.features,
             "importance": pa.array([None] * len(places) if shares is None else shares, "double"),
@@ -94,34 +148,29 @@ class Forest:
         listed = self.spark.createDataFrame(pa.table(columns))
         return first_rows(listed, [F.desc("importance"), "feature"], len(self.features))
 
-    def save(self, folder: str) -> Self:
-        """Store the forest in place of an earlier one, and return it as loaded from there."""
-        # The description is blank while the trees are written, which marks them as unfinished.
-        write_note(self.spark, join_path(folder, _DESCRIPTION), "")
-        if self.model:
-            self.model.write().overwrite().save(join_path(folder, _TREES))
+    def save(self, folder: str) -> None:
+        """Store the forest. An earlier one in `folder` stays usable until this one is whole."""
         description = {
             "features": self.features,
             "settings": asdict(self.settings),
-            "has_trees": self.model is not None,
+            "record": self.record,
         }
-        write_note(self.spark, join_path(folder, _DESCRIPTION), json.dumps(description, indent=2))
-        return self.load(self.spark, folder)
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether `folder` holds a forest that was stored to the end."""
-        return bool(read_note(spark, join_path(folder, _DESCRIPTION)))
+        with staged(self.spark, folder) as new:
+            if self.model:
+                self.model.save(join_path(new, _PIPELINE))
+            write_note(self.spark, join_path(new, _DESCRIPTION), json.dumps(description, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a forest that `save` stored."""
-        if not cls.is_saved(spark, folder):
+        stored = stored_at(spark, folder)
+        if stored is None:
             raise FileNotFoundError(f"no finished forest in {folder}")
-        about = json.loads(read_note(spark, join_path(folder, _DESCRIPTION)))
-        trees = join_path(folder, _TREES)
-        model = RandomForestRegressionModel.load(trees) if about["has_trees"] else None
-        return cls(spark, about["features"], ForestSettings(**about["settings"]), model)
+        about = json.loads(read_note(spark, join_path(stored, _DESCRIPTION)))
+        pipeline = join_path(stored, _PIPELINE)
+        model = PipelineModel.load(pipeline) if exists(spark, pipeline) else None
+        settings = ForestSettings(**about["settings"])
+        return cls(spark, about["features"], settings, model, about["record"])
 
 
 def _with_lender(points: DataFrame) -> DataFrame:
@@ -138,36 +187,15 @@ def fit_forest(
     features: Sequence[str],
     label: str,
     settings: ForestSettings = DEFAULT_SETTINGS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> Forest:
-    """A forest on all rows that have every feature, for the chance that the 0/1 `label` is 1.
+    """A forest on the rows that have every feature, for the chance that the 0/1 `label` is 1.
 
-    It is a regressor, because Spark's classifier merges leaves that favour the same side and so
-    loses their different chances.
+    It learns from at most `max_training_rows` distinct rows, which alone bounds its size.
     """
-    spark = rows.sparkSession
-    distinct = labelled_points(rows, features, label).groupBy("point", "won").count()
-    n_rows = distinct.agg(F.sum("count")).first()[0]
-    if not n_rows:
-        return Forest(spark, list(features), settings, None)
-    # Every task reports on every open node, so the tasks must grow more slowly than the rows.
-    n_tasks = math.ceil(math.sqrt(n_rows) / 20)
-    # Spark ML draws its samples by position, so the rows get places that follow from their values.
-    training = (
-        distinct.selectExpr("*", f"explode(sequence(1L, count, {_RUN}L)) AS first")
-        .repartition(n_tasks, "point", "first")
-        .sortWithinPartitions("point", "won")
-        .selectExpr("point", "won", f"explode(sequence(first, least(first + {_RUN - 1}, count)))")
-        .select(array_to_vector(F.col("point")).alias("features"), "won")
-    )
-    learner = RandomForestRegressor(
-        labelCol="won",
-        numTrees=settings.n_trees,
-        featureSubsetStrategy=str(settings.features_per_split(len(features))),
-        minInstancesPerNode=settings.min_node_size,
-        bootstrap=settings.with_replacement,
-        subsamplingRate=settings.sample_fraction,
-        maxDepth=settings.max_depth,
-        maxMemoryInMB=_STATISTICS_MB,
-        seed=settings.seed,
-    )
-    return Forest(spark, list(features), settings, learner.fit(training))
+    sample = TrainingSample.of(rows, features, label, max_training_rows)
+    if not sample.n_rows:
+        return Forest(rows.sparkSession, sample.features, settings)
+    learner = forest_learner()
+    chosen = parameters(learner, settings, len(features))
+    return Forest.of(sample, settings, learner.fit(sample.laid_out(settings.n_trees), chosen))

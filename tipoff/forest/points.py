@@ -1,22 +1,99 @@
-"""Rows as the forests see them: one array of features."""
+"""Rows as the forests see them: one array of features, and a bounded sample to learn from."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Self
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.core.relational import with_computed_once
+from tipoff.core.relational import aggregate, with_computed_once
+from tipoff.core.storage import checkpoint
+
+# The column of vectors that Spark ML's trees read.
+VECTOR = "feature_vector"
+
+# A tree has at most one leaf per distinct row, so this bounds the model that the driver holds and
+# sends to the executors. The default forest on so many rows has about six million nodes.
+MAX_TRAINING_ROWS = 100_000
+
+# The copies of a repeated row are dealt to tasks in runs of this length.
+_RUN = 1000
 
 
 def with_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the features as one array `point`, and `has_gap`: whether any is null or NaN."""
-    point = F.expr("array({})".format(", ".join(f"float({name})" for name in features)))
+    """Add the features as one array `point`, and `has_gap`: whether any is null or NaN.
+
+    Features are found by name. Raises a `ValueError` that names the absent ones.
+    """
+    if absent := sorted(set(features) - set(rows.columns)):
+        raise ValueError(f"the rows lack the feature columns {', '.join(absent)}")
+    point = F.expr("array({})".format(", ".join(f"double({name})" for name in features)))
     return with_computed_once(rows, {"point": point}).selectExpr(
-        "*", "array_contains(point, float('NaN')) IS NOT FALSE AS has_gap"
+        "*", "array_contains(point, double('NaN')) IS NOT FALSE AS has_gap"
     )
 
 
-def labelled_points(rows: DataFrame, features: Sequence[str], label: str, *keep: str) -> DataFrame:
-    """The `point` and the label, as `won`, of the rows that have every feature and a 0/1 label."""
+def distinct_points(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each complete `point` with a 0/1 label, `won`, once: with its `copies`, and a hash `key`."""
     usable = with_point(rows, features).where(f"NOT has_gap AND {label} IN (0, 1)")
-    return usable.selectExpr(*keep, "point", f"int({label}) AS won")
+    labelled = usable.selectExpr("point", f"int({label}) AS won")
+    distinct = aggregate(labelled, ["point", "won"], "count(1) AS copies")
+    return distinct.withColumn("key", F.xxhash64("point"))
+
+
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for the length of a `with` block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+@dataclass(frozen=True)
+class TrainingSample:
+    """The `distinct_points` that forests learn from, which with their copies are `n_rows` rows."""
+
+    features: list[str]
+    points: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        max_training_rows: int = MAX_TRAINING_ROWS,
+    ) -> Self:
+        """The distinct labelled rows; of too many, the `max_training_rows` of least hash."""
+        totals = ["count(1)", "coalesce(sum(copies), 0)"]
+        points = checkpoint(distinct_points(rows, features, label))
+        n_points, n_rows = aggregate(points, [], *totals).first()
+        if n_points > max_training_rows:
+            # A filter on the place that a hash can expect spares nearly all other rows the sort.
+            place = (F.col("key") / 2.0**64 + 0.5) * n_points
+            likely = points.where(place <= 2 * max_training_rows + 100)
+            points = checkpoint(likely.orderBy("key", "won").limit(max_training_rows))
+            n_points, n_rows = aggregate(points, [], *totals).first()
+        return cls(list(features), points, n_rows)
+
+    def laid_out(self, n_trees: int) -> DataFrame:
+        """Every copy as a row with its `key`, `VECTOR` and `won`, for fits of `n_trees` each.
+
+        Spark ML draws its samples by position, so the rows get places that follow from their
+        values. Every task reports on every open node, so the tasks grow more slowly than the rows.
+        """
+        n_tasks = math.ceil(math.sqrt(self.n_rows * n_trees) / 450) or 1
+        copies_in_run = f"explode(sequence(first, least(first + {_RUN - 1}, copies)))"
+        return (
+            self.points.selectExpr("*", f"explode(sequence(1L, copies, {_RUN}L)) AS first")
+            .repartition(n_tasks, "key", "first")
+            .sortWithinPartitions("key", "won")
+            .selectExpr("key", "point", "won", copies_in_run)
+            .select("key", array_to_vector(F.col("point")).alias(VECTOR), "won")
+        )

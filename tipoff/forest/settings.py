@@ -4,23 +4,25 @@ import itertools
 import math
 from dataclasses import dataclass
 
-# The tuning grid: the share of the features tried per split, the size up to which a node stays a
-# leaf, whether rows are drawn with replacement, and the share of rows drawn for each tree.
+# The tuning grid: the share of the features tried per split, the smallest size of a node, whether
+# rows are drawn with replacement, and the share of rows drawn for each tree.
 FEATURE_SHARES = (0.05, 0.15, 0.25, 0.333, 0.4)
 MIN_NODE_SIZES = (1, 3, 5, 10)
 REPLACEMENT = (True, False)
 SAMPLE_FRACTIONS = (0.5, 0.63, 0.8)
 TUNING_TREES = 1000
-TUNING_DEPTH = 12
+
+# The deepest tree that Spark ML can number the nodes of, and its number of bins for a feature.
+MAX_DEPTH = 30
+N_BINS = 32
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown.
 
-    `mtry` features are tried per split, by default the square root of their number. A node of
-    `min_node_size` drawn rows or fewer is not split; Spark ML also makes no leaf smaller than that.
-    `max_depth` keeps the model, which is sent to every executor, from growing with the data.
+    `mtry` features are tried per split, by default the square root of their number. A branch ends
+    where its rows agree, or no split leaves `min_node_size` drawn rows on each side.
     """
 
     n_trees: int = 500
@@ -29,15 +31,12 @@ class ForestSettings:
     with_replacement: bool = True
     sample_fraction: float = 1.0
     seed: int = 2022
-    max_depth: int = 8
 
     def __post_init__(self):
         if min(self.n_trees, self.min_node_size, 1 if self.mtry is None else self.mtry) < 1:
             raise ValueError("n_trees, mtry and min_node_size must be at least 1")
         if not 0 < self.sample_fraction <= 1:
             raise ValueError("sample_fraction must be above 0 and at most 1")
-        if not 0 <= self.max_depth <= 30:
-            raise ValueError("max_depth must be from 0 to 30")
 
     def features_per_split(self, n_features: int) -> int:
         """`mtry`, for a forest on this many features."""
@@ -51,7 +50,7 @@ def settings_grid(n_features: int, n_trees: int = TUNING_TREES) -> list[ForestSe
     """Every combination of the grid's values, with `mtry` varying fastest."""
     tried = [max(1, math.floor(n_features * share)) for share in FEATURE_SHARES]
     return [
-        ForestSettings(n_trees, mtry, size, replaces, fraction, max_depth=TUNING_DEPTH)
+        ForestSettings(n_trees, mtry, size, replaces, fraction)
         for fraction, replaces, size, mtry in itertools.product(
             SAMPLE_FRACTIONS, REPLACEMENT, MIN_NODE_SIZES, tried
         )

@@ -5,28 +5,30 @@ after everything it has seen.
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tipoff.core.ordering import first_rows
 from tipoff.core.parallel import on_all_cores, side_by_side
 from tipoff.core.relational import aggregate, splittable, union_all
-from tipoff.core.storage import checkpoint
+from tipoff.core.storage import checkpoint, scratch_folder
 from tipoff.forest import (
+    DEFAULT_LEARNER,
     DEFAULT_SETTINGS,
+    Forest,
     ForestSettings,
-    TrainingSample,
+    Tuning,
     chances_per_group,
     fit_forest,
+    out_of_bag_chances,
 )
+from tipoff.forest.tuning import FORESTS_AT_ONCE
 from tipoff.functions.chances import gain_over_coin_flip, log_loss
-from tipoff.operators.matrices import LABEL, feature_names, with_split
+from tipoff.operators.matrices import LABEL, feature_names, is_complete, scoring_matrix, with_split
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +39,6 @@ MAX_SEASONS = 10_000
 
 REPORTED_SETTINGS = 10
 
-# Each forest under test is held in memory, so only this many are at any one time.
-_FORESTS_AT_ONCE = 3
-
 
 class EmptySplitError(ValueError):
     """There are no complete rows to train on, or none to test on."""
@@ -90,6 +89,13 @@ def _reported(scored: DataFrame, title: str, chance: str, by: Sequence[str] = ()
     return scored
 
 
+def score_pairs(forest: Forest, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each `pair_id` and `stage`, whether its features are `complete`, and its `model_wp`."""
+    matrix = scoring_matrix(on_all_cores(pairs), profiles)
+    flagged = matrix.withColumn("complete", is_complete(forest.features))
+    return forest.score(flagged, ["pair_id", "stage", "complete"])
+
+
 def holdout_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The held-out games with the `model_wp` of a forest fitted on the earlier ones."""
     forest = fit_forest(holdout.train, holdout.features, LABEL, settings)
@@ -98,8 +104,7 @@ def holdout_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTING
 
 def training_chances(holdout: Holdout, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The training games, each with the `oob_wp` of only those trees that never saw it."""
-    sample = TrainingSample.of(holdout.train, holdout.features, LABEL)
-    scored = sample.out_of_bag_chances(on_all_cores(holdout.train), GAME_COLUMNS, settings)
+    scored = out_of_bag_chances(holdout.train, holdout.features, LABEL, GAME_COLUMNS, settings)
     return _reported(scored, "out of bag", "oob_wp")
 
 
@@ -142,45 +147,33 @@ def walk_forward(training: DataFrame, settings: ForestSettings = DEFAULT_SETTING
     predicted = side_by_side(
         rows.sparkSession,
         *(partial(predict, season) for season in sorted(sizes)[1:]),
-        at_once=_FORESTS_AT_ONCE,
+        at_once=FORESTS_AT_ONCE,
     )
     nothing = rows.limit(0).selectExpr(*GAME_COLUMNS, "0L AS n_train", "0D AS model_wp")
     return _reported(union_all([nothing, *predicted]), "backtest", "model_wp", by=["season"])
 
 
-def _holdout_losses(holdout: Holdout, grid: Sequence[ForestSettings]) -> dict[ForestSettings, Row]:
-    """Each setting's `mean_log_loss`. Those that differ only in node size share their trees."""
-    sample = TrainingSample.of(holdout.train, holdout.features, LABEL)
-    node_sizes = defaultdict(set)
-    for settings in grid:
-        node_sizes[replace(settings, min_node_size=1)].add(settings.min_node_size)
-
-    def test(shared: ForestSettings, sizes: set[int]) -> dict[ForestSettings, Row]:
-        forest = sample.grow(replace(shared, min_node_size=min(sizes)))
-        scored = forest.score_at_sizes(holdout.test, [LABEL], sorted(sizes))
-        losses = mean_log_loss(scored, by=["min_node_size"]).collect()
-        forest.trees.destroy()
-        return {replace(shared, min_node_size=row.min_node_size): row for row in losses}
-
-    tests = (partial(test, *family) for family in node_sizes.items())
-    tested = side_by_side(sample.spark, *tests, at_once=_FORESTS_AT_ONCE)
-    return {settings: loss for family in tested for settings, loss in family.items()}
-
-
-def grid_search(holdout: Holdout, grid: Sequence[ForestSettings]) -> DataFrame:
+def grid_search(
+    holdout: Holdout,
+    grid: Sequence[ForestSettings],
+    folder: str | None = None,
+    learner: str = DEFAULT_LEARNER,
+) -> DataFrame:
     """The holdout log loss of every setting, numbered from the best; ties keep the grid's order.
 
-    The same holdout picks the setting and measures it, so the best gain is a little optimistic.
+    Finished settings are stored in `folder`, by default a new one, and not fitted again; see
+    `Tuning`. The same holdout picks and measures, so the best gain is a little optimistic.
     """
-    losses = _holdout_losses(holdout, grid)
+    folder = folder or scratch_folder(holdout.test.sparkSession, "tuning")
+    losses = Tuning(*holdout, LABEL, folder, learner).losses(grid)
     columns = {
         "grid_index": range(1, len(grid) + 1),
         "mtry": [settings.features_per_split(len(holdout.features)) for settings in grid],
         "min_node_size": [settings.min_node_size for settings in grid],
         "with_replacement": [settings.with_replacement for settings in grid],
         "sample_fraction": [settings.sample_fraction for settings in grid],
-        "n_test": [losses[settings].n_scored for settings in grid],
-        "test_log_loss": [losses[settings].log_loss for settings in grid],
+        "n_test": [loss.n_test for loss in losses],
+        "test_log_loss": [loss.test_log_loss for loss in losses],
     }
     results = holdout.test.sparkSession.createDataFrame(
         pa.table(columns),

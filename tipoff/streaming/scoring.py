@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tipoff.core.files import join_path
-from tipoff.core.storage import load_table, save_table
+from tipoff.core.storage import is_stored, load_table, save_table
 from tipoff.forest import DEFAULT_SETTINGS, Forest, ForestSettings, fit_forest
 from tipoff.functions.chances import favourite
 from tipoff.functions.pairs import PAIR_ID_PARTS
@@ -41,14 +41,14 @@ class LiveScoring(LiveTable):
         self.forest: Forest | None = None
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        if Forest.is_saved(self.spark, self.forest_folder):
+        if is_stored(self.spark, self.forest_folder):
             self.forest = Forest.load(self.spark, self.forest_folder)
         if not (self.forest and self.forest.model):
             profiles = save_table(self.profiles, self.profiles_folder)
             training = matrices.training_matrix(self.tourney_games, profiles)
             rows, _, features = hold_out(training, cutoff=None, allow_empty=True)
-            fitted = fit_forest(rows, features, matrices.LABEL, self.settings)
-            self.forest = fitted.save(self.forest_folder)
+            self.forest = fit_forest(rows, features, matrices.LABEL, self.settings)
+            self.forest.save(self.forest_folder)
         return super().start(feed, **trigger)
 
     def reduce(self, feed: DataFrame) -> DataFrame:
