@@ -141,6 +141,15 @@ def _inbox(rng: random.Random, reports: list[dict]) -> list[tuple]:
         ("towns.csv", '\n\nid, "name, full" ,Id,since,open\n1,"a ""b"", c",2.5,2020-02-29,TRUE\n'),
         ("towns.csv", "open,id,Id,spare\r\nfalse,+2,3\r\n\r\nNA,,1e3,,surplus\r\n"),
         ("towns.csv", "id,never"),
+        ("coaches.csv", "season,team_id,coach_name\n2021,99,Ash\n2021.0,99,Ash\n2021,x,ash\n,99"),
+        (
+            "coaches.csv",
+            "team_id,season,first_day_num,last_day_num,coach_name\n"
+            + "".join(
+                f"{report['w_team_id']},{report['season']},{first},{report['day_num']},Yew\n"
+                for report, first in zip(reports, ["NA", "1e0", "2.5", "3", "+02"] * 8)
+            ),
+        ),
         (
             "_ünï code/..%2F+.csv",
             "big,day,,x,x\n99999999999999999999,2021-02-29,1,.5,5.\n1,2021-01-01",

@@ -76,6 +76,14 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def drop(folder, files: dict[str, str]) -> str:
+    """Write a drop folder, given the text of each file by its path."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     """Change session settings for the length of a `with` block."""

@@ -1,15 +1,10 @@
 """Jobs on a drop folder of ordinary files. The files are made up, and some broken on purpose."""
 
-from datetime import date
-
-import pytest
-from pyspark.sql import functions as F
-
-from tests.support import assert_rows, game, game_line, rows_of, session_settings, table
+from tests.support import assert_rows, drop, game, game_line, rows_of, session_settings, table
 from tipoff.core.storage import load_table
 from tipoff.operators import deliveries
 from tipoff.plans import deliveries as jobs
-from tipoff.sources.drop_folder import lay_out, lines_of_texts, read_lines
+from tipoff.sources.drop_folder import lines_of_texts, read_lines
 from tipoff.sources.schemas import GAME
 
 
@@ -17,13 +12,6 @@ def game_file(*lines: str) -> str:
     return "\n".join([",".join(GAME), *lines])
 
 
-def drop(folder, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 def accepted(spark, *reports):
     files = table(spark, "inbox_files", [(1, 1, "games.csv", game_file(*map(game_line, reports)))])
     return deliveries.accepted_games(deliveries.parse_game_lines(lines_of_texts(files)))
@@ -49,78 +37,6 @@ def test_files_with_the_same_name_and_folder_number_are_kept_apart(spark, tmp_pa
     assert_rows(lines, [("a", 1, "a"), ("a", 2, "1"), ("b", 1, "b"), ("b", 2, "2")])
 
 
-def test_tables_are_stored_typed_and_replaced(spark, tmp_path):
-    first = {"towns.csv": "old\n1\n"}
-    second = {
-        "1/towns.csv": 'id,name,since,Name\n1,"Oak, Upper",2020-02-29,1.5\n2,NA\n',
-        "2/towns.csv": "open,id\r\nTRUE,3,surplus\r\n",
-        "2/towns.csv.bak": "id\n4\n",
-    }
-    output = str(tmp_path / "tables")
-    jobs.load_csv_folder(spark, drop(tmp_path / "first", first), output)
-    catalog = jobs.load_csv_folder(spark, drop(tmp_path / "second", second), output)
-
-    assert_rows(catalog, [("towns", 2, 3, ["Name", "id", "name", "open", "since"])])
-    towns = jobs.loaded_table(spark, output, "towns")
-    assert towns.schema.simpleString() == (
-        "struct<Name:double,id:bigint,name_:string,open:boolean,since:date>"
-    )
-    expected = [
-        (1.5, 1, "Oak, Upper", None, date(2020, 2, 29)),
-        (None, 2, None, None, None),
-        (None, 3, None, True, None),
-    ]
-    assert_rows(towns, expected)
-
-
-def test_no_table_name_escapes_the_output_folder_or_meets_another(spark):
-    names = ["", ".", "..", "../up", "a/b", "a~2Fb", "_hidden", "x*", "c:d", "я" * 99, "я" * 100]
-    named = spark.createDataFrame([(name,) for name in names], "name string")
-    keys = {key for [key] in named.select(jobs.table_key(F.col("name"))).collect()}
-    assert len(keys) == len(names)
-    assert all(key.isascii() and len(key) <= 200 and not set(key) & set("/*:%") for key in keys)
-
-
-def test_long_names_outside_ascii_are_laid_out_and_loaded(spark, tmp_path):
-    names = ["результаты_регулярного_сезона", "я" * 120, "", "_a b/c%"]
-    files = [(n, 1, f"{name}.csv", f"n\n{n}") for n, name in enumerate(names)]
-    folder, output = str(tmp_path / "drop"), str(tmp_path / "tables")
-    lay_out(table(spark, "inbox_files", files), folder)
-    catalog = jobs.load_csv_folder(spark, folder, output)
-    assert_rows(catalog, [(name, 1, 1, ["n"]) for name in names])
-    for number, name in enumerate(names):
-        assert_rows(jobs.loaded_table(spark, output, name), [(number,)])
-
-
-def test_hidden_empty_and_header_only_files_count_and_replace_earlier_rows(spark, tmp_path):
-    output = str(tmp_path / "tables")
-    earlier = {name: "a\n1\n" for name in ("t.csv", "h.csv", "other.csv")}
-    jobs.load_csv_folder(spark, drop(tmp_path / "first", earlier), output)
-    files = {"t.csv": "", "h.csv": "b\n", "_u.csv": "a,a,b\n1,2,3", "7/_u.csv": "", "_o/x.csv": "a"}
-    catalog = jobs.load_csv_folder(spark, drop(tmp_path / "second", files), output)
-
-    assert_rows(catalog, [("t", 1, 0, []), ("h", 1, 0, ["b"]), ("_u", 2, 1, ["a", "b"])])
-    stored = {name: jobs.loaded_table(spark, output, name) for name in ("t", "h", "_u", "other")}
-    assert {name: [row.asDict() for row in rows.collect()] for name, rows in stored.items()} == {
-        "t": [],
-        "h": [],
-        "_u": [{"a": 1, "a_": 2, "b": 3}],
-        "other": [{"a": 1}],
-    }
-
-
-def test_more_tables_of_one_schema_take_no_more_jobs(spark, tmp_path):
-    def jobs_for(n_tables: int) -> int:
-        folder = drop(tmp_path / f"drop{n_tables}", {f"t{n}.csv": "a\n1" for n in range(n_tables)})
-        scheduler = spark._jsc.sc().dagScheduler()
-        before = scheduler.numTotalJobs()
-        jobs.load_csv_folder(spark, folder, str(tmp_path / f"tables{n_tables}"))
-        return scheduler.numTotalJobs() - before
-
-    assert jobs_for(30) == pytest.approx(jobs_for(2), abs=2)
-    assert_rows(jobs.loaded_table(spark, str(tmp_path / "tables30"), "t29"), [(1,)])
-
-
 def test_ingesting_twice_stores_each_line_once(spark, tmp_path):
     good, no_id = game_line(game(1, 7, 8)), game_line(game(None, 7, 8))
     files = {

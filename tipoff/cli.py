@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.forest.tuning import LEARNERS
 from tipoff.plans import (
     brackets,
+    csv_folder,
     deliveries,
     live,
     model,
@@ -29,12 +31,16 @@ def _explore(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 JOBS = {
-    "load-csv": deliveries.load_csv_folder,
+    "load-csv": csv_folder.load_csv_folder,
+    "profile-csv": csv_folder.profile_loaded_tables,
+    "sql": csv_folder.run_sql,
     "ingest": deliveries.ingest_game_files,
     "explore": _explore,
     "screen": screening.screen_box_scores,
     "prepare": prepare.prepare_model_inputs,
     "model": model.train_tune_publish,
+    "tune": model.keep_tuned_model,
+    "score": model.score_with_kept_model,
     "season": season.game_logs_to_brackets,
     "report": reports.model_bracket_report,
     "ask": reports.answer_model_questions,
@@ -47,8 +53,10 @@ _ARGUMENT_HELP = {
     "source": "folder with the source tables, each NAME.parquet or NAME.csv",
     "drop_folder": "folder with the delivered files",
     "output": "folder for everything the job stores",
+    "statement": "SQL that names loaded tables, such as SELECT * FROM coaches",
     "cutoff": "last season to train on; later ones are held out",
     "season": "season whose brackets are predicted",
+    "learner": f"what grows the trees that tuning tries; one of: {', '.join(LEARNERS)}",
     "region": "show only this region of each bracket, such as W",
     "table": f"one of: {', '.join(live.LIVE_TABLES)}",
 }
@@ -67,6 +75,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
                 "--" + parameter.name.replace("_", "-"),
                 type=int if parameter.annotation is int else str,
                 required=parameter.default is parameter.empty,
+                default=parameter.default,
                 help=_ARGUMENT_HELP[parameter.name],
             )
 

@@ -3,7 +3,8 @@
 import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -52,15 +53,36 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The path and size of every file at any depth, also those that Spark's readers pass over."""
-    file_system, location = resolve(spark, folder)
-    for status in file_system.listStatus(location):
-        path = status.getPath().toString()
-        if status.isDirectory():
-            yield from files_below(spark, path)
-        else:
-            yield path, status.getLen()
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The URI `path` of each empty file at any depth, which Spark lists but reads no row from.
+
+    Spark lists a large tree with a job, and no path passes through Python.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(files._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    listed, filled = (
+        side.select(F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("path"))
+        for side, path in ((listed, "value"), (files, "_metadata.file_path"))
+    )
+    return listed.join(filled, "path", "left_anti")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and size of each file whose name starts with `.` or `_`, by two calls per depth."""
+
+    def matches(*names: str):
+        file_system, location = resolve(spark, join_path(folder, *names))
+        return file_system.globStatus(location) or []
+
+    between = []
+    while matches(*between, "*"):
+        for status in matches(*between, "[._]*"):
+            if status.isFile():
+                yield status.getPath().toString(), status.getLen()
+        between.append("*")
 
 
 def copy_file(spark: SparkSession, path: str, target: str) -> None:

@@ -13,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def by_place(frame: DataFrame) -> DataFrame:
+    """The columns renamed to `column_0` and onward, which any expression can name."""
+    return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns))))
+
+
 def aggregate(frame: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """`groupBy(by).agg(...)` for measures written in SQL, like `sum(points) AS total`."""
     return frame.groupBy(*by).agg(*map(F.expr, measures))

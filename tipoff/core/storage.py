@@ -122,6 +122,7 @@ def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
     rename(spark, finished, path)
     if exists(spark, note):
         write_note(spark, note, "")
+        spark.catalog.refreshByPath(path)
 
 
 @contextmanager
@@ -142,20 +143,25 @@ def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     is_new = is_vacant(spark, path) and not is_stored(spark, path)
     with nullcontext(path) if is_new else staged(spark, path) as folder:
         replacing_writer(frame, folder).parquet(folder, partitionBy=list(partition_by) or None)
-    if not is_new:
-        spark.catalog.refreshByPath(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
 def stored_at(spark: SparkSession, path: str) -> str | None:
-    """Where the last finished output for `path` lies: there, unless a stop cut its rewrite short."""
+    """Where the last finished output for `path` lies: there, unless a stop cut a rewrite short."""
     if exists(spark, join_path(path, SUCCESS_MARKER)):
         return path
     earlier = read_note(spark, join_path(_history(spark, path), _MOVED_NOTE))
     return earlier if earlier and exists(spark, join_path(earlier, SUCCESS_MARKER)) else None
 
 
+def stored_outputs(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """`stored_at` for each finished output in `folder` whose name matches a glob pattern."""
+    entries = find(spark, join_path(folder, f"{{{pattern},.{pattern}.history}}"))
+    names = {re.sub(r"\A\.(.*)\.history\Z", r"\1", entry.rpartition("/")[2]) for entry in entries}
+    return list(filter(None, (stored_at(spark, join_path(folder, name)) for name in sorted(names))))
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether there is an output for `path` that was written to the end."""
     return stored_at(spark, path) is not None

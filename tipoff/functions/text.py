@@ -7,6 +7,7 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONTH_DAY_YEAR_PATTERN = r"\A *([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4}) *\z"
+_NUMBER_PARTS = r"([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
 def parse_bigint(text: Column) -> Column:
@@ -19,6 +20,17 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """A decimal number like 7, 7.0 or 0.7e1, if it is exactly whole and fits 64 bits."""
+    sign, before, after, exponent = (F.regexp_extract(text, _NUMBER_PARTS, n) for n in range(1, 5))
+    digits = F.rtrim(F.concat(before, after), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    n_zeros = power + F.length(before) - F.length(digits)
+    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.try_cast("int")))
+    value = F.when(digits == "", 0).when(n_zeros.between(0, 18), written_out.try_cast("bigint"))
+    return F.when(text.rlike(DECIMAL_PATTERN), value)
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real date written as yyyy-MM-dd."""
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))

@@ -1,19 +1,25 @@
 """Tables from CSV files that come without a schema. Files of one name form one table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructType
 
-from tipoff.core.relational import aggregate
+from tipoff.core.relational import aggregate, by_place
 from tipoff.functions.csv_fields import missing_as_null, quoted_fields
-from tipoff.functions.text import parse_bigint, parse_double, parse_iso_date
+from tipoff.functions.text import parse_bigint, parse_double, parse_iso_date, parse_whole_number
 from tipoff.sources.schemas import MISSING_TEXT
 
 CSV_SUFFIX = ".csv"
 
-# The partition column that keeps stored tables apart.
-TABLE_KEY = "csv_table"
+_TYPES = {
+    "bigint": LongType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "double": DoubleType(),
+    "string": StringType(),
+}
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
@@ -80,12 +86,31 @@ def table_schemas(records: DataFrame, types: DataFrame) -> DataFrame:
     return aggregate(typed, ["table_name"], f"sort_array(collect_set({column})) AS columns")
 
 
-def typed_columns(columns: Sequence[tuple[str, int, str]]) -> list[Column]:
-    """A table's columns as taken from its records, matched across files by header name.
+def distinct_names(names: Sequence[str], minds_case: bool) -> list[str]:
+    """The names, with underscores after any that is empty or that Spark takes for an earlier."""
+    as_compared = str if minds_case else str.lower
+    given, chosen = {"", *map(as_compared, names)}, {}
+    for name in names:
+        if not name or as_compared(name) in chosen:
+            while as_compared(name) in given or as_compared(name) in chosen:
+                name += "_"
+        chosen[as_compared(name)] = name
+    return list(chosen.values())
+
+
+def stored_schema(columns: Sequence[tuple[str, int, str]], minds_case: bool) -> StructType:
+    """The schema for a table's `columns`. The first under each name has that as metadata `header`.
 
     A stored table needs a column, so one without any gets a nameless column of text.
     """
-    columns = columns or [("", 0, "string")]
+    schema, names = StructType(), distinct_names([name for name, *_ in columns], minds_case)
+    for (name, copy, kind), own in zip(columns, names):
+        schema.add(own, _TYPES[kind], metadata={} if copy else {"header": name})
+    return schema if columns else schema.add("_", StringType())
+
+
+def typed_columns(columns: Sequence[tuple[str, int, str]], minds_case: bool) -> list[Column]:
+    """The `stored_schema` as taken from a table's records, matched across files by header name."""
 
     def field_under(name: str, copy: int) -> Column:
         if copy == 0:
@@ -93,17 +118,38 @@ def typed_columns(columns: Sequence[tuple[str, int, str]]) -> list[Column]:
         alike = F.filter("fields", lambda _, place: F.get("header_names", place) == name)
         return F.get(alike, copy)
 
+    values = [field_under(name, copy) for name, copy, _ in columns] or [F.lit(None)]
     return [
-        field_under(name, copy).cast(kind).alias(stored)
-        for (name, copy, kind), stored in zip(columns, _storable_names(c[0] for c in columns))
+        value.cast(field.dataType).alias(field.name, metadata=field.metadata)
+        for value, field in zip(values, stored_schema(columns, minds_case))
     ]
 
 
-def _storable_names(header_names: Iterable[str]) -> list[str]:
-    """Stored tables cannot tell names apart by case, so clashing or empty ones gain underscores."""
-    names: dict[str, str] = {}
-    for name in header_names:
-        while name.lower() in ("", TABLE_KEY, *names):
-            name += "_"
-        names[name.lower()] = name
-    return list(names.values())
+def as_delivered(table: DataFrame) -> DataFrame:
+    """A stored table with the first column under each header name, named exactly as there."""
+    numbered = by_place(table)
+    return numbered.select(
+        [
+            F.col(place).alias(field.metadata["header"])
+            for place, field in zip(numbered.columns, table.schema)
+            if "header" in field.metadata
+        ]
+    )
+
+
+def _under_header(table: DataFrame, header: str) -> tuple[Column, str]:
+    for field in table.schema:
+        if field.metadata.get("header", field.name) == header:
+            return F.col(field.name), field.dataType.simpleString()
+    return F.lit(None), "void"
+
+
+def text_field(table: DataFrame, header: str) -> Column:
+    """A stored table's column of a plain name, as text. It is null if there is none."""
+    return _under_header(table, header)[0].cast("string").alias(header)
+
+
+def whole_field(table: DataFrame, header: str) -> Column:
+    """Like `text_field`, but a number: null wherever the value is not whole or exceeds 64 bits."""
+    value, kind = _under_header(table, header)
+    return (value if kind == "bigint" else parse_whole_number(value.cast("string"))).alias(header)

@@ -1,27 +1,15 @@
-"""Jobs on the files that league offices deliver."""
+"""Jobs on the game files that league offices deliver."""
 
-from functools import partial
-from itertools import batched, chain
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.core.files import join_path
 from tipoff.core.keyed_table import VERSION, KeyedTable
-from tipoff.core.parallel import side_by_side
-from tipoff.core.relational import aggregate, union_all
+from tipoff.core.relational import union_all
 from tipoff.core.storage import measured, save_table
-from tipoff.core.workspace import Workspace
-from tipoff.operators import csv_tables, deliveries
+from tipoff.operators import deliveries
 from tipoff.sources.drop_folder import read_lines
 from tipoff.sources.schemas import GAME
 
-_STAGING_BUCKETS = 1024
-_WRITES_PER_BATCH = 256
-
-# File systems allow 255 bytes in a name.
-_LONGEST_KEY = 200
-
 
 def ingest_game_files(spark: SparkSession, drop_folder: str, output: str) -> DataFrame:
     """Store the good lines of a folder's game files as `games`, and the rest as `quarantine`.
@@ -38,68 +26,6 @@ def ingest_game_files(spark: SparkSession, drop_folder: str, output: str) -> Dat
     return union_all([quarantine.drop("line"), games.selectExpr("*", "'ok' AS status")])
 
 
-def table_key(table_name: Column) -> Column:
-    """What names a loaded table's folder: ASCII that needs no escaping, and is never too long."""
-    escaped = F.regexp_replace(F.url_encode(table_name), r"\*", "%2A")
-    key = F.concat(F.translate(escaped, "%", "~"), F.lit(".parquet"))
-    shortened = F.concat(F.substring(key, 1, _LONGEST_KEY - 40), F.lit("~~"), F.md5(table_name))
-    return F.when(F.length(key) > _LONGEST_KEY, shortened).otherwise(key)
-
-
-def _table_path(output: str, key: str) -> str:
-    return join_path(output, f"{csv_tables.TABLE_KEY}={key}")
-
-
-def loaded_table(spark: SparkSession, output: str, table_name: str) -> DataFrame:
-    """A table that `load_csv_folder` stored below `output`."""
-    [key] = spark.sql("SELECT 1").select(table_key(F.lit(table_name))).first()
-    return spark.read.parquet(_table_path(output, key))
-
-
-def load_csv_folder(spark: SparkSession, drop_folder: str, output: str) -> DataFrame:
-    """Store the folder's files `NAME.csv` as typed tables, replacing earlier loads of those names.
-
-    A table lies in `csv_table=NAME.parquet`, where `loaded_table` finds it. All tables that have
-    rows and the same columns are written by one job. Returns the catalog: each table's numbers of
-    files and rows, and its columns.
-    """
-    lines = read_lines(spark, drop_folder, f"%{csv_tables.CSV_SUFFIX}")
-    bucket = F.pmod(F.xxhash64("table_name"), _STAGING_BUCKETS)
-    key = table_key(F.col("table_name")).alias(csv_tables.TABLE_KEY)
-    with Workspace(spark) as workspace:
-        # The files are split once and staged by table, so each write reads little but its own rows.
-        split = csv_tables.csv_records(lines).withColumn("bucket", bucket)
-        records = workspace.store(split, partition_by=["bucket"])
-        types = workspace.store(csv_tables.column_types(records))
-        catalog = workspace.keep(csv_tables.catalog(records, types))
-        tables = workspace.store(
-            csv_tables.table_schemas(records, types)
-            .join(catalog, "table_name")
-            .withColumns({"bucket": bucket, "shape": F.md5(F.to_json("columns"))})
-        )
-
-        def store_alike(shape: str, columns: list, buckets: list[int]) -> None:
-            staged = records.where(F.col("bucket").isin(buckets) & F.col("fields").isNotNull())
-            rows = staged.join(tables.where(F.col("shape") == shape), "table_name", "left_semi")
-            writer = rows.select(*csv_tables.typed_columns(columns), key).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(output, partitionBy=csv_tables.TABLE_KEY)
-
-        def store_empty(own_key: str, columns: list) -> None:
-            rows = records.limit(0).select(*csv_tables.typed_columns(columns))
-            save_table(rows, _table_path(output, own_key))
-
-        shapes = aggregate(tables.where("n_rows > 0"), ["shape", "columns"], "collect_set(bucket)")
-        empty = tables.where("n_rows = 0").select(key, "columns")
-        writes = chain(
-            (partial(store_alike, *row) for row in shapes.toLocalIterator()),
-            (partial(store_empty, *row) for row in empty.toLocalIterator()),
-        )
-        for batch in batched(writes, _WRITES_PER_BATCH):
-            side_by_side(spark, *batch)
-    return catalog
-
-
 def patch_missing_box_scores(games: DataFrame, accepted: DataFrame, output: str) -> DataFrame:
     """Store `games` with its null cells filled from the deliveries, as `patched_games`."""
     return save_table(deliveries.patch_games(games, accepted), join_path(output, "patched_games"))

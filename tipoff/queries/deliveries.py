@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.core.storage import scratch_folder
 from tipoff.operators import csv_tables, deliveries
+from tipoff.operators.coaches import coach_records
+from tipoff.plans import csv_folder
 from tipoff.plans import deliveries as delivery_jobs
 from tipoff.sources.drop_folder import lay_out, lines_of_texts
 from tipoff.sources.tables import SourceTables
@@ -28,10 +30,28 @@ def _as_folder(files: DataFrame) -> str:
     return drop_folder
 
 
+def _csv_folders(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """A drop folder of the CSV files, and a new folder for their tables."""
+    files = _csv_files(SourceTables(spark, folder)).drop("file_id")
+    return _as_folder(files), scratch_folder(spark, "tables")
+
+
 def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load every CSV file as a stored table named after it, and list the tables."""
-    drop_folder = _as_folder(_csv_files(SourceTables(spark, folder)).drop("file_id"))
-    return delivery_jobs.load_csv_folder(spark, drop_folder, scratch_folder(spark, "tables"))
+    return csv_folder.load_csv_folder(spark, *_csv_folders(spark, folder))
+
+
+def profile_loaded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every CSV table, and profile each of its columns as befits the inferred type."""
+    return csv_folder.profile_loaded_tables(spark, *_csv_folders(spark, folder))
+
+
+def query_loaded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every CSV table under its name in SQL, and count each coach's wins and losses."""
+    drop_folder, output = _csv_folders(spark, folder)
+    csv_folder.store_csv_folder(spark, drop_folder, output)
+    views, absent = csv_folder.name_tables(spark, output), spark.range(0).select()
+    return coach_records(views.get("coaches", absent), views.get("games", absent))
 
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:

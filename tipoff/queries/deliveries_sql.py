@@ -18,7 +18,8 @@ headers AS (
     SELECT file_id, line_no AS header_no, unnest(fields) AS column_name,
            generate_subscripts(fields, 1) AS place
     FROM (FROM records QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id)))
-SELECT file_name, column_name, line_no > header_no AND place = 1 AS starts_row,
+SELECT file_name, column_name, file_id, line_no, line_no > header_no AND place = 1 AS starts_row,
+       place = min(place) OVER (PARTITION BY file_id, column_name) AS is_first_of_name,
        IF(line_no > header_no AND fields[place] NOT IN ('', 'NA'), fields[place], NULL) AS v
 FROM records JOIN headers USING (file_id)
 """
@@ -49,6 +50,56 @@ SELECT left(file_name, -4) AS table_name, column_name,
 FROM ({_CSV_CELLS}) GROUP BY file_name, column_name
 """
 
+PROFILE_LOADED_TABLES = f"""
+WITH typed AS (
+    SELECT table_name, column_name, inferred_type, n_rows, v,
+           IF(inferred_type IN ('bigint', 'double'), TRY_CAST(v AS DOUBLE), NULL) AS number,
+           IF(inferred_type = 'string', length(v), NULL)::INTEGER AS size,
+           IF(inferred_type = 'date', TRY_CAST(v AS DATE), NULL) AS day
+    FROM (SELECT *, left(file_name, -4) AS table_name FROM ({_CSV_CELLS}) WHERE is_first_of_name)
+    JOIN ({INFER_CSV_COLUMN_TYPES}) USING (table_name, column_name)
+    JOIN ({LOAD_CSV_FOLDER}) USING (table_name))
+SELECT table_name, column_name, inferred_type, n_rows, n_rows - count(v) AS n_missing,
+       count(v) / nullif(n_rows, 0) AS complete_rate,
+       CASE inferred_type WHEN 'bigint' THEN count(DISTINCT TRY_CAST(v AS BIGINT))
+            WHEN 'double' THEN count(DISTINCT number) WHEN 'boolean' THEN count(DISTINCT lower(v))
+            ELSE count(DISTINCT v) END AS n_unique,
+       avg(number) AS mean, stddev_samp(number) AS sd, min(number) AS p0,
+       quantile_cont(number, 0.25) AS p25, quantile_cont(number, 0.5) AS p50,
+       quantile_cont(number, 0.75) AS p75, max(number) AS p100,
+       min(size) AS min_length, max(size) AS max_length, min(day) AS min_date, max(day) AS max_date,
+       IF(inferred_type = 'boolean' AND count(v) > 0, count(*) FILTER (lower(v) = 'true'), NULL)
+           AS n_true
+FROM typed GROUP BY table_name, column_name, inferred_type, n_rows
+"""
+
+
+def _rows_of(table_name: str, *whole_numbers: str) -> str:
+    """A table's rows with `coach_name`, and these columns where they are whole to 18 decimals."""
+    fields = ", ".join(f"max(whole) FILTER (column_name = '{n}') AS {n}" for n in whole_numbers)
+    return rf"""
+    SELECT max(v) FILTER (column_name = 'coach_name') AS coach_name, {fields}
+    FROM (SELECT *, IF(regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'),
+                       TRY_CAST(v AS DECIMAL(38, 18)), NULL) AS number,
+                 IF(number = floor(number), TRY_CAST(number AS BIGINT), NULL) AS whole
+          FROM ({_CSV_CELLS}) WHERE file_name = '{table_name}.csv' AND is_first_of_name)
+    GROUP BY file_id, line_no HAVING bool_or(starts_row)
+    """
+
+
+QUERY_LOADED_TABLES = f"""
+WITH coaches AS ({_rows_of("coaches", "season", "team_id", "first_day_num", "last_day_num")}),
+games AS ({_rows_of("games", "season", "day_num", "w_team_id", "l_team_id")})
+SELECT c.season, team_id, c.coach_name, first_day_num, last_day_num,
+       count(*) FILTER (w_team_id = team_id) AS n_wins,
+       count(*) FILTER (l_team_id = team_id) AS n_losses
+FROM (SELECT DISTINCT * FROM coaches) AS c LEFT JOIN games AS g
+    ON g.season = c.season AND team_id IN (w_team_id, l_team_id)
+    AND day_num >= coalesce(first_day_num, -9223372036854775808)
+    AND day_num <= coalesce(last_day_num, 9223372036854775807)
+GROUP BY ALL
+"""
+
 _FIELD = {name: f"fields[{place}]" for place, name in enumerate(GAME, 1)}
 _BAD_NUMBER = " OR ".join(
     f"{field} IS NOT NULL AND NOT {_is_bigint(field)}"

@@ -10,15 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.core.files import copy_file, files_below, find, join_path, write_note
+from tipoff.core.files import copy_file, empty_files, hidden_files, in_full, join_path, write_note
 from tipoff.core.parallel import on_all_cores, spread_by
-from tipoff.core.relational import aggregate
+from tipoff.core.relational import aggregate, union_all
 from tipoff.core.storage import is_stored, load_table, measured, save_table, scratch_folder
 from tipoff.functions.csv_fields import quoted_fields
 
 _FILE = ["file_id", "file_name"]
 _BLOCK = ["path", "block"]
 _HEADER = ["header_no", "header", "header_names"]
+_FILE_NAME = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name"
 _LINES_PER_PIECE = 2000
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -71,7 +72,7 @@ def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        _FILE_NAME,
     )
 
 
@@ -95,40 +96,40 @@ def _scan_laid_out(spark: SparkSession, folder: str, name_like: str) -> DataFram
     )
 
 
-def _overlooked_files(spark: SparkSession, folder: str, name_like: str) -> dict[str, int]:
-    """The paths and sizes of the empty and the hidden files, outside hidden folders."""
+def _hidden_lines(spark: SparkSession, folder: str, name_like: str) -> list[DataFrame]:
+    """The lines of the hidden files outside hidden folders, if any, which Spark reads as copies."""
     wildcards = {"%": ".*", "_": "."}
     wanted = re.compile("".join(wildcards.get(c, re.escape(c)) for c in name_like), re.DOTALL)
-    [root], overlooked = find(spark, folder), {}
-    for path, size in files_below(spark, folder):
+    root, copies, origins = in_full(spark, folder), scratch_folder(spark, "copies"), []
+    for path, size in hidden_files(spark, root):
         *folders, name = path.removeprefix(root).split("/")
-        is_missed = size == 0 or _HIDDEN.fullmatch(name)
-        if is_missed and wanted.fullmatch(name) and not any(map(_HIDDEN.fullmatch, folders)):
-            overlooked[path] = size
-    return overlooked
-
-
-def _scan_ordinary(spark: SparkSession, folder: str, name_like: str) -> DataFrame:
-    """Spark reads a hidden file from a copy, and an empty one as a single empty line."""
-    wanted = _raw_lines(spark, folder).where(F.col("file_name").like(name_like))
-    lines = _numbered(wanted).withColumn("file_id", _file_id("path"))
-    overlooked = _overlooked_files(spark, folder, name_like)
-    if not overlooked:
-        return lines
-    copies = scratch_folder(spark, "copies")
-    for number, (path, size) in enumerate(overlooked.items()):
-        if size:
-            copy_file(spark, path, join_path(copies, str(number)))
-        else:
-            write_note(spark, join_path(copies, str(number)), "\n")
-    listed = {"file_name": list(map(str, range(len(overlooked)))), "origin": list(overlooked)}
-    return lines.unionByName(
+        is_missed = _HIDDEN.fullmatch(name) and not any(map(_HIDDEN.fullmatch, folders))
+        if is_missed and wanted.fullmatch(name):
+            copy = join_path(copies, str(len(origins)))
+            origins.append(path)
+            if size:
+                copy_file(spark, path, copy)
+            else:
+                write_note(spark, copy, "\n")
+    if not origins:
+        return []
+    listed = pa.table({"file_name": list(map(str, range(len(origins)))), "origin": origins})
+    return [
         _numbered(_raw_lines(spark, copies))
-        .join(spark.createDataFrame(pa.table(listed)), "file_name")
+        .join(spark.createDataFrame(listed), "file_name")
         .withColumn("file_name", F.substring_index("origin", "/", -1))
         .withColumn("file_id", _file_id("origin"))
         .drop("origin")
-    )
+    ]
+
+
+def _scan_ordinary(spark: SparkSession, folder: str, name_like: str) -> DataFrame:
+    """An empty file is taken as a single empty line."""
+    empty = empty_files(spark, folder).selectExpr("path", "0L AS block", "'' AS line", _FILE_NAME)
+    visible = union_all([_raw_lines(spark, folder), empty])
+    wanted = visible.where(F.col("file_name").like(name_like))
+    lines = _numbered(wanted).withColumn("file_id", _file_id("path"))
+    return union_all([lines, *_hidden_lines(spark, folder, name_like)])
 
 
 def read_lines(spark: SparkSession, folder: str, name_like: str = "%") -> DataFrame:
