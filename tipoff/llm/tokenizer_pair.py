@@ -33,7 +33,10 @@ _BYTE_OF_CHARACTER = {
 _LAST_WHITE_SPACE = 0x3000
 
 # A worker remembers aligned segments up to this size. Frequent words turn up before it is reached.
-_REMEMBERED_BYTES = 128 << 20
+_REMEMBERED_BYTES = 32 << 20
+
+# The libraries take some kilobytes for each segment of a call, so a call has only this many.
+_SEGMENTS_PER_CALL = 8192
 
 
 def read_byte_model(path: str | None = None) -> str:
@@ -173,7 +176,8 @@ class TokenizerPair:
         places = pc.index_in(self._known["segment"], segments)
         old, old_places = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(segments)), old_places)
-        new = self._align_segments(segments.take(new_places))
+        runs = np.array_split(new_places, len(new_places) // _SEGMENTS_PER_CALL + 1)
+        new = pa.concat_tables(self._align_segments(segments.take(run)) for run in runs)
         if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
             # Only the latest rows are copied, which keeps the chunks few at little cost.
             n_settled = len(self._known) >> 16 << 16
