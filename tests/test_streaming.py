@@ -12,11 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, game, rows_of
-from tipoff.core.keyed_table import KeyedTable
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    game,
+    rows_of,
+    session_settings,
+)
+from tipoff.core.keyed_table import Buckets, KeyedTable
 from tipoff.plans.live import LIVE_TABLES, follow
 from tipoff.queries import brackets, features, streams, streams_sql
 from tipoff.sources.tables import SourceTables
+from tipoff.streaming.live_table import earlier_rows
 from tipoff.streaming.results_feed import LiveStandings
 
 
@@ -133,6 +141,21 @@ def test_a_batch_of_one_game_reads_only_its_buckets(
     assert "RocksDB" in (output / "checkpoint" / "offsets" / "0").read_text()
 
 
+def test_a_small_batch_decodes_no_more_rows_when_the_history_grows_tenfold(spark, tmp_path):
+    def rows_decoded(n_games: int) -> int:
+        games = spark.range(n_games).selectExpr("id AS game_id", "id % 133 AS day_num")
+        folder, key = str(tmp_path / str(n_games)), ["game_id"]
+        stored = KeyedTable(spark, folder, key, buckets=Buckets(key, 16))
+        stored.upsert(games, 0)
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            earlier = earlier_rows(stored, games.where(f"game_id % {n_games // 100} = 7"), 1)
+            assert len(earlier.collect()) == 100
+        scan = earlier._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_decoded(3_000_000) < 1.3 * rows_decoded(300_000)
+
+
 def test_brackets_are_stored_before_any_result(spark, messy, tmp_path):
     feed = Feed(messy, "tourney_games", tmp_path / "source")
     live = follow(spark, "brackets", feed.source, str(tmp_path / "output"))

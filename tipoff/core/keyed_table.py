@@ -18,6 +18,12 @@ VERSION = "table_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _PART_PATH = re.compile(rf"/({_SNAPSHOT}|{_CHANGES})-(\d+)(?:/bucket=(\d+))?$")
 
+# A bucket's files are sorted and hold its number in this column. So a reader that is told up to
+# `_MOST_KEYS` keys with their buckets decodes one page for each.
+_OWN_BUCKET = "own_bucket"
+_ROWS_PER_PAGE = 1024
+_MOST_KEYS = 256
+
 
 class Buckets(NamedTuple):
     """A division of rows into `count` buckets, by a hash of the columns `by`."""
@@ -33,6 +39,15 @@ class Buckets(NamedTuple):
         """The buckets that some rows fall in."""
         return [row.bucket for row in rows.select(self.number()).distinct().collect()]
 
+    def narrowing(self, rows: DataFrame) -> str:
+        """A condition for `KeyedTable.read` that names the rows' keys, if they are few numbers."""
+        keys = rows.select(self.number(), *self.by).distinct().take(_MOST_KEYS + 1)
+        if len(keys) > _MOST_KEYS or any(type(part) is not int for key in keys for part in key):
+            return "true"
+        # Parquet skips pages by single values, but by an IN list only as a range.
+        tests = (" AND ".join(map("{} = {}L".format, [_OWN_BUCKET, *self.by], key)) for key in keys)
+        return " OR ".join([f"{_OWN_BUCKET} IS NULL", *tests])
+
 
 class _Part(NamedTuple):
     """The folder in which one write left the rows of one bucket."""
@@ -89,22 +104,27 @@ class KeyedTable:
             self._compact(version)
         return self._scan(p for p in self._parts() if p[:2] == (version, is_first)).drop(VERSION)
 
-    def read(self, as_of: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The rows that are current, or were after upsert `as_of`; of all or of some `buckets`."""
-        return self.read_versioned(as_of, buckets).drop(VERSION)
+    def read(
+        self, as_of: int | None = None, buckets: Iterable[int] | None = None, only: str = "true"
+    ) -> DataFrame:
+        """The rows that are current, or were after upsert `as_of`; of all or of some `buckets`.
+
+        `only` is a `Buckets.narrowing`, which spares the reader most rows of other keys.
+        """
+        return self.read_versioned(as_of, buckets, only).drop(VERSION)
 
     def read_versioned(
-        self, as_of: int | None = None, buckets: Iterable[int] | None = None
+        self, as_of: int | None = None, buckets: Iterable[int] | None = None, only: str = "true"
     ) -> DataFrame:
         """Like `read`, with the `table_version` that wrote each row."""
         current = _in_use(self._parts(), as_of)
         wanted = current if buckets is None else buckets
         parts = [part for bucket in wanted for part in current[bucket]]
-        rows = self._scan(part for part in parts if part.is_snapshot)
+        rows = self._scan([part for part in parts if part.is_snapshot], only)
         later = [part for part in parts if not part.is_snapshot]
         if not later:
             return rows
-        changes = self._scan(later)
+        changes = self._scan(later, only)
         unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
         if len({part.version for part in later}) > 1:
             changes = latest_per_key(changes, self.key, [VERSION])
@@ -131,16 +151,20 @@ class KeyedTable:
         folder, partition_by = self._folder(version, is_snapshot), None
         if self.buckets:
             rows = rows.select("*", self.buckets.number()).hint("rebalance", "bucket")
-            partition_by = "bucket"
-        replacing_writer(rows, folder).parquet(folder, partitionBy=partition_by)
+            rows = rows.selectExpr("*", f"bucket AS {_OWN_BUCKET}")
+            rows, partition_by = rows.sortWithinPartitions("bucket", *self.buckets.by), "bucket"
+        writer = replacing_writer(rows, folder)
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(folder, partitionBy=partition_by)
         self._written.add((version, is_snapshot))
 
-    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+    def _scan(self, parts: Iterable[_Part], only: str = "true") -> DataFrame:
         schema = read_note(self.spark, join_path(self.path, "schema.sql"))
         if not schema:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(part.path for part in parts))
+        reader = self.spark.read.schema(f"{schema}, {_OWN_BUCKET} bigint")
+        rows = reader.parquet(*(part.path for part in parts), recursiveFileLookup=True)
+        return rows.where(only).drop(_OWN_BUCKET)
 
     def _folder(self, version: int, is_snapshot: bool) -> str:
         return join_path(self.path, f"{_SNAPSHOT if is_snapshot else _CHANGES}-{version:010d}")

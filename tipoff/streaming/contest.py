@@ -40,9 +40,10 @@ class _LiveTournaments(LiveTable):
 
     def tournaments_of(self, news: DataFrame, *tables: KeyedTable) -> list[DataFrame]:
         """Each table's rows of the tournaments that `news` mentions, from only their buckets."""
-        buckets = Buckets(TOURNAMENT, self.n_buckets).of(news)
-        touched = news.select(*TOURNAMENT).distinct()
-        return [table.read(buckets=buckets).join(touched, TOURNAMENT, "semi") for table in tables]
+        buckets, touched = Buckets(TOURNAMENT, self.n_buckets), news.select(*TOURNAMENT).distinct()
+        numbers, narrowing = buckets.of(news), buckets.narrowing(news)
+        parts = (table.read(buckets=numbers, only=narrowing) for table in tables)
+        return [part.join(touched, TOURNAMENT, "semi") for part in parts]
 
 
 class LiveContest(_LiveTournaments):

@@ -25,8 +25,9 @@ class LiveTable(ABC):
     any table built on top. Upserts are numbered by micro-batch, so a batch that is repeated after
     a stop lands on itself. There is no watermark, because a correction can be years late.
 
-    Tables are stored in buckets, and a micro-batch reads only those that it has news of. Their
-    number follows the size of the cluster at the job's first run, and then stays.
+    Tables are stored in buckets, and a micro-batch reads only those that it has news of; a small
+    one only the pages of its keys. The number of buckets follows the size of the cluster at the
+    job's first run, and then stays.
     """
 
     key: list[str]
@@ -86,5 +87,5 @@ def earlier_rows(table: KeyedTable, rows: DataFrame, version: int) -> DataFrame:
     """What `table`, which has the columns of `rows`, held under their keys before `version`."""
     if not any(stored < version for stored in table.versions()):
         return rows.limit(0)
-    earlier = table.read(version - 1, table.buckets.of(rows))
+    earlier = table.read(version - 1, table.buckets.of(rows), table.buckets.narrowing(rows))
     return earlier.join(rows.select(*table.key), table.key, "left_semi").select(rows.columns)

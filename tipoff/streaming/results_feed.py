@@ -60,7 +60,8 @@ class LiveStandings(LiveTable):
         so_far = earlier_rows(self.days, steps, version)
         days = self.days.upsert(aggregate(steps.union(so_far), self.days.key, *sums), version)
 
-        stored = self.days.read(buckets=self.days.buckets.of(days))
+        buckets = self.days.buckets
+        stored = self.days.read(buckets=buckets.of(days), only=buckets.narrowing(days))
         records = aggregate(
             stored.join(days.select(*TEAM_SEASON), TEAM_SEASON, "left_semi"),
             TEAM_SEASON,
