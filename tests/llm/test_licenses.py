@@ -1,13 +1,15 @@
 """Notices are recognised, and files inherit from the nearest licence file."""
 
 import math
+import random
 import textwrap
+from pathlib import PurePosixPath
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tipoff.llm import queries
+from tipoff.llm import licenses, queries
 from tipoff.llm.license_templates import LICENSE_TEMPLATES, PROPRIETARY, full_texts
 from tipoff.llm.licenses import UNKNOWN, scan_licenses
 
@@ -55,7 +57,7 @@ def test_headers_come_first_and_then_the_nearest_licence_file(spark):
         (n, path, origin, name, None if source is None else tree[source][0])
         for n, (path, _, origin, name, source) in enumerate(tree)
     ]
-    assert_rows(scanned.drop("similarity"), expected + expected[:2])
+    assert_rows(scanned.drop("similarity", "mentions"), expected + expected[:2])
 
 
 def test_every_template_is_told_from_the_others_when_wrapped_anew(spark):
@@ -113,10 +115,80 @@ def test_whole_licence_files_are_recognised_and_inherited(spark):
     for n, (text, name) in enumerate(cases):
         tree.append((f"{n}/COPYING", text, "license_file", name, f"{n}/COPYING"))
         tree.append((f"{n}/src/a.py", CODE, "inherited", name, f"{n}/COPYING"))
-    scanned = scan_licenses(files(spark, tree))
+    scanned = scan_licenses(files(spark, tree)).drop("mentions")
     assert_rows(scanned.drop("doc_id", "similarity"), [(path, *found) for path, _, *found in tree])
 
 
+def tagged(expression: str) -> str:
+    return f"/* SPDX-License-Identifier: {expression} */\n{CODE}"
+
+
+def test_nothing_but_a_declaration_makes_a_file_more_permissive(spark):
+    whole = full_texts()
+    tree = [
+        ("gpl/COPYING", GPL, "GPL-3.0"),
+        ("gpl/lib/license-utils.js", tagged("MIT"), "MIT"),
+        ("gpl/lib/core.js", CODE, "GPL-3.0"),
+        ("gpl/src/license_check.py", CODE, "GPL-3.0"),
+        ("gpl/src/main.py", CODE, "GPL-3.0"),
+        ("gpl/own.py", "# This small script is released under the MIT License.", "MIT"),
+        ("mit/MIT-LICENSE", MIT, "MIT"),
+        ("mit/both.c", tagged("MIT AND GPL-3.0-only"), "MIT AND GPL-3.0"),
+        ("mit/kernel.c", tagged("GPL-2.0+ WITH Linux-syscall-note"), "GPL-2.0"),
+        ("mit/two.c", tagged("MIT OR ISC") + tagged("EPL-2.0"), f"(MIT OR ISC) AND {UNKNOWN}"),
+        *((f"mit/{name}.c", tagged(name), UNKNOWN) for name in ("EPL-2.0", "BUSL-1.1", "SSPL-1.0")),
+    ]
+    usual = {"COPYING.LIB": "LGPL-2.1", "COPYING3": "GPL-3.0", "LICENSE.GPL": "GPL-2.0"}
+    for file, name in usual.items():
+        tree += [(f"mit/{name}/{file}", whole[name], name), (f"mit/{name}/a.c", CODE, name)]
+    talk = [
+        "This project is not released under the MIT License.",
+        "This project is not\nreleased under the MIT License.",
+        "This uses Bundler, which is released under the MIT License.",
+        "We tried a tool released under the MIT License.",
+    ]
+    scanned = scan_licenses(files(spark, tree + [("gpl/README", text) for text in talk]))
+    assert_rows(
+        scanned.select("path", "license", "mentions"),
+        [(path, name, []) for path, _, name in tree] + [("gpl/README", "GPL-3.0", ["MIT"])] * 4,
+    )
+
+
+def test_random_trees_get_what_a_plain_walk_to_the_root_gives(spark):
+    rng, terms = random.Random(3), {"MIT": MIT, "Apache-2.0": APACHE, "GPL-3.0": GPL}
+    kinds = [("a.py", CODE, None, None), ("license.py", None, None, None)] * 9
+    kinds.append(("LICENSE", "Ask us first.", "license_file", UNKNOWN))
+    for name, text in terms.items():
+        kinds += [("b.py", as_header(text), "header", name), ("c.c", tagged(name), "header", name)]
+        kinds.append(("LICENSE", text, "license_file", name))
+    tree = {}
+    for file, *kind in rng.choices(kinds, k=600):
+        tree[PurePosixPath(*rng.choices("xyz", k=rng.randrange(1, 6)), file)] = kind
+
+    def found(path):
+        if tree[path][1]:
+            return *tree[path][1:], str(path)
+        above = [folder / "LICENSE" for folder in path.parents if folder / "LICENSE" in tree]
+        return ("inherited", tree[above[0]][2], str(above[0])) if above else (None,) * 3
+
+    scanned = scan_licenses(files(spark, [(str(path), kind[0]) for path, kind in tree.items()]))
+    assert_rows(
+        scanned.select("path", "origin", "license", "license_path"),
+        [(str(path), *found(path)) for path in tree],
+    )
+
+
+def test_a_template_may_ask_for_its_own_similarity_and_too_many_are_refused(spark, monkeypatch):
+    listed = [("A", "red fox runs", 0.99), ("B", "blue hen sits", None)]
+    templates = spark.createDataFrame(listed, "license string, text string, min_similarity double")
+    tree = files(spark, [("a/LICENSE", "red fox"), ("b/LICENSE", "blue hen")])
+    scanned = scan_licenses(tree, templates)
+    assert_rows(scanned.select("doc_id", "license"), [(0, UNKNOWN), (1, "B")])
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_CHARACTERS", 20)
+    with pytest.raises(ValueError, match="more than 20 characters"):
+        scan_licenses(tree, templates)
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     listed = [("A", "red fox"), ("B", "red hen"), (None, "red"), ("C", None)]
     templates = spark.createDataFrame(listed, "license string, text string")

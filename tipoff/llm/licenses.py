@@ -5,8 +5,8 @@ are sparse: a row per term, multiplied by a join. A file without a notice of its
 licence of the nearest directory above it that has a licence file.
 
 Texts are read once; only licence files and the passages that may be notices are kept. Passages are
-scored apart, so the rest of a text cannot dilute them. Each distinct notice is scored once, and each
-distinct directory is resolved once.
+scored apart, so the rest of a text cannot dilute them. Each distinct notice is scored once, and
+each distinct directory is resolved once.
 """
 
 from collections.abc import Callable
@@ -14,14 +14,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tipoff.core.relational import aggregate, splittable
+from tipoff.core.relational import aggregate, splittable, union_all
 from tipoff.core.workspace import Workspace
+from tipoff.llm.columns import looked_up
 from tipoff.llm.license_templates import LICENSE_TEMPLATES, LICENSE_TITLES, PROPRIETARY, full_texts
 
 # SPDX's word for a licence that could not be determined.
 UNKNOWN = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/]*|\.(txt|md|rst|lesser))?\z"
+# Licence files are named with one of these words. Unless it is in capitals, an ending in lower case
+# that belongs to no text format or licence makes the file source code.
+_LICENSE_NAME = "LICEN[CS]E|COPYING|UNLICENSE"
+_TEXT_ENDING = "txt|text|md|markdown|rst|adoc|lib|lesser|[al]?gpl|mit|bsd|apache|mpl"
+
+# An SPDX tag in lower case, with its expression; and the parts of such an expression.
+_TAG_START = "spdx-license-identifier:"
+_IDENTIFIER = r"[a-z0-9](?:[-\w.]*\w)?\+?"
+_TAG = rf"{_TAG_START}([( \t]*{_IDENTIFIER}[) ]*(?:(?:and|or|with)[( ]+{_IDENTIFIER}[) ]*)*+)"
+_TAG_DETAILS = rf" with +{_IDENTIFIER}|-only\b|-or-later\b|\+"
+_OPERATORS = {"and": "AND", "or": "OR", "(": "(", ")": ")"}
+
+# The templates are broadcast, so they may have this many characters in all.
+MAX_TEMPLATE_CHARACTERS = 20_000_000
 
 # What the sentences of a licence notice speak of, in lower case.
 _GRANT = (
@@ -45,22 +59,57 @@ _WRAPPED_CLAUSES = 3
 # The similarity that is asked where a mere likeness would mislead.
 _CLOSE_MATCH = 0.8
 
-# Long legal texts all resemble each other, so a template of more characters needs a close match.
-_LONG_TEMPLATE = 3000
+# Prose resembles a template of up to this many characters by chance, so it must read as a grant:
+# a line that opens with one, perhaps after a copyright or "this file is", or only names a licence.
+_BRIEF_TEMPLATE = 200
+_GRANTING = "released|licen[cs]ed|distributed|published|provided|available|dedicated|governed"
+_SPEAKS_OF_ITSELF = r"(this|these)(\W+(?!which|that)\w+){0,3}?\W+(is|are)\W+(\w+ly\W+|dual\W+)?"
+_NAME_ONLY = r"((?!(is|are|was|not|no|uses?|has)\b)\w++[^\w\n]*+){1,6}$"
+_DECLARATION = (
+    rf"(?m)^\W*+((copyright\b.*|c\W.*|(use of )?{_SPEAKS_OF_ITSELF})?"
+    rf"({_GRANTING}|free|licen[cs]e|{_RESERVATION})\b|{_NAME_ONLY})"
+)
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """The built-in templates and each licence's SPDX tag, as `license` and `text`."""
+    """The built-in templates and each licence's SPDX tag, as `license`, `text`, `min_similarity`.
+
+    Whole legal texts all resemble each other, so they ask for a close match.
+    """
     notices = [
-        (name, text)
+        (name, text, None)
         for name, texts in LICENSE_TEMPLATES.items()
         for text in [f"SPDX-License-Identifier: {name}", *texts]
     ]
-    rows = [
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for name, text in [*notices, *LICENSE_TITLES.items(), *full_texts().items()]
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    notices += [(name, title, None) for name, title in LICENSE_TITLES.items()]
+    notices += [(name, text, _CLOSE_MATCH) for name, text in full_texts().items()]
+    rows = [F.struct(F.lit(name), F.lit(text), F.lit(least)) for name, text, least in notices]
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return listed.toDF("license", "text", "min_similarity")
+
+
+def _is_license_file(path: Column) -> Column:
+    name = F.substring_index(path, "/", -1)
+    word = rf"(\A|[-_.])({_LICENSE_NAME})(\z|[-_.\d]|v\d)"
+    is_code = name.rlike(rf"\.(?!({_TEXT_ENDING})\z)[a-z][a-z\d+]*\z")
+    in_capitals = name.rlike(rf"\A({_LICENSE_NAME})\.")
+    return F.coalesce(name.rlike(f"(?i){word}") & (in_capitals | ~is_code), F.lit(False))
+
+
+def _tagged(lowered: Column, licenses: list[str]) -> Column:
+    """What a text's SPDX tags declare, all together, with `UNKNOWN` for any other licence."""
+    known = {name.lower(): name for name in licenses} | _OPERATORS
+
+    def restated(expression: Column) -> Column:
+        plain = F.regexp_replace(expression, _TAG_DETAILS, "")
+        parts = F.regexp_extract_all(plain, F.lit(f"{_IDENTIFIER}|[()]"), 0)
+        named = F.transform(parts, lambda part: F.coalesce(looked_up(part, known), F.lit(UNKNOWN)))
+        return F.regexp_replace(F.array_join(named, " "), r"(?<=\() | (?=\))", "")
+
+    tags = F.array_distinct(F.transform(F.regexp_extract_all(lowered, F.lit(_TAG)), restated))
+    enclosed = F.transform(tags, lambda tag: F.regexp_replace(tag, r"\A.* OR .*\z", "($0)"))
+    together = F.array_join(F.when(F.size(tags) > 1, enclosed).otherwise(tags), " AND ")
+    return F.when(lowered.contains(_TAG_START), F.nullif(together, F.lit("")))
 
 
 def _notice_in(lowered: Column) -> Column:
@@ -151,21 +200,21 @@ def _term_frequencies(notices: DataFrame, *key: str) -> DataFrame:
     return aggregate(terms.where("term IS NOT NULL"), terms.columns, "1 + ln(count(1)) AS tf")
 
 
-def _template_vectors(templates: DataFrame) -> DataFrame:
+def _template_vectors(templates: DataFrame, min_similarity: float) -> DataFrame:
     """The unit vector of every `template`: its `license`, and `weight` and `idf` for each `term`.
 
-    A text gives two templates, itself and its sentences about licensing, which share `is_long`.
-    Frequencies are counted over the licences, so that no file's result depends on other files.
+    A text gives two templates, itself and its sentences about licensing, with the same `least`
+    similarity and `is_brief`. Frequencies are counted over the licences, so that no file's result
+    depends on other files.
     """
-    named = templates.select("license", F.lower("text").alias("notice")).dropna().distinct()
+    own = F.col("min_similarity") if "min_similarity" in templates.columns else F.lit(None)
+    least = F.coalesce(own, F.lit(min_similarity)).alias("least")
+    named = templates.select("license", least, F.lower("text").alias("notice")).dropna().distinct()
     forms = F.array_compact(F.array("notice", _notice_in(F.col("notice"))))
-    is_long = F.length("notice") > _LONG_TEMPLATE
-    keyed = (
-        named.select("license", is_long.alias("is_long"), F.explode(forms).alias("notice"))
-        .distinct()
-        .withColumn("template", F.xxhash64("license", "is_long", "notice"))
-    )
-    key = ["license", "template", "is_long"]
+    is_brief = (F.length("notice") <= _BRIEF_TEMPLATE).alias("is_brief")
+    keyed = named.select("license", "least", is_brief, F.explode(forms).alias("notice")).distinct()
+    keyed = keyed.withColumn("template", F.xxhash64(*keyed.columns))
+    key = ["license", "template", "least", "is_brief"]
     terms = _term_frequencies(keyed, *key)
     n_licenses = named.select("license").distinct().count()
     # Scaled so that 1 is the weight of a term that no template has.
@@ -177,7 +226,7 @@ def _template_vectors(templates: DataFrame) -> DataFrame:
 
 
 def _best_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
-    """For each `notice_key`, the `license` of the most similar template, and that `similarity`.
+    """For each `notice_key`, the best template's `license` and `is_brief`, and the `similarity`.
 
     The templates are broadcast, so a notice's terms never leave the task that holds it.
     """
@@ -186,36 +235,38 @@ def _best_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
     lengths = aggregate(weighted, key, "sqrt(sum(pow(tf * nvl(idf, 1), 2))) AS length")
     products = aggregate(
         terms.join(F.broadcast(vectors), "term"),
-        [*key, "license", "template", "is_long"],
+        [*key, "license", "template", "least", "is_brief"],
         "sum(tf * idf * weight) AS product",
     )
     cosines = products.join(lengths, key).selectExpr("*", "round(product / length, 6) AS cosine")
-    return aggregate(
-        cosines.where(f"NOT is_long OR cosine >= {_CLOSE_MATCH}"),
-        ["notice_key"],
-        "min_by(license, struct(-cosine, license)) AS license",
-        "max(cosine) AS similarity",
-    )
+    best = "min(struct(-cosine, license, is_brief, cosine AS similarity)) AS best"
+    found = aggregate(cosines.where("cosine >= least"), key, best)
+    return found.select(*key, "best.license", "best.is_brief", "best.similarity")
 
 
-def _findings(files: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """For each `notices_key`, the `license` and `similarity` of the best recognised notice.
+def _findings(files: DataFrame, vectors: DataFrame) -> DataFrame:
+    """For each `notices_key`, the `license` and `similarity` of the best notice that declares one.
 
     A reservation of rights also opens many free licences, so any other licence comes before it.
+    The licences of the notices that declare none are `mentions`.
     """
-    notices = files.select("notices_key", F.inline("notices")).withColumn(
-        "notice_key", F.unhex(F.md5("notice"))
-    )
+    notices = files.select("notices_key", "is_license_file", F.inline("notices"))
+    notices = notices.withColumn("notice_key", F.unhex(F.md5("notice")))
     distinct = notices.select("notice_key", "notice").dropDuplicates(["notice_key"])
-    matches = _best_templates(distinct, vectors)
     recognised = (
-        notices.drop("notice")
-        .join(splittable(matches.where(F.col("similarity") >= min_similarity)), "notice_key")
+        notices.withColumn("declares", F.col("notice").rlike(_DECLARATION))
+        .drop("notice")
+        .join(splittable(_best_templates(distinct, vectors)), "notice_key")
         .where(f"NOT must_be_close OR similarity >= {_CLOSE_MATCH}")
     )
+    declares = "(declares OR is_license_file OR NOT is_brief OR similarity = 1)"
     order = f"struct(license = '{PROPRIETARY}', -similarity, license)"
-    best = f"min_by(struct(license, similarity), {order}) AS best"
-    return aggregate(recognised, ["notices_key"], best).select("notices_key", "best.*")
+    return aggregate(
+        recognised,
+        ["notices_key"],
+        f"min_by(struct(license, similarity), {order}) FILTER (WHERE {declares}) AS best",
+        f"sort_array(collect_set(license) FILTER (WHERE NOT {declares})) AS mentions",
+    ).select("notices_key", "best.*", "mentions")
 
 
 def _inherited(files: DataFrame, license_files: DataFrame) -> DataFrame:
@@ -237,58 +288,81 @@ def _inherited(files: DataFrame, license_files: DataFrame) -> DataFrame:
     return aggregate(candidates, ["directory"], "max_by(finding, depth) AS inherited")
 
 
-def scan_licenses(
-    files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.4
-) -> DataFrame:
-    """Each row's `doc_id` and `path`, with `origin`, `license`, `similarity` and `license_path`.
+def _license_names(templates: DataFrame) -> list[str]:
+    n_characters = templates.agg(F.sum(F.length(F.concat_ws("", "license", "text")))).first()[0]
+    if (n_characters or 0) > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
+    return [name for [name] in templates.select("license").dropna().distinct().collect()]
 
-    The origin is `header` for a notice anywhere in the file's own `text`, `license_file` for a file
-    named like LICENSE or COPYING, which is also compared whole, and else `inherited`. All four are
-    null where nothing applies. Of several notices in a file, the best match counts. `templates` has
-    the columns `license` and `text`, and must be small enough to broadcast.
 
-    A licence file that resembles no template, or has a null text, says `NOASSERTION` and still
-    hides those above it. Ties between templates go to the first licence by name, and between the
-    licence files of a directory to the first path. A null path inherits nothing. Repeated rows are
-    each answered, and other columns are ignored. The result is stored in the shared folder.
-    """
-    spark = files.sparkSession
-    templates = standard_templates(spark) if templates is None else templates
-    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+def _as_read(files: DataFrame, licenses: list[str]) -> DataFrame:
+    """Each file with its `directory`, what its tags declare, and its other `text` in lower case."""
     # A directory is written with a slash before each name, so the root is the empty text.
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"(/\.?)+/", "/")
-    read = files.select(
+    lowered = files.select("doc_id", "path", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    text = F.col("text")
+    untagged = F.when(text.contains(_TAG_START), F.regexp_replace(text, _TAG, "")).otherwise(text)
+    # A grant must not be parted from its subject or its denial by the end of a line.
+    unwrapped = F.regexp_replace(untagged, rf" (is|are|was|not) *\r?\n\W*+(?={_GRANTING})", " $1 ")
+    return lowered.select(
         "doc_id",
         "path",
         F.regexp_replace(rooted, r"/[^/]*\z", "").alias("directory"),
-        is_license_file.alias("is_license_file"),
-        F.lower(F.coalesce("text", F.lit(""))).alias("text"),
+        _is_license_file(F.col("path")).alias("is_license_file"),
+        _tagged(text, licenses).alias("tagged"),
+        unwrapped.alias("text"),
     )
+
+
+def scan_licenses(
+    files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.4
+) -> DataFrame:
+    """Each row's `doc_id`, `path`, `origin`, `license`, `similarity`, `license_path`, `mentions`.
+
+    The origin is `header` for a notice anywhere in the file's own `text`, however long,
+    `license_file` for a file named like LICENSE or COPYING, which is also compared whole, and else
+    `inherited`. It and the next three are null where nothing applies. SPDX tags come first, and
+    give every licence that they name, as in `MIT AND GPL-3.0`; one without a template is
+    `NOASSERTION`. Of other notices the best match counts. A sentence that denies a licence, or
+    tells of another work's, only adds it to `mentions`.
+
+    `templates` has `license`, `text` and perhaps `min_similarity`, which where it is not null takes
+    the argument's place. A licence file that resembles none, or has a null text, says `NOASSERTION`
+    and still hides those above it. Ties between templates go to the first licence by name, and
+    between the licence files of a directory to the first path. A null path inherits nothing.
+    Repeated rows are each answered, other columns are ignored, and no files give no rows. The
+    result is stored in the shared folder.
+    """
+    spark = files.sparkSession
+    templates = standard_templates(spark) if templates is None else templates
+    read = _as_read(files, _license_names(templates))
     with Workspace(spark) as workspace:
-        vectors = workspace.store(_template_vectors(templates))
-        key = F.when(F.size("notices") > 0, F.unhex(F.md5(F.to_json("notices"))))
+        vectors = workspace.store(_template_vectors(templates, min_similarity))
+        digest = F.unhex(F.md5(F.to_json(F.struct("is_license_file", "notices"))))
+        key = F.when(F.expr("size(notices) > 0 OR tagged IS NOT NULL"), digest)
         scanned = workspace.store(_with_notices(read, vectors).withColumn("notices_key", key))
         with_notice = scanned.where("notices_key IS NOT NULL")
-        recognised = splittable(_findings(with_notice, vectors, min_similarity))
+        place = ["doc_id", "path", "directory"]
+        recognised = splittable(_findings(with_notice, vectors))
         judged = workspace.store(
-            with_notice.join(recognised, "notices_key", "left")
-            .withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN)))
-            .drop("notices_key", "notices")
+            with_notice.join(recognised, "notices_key", "left").selectExpr(
+                *place,
+                "is_license_file",
+                f"coalesce(tagged, license, IF(is_license_file, '{UNKNOWN}', NULL)) AS license",
+                f"nvl2(tagged, IF(tagged = '{UNKNOWN}', NULL, 1D), similarity) AS similarity",
+                "mentions",
+            )
         )
 
         settled = judged.where("license IS NOT NULL").selectExpr(
-            "doc_id",
-            "path",
-            "IF(is_license_file, 'license_file', 'header') AS origin",
-            "license",
-            "similarity",
-            "path AS license_path",
+            "*", "IF(is_license_file, 'license_file', 'header') AS origin", "path AS license_path"
         )
-        place = ["doc_id", "path", "directory"]
-        heirs = scanned.where("notices_key IS NULL").select(*place)
-        heirs = heirs.union(judged.where("license IS NULL").select(*place))
+        plain = scanned.where("notices_key IS NULL").select(*place)
+        heirs = union_all([plain, judged.where("license IS NULL").select(*place, "mentions")])
         bequests = splittable(_inherited(heirs, judged.where("is_license_file")))
         inheriting = heirs.join(bequests, "directory", "left").selectExpr(
-            "doc_id", "path", "IF(inherited IS NULL, NULL, 'inherited') AS origin", "inherited.*"
+            "*", "IF(inherited IS NULL, NULL, 'inherited') AS origin", "inherited.*"
         )
-        return workspace.keep(settled.unionByName(inheriting))
+        columns = ["doc_id", "path", "origin", "license", "similarity", "license_path"]
+        mentions = "array_except(coalesce(mentions, array()), array(license)) AS mentions"
+        return workspace.keep(union_all([settled, inheriting]).selectExpr(*columns, mentions))
