@@ -85,7 +85,8 @@ def test_byte_level_fertility_is_that_of_each_word_after_a_space(spark):
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in rows},
         special_tokens={},
     )
-    for row in with_quality_verdict(documents(spark, enumerate([ENGLISH, RUSSIAN]))).collect():
+    texts = [ENGLISH, RUSSIAN, "internationally" * 200]
+    for row in with_quality_verdict(documents(spark, enumerate(texts))).collect():
         n_tokens = sum(len(encoding.encode_ordinary(f" {word}")) for word in words_of(row.text))
         assert row.chars_per_byte_token == pytest.approx(row.word_chars / n_tokens)
 

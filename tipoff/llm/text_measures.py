@@ -47,9 +47,6 @@ NO_SCRIPT = "none"
 # How byte-level BPE vocabularies split words before they merge.
 _BYTE_BPE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 
-# Byte-level merging takes quadratic time, so it gets a longer word in runs of this length.
-_LONGEST_RUN = 500
-
 
 def repetition_counts(texts: pa.Array, words: Parts) -> dict[str, np.ndarray]:
     """The counts that need no vocabulary, for each text."""
@@ -130,11 +127,7 @@ class TextMeter:
 
     def _byte_tokens(self, words: pa.Array) -> np.ndarray:
         """Each word's number of byte-level tokens, from one call for all words."""
-        words = words.cast(pa.string())
-        if pc.any(pc.greater(pc.binary_length(words), _LONGEST_RUN)).as_py():
-            runs = regex.compile(f"(?s).{{1,{_LONGEST_RUN}}}").findall
-            words = pa.array([" ".join(runs(word)) for word in words.to_pylist()])
-        data, offsets = utf8_of(pc.binary_join_element_wise(" ", words, ""))
+        data, offsets = utf8_of(pc.binary_join_element_wise(" ", words.cast(pa.string()), ""))
         tokens = self._byte_bpe.encode_to_numpy(data.tobytes().decode())
         return np.diff(np.searchsorted(offsets_of(self._byte_token_sizes[tokens]), offsets))
 
