@@ -27,7 +27,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass the quality rules. Null and empty texts do not."""
+    """Keep the rows that pass the quality rules. Null and empty texts do not.
+
+    Texts of any length are judged whole, repeated rows each, and an empty table stays empty.
+    """
     judged = with_quality_verdict(in_several_parts(docs.select(*DOCUMENT_COLUMNS)))
     return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
@@ -36,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group of near duplicates, and that in one row.
 
     A row without words is a group of its own. One without an id cannot be grouped, and goes.
+    Texts of any length are compared whole, and an empty table stays empty.
     """
     groups = near_duplicate_groups(docs).where("doc_id = component_id")
     row = F.struct(*DOCUMENT_COLUMNS[1:])
@@ -44,7 +48,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document holds. A row that loses every word goes."""
+    """Cut out the passages that an earlier document holds. A row that loses every word goes.
+
+    Rows of one id cut nothing from each other, and a null or empty text stays as it is. Texts of
+    any length are judged whole, and an empty table stays empty.
+    """
     cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     remaining = cleaned.where("n_removed = 0 OR n_removed < n_words")
@@ -54,7 +62,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The whole documents of the training mixture, each once for every epoch that takes it.
 
-    A null language or source is mixed as one that the recipe does not list.
+    A null language or source is mixed as one that the recipe does not list, and a null text has no
+    tokens. Rows of one id are taken together. No text is cut short, and an empty table stays empty.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     mixture = training_mixture(docs, PieceCodec(spark).count("text"))
@@ -62,7 +71,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `token_ids`, and whether they decode to its text. A null text counts as empty."""
+    """Each row's `token_ids`, and whether they decode to its text. A null text counts as empty.
+
+    Texts of any length are encoded whole, repeated rows each, and an empty table stays empty.
+    """
     return with_fields(docs, PieceCodec(spark).round_trip("text")).select(
         "doc_id",
         "lang",

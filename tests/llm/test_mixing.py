@@ -1,7 +1,8 @@
 """Budgets follow the weights down the tree, and each leaf takes a prefix of its seeded epochs."""
 
 import random
-from collections import defaultdict
+from collections import ChainMap, Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,43 @@ def test_shortages_go_to_siblings_before_other_branches(spark, total, expected):
     assert budgets_of(mixture) == {leaf[:2]: budget for leaf, budget in zip(leaves, expected)}
 
 
+def plain_budgets(capacities: dict, weights: dict, budget: float, parent=()) -> dict:
+    """Share a budget by weight, fill the children that overflow, and share the rest again."""
+    if parent in capacities:
+        return {parent: budget}
+    room, granted = Counter(), {}
+    for leaf, capacity in capacities.items():
+        if leaf[: len(parent)] == parent:
+            room[leaf[len(parent)]] += capacity
+    while room:
+        rate = (budget - sum(granted.values())) / sum(map(weights.get, room))
+        full = [child for child in room if room[child] <= rate * weights[child]]
+        for child in full or list(room):
+            granted[child] = min(room.pop(child), rate * weights[child])
+    below = (plain_budgets(capacities, weights, n, (*parent, key)) for key, n in granted.items())
+    return dict(ChainMap(*below))
+
+
+@pytest.mark.parametrize("share", [0.3, 0.9])
+def test_budgets_on_a_random_tree_are_those_of_plain_redistribution(spark, share):
+    rng = random.Random(6)
+    sizes = {leaf: int(10 ** rng.uniform(1, 5)) for leaf in product("abc", "klm", "wxyz")}
+    weights = {key: rng.uniform(0.2, 5) for key in "abcklmwxyz"}
+    names = ["domain", "lang", "source"]
+    rows = [(n, *leaf, size) for n, (leaf, size) in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, ["doc_id", *names, "n_tokens"])
+    levels, total = [weighted(name, weights) for name in names], int(share * sum(sizes.values()))
+    budgets = budgets_of(plan_mixture(docs, levels, F.col("n_tokens"), total, max_epochs=1))
+    assert budgets == pytest.approx(plain_budgets(sizes, weights, total), abs=3)
+    assert sum(budgets.values()) == total
+
+
+def test_rows_of_one_id_are_taken_together_even_in_a_partial_epoch(spark):
+    docs = corpus(spark, [(None, "en", "a", 100)] * 3)
+    selected = plan_mixture(docs, [weighted("lang", {})], F.col("n_tokens"), 40).select(docs)
+    assert_rows(selected.select("epoch", "tokens_taken"), [(0, 40)] * 3)
+
+
 def test_each_leaf_takes_a_token_prefix_of_its_epochs(spark):
     rng = random.Random(4)
     rows = [

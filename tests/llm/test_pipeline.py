@@ -14,7 +14,9 @@ from tests.llm.corpus import (
     smallest_in_reach,
     words_of,
 )
+from tests.llm.test_quality_rules import ENGLISH
 from tests.support import assert_rows, rows_of
+from tipoff.llm import recipe
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -60,15 +62,30 @@ def test_a_second_run_redoes_only_the_unfinished_stages(spark, one_league, outpu
     assert ran == NAMES[-2:]
 
 
+ODD_ROWS = [*enumerate([*ODD_TEXTS, ENGLISH])] * 2 + [(None, "word " * 100_000)]
+
+
+def on_odd_rows(spark, name: str):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(spark, documents(spark, []), "unused").collect() == []
+    clashing = ["kept", "row", "component_id", "n_removed", "epoch", "token_ids", "leaf"]
+    docs = documents(spark, ODD_ROWS).withColumns({column: F.lit("x") for column in clashing})
+    return stage(spark, docs, "unused")
+
+
 @pytest.mark.parametrize(
     "name, n_rows",
-    [("quality_rules", 0), ("near_duplicates", 16), ("repeated_passages", 33), ("token_ids", 33)]
-    + [("mixture", pytest.approx(25, abs=24))],
+    [("quality_rules", 2), ("near_duplicates", 17), ("repeated_passages", 35), ("token_ids", 35)],
 )
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, name, n_rows):
-    stage = dict(corpus_pipeline.STAGES)[name]
-    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "word " * 100_000)]
-    clashing = ["kept", "row", "component_id", "n_removed", "epoch", "token_ids", "leaf"]
-    docs = documents(spark, rows).withColumns({column: F.lit("x") for column in clashing})
-    assert len(stage(spark, docs, "unused").collect()) == n_rows
-    assert stage(spark, documents(spark, []), "unused").collect() == []
+    assert len(on_odd_rows(spark, name).collect()) == n_rows
+
+
+def test_the_mixture_of_odd_rows_is_the_prefix_of_their_draws(spark):
+    draw = F.xxhash64(F.lit(0), F.lit(0).cast("bigint"), "doc_id")
+    draws = dict(documents(spark, ODD_ROWS).select("doc_id", draw).collect())
+    library = piece_library()
+    sizes = [(draws[doc_id], len(library.encode(text or ""))) for doc_id, text in ODD_ROWS]
+    budget = round(recipe.CORPUS_SHARE * sum(size for _, size in sizes))
+    taken = [row for row in ODD_ROWS if sum(n for at, n in sizes if at < draws[row[0]]) < budget]
+    assert_rows(on_odd_rows(spark, "mixture").select("doc_id", "text"), taken)

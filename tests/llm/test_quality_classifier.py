@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
+from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, words_of
 from tests.support import assert_rows, rows_of
 from tipoff.llm import queries
+from tipoff.llm.parts import mixed, window_hashes
 from tipoff.llm.quality_classifier import (
     ClassifierSettings,
     QualityClassifier,
@@ -68,6 +70,31 @@ def test_subwords_carry_over_to_unseen_words_and_a_stored_model_scores_alike(spa
     assert all(0 <= score <= 1 for score in fitted)
 
 
+def test_a_score_is_the_softmax_of_the_mean_of_the_texts_vectors(spark):
+    random = np.random.default_rng(1)
+    shapes = [((1 << QUICK.bucket_bits) + 1, QUICK.n_dims), (QUICK.n_dims, 2), (2,)]
+    model = QualityClassifier(QUICK, *map(random.standard_normal, shapes))
+
+    def hashes_of(word: str):
+        yield int.from_bytes(xxhash.xxh3_128_digest(word.encode())[:8], "little")
+        marked = np.array(list(map(ord, f"<{word}>")), np.uint64)
+        for size in range(QUICK.min_gram, QUICK.max_gram + 1):
+            for start in range(len(marked) - size + 1):
+                yield int(mixed(window_hashes(marked[start : start + size], size), size)[0])
+
+    def plain_score(text: str | None) -> float:
+        words = words_of(text)
+        buckets = [own >> 64 - QUICK.bucket_bits for word in words for own in hashes_of(word)]
+        buckets += [-1 for before, word in zip(words, words[1:]) if word == before]
+        mean = model.vectors[buckets].sum(axis=0) / max(len(buckets), 1)
+        odds = np.exp(mean @ model.weights + model.bias)
+        return float(odds[1] / odds.sum())
+
+    texts = [*ODD_TEXTS, "the the the cat sat", "I"]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score(spark, "text"))
+    assert_rows(scored, enumerate(map(plain_score, texts)))
+
+
 def test_the_sample_keeps_both_bounds_and_whole_texts(spark):
     docs = documents(spark, [(n, "x" * 100) for n in range(50)] + [(50, "y" * 10_000)])
     known = labels(spark, [(n, n % 2) for n in range(51)])

@@ -26,7 +26,7 @@ from tipoff.llm.components import LocalGroups, connected_components
 from tipoff.llm.parts import lists_of, offsets_of
 from tipoff.llm.tasks import limit_batches
 
-# Allowed at every boundary, so that rounding can cause a needless comparison but never a missed one.
+# Allowed at every boundary, so rounding can cause a needless comparison but never a missed one.
 _SLACK = 1e-6
 _ROWS_AT_ONCE = 256
 
@@ -203,7 +203,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id or label is null, or if its vector is null, zero, or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
-    each other. Other columns are ignored. The result is stored in the shared folder.
+    each other. Other columns are ignored, and an empty table gives no rows. The result is stored in
+    the shared folder.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be from -1 to 1")

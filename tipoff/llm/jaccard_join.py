@@ -215,7 +215,8 @@ def near_duplicate_groups(
     Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text with
     fewer words than a shingle has them all as one. A null or blank text has none and links with
     nothing, as does a row with a null id, whose component is null. Rows of one id are one node.
-    Other columns are ignored. The result is stored in the shared folder.
+    A text of any length is compared whole, other columns are ignored, and an empty table gives no
+    rows. The result is stored in the shared folder.
     """
     schema = "set_id bigint, root_id bigint, cell bigint"
     with Workspace(docs.sparkSession) as workspace:

@@ -157,6 +157,7 @@ def plan_mixture(
     No leaf is read more than `max_epochs` times, so the mixture may be smaller than asked for. A
     null key is a node like any other, and a null or negative count is 0. Rows that share a
     `doc_id`, or have none, share their draws and are taken together, which can exceed a budget.
+    An empty table gives a plan that selects nothing.
     """
     if not levels or max_epochs <= 0 or corpus_share < 0 or (total_tokens or 0) < 0:
         raise ValueError("a mixture needs a level, a positive max_epochs and no negative size")

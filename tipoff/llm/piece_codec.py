@@ -147,7 +147,8 @@ class PieceCodec:
     """Column functions that agree with the sentencepiece library, id for id. None shuffles.
 
     `model_path` defaults to `piece_bpe_32k.model` in the folder `TOKENIZER_DIR`. It is read where
-    the application starts, and sent to the executors.
+    the application starts, and sent to the executors. A text of any length is encoded whole, and
+    each row on its own, so repeated rows give the same ids and an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):

@@ -88,7 +88,8 @@ def with_quality_verdict(
 
     A text is held to the band of its `lang` or, if that is null or has none, of its script. A null
     text has no words, null ratios, and is rejected. Repeated rows are each judged, and input
-    columns that bear one of the added names are replaced.
+    columns that bear one of the added names are replaced. Texts and words of any length are
+    measured whole, and an empty table stays empty.
     """
     spark = docs.sparkSession
     vocabularies = read_piece_model(piece_model_path), read_tokenizer(byte_ranks_path, BYTE_RANKS)

@@ -145,7 +145,8 @@ def remove_repeated_passages(
     remains keeps its layout, so a text without repeats is unchanged, and a null text stays null.
 
     Rows of equal id never remove from each other, and a null id comes after all others. Input
-    columns that bear one of the added names are replaced.
+    columns that bear one of the added names are replaced. A text of any length is judged whole, in
+    one task, and an empty table stays empty.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")

@@ -60,7 +60,9 @@ def unigram_token_count(
     The pieces and scores are those of the SentencePiece model at `model_path`, whatever its type;
     by default `piece_bpe_32k.model` in the folder `TOKENIZER_DIR`. As in unigram tokenizers, a tie
     goes to the segmentation whose last piece starts first, and a character that is no piece
-    counts one token per byte. Null and empty texts have 0 tokens.
+    counts one token per byte. Null and empty texts have 0 tokens, and an empty table stays empty.
+    The default model is a BPE, whose own merging gives about an eighth fewer tokens than this does;
+    `PieceCodec.count` gives those.
 
     The single-precision scores are added in double precision, as the tokenizers library does.
     Those sums are exact, so a segment's best path does not depend on the text before it.

@@ -131,6 +131,7 @@ def with_url_verdict(pages: DataFrame, rules: Sequence[UrlRule], default: str =
     from there to `?` or `#`. If no rule matches, the pattern is null and the verdict is `default`.
     A url that is null or lacks `://` has an empty host and path, and one without a host is blocked.
     Repeated rows are each judged, and input columns that bear an added name are replaced.
+    A url of any length is matched whole, and an empty table stays empty.
 
     The urls are read once to count the rules' tokens. The pages are never shuffled.
     """
