@@ -153,21 +153,39 @@ def test_cores_and_the_vectors_around_them_equal_brute_force(spark):
     assert_equals_brute_force(spark, points, 0.98)
 
 
-def test_a_tight_cluster_is_counted_without_comparing_its_vectors(spark, monkeypatch):
-    rng, n_tiled, tiles = np.random.default_rng(6), [], embedding_dedup._tiles
-    points = rng.normal(size=32) + rng.normal(0, 0.03, (20_000, 32))
+@pytest.fixture
+def n_tiled(monkeypatch) -> list[int]:
+    """The number of rows that each range join of the test sends to its tiles."""
+    counts, tiles = [], embedding_dedup._tiles
 
     def counting(*arguments):
-        n_tiled.append(tiles(*arguments).count())
-        return tiles(*arguments)
+        rows = tiles(*arguments)
+        counts.append(rows.count())
+        return rows
 
     monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    return counts
+
+
+def test_a_tight_cluster_is_counted_without_comparing_its_vectors(spark, n_tiled):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=32) + rng.normal(0, 0.03, (20_000, 32))
     table = vectors(spark, [(n, point, 1) for n, point in enumerate(points.tolist())])
     groups = near_duplicate_vectors(table).groupBy("n_links", "component_id").count()
     assert_rows(groups, [(19_999, 0, 20_000)])
     assert n_tiled == [0]
 
 
+@pytest.mark.parametrize("n_dims, most_copies", [(8, 4), (768, 11)])
+def test_pivots_are_used_only_as_far_as_they_save_copies(spark, n_tiled, n_dims, most_copies):
+    # Without pivots a label of about 600 vectors has up to 11 chunks, and as many copies of each.
+    rng = np.random.default_rng(n_dims)
+    points = rng.normal(size=(1200, n_dims))
+    points[:200] = points[200:400] + rng.normal(0, 0.2, (200, n_dims))
+    assert_equals_brute_force(spark, points, 0.98)
+    assert n_tiled[0] <= most_copies * len(points)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(alone * 2)]

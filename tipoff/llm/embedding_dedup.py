@@ -10,13 +10,17 @@ all link with each other, so they are only counted, and compared with just the o
 within the radius of the core. A tight cluster of near copies thus costs in proportion to its size.
 What is still crowded is cut into tiles of bounded size, and a tile reports one count and one link
 for each vector, never the pairs.
+
+More pivots make smaller cells but more visitors, and in many dimensions nearly every boundary is
+close. So visits are measured on a sample, and each label takes the number of pivots with which
+its vectors are copied least often.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.core.relational import aggregate, splittable
@@ -30,6 +34,11 @@ from tipoff.llm.tasks import limit_batches
 _SLACK = 1e-6
 _ROWS_AT_ONCE = 256
 
+# Visits are measured on this many vectors, which are drawn in addition to the pivots.
+_N_PROBES = 512
+# Cells are uneven, so they are planned as if they were this much larger than the average.
+_HEADROOM = 1.25
+
 _IS_COMPARABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
@@ -55,15 +64,20 @@ def _resized(matrix: np.ndarray, n_dims: int) -> np.ndarray:
     return np.pad(matrix[:, :n_dims], [(0, 0), (0, max(0, n_dims - matrix.shape[1]))])
 
 
-def _choose_pivots(vectors: DataFrame, max_pivots: int, radius: float) -> np.ndarray:
-    """A sample of directions, in which a dense cluster is replaced by its centre."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(max_pivots).select("embedding").toArrow()
+def _sample(vectors: DataFrame, n_rows: int) -> np.ndarray:
+    """The directions of up to `n_rows` rows in a random order, padded to the longest."""
+    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(n_rows).select("embedding").toArrow()
     rows = [_unit(_matrix(drawn[0].slice(n, 1).combine_chunks())) for n in range(len(drawn))]
     if not rows:
         return np.ones((1, 1))
-    sample = np.vstack([_resized(row, max(map(np.size, rows))) for row in rows])
+    n_dims = max(map(np.size, rows))
+    return np.vstack([_resized(row, n_dims) for row in rows])
+
+
+def _choose_pivots(sample: np.ndarray, radius: float) -> np.ndarray:
+    """The sample with each dense cluster replaced by its centre, and the largest clusters first."""
     too_near, chosen = 2 - 2 * sample @ sample.T < (2 * radius) ** 2 + _SLACK, []
-    for number in range(len(sample)):
+    for number in np.argsort(-too_near.sum(axis=1), kind="stable"):
         if not too_near[number, chosen].any():
             chosen.append(number)
     return too_near[chosen] @ sample / too_near[chosen].sum(axis=1, keepdims=True)
@@ -86,13 +100,31 @@ def _stops_of(
     return lists_of(stops, offsets_of(is_near.sum(axis=1)))
 
 
-def _stops(vectors: DataFrame, max_pivots: int, radius: float) -> Column:
+def _cheapest_pivot_count(
+    pivots: np.ndarray, probes: np.ndarray, radius: float, tile_rows: int
+) -> Column:
+    """The number of pivots that sends the fewest rows to tiles, for a label of `n_vectors`."""
+    choices = []
+    for count in np.unique(np.geomspace(1, len(pivots), 32).round().astype(int)).tolist():
+        stops = _stops_of(probes, pivots[:count], np.full(len(probes), count), radius)
+        from_home = stops.values.field("distance").to_numpy()[stops.offsets.to_numpy()[:-1]]
+        outside_cores = float(np.mean(from_home > radius / 2))
+        visits = len(stops.values) / len(probes) - 1
+        chunks = F.col("n_vectors") * (_HEADROOM / count / tile_rows)
+        home_chunks, guest_chunks = (
+            F.greatest(F.ceil(chunks * share), F.lit(1)) for share in (outside_cores, visits)
+        )
+        copies = (home_chunks + guest_chunks - 1) * outside_cores + home_chunks * visits
+        choices.append(F.struct(copies.alias("copies"), F.lit(count).alias("n_pivots")))
+    return F.array_min(F.array(*choices))["n_pivots"]
+
+
+def _stops(spark: SparkSession, all_pivots: np.ndarray, radius: float) -> Column:
     """Each `cell` of a row, and its `distance` from that cell's pivot.
 
     Any points serve as pivots, so they are cut or padded to the row's length.
     """
-    spark = vectors.sparkSession
-    shared = spark.sparkContext.broadcast(_choose_pivots(vectors, max_pivots, radius))
+    shared = spark.sparkContext.broadcast(all_pivots)
 
     def place(embeddings: pa.Array, n_pivots: pa.Array) -> pa.Array:
         lengths, order, stops = embeddings.value_lengths().to_numpy(), [], []
@@ -130,11 +162,13 @@ def _links_in_cores(placed: DataFrame) -> DataFrame:
     return counted.selectExpr("point", "first_id", "root_id", "n_rows - copies AS n")
 
 
-def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(placed: DataFrame, tile_rows: int, workspace: Workspace) -> DataFrame:
     """Deal each part's residents into chunks, and its visitors into further ones.
 
     A tile is a `left` chunk of residents and a `right` chunk: of visitors or, outside a core, the
-    same or a later one of residents.
+    same or a later one of residents. The first chunk of visitors needs no tiles of its own there:
+    it joins those in which a chunk meets itself. Chunks are counted without reading a vector and
+    stored, so that Spark sees whether the counts are few enough to broadcast.
     """
     chunk_counts = aggregate(
         placed,
@@ -143,7 +177,7 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
         f"ceil(count_if(NOT resides) / {tile_rows}) AS guest_chunks",
     ).where("home_chunks > 0 AND (guest_chunks > 0 OR NOT is_core)")
     return (
-        placed.join(splittable(chunk_counts), _PART)
+        placed.join(workspace.store(chunk_counts), _PART)
         .selectExpr(
             "*",
             "IF(resides, pmod(digest.low, home_chunks),"
@@ -151,10 +185,11 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
             "explode(sequence(IF(resides AND is_core, home_chunks, 0),"
             " home_chunks + IF(resides, guest_chunks, 0) - 1)) AS partner",
         )
+        .where("is_core OR partner != home_chunks")
         .selectExpr(
             *_PART,
             "least(chunk, partner) AS left",
-            "greatest(chunk, partner) AS right",
+            "IF(is_core OR chunk != home_chunks, greatest(chunk, partner), partner) AS right",
             "chunk",
             "point",
             "first_id",
@@ -199,7 +234,8 @@ def near_duplicate_vectors(
     Returns for each row its `vec_id`, its `n_links` to other rows, its `component_id`, the smallest
     id that links reach, and `kept` for the row that has that id. Cosines are in double precision.
     `max_pivots` and `tile_rows` divide the work and do not change the result. A cluster that is too
-    loose to be a core takes time in the square of its size, spread over many tasks.
+    loose to be a core takes time in the square of its size, spread over many tasks, as does a label
+    whose vectors are spread evenly over hundreds of dimensions.
 
     A row links with nothing if its id or label is null, or if its vector is null, zero, or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
@@ -212,20 +248,24 @@ def near_duplicate_vectors(
     is_comparable = F.coalesce(F.expr(_IS_COMPARABLE), F.lit(False))
     vectors = rows.where(is_comparable).selectExpr("*", "size(embedding) AS n_dims")
 
-    # More cells mean fewer comparisons but more visitors; the square root balances the two.
-    spaces = aggregate(vectors, _SPACE, "ceil(sqrt(count(1)) / 4) AS n_pivots")
+    radius = math.sqrt(2 - 2 * threshold)
+    sample = _sample(vectors, max_pivots + _N_PROBES)
+    n_candidates = min(max_pivots, math.ceil(len(sample) * 2 / 3))
+    pivots = _choose_pivots(sample[:n_candidates], radius)
+    probes = sample[min(n_candidates, len(sample) - 1) :]
+    spaces = aggregate(vectors, _SPACE, "approx_count_distinct(xxhash64(embedding)) AS n_vectors")
+    n_pivots = _cheapest_pivot_count(pivots, probes, radius, tile_rows).alias("n_pivots")
     distinct = aggregate(
         vectors, [*_SPACE, "embedding"], "min(vec_id) AS first_id", "count(1) AS copies"
     )
-    radius = math.sqrt(2 - 2 * threshold)
     with Workspace(embeddings.sparkSession) as workspace:
         points = workspace.store(
-            distinct.join(splittable(spaces), _SPACE)
-            .withColumn("stops", _stops(vectors, max_pivots, radius))
+            distinct.join(workspace.store(spaces.select(*_SPACE, n_pivots)), _SPACE)
+            .withColumn("stops", _stops(embeddings.sparkSession, pivots, radius))
             .selectExpr("*", f"{_DIGEST} AS digest", "monotonically_increasing_id() AS point")
         )
         placed = _placements(points, radius)
-        tiles = grouped(_tiles(placed, tile_rows), *_PART, "left", "right")
+        tiles = grouped(_tiles(placed, tile_rows, workspace), *_PART, "left", "right")
         in_tiles = tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), _FOUND)
         found = workspace.store(in_tiles.union(_links_in_cores(placed)))
         components = connected_components(found.select("first_id", "root_id"), workspace)
