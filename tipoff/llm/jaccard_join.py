@@ -7,9 +7,11 @@ first, so that a stray set visits the family and not the family the stray.
 
 To find groups, not every link is needed. Sets first visit only the earliest cell of each prefix
 shingle, which connects nearly all of a family, and then only cells with sets to which they are
-not yet connected. So a family of near copies costs time in proportion to its size.
+not yet connected. So a family of near copies costs time in proportion to its size. Those later
+visits are made only where exact bounds leave room for a link; see `set_visits`.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,16 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.parallel import shuffle_partitions
 from tipoff.core.relational import aggregate, splittable
 from tipoff.core.workspace import Workspace
 from tipoff.llm.blocks import DEFAULT_SIZES, TaskSizes, grouped
 from tipoff.llm.components import LocalGroups, connected_components
 from tipoff.llm.set_trie import SetTrie
+from tipoff.llm.set_visits import visits_between_groups
 from tipoff.llm.shingle_sets import ordered_shingle_sets
 
 # A set weighs this much more than its shingles, so that a cell of tiny sets is bounded as well.
 _SET_OVERHEAD = 64
 
+# Cells shrink to a partition's share of the sets, but below this weight only visits would grow.
+_SMALLEST_CELL = 1 << 14
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -40,10 +47,13 @@ class JaccardSettings:
     percent: int = 80
     cell_shingles: int = 1 << 18
     sizes: TaskSizes = DEFAULT_SIZES
+    tile_rows: int = 2048
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
+        if min(self.cell_shingles, self.tile_rows) < 1:
+            raise ValueError("cell_shingles and tile_rows must be at least 1")
 
 
 DEFAULT_SETTINGS = JaccardSettings()
@@ -108,24 +118,29 @@ class _Index:
     """The stored sets of a corpus, the cell of each, and the shingles that lead between cells."""
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings, workspace: Workspace):
-        self.settings = settings
+        self.settings, self._workspace = settings, workspace
         self.sets = workspace.store(
             ordered_shingle_sets(docs, settings.shingle_words, settings.percent, settings.sizes)
         )
         self._linkable = self.sets.where("digest IS NOT NULL")
-        self._homes = workspace.store(self._assign_cells())
+        distinct = workspace.store(
+            aggregate(
+                self._linkable,
+                ["digest", "anchor"],
+                "min(doc_id) AS set_id",
+                f"min(n_shared) + {_SET_OVERHEAD} AS weight",
+            )
+        )
+        total_weight = distinct.agg(F.sum("weight")).first()[0] or 0
+        share = math.ceil(total_weight / shuffle_partitions(docs.sparkSession))
+        self._cell_weight = min(max(share, _SMALLEST_CELL), settings.cell_shingles)
+        self._homes = workspace.store(self._assign_cells(distinct))
         self.crossings = workspace.store(self._find_crossings())
 
-    def _assign_cells(self) -> DataFrame:
+    def _assign_cells(self, distinct: DataFrame) -> DataFrame:
         """Sets of one anchor are a family, split into as many cells as its weight needs."""
-        distinct = aggregate(
-            self._linkable,
-            ["digest", "anchor"],
-            "min(doc_id) AS set_id",
-            f"min(n_shared) + {_SET_OVERHEAD} AS weight",
-        )
         families = aggregate(distinct, ["anchor"], "sum(weight) AS load", "count(1) AS n_sets")
-        split = f"pmod(xxhash64(set_id), ceil(load / {self.settings.cell_shingles}))"
+        split = f"pmod(xxhash64(set_id), ceil(load / {self._cell_weight}))"
         rank = "shiftleft(-floor(log2(n_sets)), 56)"
         return distinct.join(splittable(families), "anchor").selectExpr(
             "digest",
@@ -140,15 +155,23 @@ class _Index:
         postings = (
             prefixes.join(self._homes, "set_id")
             .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-            .selectExpr("shingle", "set_id", "weight", "cell", "place < n_indexed AS indexed")
+            .select("shingle", "set_id", "weight", "cell", "place", "n_indexed")
         )
         spread = aggregate(
             postings,
             ["shingle"],
             "min(cell) AS first_cell",
-            "min(cell) < max(cell) AND bool_or(indexed) AS crosses",
+            "min(cell) < max(cell) AND bool_or(place < n_indexed) AS crosses",
+        )
+        crossing = splittable(spread.where("crosses").drop("crosses"))
+        return postings.drop("n_indexed").join(crossing, "shingle")
+
+    def visits_between_groups(self, crossings: DataFrame) -> DataFrame:
+        """The stored visits that may link sets whose `crossings` carry different `group_id`s."""
+        sets = self._linkable.withColumnRenamed("doc_id", "set_id")
+        return visits_between_groups(
+            crossings, sets, self.settings.percent, self.settings.tile_rows, self._workspace
         )
-        return postings.join(splittable(spread.where("crosses").drop("crosses")), "shingle")
 
     def membership(self) -> DataFrame:
         """The `set_id` of each `doc_id` that may have a partner."""
@@ -158,7 +181,7 @@ class _Index:
     def probe(self, visits: DataFrame, task: Callable, schema: str, every_cell: bool) -> DataFrame:
         """Run `task` on the visited cells, or on every one. Visitors come in bounded shifts."""
         crowds = aggregate(
-            visits, ["cell"], f"ceil(sum(weight) / {self.settings.cell_shingles}) AS n_shifts"
+            visits, ["cell"], f"ceil(sum(weight) / {self._cell_weight}) AS n_shifts"
         )
         visitors = visits.join(splittable(crowds), "cell").selectExpr(
             "set_id", "cell", "pmod(xxhash64(set_id), n_shifts) AS shift", "true AS visits"
@@ -175,38 +198,6 @@ class _Index:
         return cells.applyInArrow(lambda cell: task(cell, percent), schema)
 
 
-def _visits_between_groups(crossings: DataFrame) -> DataFrame:
-    """The earlier cells in which a set of another `group_id` shares a prefix shingle with a set.
-
-    Groups meet before their sets do, so a large group adds no pairs with itself.
-    """
-    key = ["shingle", "cell", "group_id"]
-    parties = aggregate(crossings, key, "bool_or(indexed) AS party_indexed")
-    disputed = aggregate(parties, ["shingle"], "min(group_id) < max(group_id) AS is_disputed")
-    parties = parties.join(splittable(disputed.where("is_disputed")), "shingle", "left_semi")
-    hosts = aggregate(
-        parties.withColumnRenamed("cell", "host"),
-        ["shingle", "host"],
-        "IF(min(group_id) = max(group_id), min(group_id), NULL) AS only_group_id",
-        "bool_or(party_indexed) AS host_indexed",
-    )
-    guests = aggregate(
-        parties,
-        ["shingle", "group_id"],
-        "max(cell) AS last_cell",
-        "bool_or(party_indexed) AS guest_indexed",
-    )
-    meetings = guests.join(hosts, "shingle").where(
-        "host < last_cell AND (host_indexed OR guest_indexed) AND NOT group_id <=> only_group_id"
-    )
-    return (
-        crossings.join(meetings, ["shingle", "group_id"])
-        .where("host < cell AND (host_indexed OR indexed)")
-        .selectExpr("set_id", "weight", "host AS cell")
-        .distinct()
-    )
-
-
 def near_duplicate_groups(
     docs: DataFrame, settings: JaccardSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -229,7 +220,7 @@ def near_duplicate_groups(
         so_far = aggregate(links, ["set_id"], "min_by(root_id, cell) AS group_id")
         group_id = F.coalesce("group_id", "set_id")
         labelled = away.join(so_far, "set_id", "left").withColumn("group_id", group_id)
-        visits = workspace.store(_visits_between_groups(workspace.store(labelled)))
+        visits = index.visits_between_groups(workspace.store(labelled))
         if not visits.isEmpty():
             links = links.union(index.probe(visits, _spanning_links, schema, every_cell=False))
 
@@ -252,7 +243,7 @@ def similar_pairs(
     schema = "set_id bigint, other_set_id bigint, jaccard double"
     with Workspace(docs.sparkSession) as workspace:
         index = _Index(docs, settings, workspace)
-        visits = _visits_between_groups(index.crossings.withColumn("group_id", F.col("set_id")))
-        pairs = index.probe(workspace.store(visits), _all_links, schema, every_cell=True)
+        alone = index.crossings.withColumn("group_id", F.col("set_id"))
+        pairs = index.probe(index.visits_between_groups(alone), _all_links, schema, every_cell=True)
         copies = index.membership().where("doc_id != set_id")
         return workspace.keep(pairs.where("set_id != other_set_id")), workspace.keep(copies)

@@ -18,6 +18,9 @@ from tipoff.llm.blocks import Blocks, TaskSizes
 from tipoff.llm.count_min import CountMin
 from tipoff.llm.parts import Parts, offsets_of, window_hashes, window_starts
 
+# A set's outline has this many 64-bit words. It tells apart sets of up to about 1,000 shingles.
+OUTLINE_WORDS = 8
+
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -28,6 +31,7 @@ _SETS = pa.schema(
         "n_indexed": pa.int32(),
         "prefix": pa.list_(pa.int64()),
         "shared": pa.list_(pa.int64()),
+        "outline": pa.list_(pa.int64()),
     }
 )
 
@@ -50,6 +54,16 @@ def _shingles(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new[:-1]], offsets_of(is_new[:-1])[offsets]
 
 
+def outline_of(elements: np.ndarray) -> np.ndarray:
+    """Deal hashes into bins, and keep one bit for each bin: whether it got an odd number.
+
+    What two sets have in common cancels out, so they differ in at least as many elements as their
+    outlines do in bits (Sandes et al., "Bitmap Filter", 2017).
+    """
+    n_bins = 64 * OUTLINE_WORDS
+    return np.packbits(np.bincount(elements % n_bins, minlength=n_bins) % 2).view(np.int64)
+
+
 def _ordered_sets(
     doc_ids: list, hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray, percent: int
 ) -> pa.Table:
@@ -76,6 +90,7 @@ def _ordered_sets(
             "n_indexed": max(0, len(shared) - with_larger[n] + 1),
             "prefix": shared[: len(shared) - with_any[n] + 1],
             "shared": shared,
+            "outline": outline_of(elements),
         }
     return pa.Table.from_pylist(rows, _SETS)
 
@@ -89,6 +104,7 @@ def ordered_shingle_sets(
     - `prefix`: the first of those, of which any partner's prefix has one. With a partner that is
       no smaller, that one is among the first `n_indexed`.
     - `digest`, which equal sets share, and `anchor`, a MinHash that similar sets mostly share.
+    - `outline`: the `outline_of` the shared shingles.
 
     Frequencies come from a count-min sketch. It never takes a shared shingle for a unique one,
     and its errors change only the order, which no result depends on.
