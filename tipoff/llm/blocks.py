@@ -8,9 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tipoff.core.parallel import core_count, spread_by
+from tipoff.core.parallel import core_count, shuffle_partitions
 from tipoff.llm.columns import readable
 
+# A task takes about this many blocks, so that a larger corpus gets more tasks and not longer ones.
+_BLOCKS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class TaskSizes:
@@ -32,9 +35,11 @@ class TaskSizes:
 DEFAULT_SIZES = TaskSizes()
 
 
-def grouped(rows: DataFrame, *key: str) -> GroupedData:
+def grouped(rows: DataFrame, *key: str, min_tasks: int = 1) -> GroupedData:
     """Group rows that are much work for their bytes, so that adaptive execution merges no tasks."""
-    return spread_by(rows, *key).groupBy(*key)
+    spark = rows.sparkSession
+    n_tasks = max(min_tasks, core_count(spark), shuffle_partitions(spark))
+    return rows.repartition(n_tasks, *key).groupBy(*key)
 
 
 class Blocks:
@@ -42,6 +47,7 @@ class Blocks:
 
     A block has the same rows however often Spark computes it, and one query shuffles the texts
     only once for all its passes. Tasks get the columns `block`, `doc_id`, `text` and `carry`.
+    The passes have at least `min_tasks` tasks, which grows with the bytes of the texts.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int, carry: tuple[str, ...] = ()):
@@ -53,7 +59,8 @@ class Blocks:
             readable("text").alias("text"),
             *carry,
         )
-        self._blocks = grouped(rows, "block")
+        self.min_tasks = math.ceil(count / _BLOCKS_PER_TASK)
+        self._blocks = grouped(rows, "block", min_tasks=self.min_tasks)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each block."""
@@ -63,4 +70,5 @@ class Blocks:
         self, replies: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """The rows that `function` makes of each block and the `replies` addressed to it."""
-        return self._blocks.cogroup(grouped(replies, "block")).applyInArrow(function, schema)
+        addressed = grouped(replies, "block", min_tasks=self.min_tasks)
+        return self._blocks.cogroup(addressed).applyInArrow(function, schema)

@@ -13,6 +13,7 @@ relay multiplies the reach by the fan-out, from some 70 GB of text without one t
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -83,7 +84,7 @@ class CountMin:
             counted = tallied(self._counters_of(items_of(block)))
             return self._sketch(block["block"][0], *counted, self._n_relays)
 
-        return self._replies(blocks.apply(sketch, _SKETCHES), self._n_relays)
+        return self._replies(blocks.apply(sketch, _SKETCHES), self._n_relays, blocks.min_tasks)
 
     def estimates(self, items: np.ndarray, replies: pa.Table) -> np.ndarray:
         """How often each of a block's items occurs in the corpus: never too low, up to `ceiling`.
@@ -126,9 +127,10 @@ class CountMin:
             }
         )
 
-    def _replies(self, sketches: DataFrame, n_relays: int) -> DataFrame:
+    def _replies(self, sketches: DataFrame, n_relays: int, min_tasks: int) -> DataFrame:
+        by = partial(grouped, min_tasks=min_tasks)
         if n_relays == 0:
-            shards = grouped(sketches, "shard")
+            shards = by(sketches, "shard")
             return shards.applyInArrow(lambda rows: self._add_up(rows), _REPLIES)
 
         def pool(members: pa.Table) -> pa.Table:
@@ -138,11 +140,12 @@ class CountMin:
             return self._sketch(members["team"][0], first + places, counts, n_relays - 1)
 
         size = self._team_size
-        teams = grouped(sketches.selectExpr("*", f"block div {size} AS team"), "team", "shard")
-        replies = self._replies(teams.applyInArrow(pool, _SKETCHES), n_relays - 1).selectExpr(
+        teams = by(sketches.selectExpr("*", f"block div {size} AS team"), "team", "shard")
+        pooled = teams.applyInArrow(pool, _SKETCHES)
+        replies = self._replies(pooled, n_relays - 1, min_tasks).selectExpr(
             "block AS team", f"shard div {size} AS shard", "shard AS finer_shard", "counts"
         )
-        return teams.cogroup(grouped(replies, "team", "shard")).applyInArrow(_hand_down, _REPLIES)
+        return teams.cogroup(by(replies, "team", "shard")).applyInArrow(_hand_down, _REPLIES)
 
     def _add_up(self, sketches: pa.Table) -> pa.Table:
         shard = np.zeros(min(self._shard_size, self.depth * self.width), np.uint16)

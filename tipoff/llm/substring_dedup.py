@@ -182,7 +182,8 @@ def remove_repeated_passages(
         )
 
     suspects = blocks.apply_with(sketch.merged(blocks, hashes), find_suspects, _SUSPECTS)
-    preceded = grouped(suspects, "shard").applyInArrow(_preceded, _PRECEDED)
+    shards = grouped(suspects, "shard", min_tasks=blocks.min_tasks)
+    preceded = shards.applyInArrow(_preceded, _PRECEDED)
     cleaned = blocks.apply_with(preceded, remove, StructType([*removal, packed.schema["row"]]))
     row = F.col("row")
     restored = [
