@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_rows
-from tipoff.llm import collocations
+from tipoff.core.settings import preferring
 from tipoff.llm.collocations import score_phrases, top_collocations
 from tipoff.llm.phrase_counts import CountingSizes, frequent_phrases
 from tipoff.llm.quotient_filter import Counts, Packing, QuotientFilter
@@ -109,10 +109,11 @@ def test_collocations_equal_plain_counting(spark, rows, sizes):
     assert_rows(result, plain_collocations(rows, top=2000, min_count=4))
 
 
-def test_thinning_a_large_language_keeps_its_first_phrases(spark, rows, monkeypatch):
-    monkeypatch.setattr(collocations, "_THINNING", 5)
-    result = top_collocations(documents(spark, rows), top=7, min_count=3)
-    assert_rows(result, plain_collocations(rows, top=7, min_count=3))
+@pytest.mark.parametrize("top", [7, 60])
+def test_a_language_that_spans_many_tasks_keeps_its_first_phrases(spark, rows, top):
+    with preferring(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        result = top_collocations(documents(spark, rows), top=top, min_count=3)
+        assert_rows(result, plain_collocations(rows, top=top, min_count=3))
 
 
 def test_long_phrases_of_a_very_long_text_are_counted_exactly(spark):

@@ -1,10 +1,9 @@
 """Mining collocations: phrases whose parts seldom occur without each other."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.core.ordering import with_position
 from tipoff.core.relational import aggregate
 from tipoff.core.storage import measured
 from tipoff.llm.phrase_counts import DEFAULT_COUNTING, CountingSizes, frequent_phrases
@@ -12,9 +11,6 @@ from tipoff.llm.phrase_counts import DEFAULT_COUNTING, CountingSizes, frequent_p
 # The score is the Dice coefficient 2a / (l + r) in millionths. Decimals keep the product exact.
 _SCORE = "CAST(a AS DECIMAL(19)) * 2000000 DIV (CAST(l AS DECIMAL(19)) + r)"
 
-# A task that ranks phrases sorts about this many for each one that it keeps.
-_THINNING = 500
-
 
 def _not_inside_longer(candidates: DataFrame, percent: int) -> DataFrame:
     """The candidates of whose occurrences no longer candidate holds `percent` or more."""
@@ -53,20 +49,6 @@ def score_phrases(phrases: DataFrame, nested_percent: int = 80) -> DataFrame:
     return scored.select("lang", phrase, "a", "l", "r", "n", "score")
 
 
-def _first_per_language(scored: DataFrame, order: list[Column], top: int) -> DataFrame:
-    """Each language's first rows, with their `rank`. A large one is thinned in many tasks first."""
-
-    def ranked(rows: DataFrame, *by: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= top)
-
-    n_rows = scored.count()
-    while (n_salts := math.ceil(n_rows / (top * _THINNING))) > 1:
-        scored = ranked(scored, "lang", F.pmod(F.xxhash64("phrase", F.lit(n_rows)), n_salts))
-        n_rows = n_salts * top
-    return ranked(scored, "lang")
-
-
 def top_collocations(
     docs: DataFrame,
     top: int = 2000,
@@ -80,10 +62,12 @@ def top_collocations(
     Returns `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`; see `score_phrases`. Ties in
     the score go to the more frequent phrase, and then to the first in UTF-8 byte order. Words,
     nulls, long texts, repeated rows, further columns and empty tables are as in `frequent_phrases`.
+    Phrases are ranked in sorted ranges, so a large language is spread over many tasks.
     """
     if top < 1:
         raise ValueError("top must be at least 1")
     phrases = frequent_phrases(docs, min_count, max_words, sizes)
     scored = measured(score_phrases(phrases, nested_percent))
-    ranked = _first_per_language(scored, [F.desc("score"), F.desc("a"), F.asc("phrase")], top)
-    return ranked.select("lang", F.col("rank").cast("bigint"), *scored.columns[1:])
+    ranked = with_position(scored, [F.desc("score"), F.desc("a"), F.asc("phrase")], by=["lang"])
+    leaders = ranked.where(F.col("position") <= top)
+    return leaders.selectExpr("lang", "position AS rank", *scored.columns[1:])
