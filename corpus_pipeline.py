@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.core.files import join_path
-from tipoff.core.storage import is_stored, load_table, save_table, scratch_folder
+from tipoff.core.relational import aggregate
+from tipoff.core.storage import is_stored, load_table, measured, save_table, scratch_folder
 from tipoff.llm.columns import with_fields
 from tipoff.llm.jaccard_join import near_duplicate_groups
 from tipoff.llm.piece_codec import PieceCodec
@@ -40,11 +41,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row without words is a group of its own. One without an id cannot be grouped, and goes.
     Texts of any length are compared whole, and an empty table stays empty.
+
+    The ids that go or repeat are stored, so Spark sees their size. While they are few enough to
+    broadcast, the texts that stay are not shuffled again.
     """
-    groups = near_duplicate_groups(docs).where("doc_id = component_id")
-    row = F.struct(*DOCUMENT_COLUMNS[1:])
-    one_per_id = docs.groupBy("doc_id").agg(F.max(row).alias("row"))
-    return one_per_id.join(groups, "doc_id", "left_semi").select("doc_id", "row.*")
+    groups = near_duplicate_groups(docs).where("doc_id IS NOT NULL")
+    ids = aggregate(groups, ["doc_id"], "count(1) AS n_rows", "min(component_id) = doc_id AS stays")
+    exceptions = measured(ids.where("n_rows > 1 OR NOT stays").drop("n_rows"))
+    rows = docs.select(*DOCUMENT_COLUMNS).where("doc_id IS NOT NULL")
+    untouched, repeated = rows.join(exceptions, "doc_id", "left_anti"), exceptions.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    greatest = F.max(F.struct(*DOCUMENT_COLUMNS[1:])).alias("row")
+    merged = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest)
+    return untouched.union(merged.select("doc_id", "row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.llm.test_quality_rules import ENGLISH
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 from tipoff.llm import recipe
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
@@ -81,6 +81,20 @@ def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, name, n_r
     assert len(on_odd_rows(spark, name).collect()) == n_rows
 
 
+def test_a_repeated_id_keeps_one_row_unless_it_copies_an_earlier_document(spark):
+    rows = [(1, "a"), (2, "A"), (2, "b"), (3, "c"), (3, "d"), (3, "d"), (4, "c"), (5, None)]
+    docs = documents(spark, [*rows, (None, "e")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    assert_rows(kept.select("doc_id", "text"), [(1, "a"), (3, "d"), (5, None)])
+
+
+def test_dropping_a_few_copies_does_not_shuffle_the_texts_that_stay(spark):
+    docs = documents(spark, [(1, "a"), (2, "A"), (3, "b")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    assert_rows(kept.select("doc_id", "text"), [(1, "a"), (3, "b")])
+    assert "hashpartitioning" not in executed_plan(kept)
+
+
 def test_the_mixture_of_odd_rows_is_the_prefix_of_their_draws(spark):
     draw = F.xxhash64(F.lit(0), F.lit(0).cast("bigint"), "doc_id")
     draws = dict(documents(spark, ODD_ROWS).select("doc_id", draw).collect())
