@@ -1,10 +1,10 @@
 """Probability forests: regression trees on a 0/1 label, whose mean is a chance.
 
-Spark ML fits every forest whose chances a job returns or keeps. The model then travels to the rows,
-so scoring is a projection. Only `tuning` has a second, faster way to try its many settings.
+Spark ML fits small forests. The trees of large ones, of many groups and of `tuning` are dealt to
+tasks, which follow the same rules. A fitted model travels to the rows, so scoring is a projection.
 """
 
-from tipoff.forest.groups import chances_per_group
+from tipoff.forest.groups import chances_of_many_groups, chances_per_group
 from tipoff.forest.model import Forest, fit_forest
 from tipoff.forest.out_of_bag import out_of_bag_chances
 from tipoff.forest.settings import DEFAULT_SETTINGS, ForestSettings, settings_grid
@@ -16,6 +16,7 @@ __all__ = [
     "Forest",
     "ForestSettings",
     "Tuning",
+    "chances_of_many_groups",
     "chances_per_group",
     "fit_forest",
     "out_of_bag_chances",
