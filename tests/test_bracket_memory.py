@@ -6,12 +6,12 @@ from contextlib import contextmanager
 import pytest
 
 from tests.support import assert_matches_sql
-from tipoff.queries import brackets, brackets_sql
+from tipoff.queries import brackets, brackets_sql, streams, streams_sql
 
 
 @contextmanager
 def no_draw_broadcast(spark):
-    """Fail if a job of the block plans a broadcast join on tournaments, slots or matchups."""
+    """Fail if a job of the block plans a broadcast join on seeds, slots or matchups."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def latest(count):
@@ -23,13 +23,14 @@ def no_draw_broadcast(spark):
     yield
     plans = [run.physicalPlanDescription() for run in latest(200) if run.executionId() > earlier]
     keys = re.findall(r"\) BroadcastHashJoin.*\nLeft keys.*?: (.*)", "\n".join(plans))
-    assert plans and [key for key in keys if re.search("league_id|slot|pair_id", key)] == []
+    assert plans and [key for key in keys if re.search("seed|slot|lower_id|pair_id", key)] == []
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "bracket_accuracy_by_round",
+        "paths_to_final",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
