@@ -31,6 +31,7 @@ def no_draw_broadcast(spark):
     [
         "bracket_accuracy_by_round",
         "paths_to_final",
+        "actual_brackets",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
