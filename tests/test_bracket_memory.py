@@ -32,6 +32,7 @@ def no_draw_broadcast(spark):
         "bracket_accuracy_by_round",
         "paths_to_final",
         "actual_brackets",
+        "slot_lookup",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
