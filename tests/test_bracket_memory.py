@@ -33,6 +33,7 @@ def no_draw_broadcast(spark):
         "paths_to_final",
         "actual_brackets",
         "slot_lookup",
+        "bracket_champions",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
