@@ -34,6 +34,7 @@ def no_draw_broadcast(spark):
         "actual_brackets",
         "slot_lookup",
         "bracket_champions",
+        "bracket_edges",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
