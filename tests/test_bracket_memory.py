@@ -35,6 +35,7 @@ def no_draw_broadcast(spark):
         "slot_lookup",
         "bracket_champions",
         "bracket_edges",
+        "predict_brackets",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
