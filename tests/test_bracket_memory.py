@@ -36,6 +36,7 @@ def no_draw_broadcast(spark):
         "bracket_champions",
         "bracket_edges",
         "predict_brackets",
+        "resolve_brackets",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
