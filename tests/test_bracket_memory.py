@@ -37,6 +37,7 @@ def no_draw_broadcast(spark):
         "bracket_edges",
         "predict_brackets",
         "resolve_brackets",
+        "round_participants",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
