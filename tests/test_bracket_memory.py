@@ -38,6 +38,7 @@ def no_draw_broadcast(spark):
         "predict_brackets",
         "resolve_brackets",
         "round_participants",
+        "overall_seeds",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):
