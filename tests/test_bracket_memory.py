@@ -45,3 +45,10 @@ def test_draws_are_joined_partition_by_partition(spark, messy, name):
     with no_draw_broadcast(spark):
         result = getattr(brackets, name)(spark, messy)
         assert_matches_sql(result, getattr(brackets_sql, name.upper()), messy)
+
+
+def test_live_brackets_join_their_draws_partition_by_partition(spark, messy, monkeypatch):
+    monkeypatch.setattr("tipoff.core.keyed_table._MOST_KEYS_BROADCAST", 0)
+    with no_draw_broadcast(spark):
+        result = streams.stream_live_brackets(spark, messy)
+        assert_matches_sql(result, streams_sql.STREAM_LIVE_BRACKETS, messy)
