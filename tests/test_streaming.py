@@ -190,3 +190,20 @@ def test_streamed_scores_follow_the_seeds(spark, ten_leagues):
     assert both.model_wp.isna().equals(has_gap)
     assert both.model_wp.corr(both.seed_num_higher - both.seed_num_lower) > 0.6
     assert (both.winner_id == both.lower_id).equals(both.model_wp > 0.5)
+
+
+def test_latest_games_count_versions_without_a_second_copy_in_state(spark, empty, tmp_path):
+    feed, output = Feed(empty, "regular_games", tmp_path / "source"), tmp_path / "output"
+
+    def after(*reports):
+        feed.deliver(arrow_table("regular_games", list(reports)))
+        games = follow(spark, "games", feed.source, str(output))
+        return games.select("game_id", "w_score", "n_versions")
+
+    first, second, third = (
+        game(1, 7, 8, w_score=score, received_at=datetime(2021, 1, day))
+        for day, score in [(1, 70), (2, 71), (3, None)]
+    )
+    assert_rows(after(first, third, third), [(1, None, 2)])
+    assert_rows(after(first, second, game(2, 7, 9)), [(1, None, 3), (2, 70, 1)])
+    assert not (output / "checkpoint" / "state").exists()
