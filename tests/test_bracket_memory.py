@@ -39,6 +39,7 @@ def no_draw_broadcast(spark):
         "resolve_brackets",
         "round_participants",
         "overall_seeds",
+        "advancement_probabilities",
     ],
 )
 def test_draws_are_joined_partition_by_partition(spark, messy, name):

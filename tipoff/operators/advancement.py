@@ -8,7 +8,8 @@ data, and in a sound bracket two teams can meet in only one slot.
 
 from pyspark.sql import DataFrame
 
-from tipoff.core.relational import aggregate
+from tipoff.core.relational import aggregate, growing
+from tipoff.core.settings import small_partitions
 from tipoff.core.storage import checkpoint
 from tipoff.functions.pairs import ordered_pair, pair_id
 from tipoff.operators.brackets import OpenBrackets, carry_forward, open_brackets
@@ -42,7 +43,7 @@ def _head_to_head(lineups: DataFrame, chances: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(weak) AS (j, weak_id)")
         .withColumns(ordered_pair("strong_id", "weak_id"))
         .withColumn("pair_id", pair_id())
-        .join(chances.where("model_wp BETWEEN 0 AND 1"), FORECAST_KEY, "left")
+        .join(growing(chances.where("model_wp BETWEEN 0 AND 1")), FORECAST_KEY, "left")
         .selectExpr(
             "*", "coalesce(IF(strong_id = lower_id, model_wp, 1 - model_wp), 0.5) AS chance"
         )
@@ -67,7 +68,9 @@ def advancement_chances(
     brackets = open_brackets(slots, seedings, submissions)
     lineups = _walk(brackets, seeded="{}.team_id", advancing="strong || weak")
     matrices = _head_to_head(lineups, chances.select(*FORECAST_KEY, "model_wp"))
-    informed = brackets._replace(state=checkpoint(brackets.state.join(matrices, _GAME, "left")))
+    with small_partitions(slots.sparkSession):
+        state = checkpoint(brackets.state.join(growing(matrices), _GAME, "left"))
+    informed = brackets._replace(state=state)
     outcomes = (
         _walk(informed, seeded="1D", advancing=_WIN_CHANCES)
         .selectExpr("*", f"inline(arrays_zip(team_ids, {_WIN_CHANCES})) AS (team_id, chance)")
