@@ -192,6 +192,18 @@ def test_streamed_scores_follow_the_seeds(spark, ten_leagues):
     assert (both.winner_id == both.lower_id).equals(both.model_wp > 0.5)
 
 
+def test_a_large_forest_scores_the_stream_and_is_kept(spark, one_league, tmp_path, monkeypatch):
+    monkeypatch.setattr("tipoff.forest.points.SPARK_ML_ROW_TREES", 0)
+    feed, output = Feed(one_league, "candidate_pairs", tmp_path / "source"), tmp_path / "out"
+    model_files = []
+    for part in feed.shuffled_parts(2):
+        feed.deliver(part)
+        resumed = follow(spark, "scores", feed.source, str(output))
+        model_files.append(sorted((output / "forest" / "trees").rglob("*.parquet")))
+    assert model_files[0] == model_files[1] != []
+    assert rows_of(resumed) == rows_of(streams.stream_score_pairs(spark, one_league))
+
+
 def test_latest_games_count_versions_without_a_second_copy_in_state(spark, empty, tmp_path):
     feed, output = Feed(empty, "regular_games", tmp_path / "source"), tmp_path / "output"
 
