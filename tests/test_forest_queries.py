@@ -174,3 +174,17 @@ def test_an_empty_side_of_the_split_is_an_error(training, cutoff):
 )
 def test_queries_that_need_no_holdout_accept_empty_tables(spark, empty, query):
     assert query(spark, empty).collect() == []
+
+
+def test_a_backtest_of_large_forests_never_sees_a_later_season(training, monkeypatch):
+    monkeypatch.setattr("tipoff.forest.points.SPARK_ML_ROW_TREES", 0)
+    early = training.where("season <= 2017")
+    before, after = (
+        evaluation.walk_forward(matrix, FEW_TREES)
+        for matrix in (early, with_flipped_results(early, "season >= 2016"))
+    )
+    assert_same_games(before, complete(early, "season > 2015"))
+    assert rows_of(before.where("season = 2016").drop("lower_id_won")) == rows_of(
+        after.where("season = 2016").drop("lower_id_won")
+    )
+    assert rows_of(before.select("model_wp")) != rows_of(after.select("model_wp"))
