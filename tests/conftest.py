@@ -7,6 +7,7 @@ import pytest
 
 from tests.messy_tables import messy_tables
 from tests.support import write_tables
+from tipoff.forest import Tuning
 from tipoff.session import build_session
 
 
@@ -48,3 +49,16 @@ def messy(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tried_together(monkeypatch) -> list[list[int]]:
+    """The node sizes of the settings in each pass that tuning makes during a test."""
+    measure, passes = Tuning._measure, []
+
+    def watched(self, trial, *family):
+        passes.append([settings.min_node_size for settings in family])
+        return measure(self, trial, *family)
+
+    monkeypatch.setattr(Tuning, "_measure", watched)
+    return passes
